@@ -1,0 +1,53 @@
+"""Writes small ONNX models in protobuf's wire format, so that the tests need no exporter."""
+
+import numpy as np
+
+FLOAT_TENSOR, INTS_ATTRIBUTE = 1, 7
+
+
+class Graph:
+    input = "images"
+
+    def __init__(self):
+        self.parts = []
+
+    def constant(self, values):
+        name = f"constant{len(self.parts)}"
+        sides = [(1, side) for side in values.shape]
+        self.parts.append((5, _message(*sides, (2, FLOAT_TENSOR), (8, name), (9, values.astype("<f4").tobytes()))))
+        return name
+
+    def node(self, operation, *inputs, name=None, **attributes):
+        name = name or f"value{len(self.parts)}"
+        settings = [
+            (5, _message((1, key), *((8, number) for number in numbers), (20, INTS_ATTRIBUTE)))
+            for key, numbers in attributes.items()
+        ]
+        self.parts.append((1, _message(*((1, source) for source in inputs), (2, name), (4, operation), *settings)))
+        return name
+
+    def network(self, features, weight, bias):
+        """The model, with the three outputs of a backbone."""
+        sources = {"features": features, "classifier_weight": self.constant(weight), "classifier_bias": self.constant(bias)}
+        outputs = [(12, _value(self.node("Identity", source, name=name))) for name, source in sources.items()]
+        graph = _message(*self.parts, (2, "network"), (11, _value(self.input)), *outputs)
+        return _message((1, 8), (7, graph), (8, _message((2, 17))))
+
+
+def _value(name):
+    return _message((1, name), (2, _message((1, _message((1, FLOAT_TENSOR))))))
+
+
+def _message(*fields):
+    encoded = []
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += [_varint(number << 3), _varint(value)]
+        else:
+            payload = value.encode() if isinstance(value, str) else value
+            encoded += [_varint(number << 3 | 2), _varint(len(payload)), payload]
+    return b"".join(encoded)
+
+
+def _varint(value):
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + _varint(value >> 7)
