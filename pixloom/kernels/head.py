@@ -1,7 +1,7 @@
 """A classifier head, its gradient and its optimizer, for one block of rows at a time.
 
-Everything is in double precision. Parameters may have a leading axis that stacks several heads of one
-layout, which then all work on the same rows at once.
+Arithmetic is in the precision of the parameters, which is double unless asked otherwise. Parameters may have
+a leading axis that stacks several heads of one layout, which then all work on the same rows at once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import numpy as np
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
 _CACHED_VALUES = 1 << 14
+_NEGLIGIBLE_MOMENT = 1e-30
+_STEPS_BETWEEN_SWEEPS = 128
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ class Head:
 
     def activations(self, features: np.ndarray) -> list[np.ndarray]:
         """The input of each layer, and then the logits."""
-        values = [np.asarray(features, np.float64)]
+        values = [np.asarray(features, self.parameters.dtype)]
         for weight, bias in self.layers():
             if len(values) > 1:
                 np.maximum(values[-1], 0, out=values[-1])
@@ -107,10 +109,10 @@ class Head:
         return gradient.parameters, *_judge(logits, log_shares, rows)
 
     def evaluate(self, rows: Rows, batch_size: int) -> Tally:
-        """Loss and accuracy over consecutive batches."""
-        tally = Tally()
+        """Loss and accuracy over consecutive batches, in double precision as in scoring."""
+        exact, tally = self.with_parameters(np.asarray(self.parameters, np.float64)), Tally()
         for batch in rows.batches(batch_size):
-            logits = self.logits(batch.features)
+            logits = exact.logits(batch.features)
             tally = tally.add(len(batch.labels), *_judge(logits, _log_softmax(logits), batch.as_mean()))
         return tally
 
@@ -170,10 +172,16 @@ class Learner:
         values = head.parameters
         return cls(head.with_parameters(values.copy()), np.zeros_like(values), np.zeros_like(values))
 
+    def copy(self, precision: str | None = None) -> Learner:
+        """An independent copy, by default in the same precision."""
+        vectors = self.head.parameters, self.exp_avg, self.exp_avg_sq
+        parameters, exp_avg, exp_avg_sq = (np.array(vector, precision) for vector in vectors)
+        return Learner(self.head.with_parameters(parameters), exp_avg, exp_avg_sq, self.step)
+
     def update(self, gradient: np.ndarray, lr: float | np.ndarray) -> None:
         """Take one step. In a stack of heads, ``lr`` and ``step`` have one row per head."""
         self.step = self.step + 1
-        stride, root_correction = lr / (1 - BETA_1**self.step), np.sqrt(1 - BETA_2**self.step)
+        stride, root_correction = lr / (1 - BETA_1**self.step), (1 - BETA_2**self.step) ** 0.5
         # Piece by piece, so that the dozen passes over each piece stay in the processor's cache.
         for start in range(0, gradient.shape[-1], _CACHED_VALUES):
             piece = np.s_[..., start : start + _CACHED_VALUES]
@@ -188,7 +196,10 @@ class Learner:
     def train(self, rows: Rows, lr: float | np.ndarray, batch_size: int) -> Tally:
         """One step after each consecutive batch. The figures are those from before each step."""
         tally = Tally()
-        for batch in rows.batches(batch_size):
+        for number, batch in enumerate(rows.batches(batch_size)):
+            if number % _STEPS_BETWEEN_SWEEPS == 0:
+                # The moment of a unit that never fires would decay into subnormal numbers, which are very slow.
+                self.exp_avg *= np.abs(self.exp_avg) > _NEGLIGIBLE_MOMENT
             gradient, mean_loss, n_correct = self.head.gradient(batch.as_mean())
             self.update(gradient, lr)
             tally = tally.add(len(batch.labels), mean_loss, n_correct)

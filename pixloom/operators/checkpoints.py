@@ -137,11 +137,12 @@ def resume_points(saves: DataFrame, runs: DataFrame, layer: TunedLayer = TunedLa
         .when(_fails(planned), "no_rate")
         .otherwise("ok")
     )
+    moments = [moment.cast("array<double>") for moment in (first, second)]
     return (
         _checked_weights(needed, runs, layer)
         .join(schedules(runs), "run_id", "left")
         .withColumns({"status": status, "lr": cosine_rate(F.col("epoch"))})
-        .select("run_id", "dataset_id", "status", "epoch", "lr", "step", "parameters", first, second)
+        .select("run_id", "dataset_id", "status", "epoch", "lr", "step", "parameters", *moments)
     )
 
 

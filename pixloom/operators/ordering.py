@@ -43,8 +43,9 @@ def sampled_slices(rows: DataFrame, columns: Sequence[str]) -> Column:
     """
     n_slices = slice_count(rows)
     key, key_hash = F.struct(*columns), F.xxhash64(*columns)
-    picked = rows.groupBy(F.pmod(key_hash, F.lit(n_slices - 1))).agg(F.min_by(key, key_hash).alias("key"))
-    as_json = picked.agg(F.to_json(F.collect_list("key"))).first()[0]
+    classes = rows.groupBy(F.pmod(key_hash, F.lit(n_slices - 1)))
+    picked = classes.agg(F.min(F.struct(key_hash, key.alias("key")))["key"].alias("key"))
+    as_json = "[" + ",".join(text for (text,) in picked.select(F.to_json("key")).collect()) + "]"
     boundaries = F.sort_array(F.from_json(F.lit(as_json), ArrayType(picked.schema["key"].dataType)))
 
     def bisect(passed: Column, stride: Column) -> Column:

@@ -16,12 +16,13 @@ from pixloom.functions import names
 from pixloom.operators.joins import lookup
 from pixloom.operators.ordering import with_position
 from pixloom.quality import quarantine, report
-from pixloom.sources.csv_files import write_csv_files
+from pixloom.sources.csv_files import CsvExport, write_csv_files
 from pixloom.sources.keyed_table import KeyedTable
 from pixloom.storage import materialize
 
 SUBMISSION_KEY = ["job_id", "folder"]
 ROW_KEY = ["job_id", "seq"]
+_EXPORT_ORDER = ["id_number", "seq"]
 
 LabelMap = Mapping[int, int] | Mapping[int, str]
 
@@ -47,12 +48,13 @@ def coerce_ids(predictions: DataFrame) -> DataFrame:
 
 def sort_predictions(predictions: DataFrame) -> DataFrame:
     """``coerce_ids``, plus each row's ``line_no`` from 1: by value for integer ids, or else as scored."""
-    return _with_line_numbers(coerce_ids(predictions))
+    placed = with_position(materialize(coerce_ids(predictions)), _EXPORT_ORDER, SUBMISSION_KEY)
+    return placed.withColumn("line_no", F.col("position") + 1).drop("position", "group_rows")
 
 
 def preview_predictions(predictions: DataFrame, lines: int = 10) -> DataFrame:
     """The first lines of each submission in export order. Every map task keeps only its own first ones."""
-    line_no = F.row_number().over(Window.partitionBy(SUBMISSION_KEY).orderBy("id_number", "seq"))
+    line_no = F.row_number().over(Window.partitionBy(SUBMISSION_KEY).orderBy(_EXPORT_ORDER))
     numbered = coerce_ids(predictions).select(*SUBMISSION_KEY, line_no.alias("line_no"), "id", "prediction")
     return numbered.filter(F.col("line_no") <= lines)
 
@@ -114,8 +116,8 @@ def profile_predictions(predictions: DataFrame) -> DataFrame:
 
 def write_predictions(
     predictions: DataFrame, output_dir: str, mapping: LabelMap = defaults.OUTPUT_LABELS, strict: bool = False
-) -> DataFrame:
-    """Write one CSV file per submission, replacing that of an earlier run, and return a row for each file.
+) -> CsvExport:
+    """Write one CSV file per submission, replacing that of an earlier run.
 
     A submission with a class that ``mapping`` lacks is refused whole, and reported.
     """
@@ -125,7 +127,7 @@ def write_predictions(
 
 def export_versioned(
     predictions: DataFrame, output_dir: str, mapping: LabelMap = defaults.OUTPUT_LABELS, strict: bool = False
-) -> DataFrame:
+) -> CsvExport:
     """Like ``write_predictions``, into ``<folder>/submission_<yyyyMMddHHmm>.csv`` by the latest ``scored_at``.
 
     Of a folder's exports in one minute the latest wins, and the others are not written at all. Files of
@@ -181,11 +183,6 @@ def _with_ids(predictions: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
-def _with_line_numbers(rows: DataFrame) -> DataFrame:
-    placed = with_position(materialize(rows), ["id_number", "seq"], SUBMISSION_KEY)
-    return placed.withColumn("line_no", F.col("position") + 1).drop("position", "group_rows")
-
-
 def _accepted(predictions: DataFrame, mapping: LabelMap, strict: bool) -> DataFrame:
     """One row per submission whose classes are all mapped. The others are reported."""
     mapped = F.bool_and(_label(mapping).isNotNull()).alias("mapped")
@@ -196,7 +193,6 @@ def _accepted(predictions: DataFrame, mapping: LabelMap, strict: bool) -> DataFr
     return submissions.filter("mapped")
 
 
-def _export(predictions: DataFrame, submissions: DataFrame, output_dir: str, mapping: LabelMap) -> DataFrame:
+def _export(predictions: DataFrame, submissions: DataFrame, output_dir: str, mapping: LabelMap) -> CsvExport:
     rows = _with_ids(predictions, submissions.select(*SUBMISSION_KEY, "is_numeric", "file"))
-    files = write_csv_files(map_labels(_with_line_numbers(rows), mapping), output_dir)
-    return submissions.select(*SUBMISSION_KEY, "file").join(files, "file")
+    return write_csv_files(map_labels(rows, mapping), output_dir, _EXPORT_ORDER, SUBMISSION_KEY)

@@ -10,7 +10,6 @@ from pixloom.operators import submissions
 from pixloom.operators.manifest import images_per_folder
 from pixloom.operators.submissions import ROW_KEY, SUBMISSION_KEY
 from pixloom.plans.loads import CUTOVER, in_backlog
-from pixloom.sources.csv_files import read_csv_files
 from pixloom.sources.tables import read_table
 from pixloom.storage import scratch_path
 
@@ -57,16 +56,16 @@ def profile_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one CSV file per valid submission, by default to scratch space, and read the lines back."""
     output_dir = output_dir or scratch_path(spark, "submissions")
-    files = submissions.write_predictions(_predictions(spark, data_dir), output_dir)
-    return read_csv_files(files, output_dir).select(*SUBMISSION_KEY, "line_no", "id", "label")
+    export = submissions.write_predictions(_predictions(spark, data_dir), output_dir)
+    return export.read_numbered().select(*SUBMISSION_KEY, "line_no", "id", "label")
 
 
 def export_versioned(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the time-stamped CSV files, by default to scratch space, and count the lines that they hold."""
     output_dir = output_dir or scratch_path(spark, "exports")
-    files = submissions.export_versioned(_predictions(spark, data_dir), output_dir)
+    export = submissions.export_versioned(_predictions(spark, data_dir), output_dir)
     return (
-        read_csv_files(files, output_dir, numbered=False)
+        export.read()
         .groupBy("folder", F.substring_index("file", "/", -1).alias("file_name"), "job_id")
         .agg(F.count("*").alias("n_lines"), F.count_if(F.col("label") == 1).alias("n_ones"))
     )

@@ -26,6 +26,9 @@ _SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Epochs and micro-batches repeat their plans. These two let them find the code already compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()

@@ -45,14 +45,16 @@ class KeyedTable:
         commits = self._current_commits()
         if not commits:
             return small_table(self.spark, [], self.schema)
-        snapshot = self._scan(commits[:1], matching)
-        if len(commits) == 1:
-            return snapshot.select(*self.schema.names)
-        changes = self._scan(commits[1:], matching)
-        recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_commit")))
-        changed = changes.withColumn("_recency", recency).filter((F.col("_recency") == 1) & ~F.col("_deleted"))
-        untouched = snapshot.join(changes.select(self.key), self.key, "left_anti")
-        return untouched.select(*self.schema.names).union(changed.select(*self.schema.names))
+        if matching is not None:
+            rows = self._scan(commits).join(matching.distinct(), matching.columns, "left_semi")
+            current = self._newest(rows) if len(commits) > 1 else rows
+        elif len(commits) == 1:
+            current = self._scan(commits)
+        else:
+            # While the changed keys are few, Spark broadcasts them and the snapshot is not shuffled.
+            snapshot, changes = self._scan(commits[:1]), self._scan(commits[1:])
+            current = snapshot.join(changes.select(self.key), self.key, "left_anti").unionByName(self._newest(changes))
+        return current.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, delete_when: Column | bool = False) -> None:
         """Store ``rows``, whose keys are distinct, in one commit. Where ``delete_when``, remove the key instead."""
@@ -92,10 +94,14 @@ class KeyedTable:
         snapshots = [number for number, name in enumerate(commits) if "-snapshot-" in name]
         return commits[max(snapshots, default=0) :]
 
-    def _scan(self, commits: Sequence[str], matching: DataFrame | None) -> DataFrame:
-        schema = StructType(list(self.schema.fields)).add("_deleted", "boolean").add("_commit", "long")
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
-        return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
+    def _scan(self, commits: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema.toDDL()}, _deleted BOOLEAN, _commit BIGINT"
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_commit")))
+        newest = versions.withColumn("_recency", recency).filter(F.col("_recency") == 1)
+        return newest.filter(~F.col("_deleted")).drop("_recency")
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]

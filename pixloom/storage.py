@@ -72,6 +72,18 @@ def materialize(rows: DataFrame, name: str = "rows", partition_by: str | None =
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for jobs that never end: ``spark`` reads the table, and it is removed afterwards."""
+    uri = scratch_path(spark, "temporary")
+    rows.write.parquet(uri)
+    try:
+        yield spark.read.schema(rows.schema).parquet(uri)
+    finally:
+        file_system, path = resolve(uri)
+        file_system.delete_dir(path)
+
+
 def _make_scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pixloom.sources.keyed_table import KeyedTable
+from pixloom.storage import temporary_table
 
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,16 +47,14 @@ def apply_updates(updates: DataFrame, apply: Callable[[DataFrame], None], target
 
     After a failure a portion comes again, so ``apply`` must store whole values rather than add to them.
     """
+    spark = updates.sparkSession
 
     def handle(portion: DataFrame, _: int) -> None:
-        portion.persist()
-        try:
-            if portion.count():
-                apply(portion)
-        finally:
-            portion.unpersist()
-
-    with _default_state_store(updates.sparkSession):
+        # Stored first, so that the stateful operators run once however often the portion is read.
+        with temporary_table(spark, portion) as stored:
+            apply(stored)
+
+    with _default_state_store(spark):
         return _start(updates.writeStream.outputMode("update").foreachBatch(handle), target)
 
 
