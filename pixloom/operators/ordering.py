@@ -36,8 +36,8 @@ def slice_count(rows: DataFrame) -> int:
     return min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MAX_SLICES)
 
 
-def sampled_slices(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """An expression that cuts the order of ``columns`` into slices holding similar shares of ``rows``.
+def with_sampled_slices(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add the number of each row's slice in the order of ``columns``. Slices hold similar shares of the rows.
 
     Starts one job, which picks one key from each of ``slice_count`` hash classes as the boundaries.
     """
@@ -45,14 +45,14 @@ def sampled_slices(rows: DataFrame, columns: Sequence[str]) -> Column:
     key, key_hash = F.struct(*columns), F.xxhash64(*columns)
     classes = rows.groupBy(F.pmod(key_hash, F.lit(n_slices - 1)))
     picked = classes.agg(F.min(F.struct(key_hash, key.alias("key")))["key"].alias("key"))
-    as_json = "[" + ",".join(text for (text,) in picked.select(F.to_json("key")).collect()) + "]"
-    boundaries = F.sort_array(F.from_json(F.lit(as_json), ArrayType(picked.schema["key"].dataType)))
+    boundaries = [text for (text,) in picked.orderBy("key").select(F.to_json("key")).take(n_slices)]
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(boundaries, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    strides = [1 << bit for bit in reversed(range((n_slices - 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), bisect)
+    # A binary search with one projection per level, which unlike a lambda runs as generated code.
+    sliced, number, key_list = rows.withColumn(name, F.lit(0)), F.col(name), ArrayType(picked.schema["key"].dataType)
+    for bit in reversed(range(len(boundaries).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(boundaries[(1 << bit) - 1 :: 2 << bit])}]"), key_list)
+        sliced = sliced.withColumn(name, 2 * number + F.when(F.get(pivots, number) <= key, 1).otherwise(0))
+    return sliced
 
 
 def with_position(
@@ -106,9 +106,11 @@ def with_preceding(
 
 def _sliced(rows: DataFrame, order_by: Sequence[str], by: Sequence[str], slices: Column | None) -> DataFrame:
     if slices is None:
-        slices = sampled_slices(rows, [*by, *order_by])
+        sliced = with_sampled_slices(rows, [*by, *order_by], "_slice")
+    else:
+        sliced = rows.withColumn("_slice", slices)
     # Structs compare null fields as equal, so a group with a null key finds its summary too.
-    return rows.withColumns({"_slice": slices, "_group": F.struct(*by) if by else F.lit(0)})
+    return sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
 
 
 def _beside(windowed: DataFrame, summary: DataFrame) -> DataFrame:

@@ -115,14 +115,25 @@ def profile_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def write_predictions(
-    predictions: DataFrame, output_dir: str, mapping: LabelMap = defaults.OUTPUT_LABELS, strict: bool = False
+    predictions: DataFrame,
+    output_dir: str,
+    mapping: LabelMap = defaults.OUTPUT_LABELS,
+    strict: bool = False,
+    lines_per_part: int | None = None,
 ) -> CsvExport:
     """Write one CSV file per submission, replacing that of an earlier run.
 
-    A submission with a class that ``mapping`` lacks is refused whole, and reported.
+    A submission with a class that ``mapping`` lacks is refused whole, and reported. One file has one writer;
+    with ``lines_per_part``, a submission becomes numbered files instead, which are written side by side.
     """
-    file = F.format_string("job_%d_%s.csv", "job_id", names.folder_key(F.col("folder")))
-    return _export(predictions, _accepted(predictions, mapping, strict).withColumn("file", file), output_dir, mapping)
+    name = F.format_string("job_%d_%s", "job_id", names.folder_key(F.col("folder")))
+    lines = _export_lines(predictions, _accepted(predictions, mapping, strict).withColumn("file", name), mapping)
+    if lines_per_part:
+        part = F.floor(F.col("position") / lines_per_part)
+        lines = with_position(materialize(lines), _EXPORT_ORDER, ["file"])
+        lines = materialize(lines.withColumn("file", F.format_string("%s_part%06d", "file", part)))
+    lines = lines.withColumn("file", F.concat("file", F.lit(".csv")))
+    return write_csv_files(lines, output_dir, _EXPORT_ORDER, SUBMISSION_KEY)
 
 
 def export_versioned(
@@ -140,7 +151,7 @@ def export_versioned(
         .agg(F.max(F.struct("finished_at", "job_id", "is_numeric")).alias("winner"))
         .select("folder", "file", "winner.*")
     )
-    return _export(predictions, winners, output_dir, mapping)
+    return write_csv_files(_export_lines(predictions, winners, mapping), output_dir, _EXPORT_ORDER, SUBMISSION_KEY)
 
 
 def latest_label_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -193,6 +204,5 @@ def _accepted(predictions: DataFrame, mapping: LabelMap, strict: bool) -> DataFr
     return submissions.filter("mapped")
 
 
-def _export(predictions: DataFrame, submissions: DataFrame, output_dir: str, mapping: LabelMap) -> CsvExport:
-    rows = _with_ids(predictions, submissions.select(*SUBMISSION_KEY, "is_numeric", "file"))
-    return write_csv_files(map_labels(rows, mapping), output_dir, _EXPORT_ORDER, SUBMISSION_KEY)
+def _export_lines(predictions: DataFrame, submissions: DataFrame, mapping: LabelMap) -> DataFrame:
+    return map_labels(_with_ids(predictions, submissions.select(*SUBMISSION_KEY, "is_numeric", "file")), mapping)

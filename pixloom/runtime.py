@@ -10,12 +10,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast, SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixloom.storage import atomic_file, scratch_path
+from pixloom.storage import atomic_file, is_local, scratch_path
 
 MAX_MODEL_BYTES = 1 << 30
 
@@ -90,12 +90,13 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def write_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]) -> str:
-    """Write a zip or jar archive to scratch space and return its URI."""
+    """Write a zip or jar archive where executors can fetch it, and return its URI."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for member, content in members.items():
             archive.writestr(member, content)
-    uri = f"{scratch_path(spark, 'code')}/{name}"
+    folder = f"file:{SparkFiles.getRootDirectory()}/code" if is_local(spark) else scratch_path(spark, "code")
+    uri = f"{folder}/{name}"
     with atomic_file(uri) as stream:
         stream.write(buffer.getvalue())
     return uri

@@ -57,6 +57,11 @@ def atomic_file(uri: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, path)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process, rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
     application = spark.sparkContext.applicationId
@@ -87,7 +92,7 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
 def _make_scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = f"file:{tempfile.gettempdir()}"
     root = qualify(spark, f"{shared}/pixloom-{uuid.uuid4().hex}")

@@ -16,7 +16,7 @@ from pixloom.training.run_folder import Checkpoint, RunFolder
 from pixloom.training.settings import Settings
 from tests import pictures
 from tests.comparing import rows_of
-from tests.onnx_graph import Graph
+from tests.tiny_network import mean_colour_network
 
 CLASSIFIER = np.random.default_rng(0).normal(size=(16, 3))
 RED_OR_BLUE = Head.from_layers([(np.array([[1, 0, 0], [0, 0, 1]]), np.zeros(2))])
@@ -24,10 +24,7 @@ RED_OR_BLUE = Head.from_layers([(np.array([[1, 0, 0], [0, 0, 1]]), np.zeros(2))]
 
 @pytest.fixture
 def network():
-    """A network whose features are the mean red, green and blue."""
-    graph = Graph()
-    means = graph.node("Flatten", graph.node("GlobalAveragePool", graph.input))
-    return OnnxBackbone(graph.network(means, CLASSIFIER, np.zeros(16)))
+    return OnnxBackbone(mean_colour_network(CLASSIFIER, np.zeros(16)))
 
 
 @pytest.fixture

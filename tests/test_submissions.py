@@ -11,7 +11,7 @@ from pixloom.operators import submissions
 from pixloom.quality import DataQualityError
 from pixloom.runtime import small_table
 from pixloom.sources.csv_files import write_csv_files
-from pixloom.sources.tables import SCHEMAS
+from pixloom.sources.tables import SCHEMAS, read_table
 from tests.comparing import final_plan, rows_of
 
 NOON = datetime(2025, 3, 9, 12, 0, 5)
@@ -60,6 +60,18 @@ def test_a_long_file_is_written_in_blocks_and_read_in_splits(spark, tmp_path, se
     assert rows_of(export.read_numbered().select("line_no", "id")) == [(n + 1, str(n)) for n in range(9000)]
 
 
+def test_a_submission_can_be_cut_into_ordered_parts(spark, tmp_path):
+    predictions = job(spark, 1, *((str(number), number % 2) for number in reversed(range(300))))
+    export = submissions.write_predictions(predictions, str(tmp_path), lines_per_part=128)
+    parts = [text.splitlines() for text in contents(tmp_path).values()]
+    assert [(len(lines), *lines[:2]) for lines in parts] == [
+        (129, "id,label", "0,0"),
+        (129, "id,label", "128,0"),
+        (45, "id,label", "256,0"),
+    ]
+    assert export.read().count() == 300
+
+
 def test_strict_mode_fails_before_anything_is_written(spark, tmp_path):
     predictions = job(spark, 1, ("1", 0), ("2", 2))
     with pytest.raises(DataQualityError, match="unmapped"):
@@ -72,5 +84,6 @@ def test_strict_mode_fails_before_anything_is_written(spark, tmp_path):
     assert not contents(tmp_path)
 
 
-def test_previews_are_trimmed_before_the_shuffle(spark):
-    assert "row_number(), 10, Partial" in final_plan(submissions.preview_predictions(job(spark, 1, ("1", 0), ("2", 1))))
+def test_previews_are_trimmed_before_the_shuffle(spark, small_dir):
+    preview = submissions.preview_predictions(read_table(spark, small_dir, "predictions"))
+    assert "row_number(), 10, Partial" in final_plan(preview)
