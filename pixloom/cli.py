@@ -77,10 +77,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
         mapping=defaults.CLASS_NAMES if options.class_names else defaults.OUTPUT_LABELS,
         **_file_handling(options),
     )
-    result.export.files.drop("job_id").orderBy("folder").show(options.show, truncate=False)
-    result.distribution.orderBy("folder", "place").show(options.show, truncate=False)
-    result.preview.orderBy("folder", "line_no").show(options.show, truncate=False)
-    result.audit.orderBy("folder").show(options.show, truncate=False)
+    result.report.orderBy("folder").show(options.show, truncate=False, vertical=True)
 
 
 def _count_labels(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -80,40 +80,43 @@ class Head:
         }
 
     def activations(self, features: np.ndarray) -> list[np.ndarray]:
-        """The input of each layer, and then the logits."""
-        values = [np.asarray(features, self.parameters.dtype)]
+        """The input of each layer, and then the logits, each shaped units x rows.
+
+        With the rows last, sums and maxima over the few classes run along long, contiguous lines.
+        """
+        values = [np.asarray(features, self.parameters.dtype).T]
         for weight, bias in self.layers():
             if len(values) > 1:
                 np.maximum(values[-1], 0, out=values[-1])
-            values.append(values[-1] @ weight.swapaxes(-1, -2) + bias[..., None, :])
+            values.append(weight @ values[-1])
+            values[-1] += bias[..., None]
         return values
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        """The outputs of the last layer."""
-        return self.activations(features)[-1]
+        """The outputs of the last layer, shaped rows x classes."""
+        return self.activations(features)[-1].mT
 
     def gradient(self, rows: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The gradient of ``sum(weight * loss)`` over the rows, that sum, and how many rows are correct."""
         *inputs, logits = self.activations(rows.features)
-        log_shares = _log_softmax(logits)
-        error = np.exp(log_shares)
-        error[..., np.arange(len(rows.labels)), rows.labels] -= 1
-        error *= rows.weights[:, None]
+        shares, loss_sum, n_correct = _judge(logits, rows)
+        error = np.subtract(shares, np.arange(self.sizes[-1])[:, None] == rows.labels, out=shares)
+        error *= rows.weights
 
         gradient = self.with_parameters(np.empty_like(self.parameters))
         for number, (by_weight, by_bias) in reversed(list(enumerate(gradient.layers()))):
-            np.matmul(error.swapaxes(-1, -2), inputs[number], out=by_weight)
-            error.sum(axis=-2, out=by_bias)
+            np.matmul(error, inputs[number].mT, out=by_weight)
+            error.sum(axis=-1, out=by_bias)
             if number:
-                error = (error @ self.layers()[number][0]) * (inputs[number] > 0)
-        return gradient.parameters, *_judge(logits, log_shares, rows)
+                error = (self.layers()[number][0].mT @ error) * (inputs[number] > 0)
+        return gradient.parameters, loss_sum, n_correct
 
     def evaluate(self, rows: Rows, batch_size: int) -> Tally:
         """Loss and accuracy over consecutive batches, in double precision as in scoring."""
         exact, tally = self.with_parameters(np.asarray(self.parameters, np.float64)), Tally()
         for batch in rows.batches(batch_size):
-            logits = exact.logits(batch.features)
-            tally = tally.add(len(batch.labels), *_judge(logits, _log_softmax(logits), batch.as_mean()))
+            _, mean_loss, n_correct = _judge(exact.activations(batch.features)[-1], batch.as_mean())
+            tally = tally.add(len(batch.labels), mean_loss, n_correct)
         return tally
 
 
@@ -206,11 +209,13 @@ class Learner:
         return tally
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=-1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=-1, keepdims=True))
-
-
-def _judge(logits: np.ndarray, log_shares: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
-    losses = np.abs(log_shares[..., np.arange(len(rows.labels)), rows.labels])
-    return losses @ rows.weights, (logits.argmax(axis=-1) == rows.labels).sum(axis=-1)
+def _judge(logits: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The softmax of logits shaped classes x rows, the weighted sum of the losses, and the correct rows."""
+    shifted = logits - logits.max(axis=-2, keepdims=True)
+    own = shifted[..., rows.labels, np.arange(len(rows.labels))]
+    tied_with_earlier_class = (shifted == 0) & (np.arange(logits.shape[-2])[:, None] < rows.labels)
+    n_correct = ((own == 0) & ~tied_with_earlier_class.any(axis=-2)).sum(axis=-1)
+    odds = np.exp(shifted, out=shifted)
+    total = odds.sum(axis=-2)
+    odds /= total[..., None, :]
+    return odds, (np.log(total) - own) @ rows.weights, n_correct

@@ -51,6 +51,7 @@ def describe_checkpoints(checkpoints: DataFrame) -> DataFrame:
     def magnitude(values: Column) -> Column:
         return F.coalesce(sum_of(F.filter(values, is_finite), F.abs), F.lit(0.0))
 
+    optimizer = F.col("optimizer_state")
     return checkpoints.select(
         "run_id",
         "checkpoint_id",
@@ -58,9 +59,7 @@ def describe_checkpoints(checkpoints: DataFrame) -> DataFrame:
         "best_acc",
         F.zeroifnull(F.array_size("model_state")).alias("n_tensors"),
         magnitude(F.flatten(F.array_compact("model_state.weights"))).alias("weight_sum"),
-        (magnitude(F.col("optimizer_state.exp_avg")) + magnitude(F.col("optimizer_state.exp_avg_sq"))).alias(
-            "moment_sum"
-        ),
+        (magnitude(optimizer["exp_avg"]) + magnitude(optimizer["exp_avg_sq"])).alias("moment_sum"),
         F.col("optimizer_state.step").alias("optimizer_step"),
         F.col("scheduler_state").isNotNull().alias("has_scheduler"),
     )
@@ -68,7 +67,7 @@ def describe_checkpoints(checkpoints: DataFrame) -> DataFrame:
 
 def start_epoch() -> Column:
     """The epoch after a checkpoint's own. A checkpoint without one counts as saved in epoch 0."""
-    return F.zeroifnull("epoch") + 1
+    return F.try_add(F.zeroifnull("epoch"), F.lit(1))
 
 
 def resumed_best_acc() -> Column:
@@ -98,7 +97,7 @@ def load_checkpoint(saves: DataFrame, runs: DataFrame) -> DataFrame:
         "best_acc": resumed_best_acc(),
         "optimizer_step": F.col("optimizer_step"),
         "scheduler_epoch": F.col("scheduler_epoch"),
-        "epochs_left": F.greatest(planned, start) - start,
+        "epochs_left": F.try_subtract(F.greatest(planned, start), start),
     }
     unless_broken = [F.when(status != "broken", figure).alias(name) for name, figure in figures.items()]
     current = runs.select("run_id", "num_epochs").join(current_checkpoints(outlines), "run_id", "left")

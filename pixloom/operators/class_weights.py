@@ -87,11 +87,11 @@ def split_class_weights(split_rows: DataFrame) -> DataFrame:
     return sizes.withColumn("weight", balanced_weight("n_train"))
 
 
-def check_label_domain(batches: DataFrame, runs: DataFrame) -> DataFrame:
+def check_label_domain(batches: DataFrame, runs: DataFrame, strict: bool = False) -> DataFrame:
     """Whether each run's labels count up from 0 and are as many as its ``num_classes`` declares.
 
     ``status`` is ``error`` for another number of classes, ``warning`` for gaps, and otherwise ``ok``.
-    Runs without labels and runs without settings get a row too.
+    Runs without labels and runs without settings get a row too. In strict mode an error fails the check.
     """
     labels = distinct_batches(batches).select("run_id", F.explode_outer("labels").alias("label"))
     domains = labels.groupBy("run_id").agg(
@@ -103,12 +103,15 @@ def check_label_domain(batches: DataFrame, runs: DataFrame) -> DataFrame:
     n_classes = F.col("n_classes")
     contiguous = (n_classes == 0) | _counts_up(F.col("min_label"), F.col("max_label"), n_classes)
     status = F.when(F.col("num_classes") != n_classes, "error").when(~contiguous, "warning").otherwise("ok")
-    return (
+    checked = (
         domains.join(runs.select("run_id", "num_classes"), "run_id", "full")
         .fillna(0, ["n_labels", "n_classes"])
         .withColumns({"contiguous": contiguous, "status": status})
         .drop("num_classes")
     )
+    if strict:
+        report(checked.filter(F.col("status") == "error"), "runs with another number of classes", strict)
+    return checked
 
 
 def run_class_weights(

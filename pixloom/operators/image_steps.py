@@ -25,6 +25,7 @@ class Step(ABC):
 
     draws: ClassVar[tuple[str, ...]] = ()
     reports: ClassVar[dict[str, str]] = {}
+    makes_tensor: ClassVar[bool] = False
 
     @abstractmethod
     def apply(self, image: Image, notes: dict) -> Image | None:
@@ -92,6 +93,8 @@ class RandomFlip(Step):
 class ToTensor(Step):
     """Turn bytes into a channel-first tensor of 32-bit floats from 0 to 1."""
 
+    makes_tensor = True
+
     def apply(self, image: Image, notes: dict) -> np.ndarray:
         return np.divide(to_array(image).transpose(2, 0, 1), 255, dtype=np.float32, order="C")
 
@@ -102,6 +105,7 @@ class Normalize(Step):
 
     mean: tuple[float, float, float] = defaults.CHANNEL_MEAN
     std: tuple[float, float, float] = defaults.CHANNEL_STD
+    makes_tensor = True
 
     def apply(self, image: Image, notes: dict) -> np.ndarray:
         values = to_array(image)

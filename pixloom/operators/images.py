@@ -82,12 +82,8 @@ def transform_images(
     ``seed`` and ``key``; put the epoch in the key to draw anew in each. Every row stays: where the image is
     invalid, or a step does not take it, the new columns are null.
     """
-    steps = [step if isinstance(step, Step) else image_steps.Apply(step) for step in steps]
-    if not key and any(step.draws for step in steps):
-        raise ValueError("random steps need the key columns that tell the images apart")
-    makes_tensors = any(isinstance(step, image_steps.ToTensor | image_steps.Normalize) for step in steps)
-    output = output or (TENSORS if makes_tensors else PIXELS)
-
+    steps = _checked_steps(steps, key)
+    output = output or (TENSORS if any(step.makes_tensor for step in steps) else PIXELS)
     reports = {name: kind for step in steps for name, kind in step.reports.items()}
     added = StructType.fromDDL(", ".join([*(f"{name} {kind}" for name, kind in reports.items()), output.schema]))
     kept = images.drop(*_IMAGE_COLUMNS, *added.names).schema
@@ -181,6 +177,16 @@ def image_dataset(
     return transform_images(images, steps, output, ["path"], seed) if steps or output else images
 
 
+def _checked_steps(steps: Steps, key: Sequence[Column | str]) -> list[Step]:
+    steps = [step if isinstance(step, Step) else image_steps.Apply(step) for step in steps]
+    if not key and any(step.draws for step in steps):
+        raise ValueError("random steps need the key columns that tell the images apart")
+    makes_tensor = [step.makes_tensor for step in steps if not isinstance(step, image_steps.Apply)]
+    if makes_tensor != sorted(makes_tensor):
+        raise ValueError("steps on pixels must come before those that make a tensor")
+    return steps
+
+
 def _run_steps(batch: pa.RecordBatch, steps: Sequence[Step]) -> Iterator[_Outcome]:
     sizes_and_draws = (batch[name].to_pylist() for name in ("height", "width", "_draws"))
     for pixels, height, width, draws in zip(batch["pixels"], *sizes_and_draws, strict=True):

@@ -17,9 +17,9 @@ def lookup(
 ) -> DataFrame:
     """Give each of ``rows`` the columns of its one match in ``table``; ``how`` is ``left`` or ``inner``.
 
-    A table within the session's broadcast threshold is broadcast. If both sides are beyond it, the
-    keys of ``rows`` are counted, and each key that holds more than a fair share is dealt over as many salts as it has shares,
-    by a hash of ``salt_by``. Only the matches of those keys are replicated.
+    A table within the session's broadcast threshold is broadcast. If both sides are beyond it, the keys of
+    ``rows`` are counted, and each key that holds more than a fair share is dealt over as many salts as it has
+    shares, by a hash of ``salt_by``. Only the matches of those keys are replicated.
     """
     spark, on = rows.sparkSession, list(on)
     small = spark._jconf.autoBroadcastJoinThreshold()

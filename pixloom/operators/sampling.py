@@ -105,12 +105,12 @@ def sample_per_group(
     rows: DataFrame, key: Sequence[str], by: Sequence[str], size: int | Column, seed: int = defaults.SEED
 ) -> DataFrame:
     """``sample_exact`` within every group. ``size`` may be a column that is constant in a group."""
-    ticketed = rows.withColumn("_ticket", sample_ticket(key, seed))
+    ticket = sample_ticket(key, seed)
     if isinstance(size, int) and size <= _MAX_TRIMMED_RANK:
-        rank = F.row_number().over(Window.partitionBy(*by).orderBy("_ticket"))
-        drawn = ticketed.withColumn("_rank", rank).filter(F.col("_rank") <= size)
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(ticket["draw"], ticket["tie"]))
+        drawn = rows.withColumn("_rank", rank).filter(F.col("_rank") <= size)
     else:
-        drawn = with_position(ticketed, ["_ticket"], by).filter(F.col("position") < size)
+        drawn = _in_ticket_order(rows, ticket, by).filter(F.col("position") < size)
     return drawn.select(*rows.columns)
 
 

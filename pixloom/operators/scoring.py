@@ -92,7 +92,7 @@ def activations(spark: SparkSession, head: Head, features: Column, layer: int =
         values = np.empty((len(matrix), outputs))
         for start in range(0, len(matrix), defaults.SCORING_BATCH_SIZE):
             batch = slice(start, start + defaults.SCORING_BATCH_SIZE)
-            values[batch] = shared.value.activations(matrix[batch])[layer]
+            values[batch] = shared.value.activations(matrix[batch])[layer].T
         return with_gaps(to_lists(values), vectors.is_valid())
 
     return apply_head(F.when(is_vector(features, inputs), features))
@@ -214,10 +214,8 @@ def predict_with_best_checkpoint(samples: DataFrame, weights: DataFrame, head: H
         return weighted_sum + F.get("parameters", unit + outputs * inputs)
 
     logits = F.transform(F.lit(list(range(outputs))), logit)
-    served = lookup(rows, chosen, ["dataset_id"], ["sample_id"])
-    return served.withColumn("logits", logits).withColumn("prediction", argmax(F.col("logits"))).drop(
-        "features", "parameters"
-    )
+    served = lookup(rows, chosen, ["dataset_id"], ["sample_id"]).withColumn("logits", logits)
+    return served.withColumn("prediction", argmax(F.col("logits"))).drop("features", "parameters")
 
 
 def _features(backbone: Backbone, tensors: list[np.ndarray]) -> np.ndarray:

@@ -186,9 +186,10 @@ def _is_numeric() -> Column:
 def _with_ids(predictions: DataFrame, submissions: DataFrame) -> DataFrame:
     """The distinct rows of ``submissions``, which say whether they are numeric, with their ids converted."""
     numeric, text = F.col("is_numeric"), F.col("file_id")
-    rows = lookup(predictions.select(*ROW_KEY, "folder", text, "prediction"), submissions, SUBMISSION_KEY, ["seq"], "inner")
+    rows = predictions.select(*ROW_KEY, "folder", text, "prediction")
     return (
-        rows.distinct()
+        lookup(rows, submissions, SUBMISSION_KEY, ["seq"], "inner")
+        .distinct()
         .withColumns({"id_number": F.when(numeric, text.try_cast("bigint")), "id_text": F.when(~numeric, text)})
         .withColumn("id", F.coalesce(F.col("id_number").cast("string"), "id_text"))
     )

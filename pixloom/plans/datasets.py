@@ -9,7 +9,7 @@ from pixloom import defaults
 from pixloom.functions.names import is_labelled_folder
 from pixloom.operators import class_weights, manifest, sampling
 from pixloom.sources.tables import read_table
-from pixloom.storage import materialize
+from pixloom.storage import scratch_path, write_table
 
 _KEY = ["path"]
 _EPOCHS = (0, 1, 2)
@@ -31,9 +31,10 @@ def label_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.label_from_name(filter_extensions(spark, data_dir), labelled).drop("folder")
 
 
-def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of images with their ids and labels, and read it back."""
-    return materialize(manifest.build_manifest(_entries(spark, data_dir)), "manifest")
+def build_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the table of images with their ids and labels, by default to scratch space, and read it back."""
+    images = manifest.build_manifest(_entries(spark, data_dir))
+    return write_table(images, output_dir or scratch_path(spark, "manifest"))
 
 
 def count_folder_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def _describe_channels(tensor: np.ndarray) -> list[dict]:
 
 # Per channel: the extremes, and the sum of the absolute values, plain and weighted by row and by column.
 _CHANNELS = images.Output(
-    """shape ARRAY<BIGINT>,
-    channels ARRAY<STRUCT<channel INT, low DOUBLE, high DOUBLE, total DOUBLE, row_moment DOUBLE, column_moment DOUBLE>>""",
+    """shape ARRAY<BIGINT>, channels ARRAY<STRUCT<
+        channel INT, low DOUBLE, high DOUBLE, total DOUBLE, row_moment DOUBLE, column_moment DOUBLE>>""",
     lambda tensors: [[tensor.shape for tensor in tensors], [_describe_channels(tensor) for tensor in tensors]],
 )
 _TENSOR_MEANS = images.Output(
@@ -102,8 +102,9 @@ def map_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image as it is, inverted, and at half its size, the last two by plain functions of an array."""
     functions = {"none": None, "invert": lambda image: 255 - image, "halve": lambda image: image[::2, ::2]}
     source = valid_images(spark, data_dir)
+    columns = "height", "width", _digest()
     variants = (
-        images.map_images(source, function).select("image_id", F.lit(name).alias("variant"), "height", "width", _digest())
+        images.map_images(source, function).select("image_id", F.lit(name).alias("variant"), *columns)
         for name, function in functions.items()
     )
     return functools.reduce(DataFrame.union, variants)

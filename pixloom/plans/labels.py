@@ -29,7 +29,8 @@ def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of exactly 10,000 labels from all runs together."""
     # Sampling passes over the labels several times, so repeated batches are removed once, beforehand.
     batches = materialize(class_weights.distinct_batches(_batches(spark, data_dir)))
-    return sampling.sample_exact(class_weights.unpack_labels(batches), class_weights.ENTRY_KEY, defaults.WEIGHT_SAMPLE_SIZE)
+    entries = class_weights.unpack_labels(batches)
+    return sampling.sample_exact(entries, class_weights.ENTRY_KEY, defaults.WEIGHT_SAMPLE_SIZE)
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:

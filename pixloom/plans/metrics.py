@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixloom.functions.logits import brier, hinge
 from pixloom.operators import class_weights, metrics
 from pixloom.sources.tables import read_table
-from pixloom.storage import materialize, scratch_path
+from pixloom.storage import scratch_path, write_table
 
 
 def argmax_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +63,11 @@ def evaluate_custom_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.evaluate_custom_loss(_outputs(spark, data_dir), {"brier": brier, "hinge": hinge})
 
 
-def history_from_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each run's four training curves as a table, and read it back."""
+def history_from_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each run's four training curves as a table, by default to scratch space, and read it back."""
     outputs, runs = _outputs(spark, data_dir), _runs(spark, data_dir)
-    return materialize(metrics.history_from_outputs(outputs, runs, scratch_path(spark, "quarantine")), "history")
+    curves = metrics.history_from_outputs(outputs, runs, scratch_path(spark, "quarantine"))
+    return write_table(curves, output_dir or scratch_path(spark, "history"))
 
 
 def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:

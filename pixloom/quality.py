@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixloom.storage import write_table
+
 log = logging.getLogger(__name__)
 
 
@@ -29,7 +31,5 @@ def report(rows: DataFrame, problem: str, strict: bool = False) -> int:
 def quarantine(rows: DataFrame, problem: str, folder: str | None, strict: bool = False) -> int:
     """Add ``rows`` to the Parquet table at ``folder``, if one is given, and report them."""
     if folder is not None:
-        path = f"{folder}/found_at={datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
-        rows.write.parquet(path)
-        rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows = write_table(rows, f"{folder}/found_at={datetime.now(UTC):%Y%m%dT%H%M%S%fZ}")
     return report(rows, problem, strict)

@@ -46,7 +46,11 @@ class KeyedTable:
         if not commits:
             return small_table(self.spark, [], self.schema)
         if matching is not None:
-            rows = self._scan(commits).join(matching.distinct(), matching.columns, "left_semi")
+            # Files are sorted by key, so the range of the leading column lets the scan skip most of them.
+            leading = F.col(matching.columns[0])
+            least, greatest = matching.agg(F.min(leading), F.max(leading)).first()
+            in_range = self._scan(commits).filter(leading.between(least, greatest))
+            rows = in_range.join(matching.distinct(), matching.columns, "left_semi")
             current = self._newest(rows) if len(commits) > 1 else rows
         elif len(commits) == 1:
             current = self._scan(commits)
@@ -109,7 +113,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str) -> None:
         number = max((int(name.split("-")[0]) for name in self._commits()), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn("_commit", F.lit(number).cast("long")).write.parquet(folder)
+        rows.withColumn("_commit", F.lit(number).cast("long")).sortWithinPartitions(self.key).write.parquet(folder)
         if kind == "changes" and self.spark.read.schema("_commit LONG").parquet(folder).isEmpty():
             file_system, path = resolve(folder)
             file_system.delete_dir(path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
-_scratch_roots: dict[str, str] = {}
+_scratch_roots: dict[tuple[str, str], str] = {}
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -64,19 +64,24 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_roots:
-        _scratch_roots[application] = _make_scratch_root(spark)
-    return f"{_scratch_roots[application]}/{name}-{uuid.uuid4().hex[:12]}"
+    shared = _shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _scratch_roots:
+        _scratch_roots[owner] = _make_scratch_root(spark, shared)
+    return f"{_scratch_roots[owner]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, name: str = "rows", partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor."""
-    path = scratch_path(rows.sparkSession, name)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return it as stored. Fails if the path exists."""
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, name: str = "rows", partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor."""
+    return write_table(rows, scratch_path(rows.sparkSession, name), partition_by)
+
+
 @contextmanager
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for jobs that never end: ``spark`` reads the table, and it is removed afterwards."""
@@ -89,12 +94,15 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
         file_system.delete_dir(path)
 
 
-def _make_scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = f"file:{tempfile.gettempdir()}"
+    if not shared and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return shared or f"file:{tempfile.gettempdir()}"
+
+
+def _make_scratch_root(spark: SparkSession, shared: str) -> str:
+    """A new folder of this application's own, which is the only thing that it removes on exit."""
     root = qualify(spark, f"{shared}/pixloom-{uuid.uuid4().hex}")
     file_system, hadoop_path = _hadoop_location(spark, root)
     file_system.mkdirs(hadoop_path)

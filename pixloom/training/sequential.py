@@ -121,11 +121,14 @@ class _Epoch:
         if teams:
             states = teams.deal(states, ["run_id"])
 
+        def train(block: pa.Table, team: pa.Table) -> pa.Table:
+            return _train(block, team, shared.value, batch_size)
+
         def advance(pending: DataFrame, turn: int) -> DataFrame:
             rows, on = self.rows.filter(F.col("turn") == turn), ["dataset_id"]
             if teams:
                 rows, on = teams.repeat(rows, ["order"]), [*on, teams.name]
-            return meet(rows, pending, on, lambda block, team: _train(block, team, shared.value, batch_size), states.schema)
+            return meet(rows, pending, on, train, states.schema)
 
         figures = {"train_loss": F.col("loss_sum") / F.col("n_rows"), "train_acc": F.col("n_correct") / F.col("n_rows")}
         finished = fold_in_turns(advance(states, 0), advance, self.turns).withColumns(figures)

@@ -11,7 +11,8 @@ MEAN, STD = np.array([0.485, 0.456, 0.406]), np.array([0.229, 0.224, 0.225])
 
 def resample_rows(image, count):
     targets, sources = np.ogrid[:count, : len(image)]
-    weights = np.maximum(0, 2 * max(len(image), count) - abs((2 * sources + 1) * count - (2 * targets + 1) * len(image)))
+    distances = abs((2 * sources + 1) * count - (2 * targets + 1) * len(image))
+    weights = np.maximum(0, 2 * max(len(image), count) - distances)
     lines = [(2 * np.tensordot(row[row > 0], image[row > 0], 1) + row.sum()) // (2 * row.sum()) for row in weights]
     return np.array(lines, np.uint8)
 

@@ -19,6 +19,10 @@ def tinted(label, seed):
     return noise(10 + seed % 5, 14 - seed % 3, seed=seed) // 3 + tint
 
 
+def pixels_of(row):
+    return np.frombuffer(row.pixels, np.uint8).reshape(row.height, row.width, 3)
+
+
 def png(samples, colour_type=RGB, bit_depth=8, width=None, **chunks):
     """A PNG file whose rows hold the bytes of ``samples``, with any further chunks before the pixels."""
     header = struct.pack(">IIBBBBB", width or samples.shape[1], len(samples), bit_depth, colour_type, 0, 0, 0)

@@ -82,8 +82,10 @@ def test_each_run_is_weighed_as_it_asks(spark, request, tables, caplog):
 
 
 def test_strict_mode_fails_on_refused_runs_and_unweighable_labels(spark, unusual_dir):
-    runs = read_table(spark, unusual_dir, "training_runs")
+    batches, runs = (read_table(spark, unusual_dir, name) for name in ("label_batches", "training_runs"))
+    with pytest.raises(DataQualityError, match="another number of classes"):
+        class_weights.check_label_domain(batches, runs, strict=True)
     with pytest.raises(DataQualityError, match="refused"):
-        class_weights.run_class_weights(read_table(spark, unusual_dir, "label_batches"), runs, strict=True)
+        class_weights.run_class_weights(batches, runs, strict=True)
     with pytest.raises(DataQualityError, match="without a weight"):
         class_weights.attach_class_weights(read_table(spark, unusual_dir, "batch_outputs"), runs, strict=True)

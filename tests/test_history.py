@@ -3,7 +3,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from pixloom.operators import history
 from pixloom.plans import history_sql

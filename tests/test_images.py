@@ -64,7 +64,8 @@ def test_resampling_is_exact_for_any_size_and_window(height, width, size, offset
     image = (pictures.noise(height, width) % np.uint16(levels)).astype(np.uint8)
     expected, scaled = brute_force.resize(image, size), pixels.scale_short_side(image, size)
     np.testing.assert_array_equal(pixels.to_array(scaled), expected)
-    np.testing.assert_array_equal(pixels.crop(scaled, offset % size, -2, 9), brute_force.window(expected, offset % size, -2, 9))
+    window = offset % size, -2, 9
+    np.testing.assert_array_equal(pixels.crop(scaled, *window), brute_force.window(expected, *window))
 
 
 def test_resize(spark, folder, resized):
@@ -136,13 +137,11 @@ def test_presets_do_what_they_report(spark, folder, resized, query, variants):
 def test_files_become_described_images_and_samples(spark, folder):
     files = decode_images(read_table(spark, folder, "image_files")).collect()
     files = {row.path: row for row in files if row.path.endswith((".jpg", ".jpeg", ".png"))}
-    arrays = {
-        path: np.frombuffer(row.pixels, np.uint8).reshape(row.height, -1, 3) for path, row in files.items() if row.pixels
-    }
-    described = [(path, False, *[None] * 7) for path in files.keys() - arrays] + [
-        (path, True, files[path].format, *image.shape[:2], *image.mean((0, 1)), {"png": digest(image)}.get(files[path].format))
-        for path, image in arrays.items()
-    ]
+    arrays = {path: pictures.pixels_of(row) for path, row in files.items() if row.pixels}
+    described = [(path, False, *[None] * 7) for path in files.keys() - arrays]
+    for path, image in arrays.items():
+        kind = files[path].format
+        described.append((path, True, kind, *image.shape[:2], *image.mean((0, 1)), {"png": digest(image)}.get(kind)))
     assert_same_rows(queries.decode_images(spark, folder), described)
     samples = [
         (path, 150_528, *brute_force.inference_tensor(image).mean((1, 2)))
@@ -202,5 +201,7 @@ def test_mistakes_are_named(spark):
         images.random_crop(source, ["image_id"], strict=True)
     with pytest.raises(ValueError, match="key columns"):
         images.preprocess_images(source, "train")
+    with pytest.raises(ValueError, match="must come before"):
+        images.transform_images(source, [steps.ToTensor(), steps.CenterCrop()])
     with pytest.raises(PythonException, match="unsigned bytes"):
         images.map_images(source, lambda image: image / 2).collect()

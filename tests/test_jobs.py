@@ -48,12 +48,11 @@ def test_scoring_writes_and_audits_a_file_per_folder(spark, root, network):
     files = sorted((root / "out").glob("*/submission_202503090230.csv"))
     assert [file.read_text() for file in files] == ['id,label\n"1,a",1\nb,0\n', "id,label\n2,0\n7,1\n7,0\n10,1\n"]
     assert rows_of(spark.read.parquet(f"{root}/quarantine").select("path")) == [("test/x.jpg",)]
-    assert rows_of(result.audit.select("folder", "n_rows", "id_type", "null_cells", "id_min", "id_max", "label_values")) == [
-        ("new", 2, "text", 0, "1,a", "b", "0,1"),
-        ("test", 4, "integer", 0, "2", "10", "0,1"),
+    assert rows_of(result.report.drop("file", "first_lines")) == [
+        ("new", 2, {0: 1, 1: 1}, 0, "1,a", "b", "0,1", "id text, label integer"),
+        ("test", 4, {0: 2, 1: 2}, 0, "2", "10", "0,1", "id integer, label integer"),
     ]
-    assert {row.share for row in result.distribution.collect()} == {0.5}
-    assert [row[2] for row in rows_of(result.preview)] == ["1,a", "b", "2", "7", "7", "10"]
+    assert result.report.orderBy("folder").first().first_lines == [(1, "1,a", 1), (2, "b", 0)]
 
 
 def test_jobs_fail_early_without_a_checkpoint_and_on_bad_files_if_strict(spark, root, network):

@@ -69,6 +69,7 @@ def test_quantiles_lie_near_their_ranks(spark, request, tables):
         ranked = sorted(losses.pop((run_id, phase)))
         assert n_rows == len(ranked) and quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            low, high = max(math.floor((share - 0.005) * n_rows), 1), min(math.ceil((share + 0.005) * n_rows) + 1, n_rows)
+            low = max(math.floor((share - 0.005) * n_rows), 1)
+            high = min(math.ceil((share + 0.005) * n_rows) + 1, n_rows)
             assert ranked[low - 1] - 1e-6 <= value <= ranked[high - 1] + 1e-6
     assert not losses

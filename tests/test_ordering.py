@@ -1,6 +1,5 @@
 """Positions, running totals and lookups, also when one key holds most of the rows."""
 
-import itertools
 import random
 
 import pytest
@@ -23,7 +22,7 @@ def table(spark, rows):
 
 
 def by_group(rows):
-    return [list(group) for _, group in itertools.groupby(sorted(rows, key=lambda row: str(row[0])), lambda row: row[0])]
+    return [[row for row in rows if row[0] == group] for group in {row[0] for row in rows}]
 
 
 def largest_partition_share(frame, column):

@@ -16,7 +16,8 @@ def training_ids(rows, **options):
 
 
 @pytest.mark.parametrize(
-    ("n", "ratio", "n_train"), [(10, 0.65, 6), (90, 0.7, 62), (1, 0.65, 0), (0, 0.65, 0), (7, 1.0, 7), (5000, 0.65, 3250)]
+    ("n", "ratio", "n_train"),
+    [(10, 0.65, 6), (90, 0.7, 62), (1, 0.65, 0), (0, 0.65, 0), (7, 1.0, 7), (5000, 0.65, 3250)],
 )
 def test_split_sizes_are_exact(spark, n, ratio, n_train):
     assert len(training_ids(spark.range(n), ratio=ratio)) == n_train

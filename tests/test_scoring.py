@@ -88,7 +88,7 @@ def test_feature_table_holds_each_image_from_the_load_that_first_saw_it(spark, s
     backbone, expected = brute_force.model(small_dir, "backbone"), []
     for row in decode_images(read_table(spark, small_dir, "image_files")).dropna(subset="pixels").collect():
         if row.folder.endswith(("/train", "/test")) and row.path.endswith((".jpg", ".jpeg", ".png")):
-            features = brute_force.features(np.frombuffer(row.pixels, np.uint8).reshape(row.height, -1, 3), backbone)
+            features = brute_force.features(pictures.pixels_of(row), backbone)
             early = row.modified_at is not None and row.modified_at < datetime(2025, 3, 15)
             expected.append((row.path, 1 if early else 2, features.sum()))
     assert_same_rows(queries.refresh_feature_table(spark, small_dir).drop("label"), expected, 1e-6)
@@ -107,7 +107,9 @@ def test_feature_table_works_only_on_new_and_changed_files(spark, tmp_path):
     table = FeatureTable(spark, str(tmp_path / "features"), lambda tensors: tensors.mean(axis=(2, 3)))
     table.refresh(files(same=(monday, dark), undated=(None, dark), changed=(monday, dark), spoilt=(monday, dark)), 1)
 
-    later = files(same=(monday, light), undated=(None, light), changed=(friday, light), spoilt=(friday, b""), new=(None, light))
+    later = files(
+        same=(monday, light), undated=(None, light), changed=(friday, light), spoilt=(friday, b""), new=(None, light)
+    )
     table.refresh(later, 2, str(tmp_path / "quarantine"))
     assert entries() == {"same": (1, False), "undated": (1, False), "changed": (2, True), "new": (2, True)}
 

@@ -40,7 +40,8 @@ def feed(spark, tmp_path, target):
 
 
 def test_manifest_grows_by_the_new_images_only(spark, feed, target):
-    feed("folder_entries", [("/a/train/Cat.1.jpg", "/a/train", LATE, 1), ("/a/x.jpg", "/a", LATE, 1)], images.stream_manifest)
+    first = [("/a/train/Cat.1.jpg", "/a/train", LATE, 1), ("/a/x.jpg", "/a", LATE, 1)]
+    feed("folder_entries", first, images.stream_manifest)
     feed("folder_entries", [("/a/test/7.png", "/a/test", None, None)], images.stream_manifest)
     assert rows_of(images.read_manifest(spark, target.table).select("id", "label")) == [("7", -1), ("Cat.1", 0)]
 
@@ -66,7 +67,8 @@ def test_weights_count_each_batch_once_even_after_a_crash(spark, feed, target, m
         patch.setattr(KeyedTable, "upsert", upsert_and_crash)
         feed("label_batches", [(1, 0, [0, 0, None]), (2, 0, [5])], runs.stream_class_weights)
     feed("label_batches", [(1, 0, [0, 0, None]), (1, 1, [1])], runs.stream_class_weights)
-    assert rows_of(runs.class_weight_table(spark, target.table).read()) == [(1, 0, 2, 0.75), (1, 1, 1, 1.5), (2, 5, 1, 1.0)]
+    weights = runs.class_weight_table(spark, target.table).read()
+    assert rows_of(weights) == [(1, 0, 2, 0.75), (1, 1, 1, 1.5), (2, 5, 1, 1.0)]
 
 
 def test_a_batch_may_be_completed_days_later(spark, feed, target):
@@ -80,7 +82,8 @@ def test_a_batch_may_be_completed_days_later(spark, feed, target):
 
 
 def test_a_late_epoch_undoes_a_stop(spark, feed, target):
-    settings = small_table(spark, [(1, None, 2, None)], "run_id BIGINT, stop_mode STRING, patience INT, min_delta DOUBLE")
+    rule = "run_id BIGINT, stop_mode STRING, patience INT, min_delta DOUBLE"
+    settings = small_table(spark, [(1, None, 2, None)], rule)
     rows = [(1, 0, epoch, None, None, None, score, EARLY) for epoch, score in enumerate([0.5, 0.4, 0.9, 0.4])]
     table = runs.stop_decision_table(spark, target.table)
     feed("epoch_history", [rows[3], rows[0], rows[1], rows[1]], runs.stream_early_stopping, settings)

@@ -29,7 +29,8 @@ def contents(folder):
 def test_files_are_ordered_quoted_reported_and_replaced(spark, tmp_path, caplog):
     numeric = job(spark, 1, ("10", 1), ("2", 0), ("007", 1))
     textual = job(spark, 2, ("10", 1), (' é, "x"', 0), (None, 1))
-    export = submissions.write_predictions(numeric.union(textual).union(job(spark, 3, ("1", 0), ("2", 2))), str(tmp_path))
+    refused = job(spark, 3, ("1", 0), ("2", 2))
+    export = submissions.write_predictions(numeric.union(textual).union(refused), str(tmp_path))
     assert list(contents(tmp_path).values()) == ["id,label\n2,0\n7,1\n10,1\n", 'id,label\n10,1\n" é, ""x""",0\n,1\n']
     reported = export.files.select("job_id", "n_lines", "label_counts")
     assert rows_of(reported) == [(1, 3, {0: 1, 1: 2}), (2, 3, {0: 1, 1: 2})]
@@ -41,7 +42,8 @@ def test_files_are_ordered_quoted_reported_and_replaced(spark, tmp_path, caplog)
 
 
 def test_a_second_export_in_one_minute_replaces_the_first(spark, tmp_path):
-    submissions.export_versioned(job(spark, 1, ("1", 0)).union(job(spark, 2, ("2", 0), at=NOON.replace(hour=2))), str(tmp_path))
+    at_night = job(spark, 2, ("2", 0), at=NOON.replace(hour=2))
+    submissions.export_versioned(job(spark, 1, ("1", 0)).union(at_night), str(tmp_path))
     submissions.export_versioned(job(spark, 3, ("3", 1), at=NOON.replace(second=59)), str(tmp_path))
     assert contents(tmp_path) == {
         "submission_202503090200.csv": "id,label\n2,0\n",

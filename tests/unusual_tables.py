@@ -93,7 +93,8 @@ def _image_files():
 def _decoded_images():
     sizes = [(1, 1), (2, 37), (41, 3), (223, 225), (224, 224), (256, 341), (343, 256), (500, 611)]
     rows = [(*size, pictures.noise(*size).tobytes()) for size in sizes]
-    rows += [(None, 1, b"abc"), (0, 0, b""), (-1, -1, b"abc"), (1, 1, None), (2, 1, b"abc"), (2**31 - 1, 2**31 - 1, b"")]
+    rows += [(None, 1, b"abc"), (0, 0, b""), (-1, -1, b"abc"), (1, 1, None), (2, 1, b"abc")]
+    rows += [(2**31 - 1, 2**31 - 1, b"")]
     return [(number, *row) for number, row in enumerate(rows)]
 
 
