@@ -81,10 +81,7 @@ def ship_library(spark: SparkSession) -> None:
     with _shipping:
         # A package that is no folder was imported from an archive, which --py-files already distributes.
         if application not in _shipped_to and package.is_dir():
-            sources = {
-                path.relative_to(package.parent).as_posix(): path.read_bytes()
-                for path in package.rglob("*.py")
-            }
+            sources = {path.relative_to(package.parent).as_posix(): path.read_bytes() for path in package.rglob("*.py")}
             spark.sparkContext.addPyFile(write_archive(spark, "pixloom-tasks.zip", sources))
             _shipped_to.add(application)
 

@@ -22,7 +22,7 @@ _MARKER = ".committed"
 
 
 class KeyedTable:
-    """A stored table with one row per value of ``key``, whose columns are never null.
+    """A stored table with one row per value of ``key``. The key columns must not be null.
 
     After ``max_changes`` loads, their changes are folded into a new snapshot.
     """

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from pixloom import cli
 from pixloom.jobs.score import score_folders
@@ -74,6 +75,19 @@ def test_only_training_images_are_transformed_anew_in_each_epoch(spark, root, ne
     assert first.valid_loss == second.valid_loss
 
 
+def test_failed_tasks_and_lost_caches_do_not_change_the_training(spark, root, network):
+    def failing_once(tensors):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this attempt is lost")
+        return network(tensors)
+
+    def history(name, backbone, on_epoch=None):
+        arguments = [f"{root}/train"], f"{root}/{name}", backbone, RED_OR_BLUE, Settings(num_epochs=2, shards=2)
+        return train_from_folders(spark, *arguments, on_epoch=on_epoch).history
+
+    assert history("troubled", failing_once, lambda _: spark.catalog.clearCache()) == history("calm", network)
+
+
 def test_a_head_starts_with_the_networks_own_classifier(network):
     head = head_on_classifier(network)
     assert head.sizes == (3, 16, 20, 2)
