@@ -25,7 +25,7 @@ from pixloom.operators import image_steps
 from pixloom.operators.image_steps import Step
 from pixloom.operators.manifest import build_manifest
 from pixloom.quality import report
-from pixloom.runtime import ship_library
+from pixloom.runtime import set_if_unset, ship_library
 from pixloom.sources.decoding import decode_images, set_aside_undecodable
 
 ImageFunction = Callable[[np.ndarray], np.ndarray]
@@ -47,12 +47,19 @@ class _Outcome(NamedTuple):
     notes: dict
 
 
-def _encode_pixels(images: list[np.ndarray]) -> list[list]:
-    if any(image.dtype != np.uint8 or image.shape[2:] != (3,) for image in images):
+def pixel_bytes(image: np.ndarray) -> bytes:
+    """An image as the ``pixels`` column holds it."""
+    if image.dtype != np.uint8 or image.shape[2:] != (3,):
         raise ValueError("an image must be an array of unsigned bytes, shaped height x width x 3")
+    if image.flags.c_contiguous:
+        return image.tobytes()
     # Copying plane by plane is several times faster than tobytes on a mirrored or channel-first layout.
-    pixels = [np.stack(tuple(image.transpose(2, 0, 1)), axis=-1).tobytes() for image in images]
-    return [[image.shape[0] for image in images], [image.shape[1] for image in images], pixels]
+    return np.stack(tuple(image.transpose(2, 0, 1)), axis=-1).tobytes()
+
+
+def _encode_pixels(images: list[np.ndarray]) -> list[list]:
+    heights, widths = ([image.shape[axis] for image in images] for axis in (0, 1))
+    return [heights, widths, [pixel_bytes(image) for image in images]]
 
 
 def _encode_tensors(tensors: list[np.ndarray]) -> list:
@@ -99,18 +106,20 @@ def transform_images(
                 start += len(chunk)
 
     ship_library(images.sparkSession)
+    # With small batches the JVM decodes the next images while Python works, and a worker holds few at a time.
+    set_if_unset(images.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_PER_CHUNK)})
     inputs = {"pixels": F.when(is_valid_image(), F.col("pixels")), "_draws": F.array(*draws).cast("array<double>")}
     return images.withColumns(inputs).mapInArrow(transform, StructType(kept.fields + added.fields))
 
 
-def resize_images(images: DataFrame, size: int = defaults.SHORT_SIDE) -> DataFrame:
+def resize_images(images: DataFrame, size: int = defaults.SHORT_SIDE, output: Output = PIXELS) -> DataFrame:
     """Scale every image so that its short side is ``size``, with antialiased bilinear resampling."""
-    return transform_images(images, [image_steps.Resize(size)]).drop(*image_steps.Resize.reports)
+    return transform_images(images, [image_steps.Resize(size)], output).drop(*image_steps.Resize.reports)
 
 
-def center_crop(images: DataFrame, size: int = defaults.CROP_SIZE) -> DataFrame:
+def center_crop(images: DataFrame, size: int = defaults.CROP_SIZE, output: Output = PIXELS) -> DataFrame:
     """The central square of every image, padded with black if need be, and its ``crop_top`` and ``crop_left``."""
-    return transform_images(images, [image_steps.CenterCrop(size)])
+    return transform_images(images, [image_steps.CenterCrop(size)], output)
 
 
 def random_crop(
@@ -119,19 +128,24 @@ def random_crop(
     size: int = defaults.CROP_SIZE,
     seed: int = defaults.SEED,
     strict: bool = False,
+    output: Output = PIXELS,
 ) -> DataFrame:
     """A random square of every image and its place. Too small an image gives nulls, or fails if strict."""
     if strict:
         too_small = images.filter(F.least("height", "width") < size).select(*key, "height", "width")
         report(too_small, f"images too small for a crop of {size}", strict)
-    return transform_images(images, [image_steps.RandomCrop(size)], key=key, seed=seed)
+    return transform_images(images, [image_steps.RandomCrop(size)], output, key, seed)
 
 
 def random_flip(
-    images: DataFrame, key: Sequence[str], probability: float = defaults.FLIP_PROBABILITY, seed: int = defaults.SEED
+    images: DataFrame,
+    key: Sequence[str],
+    probability: float = defaults.FLIP_PROBABILITY,
+    seed: int = defaults.SEED,
+    output: Output = PIXELS,
 ) -> DataFrame:
     """Mirror each image with the given probability, and say whether it was ``flipped``."""
-    return transform_images(images, [image_steps.RandomFlip(probability)], key=key, seed=seed)
+    return transform_images(images, [image_steps.RandomFlip(probability)], output, key, seed)
 
 
 def to_tensor(images: DataFrame, output: Output = TENSORS) -> DataFrame:
@@ -156,9 +170,9 @@ def preprocess_images(
     return transform_images(images, image_steps.PRESETS[preset], output, key, seed)
 
 
-def map_images(images: DataFrame, function: ImageFunction | None) -> DataFrame:
+def map_images(images: DataFrame, function: ImageFunction | None, output: Output = PIXELS) -> DataFrame:
     """Apply a function from one array of height x width x 3 bytes to another. None changes nothing."""
-    return images if function is None else transform_images(images, [function])
+    return transform_images(images, [] if function is None else [function], output)
 
 
 def image_dataset(

@@ -1,12 +1,13 @@
 """Queries that decode and transform images.
 
-The operators deliver whole pixels and tensors. These queries reduce them to digests and channel statistics,
-by which the results can be compared.
+By default the operators deliver whole pixels and tensors as a table. These queries give them another output:
+digests and channel statistics of those same pixels and tensors, taken in the task that made them.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,11 @@ _DRAW_KEY = ["image_id", "epoch"]
 _COLOURS = ("mean_r", "mean_g", "mean_b")
 
 
+def _sizes_and_digests(arrays: list[np.ndarray]) -> list[list]:
+    heights, widths, pixels = images.PIXELS.encode(arrays)
+    return [heights, widths, [hashlib.sha256(content).hexdigest() for content in pixels]]
+
+
 def _describe_channels(tensor: np.ndarray) -> list[dict]:
     _, height, width = tensor.shape
     magnitudes = np.abs(tensor, dtype=np.float64)
@@ -51,7 +57,11 @@ _TENSOR_MEANS = images.Output(
     "n_values INT, means ARRAY<DOUBLE>",
     lambda tensors: [[tensor.size for tensor in tensors], [tensor.mean((1, 2), np.float64) for tensor in tensors]],
 )
-_PIXEL_MEANS = images.Output("means ARRAY<DOUBLE>", lambda arrays: [[array.mean(0).mean(0) for array in arrays]])
+_DIGESTS = images.Output("height INT, width INT, digest STRING", _sizes_and_digests)
+_DIGESTS_AND_MEANS = images.Output(
+    f"{_DIGESTS.schema}, means ARRAY<DOUBLE>",
+    lambda arrays: [*_sizes_and_digests(arrays), [array.mean(axis=0).mean(axis=0) for array in arrays]],
+)
 
 
 def valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +72,11 @@ def valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each image file decodes, and if so its format, size, mean colour and, if lossless, digest."""
     decoded = decoding.decode_images(spread(filter_extensions(read_table(spark, data_dir, "image_files"))))
-    facts = {"size": F.struct("height", "width"), "png_digest": F.when(F.col("format") == "png", _digest())}
-    described = materialize(images.transform_images(decoded.withColumns(facts), [], _PIXEL_MEANS))
+    described = materialize(images.transform_images(decoded, [], _DIGESTS_AND_MEANS))
     decoding.set_aside_undecodable(described, scratch_path(spark, "quarantine"))
-    return described.select("path", F.col("problem").isNull().alias("ok"), "format", "size.*", *_means(), "png_digest")
+    ok = F.col("problem").isNull().alias("ok")
+    png_digest = F.when(F.col("format") == "png", F.col("digest")).alias("png_digest")
+    return described.select("path", ok, "format", "height", "width", *_means(), png_digest)
 
 
 def image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,36 +89,35 @@ def image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image with its short side at 256 pixels."""
-    return images.resize_images(valid_images(spark, data_dir)).select("image_id", "height", "width", _digest())
+    return images.resize_images(valid_images(spark, data_dir), output=_DIGESTS)
 
 
 def center_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central 224 by 224 window of every image."""
-    return images.center_crop(valid_images(spark, data_dir)).select("image_id", "crop_top", "crop_left", _digest())
+    return images.center_crop(valid_images(spark, data_dir), output=_DIGESTS).drop("height", "width")
 
 
 def random_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random 224 by 224 window of every image that is large enough, for each of two epochs."""
-    cropped = images.random_crop(per_epoch(valid_images(spark, data_dir), _EPOCHS), _DRAW_KEY)
-    return cropped.select(*_DRAW_KEY, F.col("pixels").isNotNull().alias("ok"), "crop_top", "crop_left", _digest())
+    cropped = images.random_crop(per_epoch(valid_images(spark, data_dir), _EPOCHS), _DRAW_KEY, output=_DIGESTS)
+    return cropped.select(*_DRAW_KEY, F.col("digest").isNotNull().alias("ok"), "crop_top", "crop_left", "digest")
 
 
 def random_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image, mirrored or not by the toss of a coin, for each of two epochs."""
-    flipped = images.random_flip(per_epoch(valid_images(spark, data_dir), _EPOCHS), _DRAW_KEY)
-    return flipped.select(*_DRAW_KEY, "height", "width", "flipped", _digest())
+    flipped = images.random_flip(per_epoch(valid_images(spark, data_dir), _EPOCHS), _DRAW_KEY, output=_DIGESTS)
+    return flipped.select(*_DRAW_KEY, "height", "width", "flipped", "digest")
 
 
 def map_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image as it is, inverted, and at half its size, the last two by plain functions of an array."""
     functions = {"none": None, "invert": lambda image: 255 - image, "halve": lambda image: image[::2, ::2]}
     source = valid_images(spark, data_dir)
-    columns = "height", "width", _digest()
     variants = (
-        images.map_images(source, function).select("image_id", F.lit(name).alias("variant"), *columns)
+        images.map_images(source, function, _DIGESTS).withColumn("variant", F.lit(name))
         for name, function in functions.items()
     )
-    return functools.reduce(DataFrame.union, variants)
+    return functools.reduce(DataFrame.union, variants).select("image_id", "variant", "height", "width", "digest")
 
 
 def to_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +157,6 @@ def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return together.fillna({"flipped": False}).select("image_id", "preset", *_geometry(), "flipped", _tensor_moment())
 
 
-def _digest() -> Column:
-    return F.sha2("pixels", 256).alias("digest")
-
-
 def _means() -> list[Column]:
     return [F.col("means")[channel].alias(name) for channel, name in enumerate(_COLOURS)]
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pixloom.runtime import set_if_unset
 from pixloom.sources.keyed_table import KeyedTable
 from pixloom.storage import temporary_table
 
@@ -72,9 +73,7 @@ def _start(writer: DataStreamWriter, target: Target) -> StreamingQuery:
 @contextmanager
 def _default_state_store(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so these need only hold until then."""
-    unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_STORE_SETTINGS[name])
+    unset = set_if_unset(spark, _STATE_STORE_SETTINGS)
     try:
         yield
     finally:

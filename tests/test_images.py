@@ -160,6 +160,24 @@ def test_whole_tensors_are_delivered_by_one_stage_without_a_shuffle(spark):
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
+def test_whole_pixels_and_tensors_are_delivered_by_default(spark):
+    image = pictures.noise(20, 31)
+    source = image_table(spark, image)
+    cases = [
+        (images.resize_images(source), brute_force.resize(image)),
+        (images.center_crop(source, 24), brute_force.window(image, -2, 4, 24)),
+        (images.random_flip(source, ["image_id"], probability=1), image[:, ::-1]),
+        (images.map_images(source, None), image),
+        (images.map_images(source, np.rot90), np.rot90(image)),
+    ]
+    for table, expected in cases:
+        np.testing.assert_array_equal(pictures.pixels_of(table.first()), expected)
+    cropped = images.random_crop(source, ["image_id"], 20).first()
+    np.testing.assert_array_equal(pictures.pixels_of(cropped), image[:, cropped.crop_left :][:, :20])
+    row = images.to_tensor(source).first()
+    np.testing.assert_allclose(np.reshape(row.tensor, row.shape), image.transpose(2, 0, 1) / 255)
+
+
 def test_separate_steps_equal_fused_ones(spark):
     source = image_table(spark, pictures.noise(20, 31))
     cropped = images.center_crop(images.center_crop(images.resize_images(source, 9), 6), 6)
