@@ -17,7 +17,7 @@ from pixloom.operators.manifest import count_folder_labels
 from pixloom.quality import DataQualityError
 from pixloom.runtime import build_session
 from pixloom.sources import models
-from pixloom.sources.files import list_folders
+from pixloom.sources.files import Folders, list_folders
 from pixloom.storage import qualify
 from pixloom.training.run_folder import history_table
 from pixloom.training.settings import Settings
@@ -81,18 +81,16 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _count_labels(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.listing:
-        entries = spark.read.parquet(options.listing)
-    else:
-        entries = list_folders(spark, _folders(spark, options), options.root)
-    counts = count_folder_labels(entries)
+    counts = count_folder_labels(list_folders(spark, _folders(spark, options), options.root))
     if options.output:
         counts.write.parquet(options.output)
         counts = spark.read.parquet(options.output)
     counts.orderBy("folder", "label").show(options.show, truncate=False)
 
 
-def _folders(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+def _folders(spark: SparkSession, options: argparse.Namespace) -> Folders:
+    if options.listing:
+        return spark.read.parquet(options.listing)
     return options.folders if options.root else [qualify(spark, folder) for folder in options.folders]
 
 
@@ -108,11 +106,13 @@ def _backbone(spark: SparkSession, options: argparse.Namespace) -> Backbone:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
+    files = common.add_mutually_exclusive_group(required=True)
+    files.add_argument("folders", nargs="*", default=[], help="folders of image files; subfolders are not entered")
+    files.add_argument("--listing", help="Parquet table with the path and folder of each file, in place of folders")
     common.add_argument("--root", default="", help="where the folders are mounted; paths are kept relative to it")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of each report to print")
 
     job = argparse.ArgumentParser(add_help=False, parents=[common])
-    job.add_argument("folders", nargs="+", help="folders of image files; subfolders are not entered")
     job.add_argument("--checkpoint-dir", required=True, help="folder of the run's checkpoint and history")
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--models", help="Parquet table of model parameters that holds the backbone")
@@ -136,9 +136,6 @@ def _parser() -> argparse.ArgumentParser:
     score.set_defaults(run=_score)
 
     count = commands.add_parser("count-labels", parents=[common], help="count the classes in each train folder")
-    entries = count.add_mutually_exclusive_group(required=True)
-    entries.add_argument("--listing", help="Parquet table with the path and folder of each file")
-    entries.add_argument("--folders", nargs="+", help="folders to list")
     count.add_argument("--output", help="new Parquet table for the counts")
     count.set_defaults(run=_count_labels)
     return parser

@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_BAND = 32
+_SOURCES_PER_BAND = 32
+_NARROWEST_BAND, _WIDEST_BAND = 12, 256
 
 
 class Scaled(NamedTuple):
@@ -73,8 +74,9 @@ def to_array(image: Image) -> np.ndarray:
 
 def _bands(n_sources: int, n_targets: int, targets: range) -> Iterator[tuple[slice, range, np.ndarray, float]]:
     """The target lines in narrow bands, each of which is one small matrix product over its few sources."""
-    for start in range(0, len(targets), _BAND):
-        band = slice(start, start + _BAND)
+    lines = min(max(_SOURCES_PER_BAND * n_targets // n_sources, _NARROWEST_BAND), _WIDEST_BAND)
+    for start in range(0, len(targets), lines):
+        band = slice(start, start + lines)
         yield band, *_band_weights(n_sources, n_targets, targets[band])
 
 
@@ -86,7 +88,7 @@ def _support(n_sources: int, n_targets: int, targets: range) -> range:
     return range(max(low, 0), min(high + 1, n_sources))
 
 
-@functools.lru_cache(maxsize=512)
+@functools.lru_cache(maxsize=256)
 def _band_weights(n_sources: int, n_targets: int, targets: range) -> tuple[range, np.ndarray, float]:
     """The sources of some target lines, their triangle weights, and what to add before truncating."""
     sources = _support(n_sources, n_targets, targets)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixloom.runtime import estimated_bytes, parallelism
 
-_SHARES_PER_TASK = 4
+_SHARES_PER_TASK = 16
 
 
 def lookup(
@@ -36,6 +38,10 @@ def lookup(
     hot_keys = F.broadcast(counts.select(*on, salts).filter(F.col("_salts") > 1))
 
     n_salts = F.coalesce("_salts", F.lit(1))
-    left = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), n_salts))
+    # Rows with a null key match nothing, so any salt will do. The partition number parts exact copies of a
+    # row, and unlike a random number it is the same when a lost task is run again.
+    unmatchable = functools.reduce(operator.or_, map(F.isnull, on))
+    salt = F.pmod(F.xxhash64(*salt_by, F.spark_partition_id()), F.when(unmatchable, shares).otherwise(n_salts))
+    left = rows.join(hot_keys, on, "left").withColumn("_salt", salt)
     right = table.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return left.drop("_salts").join(right.drop("_salts"), [*on, "_salt"], how).drop("_salt")

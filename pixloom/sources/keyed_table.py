@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pixloom.operators.joins import lookup
 from pixloom.runtime import small_table
 from pixloom.storage import atomic_file, list_names, qualify, resolve
 
@@ -50,7 +51,7 @@ class KeyedTable:
             leading = F.col(matching.columns[0])
             least, greatest = matching.agg(F.min(leading), F.max(leading)).first()
             in_range = self._scan(commits).filter(leading.between(least, greatest))
-            rows = in_range.join(matching.distinct(), matching.columns, "left_semi")
+            rows = lookup(in_range, matching.distinct(), matching.columns, self.key, "inner")
             current = self._newest(rows) if len(commits) > 1 else rows
         elif len(commits) == 1:
             current = self._scan(commits)

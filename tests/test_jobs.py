@@ -11,12 +11,13 @@ from pixloom.jobs.score import score_folders
 from pixloom.jobs.train import train_from_folders
 from pixloom.kernels.backbones import OnnxBackbone
 from pixloom.kernels.head import Head, Learner
+from pixloom.plans.datasets_sql import FOLDER_LABEL_COUNTS_SQL
 from pixloom.quality import DataQualityError
 from pixloom.sources.models import MissingModelError, head_on_classifier
 from pixloom.training.run_folder import Checkpoint, RunFolder
 from pixloom.training.settings import Settings
 from tests import pictures
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.tiny_network import mean_colour_network
 
 CLASSIFIER = np.random.default_rng(0).normal(size=(16, 3))
@@ -100,10 +101,16 @@ def test_command_line_from_folders_to_predictions(spark, root, network, capsys):
     score = ["score", f"{root}/test", *common, "--output-dir", f"{root}/out", "--class-names"]
     assert cli.main(score) == 1
 
-    assert cli.main(["count-labels", "--folders", f"{root}/train", "--output", f"{root}/counts"]) == 0
+    assert cli.main(["count-labels", f"{root}/train", "--output", f"{root}/counts"]) == 0
     assert rows_of(spark.read.parquet(f"{root}/counts").drop("folder")) == [(0, 16), (1, 15)]
     settings = ["--num-epochs", "2", "--batch-size", "2", "--lr", "0.01"]
     assert cli.main(["train", "train", "--root", str(root), *common, *settings]) == 0
     assert "best validation accuracy 1.0000" in capsys.readouterr().out
     assert cli.main(score) == 0
     assert next((root / "out").rglob("*.csv")).read_text() == "id,label\n2,cat\n7,dog\n7,cat\n10,dog\n"
+
+
+def test_command_line_takes_a_listing_in_place_of_folders(spark, small_dir, tmp_path):
+    counts = str(tmp_path / "counts")
+    assert cli.main(["count-labels", "--listing", f"{small_dir}/folder_entries.parquet", "--output", counts]) == 0
+    assert_matches_sql(spark.read.parquet(counts), FOLDER_LABEL_COUNTS_SQL, small_dir)

@@ -71,6 +71,12 @@ def test_lookup_spreads_a_hot_key(spark, as_if_large):
     assert largest_partition_share(lookup(skewed, matches, ["key"], ["id"]), "code") < 0.3
 
 
+@pytest.mark.parametrize("first", [0, 3999], ids=["copies", "nulls"])
+def test_lookup_spreads_exact_copies_and_null_keys(spark, as_if_large, first):
+    copies = spark.range(0, 4000, numPartitions=100).select(F.when(F.col("id") >= first, 0).alias("id"))
+    assert largest_partition_share(lookup(copies, spark.range(10), ["id"], ["id"]), "*") < 0.35
+
+
 def test_lookup_broadcasts_only_a_small_table(spark):
     large = spark.range(10**10).withColumn("other", -F.col("id"))
 
