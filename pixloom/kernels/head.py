@@ -71,6 +71,10 @@ class Head:
             start = end
         return views
 
+    def last_layer(self) -> Head:
+        """The last layer as a head of its own."""
+        return Head.from_layers(self.layers()[-1:])
+
     def tensors(self) -> dict[str, np.ndarray]:
         """The inverse of ``from_tensors``."""
         return {

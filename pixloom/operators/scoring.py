@@ -1,6 +1,6 @@
 """Features, logits, predictions and validation figures from frozen models.
 
-Models are broadcast and applied where the rows lie, so neither pixels nor feature vectors are shuffled.
+Models are broadcast and applied where the rows lie, so scoring itself takes no shuffle.
 """
 
 from __future__ import annotations
@@ -14,23 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixloom import defaults
-from pixloom.functions.logits import Loss, argmax, cross_entropy, is_vector, sum_of
+from pixloom.functions.logits import Loss, argmax, cross_entropy, is_vector
 from pixloom.kernels.arrow import to_lists, to_matrix, with_gaps
 from pixloom.kernels.backbones import Backbone
-from pixloom.kernels.head import Head, Rows
+from pixloom.kernels.head import Head
 from pixloom.operators import metrics
 from pixloom.operators.class_weights import class_weights_balanced
 from pixloom.operators.image_steps import INFERENCE_STEPS
 from pixloom.operators.images import Output, Steps, transform_images
 from pixloom.operators.joins import lookup
 from pixloom.operators.sampling import assign_batches, sample_per_group
-from pixloom.operators.teams import MODELS_PER_TEAM, Parts, meet
-from pixloom.quality import DataQualityError, report
+from pixloom.quality import DataQualityError
 from pixloom.runtime import share
 from pixloom.storage import materialize
 
-ROWS_PER_BLOCK = 1 << 15
-
 
 def extract_features(
     images: DataFrame,
@@ -48,9 +45,7 @@ def extract_features(
     return transform_images(images, steps, Output("features ARRAY<FLOAT>", encode), key, seed)
 
 
-def predict_with_ids(
-    images: DataFrame, backbone: Backbone, head: Head, steps: Steps = INFERENCE_STEPS
-) -> DataFrame:
+def predict_with_ids(images: DataFrame, backbone: Backbone, head: Head, steps: Steps = INFERENCE_STEPS) -> DataFrame:
     """Replace each image by its ``logits`` and ``prediction``, on the row that holds its id."""
     shared = share(images.sparkSession, (backbone, head))
 
@@ -145,78 +140,5 @@ def estimate_accuracy(
     return sizes.join(counts, by).withColumn("accuracy", F.col("n_correct") / F.col("n_drawn"))
 
 
-def last_layer_inputs(rows: DataFrame, head: Head) -> DataFrame:
-    """Replace ``features`` by what the head's last layer receives, which all runs that tune it share."""
-    return rows.withColumn("features", activations(rows.sparkSession, head, F.col("features"), layer=-2))
-
-
-def validate_checkpoints(
-    samples: DataFrame,
-    weights: DataFrame,
-    head: Head,
-    rows_per_block: int = ROWS_PER_BLOCK,
-    runs_per_team: int = MODELS_PER_TEAM,
-) -> DataFrame:
-    """Accuracy and mean loss of each run's own last layer on the samples of its dataset.
-
-    ``weights`` comes from ``load_scoring_weights``. The shared layers run once per sample. Then each block
-    of a dataset's samples meets each team of its runs, and only sums leave that task.
-    """
-    inputs = materialize(last_layer_inputs(samples.select("sample_id", "dataset_id", "label", "features"), head))
-    identity = ["run_id", "dataset_id", "checkpoint_id"]
-    runs = materialize(weights.filter(F.col("status") == "ok").select(*identity, "parameters"))
-    schema = runs.select(identity).schema.add("n_rows", "long").add("loss_sum", "double").add("n_correct", "long")
-    layer = Head.from_layers(head.layers()[-1:])
-
-    def evaluate(block: pa.Table, team: pa.Table) -> pa.Table:
-        rows = Rows(to_matrix(block["features"], layer.sizes[0]), block["label"].to_numpy(), np.ones(len(block)))
-        stack = layer.with_parameters(to_matrix(team["parameters"], layer.parameters.size))
-        tally = stack.evaluate(rows, defaults.SCORING_BATCH_SIZE)
-        sums = {name: np.broadcast_to(value, len(team)) for name, value in tally._asdict().items()}
-        return pa.table({**{name: team[name] for name in identity}, **sums})
-
-    blocks = Parts(inputs, "dataset_id", rows_per_block, "block")
-    teams = Parts(runs, "dataset_id", runs_per_team, "team")
-    tiled_inputs = teams.repeat(blocks.deal(inputs, ["sample_id"]), ["sample_id"])
-    tiled_runs = blocks.repeat(teams.deal(runs, ["run_id"]), ["run_id"])
-    n_rows, n_correct = F.sum("n_rows"), F.sum("n_correct")
-    return (
-        meet(tiled_inputs, tiled_runs, ["dataset_id", "block", "team"], evaluate, schema)
-        .groupBy(identity)
-        .agg(
-            n_rows.alias("n_rows"),
-            n_correct.alias("n_correct"),
-            (n_correct / n_rows).alias("accuracy"),
-            (F.sum("loss_sum") / n_rows).alias("loss"),
-        )
-    )
-
-
-def predict_with_best_checkpoint(samples: DataFrame, weights: DataFrame, head: Head) -> DataFrame:
-    """Add the ``prediction`` of the most accurate run on each sample's dataset, and that ``run_id``.
-
-    ``weights`` comes from ``load_scoring_weights``. An unknown accuracy counts as 0, and the smallest run
-    wins a tie. Datasets without a usable checkpoint are reported, and their samples get nulls.
-    """
-    accuracy = F.coalesce(F.nanvl("best_acc", F.lit(0.0)), F.lit(0.0))
-    best_run = F.min_by(F.struct("run_id", "parameters"), F.struct(-accuracy, "run_id")).alias("best")
-    usable = weights.filter(F.col("status") == "ok")
-    chosen = materialize(usable.groupBy("dataset_id").agg(best_run).select("dataset_id", "best.*"))
-    rows = materialize(last_layer_inputs(samples, head))
-    unserved = rows.select("dataset_id").distinct().join(chosen, "dataset_id", "left_anti")
-    report(unserved, "datasets without a usable checkpoint")
-
-    inputs, outputs = head.sizes[-2:]
-
-    def logit(unit: Column) -> Column:
-        incoming = F.slice("parameters", unit * inputs + 1, inputs)
-        weighted_sum = sum_of(F.zip_with(incoming, "features", lambda weight, value: weight * value))
-        return weighted_sum + F.get("parameters", unit + outputs * inputs)
-
-    logits = F.transform(F.lit(list(range(outputs))), logit)
-    served = lookup(rows, chosen, ["dataset_id"], ["sample_id"]).withColumn("logits", logits)
-    return served.withColumn("prediction", argmax(F.col("logits"))).drop("features", "parameters")
-
-
 def _features(backbone: Backbone, tensors: list[np.ndarray]) -> np.ndarray:
     return np.asarray(backbone(np.stack(tensors)), np.float32).reshape(len(tensors), -1)

@@ -9,7 +9,7 @@ from pixloom import defaults
 from pixloom.functions.logits import sum_of
 from pixloom.kernels.backbones import Backbone
 from pixloom.kernels.head import Head
-from pixloom.operators import scoring
+from pixloom.operators import scoring, tuned_layers
 from pixloom.operators.checkpoints import load_scoring_weights
 from pixloom.operators.feature_table import FeatureTable
 from pixloom.plans.checkpoints import saves_and_runs
@@ -98,14 +98,14 @@ def estimate_accuracy_from_sample(spark: SparkSession, data_dir: str) -> DataFra
 def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's current checkpoint, measured on the labelled samples of its dataset."""
     head, weights = stored_head(spark, data_dir), load_scoring_weights(*saves_and_runs(spark, data_dir))
-    return scoring.validate_checkpoints(stored_samples(spark, data_dir, head), weights, head)
+    return tuned_layers.validate_checkpoints(stored_samples(spark, data_dir, head), weights, head)
 
 
 def predict_with_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlabelled sample's class by the best checkpoint trained on its dataset."""
     head, weights = stored_head(spark, data_dir), load_scoring_weights(*saves_and_runs(spark, data_dir))
     unlabelled = _features(spark, data_dir).filter((F.col("label") == defaults.UNLABELLED) & scoring.fits(head))
-    predictions = scoring.predict_with_best_checkpoint(unlabelled, weights, head)
+    predictions = tuned_layers.predict_with_best_checkpoint(unlabelled, weights, head)
     return predictions.select("sample_id", "dataset_id", "run_id", "prediction")
 
 

@@ -14,11 +14,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from pixloom.kernels.arrow import to_matrix
-from pixloom.kernels.head import Head, Learner, Rows
-from pixloom.operators.class_weights import label_histogram
+from pixloom.kernels.head import Head, Learner
 from pixloom.runtime import share, small_table
 from pixloom.training.run_folder import Checkpoint, RunFolder
+from pixloom.training.samples import balancing_weights, class_counts, to_rows
 from pixloom.training.settings import Settings
 from pixloom.training.vector_sum import PIECES, add_up, to_pieces
 
@@ -33,28 +32,6 @@ class Gradient(NamedTuple):
     accuracy: float
 
 
-def balancing_weights(counts: np.ndarray) -> np.ndarray:
-    """``n / (k * count)`` for each of the k classes that occur, and 1 for any other."""
-    present = counts > 0
-    return np.divide(counts.sum(), present.sum() * counts, out=np.ones(len(counts)), where=present)
-
-
-def class_counts(samples: DataFrame, n_classes: int) -> np.ndarray:
-    """The number of samples in each class. Labels must lie from 0 to ``n_classes - 1``."""
-    counts = np.zeros(n_classes, np.int64)
-    for label, count in label_histogram(samples).take(n_classes + 1):
-        if label not in range(n_classes):
-            raise ValueError(f"label {label} is none of the {n_classes} classes of the head")
-        counts[label] = count
-    return counts
-
-
-def to_rows(samples: pa.Table | pa.RecordBatch, n_features: int, class_weights: np.ndarray) -> Rows:
-    """The ``features`` and ``label`` of some samples, with the weight of each one's class."""
-    labels = samples["label"].to_numpy()
-    return Rows(to_matrix(samples["features"], n_features), labels, class_weights[labels])
-
-
 def loss_gradient(samples: DataFrame, head: Head, class_weights: np.ndarray | None = None) -> Gradient | None:
     """The gradient of the class-weighted cross-entropy over all samples; None if there are none."""
     if class_weights is None:

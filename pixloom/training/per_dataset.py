@@ -22,9 +22,9 @@ from pixloom.operators.sampling import sample_ticket, split_ticket
 from pixloom.runtime import parallelism, share
 from pixloom.storage import materialize, scratch_path
 from pixloom.training.fit import fit_classifier
-from pixloom.training.full_batch import balancing_weights, to_rows
 from pixloom.training.progress import Run
 from pixloom.training.run_folder import Checkpoint, write_parquet
+from pixloom.training.samples import balancing_weights, to_rows
 from pixloom.training.settings import Settings
 from pixloom.training.sharded import reshuffled
 

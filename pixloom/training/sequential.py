@@ -21,13 +21,13 @@ from pixloom.kernels.head import Head, Learner
 from pixloom.operators.class_weights import label_histogram
 from pixloom.operators.joins import lookup
 from pixloom.operators.ordering import with_position
-from pixloom.operators.scoring import last_layer_inputs
 from pixloom.operators.teams import MODELS_PER_TEAM, Parts, meet
+from pixloom.operators.tuned_layers import last_layer_inputs
 from pixloom.operators.turns import fold_in_turns
 from pixloom.quality import report
 from pixloom.runtime import share
 from pixloom.storage import materialize
-from pixloom.training.full_batch import balancing_weights, to_rows
+from pixloom.training.samples import balancing_weights, to_rows
 
 BATCHES_PER_TURN = 1024
 
@@ -41,15 +41,21 @@ def train_epoch(
     lr: float = defaults.LEARNING_RATE,
     batch_size: int = defaults.BATCH_SIZE,
     batches_per_turn: int = BATCHES_PER_TURN,
+    previous: DataFrame | None = None,
 ) -> DataFrame:
     """Train a copy of ``head`` on each ``dataset_id``, taking its samples by ``order_by``.
 
     Returns for each dataset the new ``parameters``, ``exp_avg``, ``exp_avg_sq`` and ``step``, and ``n_rows``,
-    ``train_loss``, ``train_acc`` and ``change_norm``. Class weights balance each dataset by itself.
+    ``train_loss``, ``train_acc`` and ``change_norm``. Class weights balance each dataset by itself. Given such
+    a result as ``previous``, the datasets in it go on from there.
     """
     datasets = _datasets(samples, head)
-    untrained = {name: F.lit(None).cast("array<double>") for name in _VECTORS}
-    starts = datasets.withColumns({"lr": F.lit(float(lr)), "step": F.lit(0).cast("long"), **untrained})
+    if previous is None:
+        untrained = {name: F.lit(None).cast("array<double>") for name in _VECTORS}
+        states = datasets.withColumns({"step": F.lit(0).cast("long"), **untrained})
+    else:
+        states = datasets.join(previous.select("dataset_id", "step", *_VECTORS), "dataset_id", "left")
+    starts = states.fillna({"step": 0}).withColumn("lr", F.lit(float(lr)))
     epoch = _Epoch(samples, datasets, head, order_by, batch_size, batches_per_turn)
     return epoch.run(starts)
 
@@ -77,7 +83,7 @@ def resume_training(
     report(runs.filter(F.col("status") != "ok").select("run_id", "status"), "runs that cannot resume")
 
     starts = runs.filter(F.col("status") == "ok").drop("status")
-    epoch = _Epoch(inputs, datasets, Head.from_layers(head.layers()[-1:]), order_by, batch_size, batches_per_turn)
+    epoch = _Epoch(inputs, datasets, head.last_layer(), order_by, batch_size, batches_per_turn)
     return epoch.run(starts, Parts(starts, "dataset_id", runs_per_team, "team"))
 
 

@@ -9,7 +9,7 @@ from pixloom.operators import class_weights, manifest
 from pixloom.plans import datasets, labels
 from pixloom.quality import DataQualityError
 from pixloom.sources.tables import read_table
-from tests.comparing import assert_plausible_count, rows_of, stored_rows
+from tests.comparing import assert_plausible_count, final_plan, rows_of, stored_rows
 
 
 def test_names_stand_for_classes(spark):
@@ -21,6 +21,11 @@ def test_names_stand_for_classes(spark):
     assert {row.label for row in manifest.label_from_name(images, labelled=False).collect()} == {-1}
 
 
+def test_counting_labels_reads_no_image_bytes(spark, small_dir):
+    plan = final_plan(manifest.count_folder_labels(read_table(spark, small_dir, "image_files")))
+    assert "ReadSchema: struct<path:string,folder:string>" in plan
+
+
 def test_balanced_weights_are_inverse_to_frequency(spark):
     rows = spark.createDataFrame([(0,), (0,), (1,)], "label INT")
     assert rows_of(class_weights.class_weights_balanced(rows)) == [(0, 2, 0.75), (1, 1, 1.5)]

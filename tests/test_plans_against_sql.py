@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB gives, on the standard tables and on unusual ones."""
 
+import re
+
 import pytest
 
 from pixloom.plans import (
@@ -18,7 +20,7 @@ from pixloom.plans import (
     submissions,
     submissions_sql,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, final_plan
 
 QUERIES = {
     datasets.filter_extensions: datasets_sql.IMAGE_ENTRIES_SQL,
@@ -73,4 +75,6 @@ QUERIES = {
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), QUERIES[query], folder)
+    result = query(spark, folder)
+    assert_matches_sql(result, QUERIES[query], folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pixloom.functions.logits import hinge
 from pixloom.kernels.head import Head
-from pixloom.operators import scoring
+from pixloom.operators import scoring, tuned_layers
 from pixloom.operators.checkpoints import load_scoring_weights
 from pixloom.operators.feature_table import FeatureTable
 from pixloom.plans import scoring as queries
@@ -47,7 +47,7 @@ def test_the_head_runs_once_where_the_rows_lie(spark, small_dir):
 def test_large_datasets_meet_their_runs_in_blocks_and_teams(spark, unusual_dir):
     head, weights = queries.stored_head(spark, unusual_dir), load_scoring_weights(*saves_and_runs(spark, unusual_dir))
     samples = queries.stored_samples(spark, unusual_dir, head)
-    tiled = scoring.validate_checkpoints(samples, weights, head, rows_per_block=16, runs_per_team=2)
+    tiled = tuned_layers.validate_checkpoints(samples, weights, head, rows_per_block=16, runs_per_team=2)
     assert_matches_sql(tiled, scoring_sql.CHECKPOINT_VALIDATION_SQL, unusual_dir)
 
 

@@ -112,6 +112,19 @@ def test_a_long_dataset_passes_in_turns_in_the_callers_order(spark):
             np.testing.assert_allclose(row[name], np.concatenate(tensors, axis=None), atol=1e-9)
 
 
+def test_a_second_epoch_goes_on_from_the_state_that_the_first_delivered(spark):
+    head, features, labels = Head.random((2, 3, 2), seed=1), np.eye(2, dtype=np.float32), np.arange(2)
+    rows = [(2 * dataset_id + n, dataset_id, labels[n], features[n]) for dataset_id in (1, 2) for n in (0, 1)]
+    samples = small_table(spark, rows, SCHEMAS["sample_features"])
+    first = sequential.train_epoch(samples.filter("dataset_id = 2"), head)
+    second = sequential.train_epoch(samples, head, previous=first).orderBy("dataset_id").collect()
+    assert [row.step for row in second] == [1, 2]
+    adam = brute_force.Adam(list(head.tensors().values()))
+    for row in second:
+        adam.epoch(features, labels, 0.003)
+        np.testing.assert_allclose(row.parameters, np.concatenate(adam.head, axis=None), atol=1e-12)
+
+
 def test_runs_resume_from_their_checkpoints(spark, folder, caplog):
     assert_same_rows(queries.resume_training(spark, folder), resumed_by_hand(spark, folder))
     assert "runs that cannot resume" in caplog.text
