@@ -20,18 +20,20 @@ class TileBackbone:
 
     def __init__(self, weight: np.ndarray, bias: np.ndarray):
         self.tile = weight.shape[-1]
-        self.weight = np.ascontiguousarray(weight.reshape(len(weight), -1).T, np.float32)
+        self.weight = weight.reshape(len(weight), -1).astype(np.float32)
         self.bias = bias.astype(np.float32)
 
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
+        # One product per image: in a shared product, the last bits would depend on the image's neighbours.
         return np.array([self._features(tensor) for tensor in tensors])
 
     def _features(self, tensor: np.ndarray) -> np.ndarray:
         channels, height, width = tensor.shape
         grid = tensor.reshape(channels, height // self.tile, self.tile, width // self.tile, self.tile)
-        responses = grid.transpose(1, 3, 0, 2, 4).reshape(-1, len(self.weight)) @ self.weight
-        responses += self.bias
-        return np.maximum(responses, 0, out=responses).mean(axis=0, dtype=np.float64)
+        tiles = grid.transpose(1, 3, 0, 2, 4).reshape(-1, self.weight.shape[1])
+        responses = self.weight @ tiles.T
+        responses += self.bias[:, None]
+        return np.maximum(responses, 0, out=responses).mean(axis=1)
 
 
 class OnnxBackbone:
