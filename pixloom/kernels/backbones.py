@@ -1,12 +1,14 @@
 """Frozen networks that turn tensors into features.
 
 A backbone is any picklable callable from a float32 array shaped images x 3 x height x width to an array
-shaped images x features, in which no image affects another's features.
+shaped images x features, in which no image affects another's features. If it has a ``fingerprint``, the jobs
+use it to make sure that a head only ever meets the backbone that it was trained on.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -22,6 +24,7 @@ class TileBackbone:
         self.tile = weight.shape[-1]
         self.weight = weight.reshape(len(weight), -1).astype(np.float32)
         self.bias = bias.astype(np.float32)
+        self.fingerprint = hashlib.sha256(self.weight.tobytes() + self.bias.tobytes()).hexdigest()
 
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         # One product per image: in a shared product, the last bits would depend on the image's neighbours.
@@ -52,6 +55,10 @@ class OnnxBackbone:
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         return self._run(["features"], tensors)[0]
 
+    @property
+    def fingerprint(self) -> str:
+        return hashlib.sha256(self.model).hexdigest()
+
     def classifier(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Weight and bias of the network's own final layer; ``size`` is the side of its input."""
         blank = np.zeros((1, 3, size, size), np.float32)

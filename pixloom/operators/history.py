@@ -203,7 +203,7 @@ def _replay(
     else:
         attempt = Window.partitionBy(ATTEMPT_KEY).orderBy("block")
         order = {"turn": F.row_number().over(attempt) - 1, "done": F.lead("block").over(attempt).isNull()}
-        blocks = materialize(blocks.withColumns(order))
+        blocks = materialize(blocks.withColumns(order), partition_by="turn")
 
     def blocks_of(turn: int) -> DataFrame:
         return blocks.filter(F.col("turn") == turn).select(*ATTEMPT_KEY, "epochs", "done")

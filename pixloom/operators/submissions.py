@@ -123,15 +123,16 @@ def write_predictions(
 ) -> CsvExport:
     """Write one CSV file per submission, replacing that of an earlier run.
 
-    A submission with a class that ``mapping`` lacks is refused whole, and reported. One file has one writer;
-    with ``lines_per_part``, a submission becomes numbered files instead, which are written side by side.
+    A submission with a class that ``mapping`` lacks is refused whole, and reported. With ``lines_per_part``, a
+    submission becomes numbered files instead, which any storage can take side by side. The returned export
+    names the current ones; further parts of an earlier, longer run are not removed.
     """
     name = F.format_string("job_%d_%s", "job_id", names.folder_key(F.col("folder")))
     lines = _export_lines(predictions, _accepted(predictions, mapping, strict).withColumn("file", name), mapping)
     if lines_per_part:
         part = F.floor(F.col("position") / lines_per_part)
         lines = with_position(materialize(lines), _EXPORT_ORDER, ["file"])
-        lines = materialize(lines.withColumn("file", F.format_string("%s_part%06d", "file", part)))
+        lines = lines.withColumn("file", F.format_string("%s_part%06d", "file", part))
     lines = lines.withColumn("file", F.concat("file", F.lit(".csv")))
     return write_csv_files(lines, output_dir, _EXPORT_ORDER, SUBMISSION_KEY)
 

@@ -24,6 +24,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # At the default of 4,096 rows, a batch of decoded photographs would pass the 2 GB that a column can hold.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Epochs and micro-batches repeat their plans. These two let them find the code already compiled.

@@ -13,8 +13,7 @@ from pixloom import defaults
 from pixloom.kernels.backbones import OnnxBackbone, TileBackbone
 from pixloom.kernels.head import Head
 from pixloom.runtime import MAX_MODEL_BYTES, estimated_bytes
-from pixloom.sources.files import read_bytes
-from pixloom.storage import qualify
+from pixloom.storage import qualify, read_bytes
 
 _SURELY_SMALL_BYTES = 16 << 20
 

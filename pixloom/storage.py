@@ -33,6 +33,19 @@ def resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return file_system, base.rstrip("/") + path
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether the operating system itself reaches ``uri``, as it does a local disk or a network share."""
+    match = _URI.fullmatch(uri)
+    return not match or match[1] == "file"
+
+
+def read_bytes(uri: str) -> bytes:
+    """The content of one file."""
+    file_system, path = resolve(uri)
+    with file_system.open_input_file(path) as stream:
+        return stream.read()
+
+
 def list_names(folder: str) -> list[str]:
     """Sorted names directly inside a small folder; none if it does not exist."""
     file_system, path = resolve(folder)

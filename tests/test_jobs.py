@@ -68,6 +68,17 @@ def test_jobs_fail_early_without_a_checkpoint_and_on_bad_files_if_strict(spark,
     assert not (root / "out").exists()
 
 
+def test_jobs_refuse_a_backbone_that_the_head_was_not_trained_on(spark, root, network):
+    run, other = RunFolder(spark, f"{root}/run"), OnnxBackbone(mean_colour_network(-CLASSIFIER, np.zeros(16)))
+    for backbone in (other, network):
+        run.check_backbone(backbone, adopt=True)
+    run.save(Checkpoint(Learner.start(RED_OR_BLUE)))
+    with pytest.raises(MissingModelError, match="another backbone"):
+        train_from_folders(spark, [f"{root}/train"], run.path, other, RED_OR_BLUE)
+    with pytest.raises(MissingModelError, match="another backbone"):
+        score_folders(spark, [f"{root}/test"], run.path, f"{root}/out", other)
+
+
 def test_only_training_images_are_transformed_anew_in_each_epoch(spark, root, network):
     frozen = Settings(num_epochs=2, lr=0, t_max=None)
     first, second = train_from_folders(spark, [f"{root}/train"], f"{root}/run", network, RED_OR_BLUE, frozen).history
