@@ -15,13 +15,21 @@ _SHARES_PER_TASK = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "left",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Give each of ``rows`` the columns of its one match in ``table``; ``how`` is ``left`` or ``inner``.
 
     A table within the session's broadcast threshold is broadcast. If both sides are beyond it, the keys of
     ``rows`` are counted, and each key that holds more than a fair share is dealt over as many salts as it has
     shares, by a hash of ``salt_by``. Only the matches of those keys are replicated.
+
+    Where ``rows`` are costly to compute, ``keys`` is a cheaper table with the same keys in about the same
+    proportions, such as the scan that they come from. It is counted in their place.
     """
     spark, on = rows.sparkSession, list(on)
     small = spark._jconf.autoBroadcastJoinThreshold()
@@ -31,7 +39,7 @@ def lookup(
         return rows.join(table, on, how)
 
     shares = _SHARES_PER_TASK * parallelism(spark)
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    counts = (rows if keys is None else keys).groupBy(*on).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
     salts = F.ceil(F.col("_rows") / total * shares).alias("_salts")
     # Fewer than `shares` keys can each hold more than one share, which bounds this broadcast.

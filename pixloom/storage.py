@@ -96,15 +96,22 @@ def materialize(rows: DataFrame, name: str = "rows", partition_by: str | None =
 
 
 @contextmanager
-def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for jobs that never end: ``spark`` reads the table, and it is removed afterwards."""
+def temporary_path(spark: SparkSession) -> Iterator[str]:
+    """A new scratch path, which is removed afterwards with whatever was written there."""
     uri = scratch_path(spark, "temporary")
-    rows.write.parquet(uri)
     try:
-        yield spark.read.schema(rows.schema).parquet(uri)
+        yield uri
     finally:
-        file_system, path = resolve(uri)
-        file_system.delete_dir(path)
+        file_system, hadoop_path = _hadoop_location(spark, uri)
+        file_system.delete(hadoop_path, True)
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for jobs that never end: ``spark`` reads the table, and it is removed afterwards."""
+    with temporary_path(spark) as uri:
+        rows.write.parquet(uri)
+        yield spark.read.schema(rows.schema).parquet(uri)
 
 
 def _shared_folder(spark: SparkSession) -> str:
