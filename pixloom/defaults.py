@@ -23,6 +23,10 @@ BATCH_SIZE = 64
 SCORING_BATCH_SIZE = 512
 WEIGHT_SAMPLE_SIZE = 10_000
 
+# Data-parallel training: the most workers at a time, and the steps that each takes before states are averaged.
+WORKERS = 32
+SYNC_BATCHES = 64
+
 # Cosine learning-rate schedule.
 NUM_EPOCHS = 100
 LEARNING_RATE = 3e-3

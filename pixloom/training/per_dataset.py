@@ -1,7 +1,8 @@
 """A separate classifier for every dataset.
 
 Datasets are counted first. A small one is fitted from start to end inside a single task, any number of them
-side by side. A large one is never given to one task: it is trained in shards across the cluster.
+side by side. A large one is never given to one task: it is trained in shards across the cluster. Both
+follow the rule of ``pixloom.training.rounds``, so where a dataset is fitted does not affect its result.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pixloom.kernels.head import Head
+from pixloom.functions.draws import random_bits
+from pixloom.kernels.head import Head, Tally
 from pixloom.operators.joins import lookup
 from pixloom.operators.sampling import sample_ticket, split_ticket
 from pixloom.runtime import parallelism, share
 from pixloom.storage import materialize, scratch_path
+from pixloom.training import rounds
 from pixloom.training.fit import fit_classifier
 from pixloom.training.progress import Run
 from pixloom.training.run_folder import Checkpoint, write_parquet
 from pixloom.training.samples import balancing_weights, to_rows
 from pixloom.training.settings import Settings
-from pixloom.training.sharded import reshuffled
 
 MAX_TASK_ROWS = 1 << 14
 
@@ -83,15 +85,25 @@ def _fit_in_tasks(samples: DataFrame, datasets: DataFrame, head: Head, settings:
         ordered, n_train = dataset.sort_by("ticket"), int(settings.train_ratio * len(dataset))
         sampled = ordered[:n_train].select(["draw", "label"]).sort_by("draw")[: settings.weight_samples]
         class_weights = balancing_weights(np.bincount(sampled["label"], minlength=sizes[-1]))
-        train, valid = (to_rows(side, sizes[0], class_weights) for side in (ordered[:n_train], ordered[n_train:]))
+        train = to_rows(ordered[:n_train], sizes[0], class_weights)
+        valid = to_rows(ordered[n_train:].sort_by("sample_id"), sizes[0], class_weights)
+        n_stints = rounds.stint_count(n_train, settings)
+        stint_of = ordered["stint"].to_numpy()[:n_train] % n_stints
         while run.active:
-            trained = run.learner.train(reshuffled(train, seed, run.epoch), run.rate, settings.batch_size)
+            trained = Tally()
+            for stints in rounds.rounds_of(run.epoch, n_stints, settings):
+                total = np.zeros(rounds.outcome_length(run.learner.head))
+                for stint in np.intersect1d(stints, stint_of).tolist():
+                    rows = train.pick(stint_of == stint)
+                    total += rounds.train_stint(run.learner, rows, run.rate, run.epoch, stint, settings)
+                run.learner, trained = rounds.finish_round(run.learner, trained, total)
             run.finish_epoch(trained, run.learner.head.evaluate(valid, settings.batch_size))
         return _outcome(dataset["dataset_id"][0].as_py(), n_train, len(valid.labels), len(run.history), run.best)
 
     return (
         lookup(samples, datasets, ["dataset_id"], _KEY, "inner")
         .withColumns({"ticket": split_ticket(_KEY, seed), "draw": sample_ticket(_KEY, seed)})
+        .withColumn("stint", random_bits("stint", seed, *_KEY))
         .repartition(_TASKS_PER_CORE * parallelism(spark), "dataset_id")
         .groupBy("dataset_id")
         .applyInArrow(fit, from_arrow_schema(_FITTED))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame
 from pixloom.kernels.arrow import to_matrix
 from pixloom.kernels.head import Rows
 from pixloom.operators.class_weights import label_histogram
+from pixloom.quality import DataQualityError
 
 
 def balancing_weights(counts: np.ndarray) -> np.ndarray:
@@ -17,6 +20,14 @@ def balancing_weights(counts: np.ndarray) -> np.ndarray:
     return np.divide(counts.sum(), present.sum() * counts, out=np.ones(len(counts)), where=present)
 
 
+def given_weights(weights: Mapping[int, float], counts: np.ndarray) -> np.ndarray:
+    """A caller's weight for each class. Every class that occurs needs one that is positive and finite."""
+    given = np.array([weights.get(label, np.nan) for label in range(len(counts))], float)
+    if lacking := np.flatnonzero((counts > 0) & ~(np.isfinite(given) & (given > 0))).tolist():
+        raise DataQualityError(f"labels without a weight: {lacking}")
+    return np.where(counts > 0, given, 1.0)
+
+
 def class_counts(samples: DataFrame, n_classes: int) -> np.ndarray:
     """The number of samples in each class. Labels must lie from 0 to ``n_classes - 1``."""
     counts = np.zeros(n_classes, np.int64)
