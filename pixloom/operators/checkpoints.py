@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pixloom import defaults
 from pixloom.functions.logits import all_finite, is_finite, is_vector, sum_of
@@ -45,6 +46,27 @@ def save_checkpoint(store: KeyedTable, saves: DataFrame) -> None:
     store.upsert_newest(saves, SAVE_ORDER)
 
 
+def as_saves(states: DataFrame, layer: TunedLayer = TunedLayer()) -> DataFrame:
+    """Runs that were trained on from their ``resume_points``, as saves that are newer than those they came from."""
+    n_weights = layer.outputs * layer.inputs
+
+    def tensor(kind: str, first: int, *shape: int) -> Column:
+        values = F.slice("parameters", first + 1, math.prod(shape))
+        return F.struct(F.lit(f"{layer.name}.{kind}"), F.lit(list(shape)), values)
+
+    saved_at = F.greatest(F.localtimestamp(), F.expr("saved_at + INTERVAL 1 MICROSECOND"))
+    tensors = tensor("weight", 0, layer.outputs, layer.inputs), tensor("bias", n_weights, layer.outputs)
+    fields = {
+        "checkpoint_id": F.xxhash64("run_id", "epoch", saved_at),
+        "saved_at": saved_at,
+        "model_state": F.array(*tensors),
+        "optimizer_state": F.struct("step", "exp_avg", "exp_avg_sq"),
+        "scheduler_state": F.struct("epoch", "lr"),
+    }
+    schema = StructType.fromDDL(SCHEMAS["checkpoints"])
+    return states.withColumns(fields).select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def describe_checkpoints(checkpoints: DataFrame) -> DataFrame:
     """What each checkpoint holds, with sums of its finite weights and moments to compare copies by."""
 
@@ -126,7 +148,8 @@ def resume_points(saves: DataFrame, runs: DataFrame, layer: TunedLayer = TunedLa
     schedule does not reach that epoch.
     """
     n_parameters = layer.outputs * (layer.inputs + 1)
-    needed = saves.select("run_id", *SAVE_ORDER, start_epoch().alias("epoch"), "model_state", "optimizer_state.*")
+    epoch = start_epoch().alias("epoch")
+    needed = saves.select("run_id", *SAVE_ORDER, epoch, "best_acc", "model_state", "optimizer_state.*")
     first, second = F.col("exp_avg"), F.col("exp_avg_sq")
     sound = is_vector(first, n_parameters) & is_vector(second, n_parameters) & (F.array_min(second) >= 0)
     planned = (F.col("epoch") >= 0) & (F.col("epoch") < F.col("num_epochs"))
@@ -141,7 +164,7 @@ def resume_points(saves: DataFrame, runs: DataFrame, layer: TunedLayer = TunedLa
         _checked_weights(needed, runs, layer)
         .join(schedules(runs), "run_id", "left")
         .withColumns({"status": status, "lr": cosine_rate(F.col("epoch"))})
-        .select("run_id", "dataset_id", "status", "epoch", "lr", "step", "parameters", *moments)
+        .select("run_id", "dataset_id", "status", "saved_at", "best_acc", "epoch", "lr", "step", "parameters", *moments)
     )
 
 

@@ -84,13 +84,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_scratch_roots[owner]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it as stored. Fails if the path exists."""
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, name: str = "rows", partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, name: str = "rows", partition_by: str | list[str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor."""
     return write_table(rows, scratch_path(rows.sparkSession, name), partition_by)
 

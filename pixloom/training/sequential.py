@@ -1,14 +1,14 @@
 """One exact epoch of mini-batch Adam for many models at once, each on its own dataset.
 
 Every step depends on the one before, so a model's steps cannot run side by side; different models do. A
-dataset of any size passes in turns of bounded length, with the models' states stored in between. To train
-one model on very much data in parallel, see ``pixloom.training.fit``.
+dataset of any size passes in turns of bounded length, with the unfinished models' states stored in between.
+To train one model on very much data in parallel, see ``pixloom.training.fit``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,15 @@ from pixloom.operators.joins import lookup
 from pixloom.operators.ordering import with_position
 from pixloom.operators.teams import MODELS_PER_TEAM, Parts, meet
 from pixloom.operators.tuned_layers import last_layer_inputs
-from pixloom.operators.turns import fold_in_turns
 from pixloom.quality import report
 from pixloom.runtime import share
-from pixloom.storage import materialize
-from pixloom.training.samples import balancing_weights, to_rows
+from pixloom.storage import materialize, scratch_path, write_table
+from pixloom.training.samples import balancing_weights, class_counts, given_weights, to_rows
 
 BATCHES_PER_TURN = 1024
+VECTORS = ("parameters", "exp_avg", "exp_avg_sq")
 
-_VECTORS = ("parameters", "exp_avg", "exp_avg_sq")
+_LAST_TURN = -1
 
 
 def train_epoch(
@@ -42,22 +42,26 @@ def train_epoch(
     batch_size: int = defaults.BATCH_SIZE,
     batches_per_turn: int = BATCHES_PER_TURN,
     previous: DataFrame | None = None,
+    class_weights: Mapping[int, float] | None = None,
+    with_state: bool = True,
 ) -> DataFrame:
     """Train a copy of ``head`` on each ``dataset_id``, taking its samples by ``order_by``.
 
     Returns for each dataset the new ``parameters``, ``exp_avg``, ``exp_avg_sq`` and ``step``, and ``n_rows``,
-    ``train_loss``, ``train_acc`` and ``change_norm``. Class weights balance each dataset by itself. Given such
-    a result as ``previous``, the datasets in it go on from there.
+    ``train_loss``, ``train_acc`` and ``change_norm``. Given such a result as ``previous``, the datasets in it go
+    on from there. Unless ``with_state``, the three vectors never leave their tasks. Without ``class_weights``,
+    each dataset is balanced by itself.
     """
-    datasets = _datasets(samples, head)
+    datasets = describe_datasets(samples, head)
     if previous is None:
-        untrained = {name: F.lit(None).cast("array<double>") for name in _VECTORS}
+        untrained = {name: F.lit(None).cast("array<double>") for name in VECTORS}
         states = datasets.withColumns({"step": F.lit(0).cast("long"), **untrained})
     else:
-        states = datasets.join(previous.select("dataset_id", "step", *_VECTORS), "dataset_id", "left")
+        states = datasets.join(previous.select("dataset_id", "step", *VECTORS), "dataset_id", "left")
     starts = states.fillna({"step": 0}).withColumn("lr", F.lit(float(lr)))
     epoch = _Epoch(samples, datasets, head, order_by, batch_size, batches_per_turn)
-    return epoch.run(starts)
+    weights = None if class_weights is None else given_weights(class_weights, class_counts(samples, head.sizes[-1]))
+    return epoch.run(starts, class_weights=weights, withheld=() if with_state else VECTORS)
 
 
 def resume_training(
@@ -71,12 +75,13 @@ def resume_training(
 ) -> DataFrame:
     """Take each run from its point in ``resume_points`` through one more epoch of tuning the last layer.
 
-    The result is that of ``train_epoch``, per run. The frozen layers of ``head`` run once per sample, and
-    the runs of a dataset train together in teams. Runs that cannot resume are reported.
+    The result is that of ``train_epoch``, per run, and ``as_saves`` makes it a checkpoint to store and resume
+    from. The frozen layers of ``head`` run once per sample, and the runs of a dataset train together in teams.
+    Runs that cannot resume are reported.
     """
     needed = samples.select("dataset_id", *order_by, "label", "features")
     inputs = materialize(last_layer_inputs(needed, head))
-    datasets = _datasets(inputs, head)
+    datasets = describe_datasets(inputs, head)
     status = F.when((F.col("status") == "ok") & F.col("n_samples").isNull(), "no_samples")
     runs = lookup(points, datasets, ["dataset_id"], ["run_id"]).withColumn("status", status.otherwise(F.col("status")))
     runs = materialize(runs)
@@ -87,7 +92,7 @@ def resume_training(
     return epoch.run(starts, Parts(starts, "dataset_id", runs_per_team, "team"))
 
 
-def _datasets(samples: DataFrame, head: Head) -> DataFrame:
+def describe_datasets(samples: DataFrame, head: Head) -> DataFrame:
     """``n_samples`` and the list of ``class_counts`` of each dataset."""
     by_label = F.map_from_entries(F.collect_list(F.struct("label", "n_label"))).alias("by_label")
     datasets = label_histogram(samples, ["dataset_id"]).groupBy("dataset_id")
@@ -108,40 +113,59 @@ class _Epoch:
         batch_size: int,
         batches_per_turn: int,
     ):
-        rows_per_turn = batch_size * batches_per_turn
         self.head, self.batch_size = share(samples.sparkSession, head), batch_size
-        self.turns = math.ceil((datasets.agg(F.max("n_samples")).first()[0] or 0) / rows_per_turn)
+        self.turn_rows = batch_size * batches_per_turn
+        self.turns = math.ceil((datasets.agg(F.max("n_samples")).first()[0] or 0) / self.turn_rows)
         rows = samples.select("dataset_id", F.struct(*order_by).alias("order"), "label", "features")
         if self.turns <= 1:
-            self.rows = rows.withColumn("turn", F.lit(0))
+            self.rows = rows.withColumn("turn", F.lit(_LAST_TURN))
         else:
-            placed = with_position(rows, ["order"], ["dataset_id"])
-            numbered = {"order": F.col("position"), "turn": F.floor(F.col("position") / rows_per_turn)}
-            self.rows = materialize(placed.withColumns(numbered).select(*rows.columns, "turn"), partition_by="turn")
+            turn, last = (F.floor(F.expr(place) / self.turn_rows) for place in ("position", "group_rows - 1"))
+            numbered = {"order": F.col("position"), "turn": F.when(turn < last, turn).otherwise(_LAST_TURN)}
+            placed = with_position(rows, ["order"], ["dataset_id"]).withColumns(numbered)
+            self.rows = materialize(placed.select(*rows.columns, "turn"), partition_by="turn")
 
-    def run(self, starts: DataFrame, teams: Parts | None = None) -> DataFrame:
-        """Train each model in ``starts``. Null parameters stand for the head, and null moments for zeros."""
+    def run(
+        self,
+        starts: DataFrame,
+        teams: Parts | None = None,
+        class_weights: np.ndarray | None = None,
+        withheld: Sequence[str] = (),
+    ) -> DataFrame:
+        """Train each model in ``starts``. Null parameters stand for the head, and null moments for zeros.
+
+        Only the states between two turns are stored. All last turns are left to whoever reads the result.
+        """
         shared, batch_size, zero = self.head, self.batch_size, F.lit(0).cast("long")
         progress = {"n_rows": zero, "loss_sum": F.lit(0.0), "n_correct": zero, "change_norm": F.lit(0.0)}
-        states = starts.withColumns({"origin": F.col("parameters"), **progress, "done": F.lit(False)})
+        states = starts.withColumns({"origin": F.col("parameters"), **progress})
         if teams:
             states = teams.deal(states, ["run_id"])
 
         def train(block: pa.Table, team: pa.Table) -> pa.Table:
-            return _train(block, team, shared.value, batch_size)
+            return _train(block, team, shared.value, batch_size, class_weights)
 
-        def advance(pending: DataFrame, turn: int) -> DataFrame:
+        def advance(pending: DataFrame, turn: int, *dropped: str) -> DataFrame:
             rows, on = self.rows.filter(F.col("turn") == turn), ["dataset_id"]
             if teams:
                 rows, on = teams.repeat(rows, ["order"]), [*on, teams.name]
-            return meet(rows, pending, on, train, states.schema)
+            return meet(rows, pending, on, train, states.drop(*dropped).schema)
+
+        one_turn_left = F.col("n_samples") - F.col("n_rows") <= self.turn_rows
+        ready = states.filter(one_turn_left)
+        if self.turns > 1:
+            folder, pending = scratch_path(starts.sparkSession, "turns"), states
+            for turn in range(self.turns - 1):
+                pending = write_table(advance(pending.filter(~one_turn_left), turn), f"{folder}/{turn}")
+            stored = starts.sparkSession.read.schema(states.schema).option("recursiveFileLookup", True).parquet(folder)
+            ready = ready.unionByName(stored.filter(one_turn_left))
 
         figures = {"train_loss": F.col("loss_sum") / F.col("n_rows"), "train_acc": F.col("n_correct") / F.col("n_rows")}
-        finished = fold_in_turns(advance(states, 0), advance, self.turns).withColumns(figures)
-        return finished.drop("origin", "team", "n_samples", "class_counts", "loss_sum", "n_correct")
+        finished = advance(ready, _LAST_TURN, "origin", "team", "n_samples", "class_counts", *withheld)
+        return finished.withColumns(figures).drop("loss_sum", "n_correct")
 
 
-def _train(block: pa.Table, team: pa.Table, head: Head, batch_size: int) -> pa.Table:
+def _train(block: pa.Table, team: pa.Table, head: Head, batch_size: int, class_weights: np.ndarray | None) -> pa.Table:
     """The states of a team of models after one turn's block of their dataset."""
 
     def stacked(column: str, otherwise: np.ndarray | float) -> np.ndarray:
@@ -151,15 +175,15 @@ def _train(block: pa.Table, team: pa.Table, head: Head, batch_size: int) -> pa.T
     step, lr = (team[column].to_numpy()[:, None] for column in ("step", "lr"))
     heads = head.with_parameters(stacked("parameters", head.parameters))
     learner = Learner(heads, stacked("exp_avg", 0.0), stacked("exp_avg_sq", 0.0), step)
-    class_weights = balancing_weights(np.array(team["class_counts"][0].as_py()))
+    if class_weights is None:
+        class_weights = balancing_weights(np.array(team["class_counts"][0].as_py()))
     ordered = block.sort_by("order", null_placement="at_start")
     tally = learner.train(to_rows(ordered, head.sizes[0], class_weights), lr, batch_size)
 
     changes = {name: team[name].to_numpy() + value for name, value in tally._asdict().items()}
-    changes |= zip(_VECTORS, map(to_lists, (heads.parameters, learner.exp_avg, learner.exp_avg_sq)), strict=True)
+    changes |= zip(VECTORS, map(to_lists, (heads.parameters, learner.exp_avg, learner.exp_avg_sq)), strict=True)
     changes |= {
         "step": learner.step[:, 0],
         "change_norm": np.linalg.norm(heads.parameters - stacked("origin", head.parameters), axis=1),
-        "done": changes["n_rows"] == team["n_samples"].to_numpy(),
     }
     return pa.table({name: changes.get(name, team[name]) for name in team.column_names})

@@ -1,20 +1,24 @@
 """Gradients and Adam steps on the cluster equal the plain formulas on one machine."""
 
+import copy
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pixloom.kernels.head import Head, Rows
-from pixloom.operators.checkpoints import resume_points
+from pixloom.operators.checkpoints import as_saves, checkpoint_store, resume_points, save_checkpoint
 from pixloom.plans import checkpoints, history
 from pixloom.plans import training as queries
 from pixloom.plans.scoring import stored_head, stored_samples
 from pixloom.runtime import ship_library, small_table
 from pixloom.sources.tables import SCHEMAS
-from pixloom.training import sequential, vector_sum
+from pixloom.storage import resolve, scratch_path
+from pixloom.training import sequential, sessions, vector_sum
 from pixloom.training.run_folder import RunFolder
 from tests import brute_force
-from tests.comparing import assert_same_rows, stored_rows
+from tests.comparing import assert_same_rows, rows_of, stored_rows
 
 
 @pytest.fixture(params=["data_dir", "unusual_dir"])
@@ -22,7 +26,8 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def resumed_by_hand(spark, folder):
+def resumable_runs(spark, folder):
+    """Each one's save and optimizer, the inputs and labels of its last layer, and the rates of all runs."""
     datasets, features, labels = brute_force.samples(folder)
     hidden = brute_force.forward(brute_force.layers(folder, "best"), features)[-2]
     saves = {row["checkpoint_id"]: row for row in stored_rows(folder, "checkpoints")}
@@ -37,8 +42,31 @@ def resumed_by_hand(spark, folder):
             tensors = {entry["tensor"]: np.reshape(entry["weights"], entry["shape"]) for entry in save["model_state"]}
             moments = [[np.reshape(values[:40], (2, 20)), np.array(values[40:])] for values in moments]
             adam = brute_force.Adam([tensors["layer3.weight"], tensors["layer3.bias"]], *moments, step)
-            figures = adam.epoch(hidden[own], labels[own], rates[run.run_id, epoch])
-            yield run.run_id, epoch, rates[run.run_id, epoch], adam.step, *figures
+            yield save, adam, hidden[own], labels[own], rates
+
+
+def resumed_by_hand(spark, folder):
+    for save, adam, inputs, labels, rates in resumable_runs(spark, folder):
+        place = save["run_id"], (save["epoch"] or 0) + 1
+        figures = adam.epoch(inputs, labels, rates[place])
+        yield *place, rates[place], adam.step, *figures
+
+
+def finished_by_hand(spark, folder):
+    for save, stored, inputs, labels, rates in resumable_runs(spark, folder):
+        run_id, saved_epoch, best, cut = save["run_id"], save["epoch"], save["best_acc"], int(0.65 * len(labels))
+        for session, limit in [(1, 2), (2, None)] if cut else []:
+            adam, start, n_run, gain, idle = copy.deepcopy(stored), (saved_epoch or 0) + 1, 0, -1, 0
+            while (run_id, start + n_run) in rates and n_run != limit and idle < 7:
+                adam.epoch(inputs[:cut], labels[:cut], rates[run_id, start + n_run])
+                right = np.mean(brute_force.forward(adam.head, inputs[cut:])[-1].argmax(axis=1) == labels[cut:])
+                gain, idle = (right, 0) if right > gain + 1e-4 else (gain, idle + 1)
+                if idle < 7 and right > (best or 0):
+                    rounded = ([np.float32(t).astype(float) for t in ts] for ts in (adam.head, adam.first, adam.second))
+                    stored, saved_epoch, best = brute_force.Adam(*rounded, adam.step), start + n_run, float(right)
+                n_run += 1
+            norm = float(np.linalg.norm(np.concatenate(stored.head, axis=None)))
+            yield run_id, session, start, n_run, idle == 7, saved_epoch, best, stored.step, norm
 
 
 def test_gradient_equals_finite_differences():
@@ -104,6 +132,9 @@ def test_a_long_dataset_passes_in_turns_in_the_callers_order(spark):
     backwards = samples.withColumn("place", -F.col("sample_id"))
     trained = sequential.train_epoch(backwards, head, ["place"], lr=0.1, batch_size=4, batches_per_turn=4).collect()
     assert len(trained) == 3
+    turns = max(Path(resolve(scratch_path(spark, "any"))[1]).parent.glob("turns-*"), key=lambda path: path.stat().st_mtime)
+    between_turns = spark.read.parquet(f"{turns}/*").select("dataset_id", "n_rows")
+    assert rows_of(between_turns) == [(1, 16), (1, 32)]
     for row in trained:
         adam, own = brute_force.Adam(list(head.tensors().values())), datasets == row.dataset_id
         figures = adam.epoch(features[own][::-1], labels[own][::-1], 0.1, batch_size=4)
@@ -136,3 +167,37 @@ def test_runs_resume_alike_in_small_teams_and_turns(spark, unusual_dir):
     trained = sequential.resume_training(samples, points, head, batches_per_turn=2, runs_per_team=3)
     figures = trained.select("run_id", "epoch", "lr", "step", "train_loss", "train_acc", "change_norm")
     assert_same_rows(figures, resumed_by_hand(spark, unusual_dir))
+
+
+def test_an_epoch_takes_the_callers_class_weights(spark):
+    head, features, labels = Head.random((2, 3, 2), seed=1), np.eye(2, dtype=np.float32), np.arange(2)
+    samples = small_table(spark, [(n, 1, labels[n], features[n]) for n in (0, 1)], SCHEMAS["sample_features"])
+    row = sequential.train_epoch(samples, head, class_weights={0: 9, 1: 1}, with_state=False).first()
+    loss, _, _ = brute_force.backward(list(head.tensors().values()), features, labels, np.array([9.0, 1.0]))
+    assert row.train_loss == pytest.approx(loss) and "parameters" not in row
+
+
+def test_a_resumed_epoch_can_be_saved_and_resumed_from(spark, small_dir, tmp_path):
+    (saves, runs), head = checkpoints.saves_and_runs(spark, small_dir), stored_head(spark, small_dir)
+    trained = sequential.resume_training(stored_samples(spark, small_dir, head), resume_points(saves, runs), head)
+    store = checkpoint_store(spark, str(tmp_path))
+    save_checkpoint(store, saves.union(as_saves(trained)))
+    expected = {row.run_id: row for row in trained.collect()}
+    again = resume_points(store.read(), runs).filter(F.col("run_id").isin(*expected)).collect()
+    assert len(again) == len(expected) > 0
+    for row in again:
+        before = expected[row.run_id]
+        assert (row.epoch, row.step) == (before.epoch + 1, before.step)
+        np.testing.assert_allclose([row[name] for name in sequential.VECTORS], [before[n] for n in sequential.VECTORS], 1e-6)
+
+
+def test_interrupted_runs_finish_in_two_sessions(spark, folder):
+    assert_same_rows(queries.finish_interrupted_runs(spark, folder), finished_by_hand(spark, folder), 1e-6)
+
+
+def test_a_session_goes_alike_in_several_turns(spark, unusual_dir, tmp_path):
+    (saves, runs), head = checkpoints.saves_and_runs(spark, unusual_dir), stored_head(spark, unusual_dir)
+    save_checkpoint(store := checkpoint_store(spark, str(tmp_path)), saves)
+    outcomes = sessions.Sessions(stored_samples(spark, unusual_dir, head), head, batches_per_turn=1).run(store, runs, 2)
+    stored = outcomes.join(store.read(), "run_id").select(*outcomes.columns, "epoch", "best_acc", "optimizer_state.step")
+    assert_same_rows(stored, [(row[0], *row[3:8]) for row in finished_by_hand(spark, unusual_dir) if row[1] == 1])
