@@ -94,24 +94,34 @@ def reconcile_counts(predictions: DataFrame, folder_sizes: DataFrame, strict: bo
 
 def profile_predictions(predictions: DataFrame) -> DataFrame:
     """Audit each submission: its rows, id type, null cells, id range and the label values present."""
+    rows = _distinct_rows(predictions, "folder", "file_id", "prediction")
+    return rows.groupBy(SUBMISSION_KEY).agg(*profile_figures(F.lit(True)))
+
+
+def profile_figures(counted: Column) -> list[Column]:
+    """The aggregates of ``profile_predictions`` over the ``counted`` rows. Others must have no id or prediction."""
     text, number = F.col("file_id"), names.integer_id(F.col("file_id"))
+    n_rows = F.count_if(counted)
+    numeric = F.count(number) == n_rows
 
     def extreme(aggregate) -> Column:
-        return F.when(_is_numeric(), aggregate(number).cast("string")).otherwise(aggregate(text))
+        return F.when(numeric, aggregate(number).cast("string")).otherwise(aggregate(text))
 
-    labels = F.sort_array(F.collect_set("prediction")).cast("array<string>")
-    return (
-        _distinct_rows(predictions, "folder", "file_id", "prediction")
-        .groupBy(SUBMISSION_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.when(_is_numeric(), "integer").otherwise("text").alias("id_type"),
-            (F.count_if(text.isNull()) + F.count_if(F.col("prediction").isNull())).alias("null_cells"),
-            extreme(F.min).alias("id_min"),
-            extreme(F.max).alias("id_max"),
-            F.array_join(labels, ",").alias("label_values"),
-        )
-    )
+    return [
+        n_rows.alias("n_rows"),
+        F.when(numeric, "integer").otherwise("text").alias("id_type"),
+        (2 * n_rows - F.count(text) - F.count("prediction")).alias("null_cells"),
+        extreme(F.min).alias("id_min"),
+        extreme(F.max).alias("id_max"),
+        F.array_join(F.sort_array(F.collect_set("prediction")).cast("array<string>"), ",").alias("label_values"),
+    ]
+
+
+def with_export_ids(rows: DataFrame) -> DataFrame:
+    """Add the ``id_number``, ``id_text`` and ``id`` of ``coerce_ids`` to rows that already have ``is_numeric``."""
+    numeric, text = F.col("is_numeric"), F.col("file_id")
+    typed = rows.withColumns({"id_number": F.when(numeric, text.try_cast("bigint")), "id_text": F.when(~numeric, text)})
+    return typed.withColumn("id", F.coalesce(F.col("id_number").cast("string"), "id_text"))
 
 
 def write_predictions(
@@ -127,18 +137,17 @@ def write_predictions(
     submission becomes numbered files instead, which any storage can take side by side. The returned export
     names the current ones; further parts of an earlier, longer run are not removed.
     """
-    name = F.format_string("job_%d_%s", "job_id", names.folder_key(F.col("folder")))
+    name = F.format_string("job_%d_%s.csv", "job_id", names.folder_key(F.col("folder")))
     lines = _export_lines(predictions, _accepted(predictions, mapping, strict).withColumn("file", name), mapping)
-    if lines_per_part:
-        part = F.floor(F.col("position") / lines_per_part)
-        lines = with_position(materialize(lines), _EXPORT_ORDER, ["file"])
-        lines = lines.withColumn("file", F.format_string("%s_part%06d", "file", part))
-    lines = lines.withColumn("file", F.concat("file", F.lit(".csv")))
-    return write_csv_files(lines, output_dir, _EXPORT_ORDER, SUBMISSION_KEY)
+    return write_csv_files(lines, output_dir, _EXPORT_ORDER, SUBMISSION_KEY, lines_per_part)
 
 
 def export_versioned(
-    predictions: DataFrame, output_dir: str, mapping: LabelMap = defaults.OUTPUT_LABELS, strict: bool = False
+    predictions: DataFrame,
+    output_dir: str,
+    mapping: LabelMap = defaults.OUTPUT_LABELS,
+    strict: bool = False,
+    lines_per_part: int | None = None,
 ) -> CsvExport:
     """Like ``write_predictions``, into ``<folder>/submission_<yyyyMMddHHmm>.csv`` by the latest ``scored_at``.
 
@@ -152,7 +161,8 @@ def export_versioned(
         .agg(F.max(F.struct("finished_at", "job_id", "is_numeric")).alias("winner"))
         .select("folder", "file", "winner.*")
     )
-    return write_csv_files(_export_lines(predictions, winners, mapping), output_dir, _EXPORT_ORDER, SUBMISSION_KEY)
+    lines = _export_lines(predictions, winners, mapping)
+    return write_csv_files(lines, output_dir, _EXPORT_ORDER, SUBMISSION_KEY, lines_per_part)
 
 
 def latest_label_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -186,14 +196,8 @@ def _is_numeric() -> Column:
 
 def _with_ids(predictions: DataFrame, submissions: DataFrame) -> DataFrame:
     """The distinct rows of ``submissions``, which say whether they are numeric, with their ids converted."""
-    numeric, text = F.col("is_numeric"), F.col("file_id")
-    rows = predictions.select(*ROW_KEY, "folder", text, "prediction")
-    return (
-        lookup(rows, submissions, SUBMISSION_KEY, ["seq"], "inner")
-        .distinct()
-        .withColumns({"id_number": F.when(numeric, text.try_cast("bigint")), "id_text": F.when(~numeric, text)})
-        .withColumn("id", F.coalesce(F.col("id_number").cast("string"), "id_text"))
-    )
+    rows = predictions.select(*ROW_KEY, "folder", "file_id", "prediction")
+    return with_export_ids(lookup(rows, submissions, SUBMISSION_KEY, ["seq"], "inner").distinct())
 
 
 def _accepted(predictions: DataFrame, mapping: LabelMap, strict: bool) -> DataFrame:
@@ -207,4 +211,5 @@ def _accepted(predictions: DataFrame, mapping: LabelMap, strict: bool) -> DataFr
 
 
 def _export_lines(predictions: DataFrame, submissions: DataFrame, mapping: LabelMap) -> DataFrame:
-    return map_labels(_with_ids(predictions, submissions.select(*SUBMISSION_KEY, "is_numeric", "file")), mapping)
+    lines = map_labels(_with_ids(predictions, submissions.select(*SUBMISSION_KEY, "is_numeric", "file")), mapping)
+    return materialize(lines.select(*SUBMISSION_KEY, "file", *_EXPORT_ORDER, "id", "label"), "lines")

@@ -23,10 +23,10 @@ def pixels_of(row):
     return np.frombuffer(row.pixels, np.uint8).reshape(row.height, row.width, 3)
 
 
-def png(samples, colour_type=RGB, bit_depth=8, width=None, **chunks):
+def png(samples, colour_type=RGB, bit_depth=8, width=None, filtered=False, **chunks):
     """A PNG file whose rows hold the bytes of ``samples``, with any further chunks before the pixels."""
     header = struct.pack(">IIBBBBB", width or samples.shape[1], len(samples), bit_depth, colour_type, 0, 0, 0)
-    rows = b"".join(b"\0" + row.tobytes() for row in samples)
+    rows = _filter_rows(samples) if filtered else b"".join(b"\0" + row.tobytes() for row in samples)
     parts = {"IHDR": header, **chunks, "IDAT": zlib.compress(rows), "IEND": b""}
     return b"\x89PNG\r\n\x1a\n" + b"".join(_chunk(kind.encode(), body) for kind, body in parts.items())
 
@@ -48,6 +48,38 @@ def jpeg(blocks, progressive=False, segments=()):
     return b"".join([b"\xff\xd8", *(_segment(*header) for header in headers), *scans, b"\xff\xd9"])
 
 
+def subsampled_jpeg(luma, chroma):
+    """A 4:2:0 JPEG file with all detail kept, of a luma plane and two chroma planes of half its sides."""
+    waves = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) * np.r_[0.125, [0.25] * 7][:, None] ** 0.5
+    zigzag = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[0] if sum(at) % 2 else at[1]))
+    bits, previous = "", [0, 0, 0]
+    for row, column in np.ndindex(len(luma) // 16, luma.shape[1] // 16):
+        blocks = [(0, luma[16 * row + 8 * y :, 16 * column + 8 * x :]) for y, x in np.ndindex(2, 2)]
+        for component, block in blocks + [(n, plane[8 * row :, 8 * column :]) for n, plane in enumerate(chroma, 1)]:
+            spectrum = (waves @ (block[:8, :8] - 128.0) @ waves.T).round().astype(int)
+            level, *details = (int(spectrum[at]) for at in zigzag)
+            bits, previous[component], zeros = bits + _coefficient(level - previous[component]), level, 0
+            for value in details:
+                if value:
+                    bits += f"{0xF0:09b}" * (zeros // 16) + f"{zeros % 16:05b}" + _coefficient(value)
+                zeros = 0 if value else zeros + 1
+            bits += "0" * 9 * bool(zeros)
+    frame = struct.pack(">BHHB", 8, *luma.shape, 3) + bytes([1, 0x22, 0, 2, 0x11, 0, 3, 0x11, 0])
+    code_tables = bytes([0x00, 0, 0, 0, 12, *[0] * 12, *range(12), 0x10, *[0] * 8, 255, *[0] * 7, *range(255)])
+    headers = (0xDB, bytes([0, *[1] * 64])), (0xC0, frame), (0xC4, code_tables)
+    return b"".join([b"\xff\xd8", *(_segment(*header) for header in headers), _scan([1, 2, 3], 0, 63, bits), b"\xff\xd9"])
+
+
+def _filter_rows(samples):
+    """The rows under PNG's five filters in turn."""
+    padded = np.pad(samples.astype(int), ((1, 0), (1, 0), (0, 0)))
+    left, above, corner = neighbours = np.array([padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]])
+    nearest = np.choose(abs(left + above - corner - neighbours).argmin(axis=0), neighbours)
+    guesses = 0 * left, left, above, (left + above) // 2, nearest
+    residuals = [(row - guesses[y % 5][y]).astype(np.uint8) for y, row in enumerate(samples)]
+    return b"".join(bytes([y % 5]) + row.tobytes() for y, row in enumerate(residuals))
+
+
 def _segment(marker, body):
     return struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body
 

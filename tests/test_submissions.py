@@ -62,6 +62,15 @@ def test_a_long_file_is_written_in_blocks_and_read_in_splits(spark, tmp_path, se
     assert rows_of(export.read_numbered().select("line_no", "id")) == [(n + 1, str(n)) for n in range(9000)]
 
 
+def test_only_a_file_with_line_breaks_is_read_unsplit(spark, tmp_path, settings_of):
+    settings_of("spark.sql.files.maxPartitionBytes", "2k")
+    plain = job(spark, 1, *((str(number), 0) for number in range(1000)))
+    export = submissions.write_predictions(plain.union(job(spark, 2, ("a\nb", 1), ("c", 0))), str(tmp_path))
+    tasks = export.read().groupBy("job_id", F.spark_partition_id()).count().groupBy("job_id").count()
+    assert [n_tasks > 1 for _, n_tasks in rows_of(tasks)] == [True, False]
+    assert rows_of(export.read_numbered().filter("job_id = 2").select("line_no", "id")) == [(1, "a\nb"), (2, "c")]
+
+
 def test_a_submission_can_be_cut_into_ordered_parts(spark, tmp_path):
     predictions = job(spark, 1, *((str(number), number % 2) for number in reversed(range(300))))
     export = submissions.write_predictions(predictions, str(tmp_path), lines_per_part=128)
