@@ -1,75 +1,79 @@
 """Upserts and deletes on plain Parquet.
 
-A load writes only the rows that it changes, into a folder of its own, and then an empty marker file that
-commits it. Reading lays the committed changes over the last snapshot. So a load costs what it changes
-rather than what the table holds, a load that dies leaves the table as it was, and a reader is never
-disturbed. A table has one writer at a time.
+Rows lie in buckets by a hash of their leading key column. A load writes only the rows that it changes, as a new
+layer on each bucket that it touches, and commits by writing a small file that lists every bucket's layers. So a
+load costs what it touches rather than what the table holds, a load that dies leaves the table as it was, and a
+reader is not disturbed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import itertools
+import json
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections import Counter, deque
+from collections.abc import Iterable, Sequence
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixloom.operators.joins import lookup
 from pixloom.runtime import small_table
-from pixloom.storage import atomic_file, list_names, qualify, resolve
+from pixloom.storage import atomic_file, list_names, qualify, read_bytes, resolve
 
 _MARKER = ".committed"
 
+# For each bucket, the folder and the bytes of each of its layers, oldest first.
+Layers = list[dict[str, int]]
+
 
 class KeyedTable:
     """A stored table with one row per value of ``key``. The key columns must not be null.
 
-    After ``max_changes`` loads, their changes are folded into a new snapshot.
+    A new table gets ``n_buckets``, and keeps them. Once a bucket has more than ``max_changes`` layers, its changes
+    are merged into one, and into its base only if they have half that one's size. So a large bucket is seldom
+    rewritten. What this object wrote is removed when ``retained_commits`` commits have gone without it, and a
+    DataFrame from ``read`` is good for that long. What earlier writers left is for the owner to clear.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        key: Sequence[str],
+        max_changes: int = 16,
+        n_buckets: int = 8,
+        retained_commits: int = 8,
     ):
         self.spark = spark
         self.path = qualify(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.key = list(key)
-        self.max_changes = max_changes
+        self.max_changes, self.n_buckets, self.retained_commits = max_changes, n_buckets, retained_commits
+        self._own_layers: set[str] = set()
+        self._own_commits: deque[tuple[str, set[str]]] = deque()
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
         return not self._commits()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which has key columns."""
-        commits = self._current_commits()
-        if not commits:
-            return small_table(self.spark, [], self.schema)
-        if matching is not None:
-            # Files are sorted by key, so the range of the leading column lets the scan skip most of them.
-            leading = F.col(matching.columns[0])
-            least, greatest = matching.agg(F.min(leading), F.max(leading)).first()
-            in_range = self._scan(commits).filter(leading.between(least, greatest))
-            rows = lookup(in_range, matching.distinct(), matching.columns, self.key, "inner")
-            current = self._newest(rows) if len(commits) > 1 else rows
-        elif len(commits) == 1:
-            current = self._scan(commits)
-        else:
-            # While the changed keys are few, Spark broadcasts them and the snapshot is not shuffled.
-            snapshot, changes = self._scan(commits[:1]), self._scan(commits[1:])
-            current = snapshot.join(changes.select(self.key), self.key, "left_anti").unionByName(self._newest(changes))
-        return current.select(*self.schema.names)
+        """The current rows, or only those that agree with a row of ``matching``, which has the first key columns."""
+        if matching is None:
+            return self._current(self._layers())
+        stored = self._current(self._touched_by(matching))
+        return lookup(stored, matching.distinct(), matching.columns, self.key, "inner").select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, delete_when: Column | bool = False) -> None:
         """Store ``rows``, whose keys are distinct, in one commit. Where ``delete_when``, remove the key instead."""
-        changes = rows.select(*self._typed_columns(), F.lit(delete_when).alias("_deleted"))
-        if self.is_new():
-            self._commit(changes.filter(~F.col("_deleted")), "snapshot")
-            return
-        self._commit(changes, "changes")
-        if len(self._current_commits()) > self.max_changes:
-            self.compact()
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        layers = self._commit(rows.select(*typed, F.lit(delete_when).alias("_deleted")), self._layers())
+        if any(len(bucket) > self.max_changes for bucket in layers):
+            self._merge(layers)
 
     def upsert_newest(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Keep for each key the row that is greatest by ``order_by``, among ``rows`` and the stored one.
@@ -78,46 +82,90 @@ class KeyedTable:
         """
         rank = F.struct(*order_by)
         newest = rows.groupBy(self.key).agg(F.max_by(F.struct(*self.schema.names), rank).alias("row"))
-        stored = self.read().select(*self.key, rank.alias("_stored"))
+        stored = self._current(self._touched_by(rows)).select(*self.key, rank.alias("_stored"))
         compared = newest.select("row.*").join(stored, self.key, "left")
         self.upsert(compared.filter(F.col("_stored").isNull() | (rank > F.col("_stored"))))
 
-    def compact(self) -> None:
-        """Write the current rows as a new snapshot, after which a read is a plain scan again."""
-        self._commit(self.read().withColumn("_deleted", F.lit(False)), "snapshot")
-
     def obsolete_folders(self) -> list[str]:
-        """Folders that a snapshot has superseded. They stay for readers under way, until the owner clears them."""
-        current = self._current_commits()
-        return [f"{self.path}/{name}" for name in self._commits() if name not in current]
+        """Folders that hold no current layer."""
+        current = {posixpath.dirname(layer) for layer in itertools.chain(*self._layers())}
+        return [f"{self.path}/{name}" for name in list_names(self.path) if name not in current and "." not in name]
 
     def _commits(self) -> list[str]:
-        return [name.removesuffix(_MARKER) for name in list_names(self.path) if name.endswith(_MARKER)]
+        return [name for name in list_names(self.path) if name.endswith(_MARKER)]
 
-    def _current_commits(self) -> list[str]:
+    def _layers(self) -> Layers:
         commits = self._commits()
-        snapshots = [number for number, name in enumerate(commits) if "-snapshot-" in name]
-        return commits[max(snapshots, default=0) :]
+        return json.loads(read_bytes(f"{self.path}/{commits[-1]}")) if commits else [{}] * self.n_buckets
+
+    def _bucket(self, layers: Layers) -> Column:
+        leading = self.schema[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(leading.name).cast(leading.dataType)), F.lit(len(layers)))
+
+    def _touched_by(self, rows: DataFrame) -> Layers:
+        layers = self._layers()
+        return [layers[n] for (n,) in rows.select(self._bucket(layers)).distinct().collect()] if any(layers) else []
+
+    def _current(self, layers: Layers) -> DataFrame:
+        rows = self._scan(layer for bucket in layers for layer in list(bucket)[:1])
+        if later := [layer for bucket in layers for layer in list(bucket)[1:]]:
+            # While the changed keys are few, Spark broadcasts them and the bases are not shuffled.
+            changes = self._scan(later)
+            rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(self._newest(changes))
+        return rows.filter(~F.col("_deleted")).select(*self.schema.names)
 
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
+    def _scan(self, layers: Iterable[str]) -> DataFrame:
         schema = f"{self.schema.toDDL()}, _deleted BOOLEAN, _commit BIGINT"
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in commits))
+        folders = [f"{self.path}/{layer}" for layer in layers]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_commit")))
-        newest = versions.withColumn("_recency", recency).filter(F.col("_recency") == 1)
-        return newest.filter(~F.col("_deleted")).drop("_recency")
-
-    def _typed_columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in self.schema]
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        number = max((int(name.split("-")[0]) for name in self._commits()), default=0) + 1
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn("_commit", F.lit(number).cast("long")).sortWithinPartitions(self.key).write.parquet(folder)
-        if kind == "changes" and self.spark.read.schema("_commit LONG").parquet(folder).isEmpty():
-            file_system, path = resolve(folder)
-            file_system.delete_dir(path)
-            return
-        with atomic_file(folder + _MARKER):
-            pass
+        return versions.withColumn("_recency", recency).filter(F.col("_recency") == 1).drop("_recency")
+
+    def _merge(self, layers: Layers) -> None:
+        merged, kept = [], []
+        for bucket in layers:
+            names, sizes = list(bucket), list(bucket.values())
+            staying = len(names) if len(names) <= self.max_changes else int(sizes[0] > 2 * sum(sizes[1:]))
+            merged += names[staying:]
+            kept.append({name: bucket[name] for name in names[:staying]})
+        # A deletion must be remembered as long as there is a base below it.
+        on_a_base = self._bucket(layers).isin([number for number, bucket in enumerate(kept) if bucket])
+        self._commit(self._newest(self._scan(merged)).filter(~F.col("_deleted") | on_a_base), kept)
+
+    def _commit(self, rows: DataFrame, below: Layers) -> Layers:
+        """Lay the rows on top of the layers ``below``, and make the result the table unless it is that already."""
+        number = max((int(name.removesuffix(_MARKER)) for name in self._commits()), default=0) + 1
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        placed = rows.withColumns({"_commit": F.lit(number).cast("long"), "_bucket": self._bucket(below)})
+        placed = placed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.key)
+        placed.write.parquet(f"{self.path}/{name}", partitionBy="_bucket")
+
+        file_system, folder = resolve(f"{self.path}/{name}")
+        written = Counter()
+        for file in file_system.get_file_info(arrow_fs.FileSelector(folder, recursive=True)):
+            if file.extension == "parquet":
+                written[int(posixpath.dirname(file.path).rpartition("=")[2])] += file.size
+        if not written:
+            file_system.delete_dir(folder)
+        layers = list(map(dict, below))
+        for bucket, size in written.items():
+            layers[bucket][f"{name}/_bucket={bucket}"] = size
+            self._own_layers.add(f"{name}/_bucket={bucket}")
+        if layers != self._layers():
+            with atomic_file(f"{self.path}/{number:010d}{_MARKER}") as marker:
+                marker.write(json.dumps(layers).encode())
+            self._own_commits.append((f"{number:010d}{_MARKER}", set(itertools.chain(*layers))))
+            self._retire()
+        return layers
+
+    def _retire(self) -> None:
+        file_system, root = resolve(self.path)
+        while len(self._own_commits) > self.retained_commits + 1:
+            file_system.delete_file(f"{root}/{self._own_commits.popleft()[0]}")
+        for layer in self._own_layers.difference(*(layers for _, layers in self._own_commits)):
+            self._own_layers.remove(layer)
+            folder = posixpath.dirname(layer)
+            in_use = any(other.startswith(folder) for other in self._own_layers)
+            file_system.delete_dir(f"{root}/{layer if in_use else folder}")
