@@ -164,12 +164,17 @@ def run_class_weights(
 
 
 def attach_class_weights(
-    rows: DataFrame, runs: DataFrame, salt_by: Sequence[str] = ("epoch", "batch_no"), strict: bool = False
+    rows: DataFrame,
+    runs: DataFrame,
+    salt_by: Sequence[str] = ("epoch", "batch_no"),
+    strict: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``weight`` that the row's run sets for its ``label`` in ``loss_weights``, and a ``status``.
 
     The status is ``bad_label`` for a null or negative label, ``unweighted`` (weight 1) if the run sets no
-    weights, ``no_weight`` if the entry is missing, negative or not finite, and otherwise ``weighted``.
+    weights, ``no_weight`` if the entry is missing, negative or not finite, and otherwise ``weighted``. Given the
+    ``source`` that the rows are computed from, hot runs are found in that, and the rows are computed only once.
     """
     label, entry = F.col("label"), F.get("loss_weights", F.col("label"))
     status = (
@@ -179,7 +184,7 @@ def attach_class_weights(
         .otherwise("no_weight")
     )
     weight = F.when(F.col("status") == "weighted", entry).when(F.col("status") == "unweighted", 1.0)
-    listed = lookup(rows, runs.select("run_id", "loss_weights"), ["run_id"], salt_by)
+    listed = lookup(rows, runs.select("run_id", "loss_weights"), ["run_id"], salt_by, keys=source)
     weighted = listed.withColumn("status", status).withColumn("weight", weight).drop("loss_weights")
     if strict:
         unweighable = weighted.filter(F.col("weight").isNull()).select("run_id", "label", "status")

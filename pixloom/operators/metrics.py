@@ -71,7 +71,7 @@ def tally_classes(scored: DataFrame, by: Sequence[str] = PASS_KEY) -> DataFrame:
 
 def weighted_tallies(outputs: DataFrame, runs: DataFrame, loss: Loss = cross_entropy) -> DataFrame:
     """The class tallies of a per-sample log, each with the ``weight`` that its run sets."""
-    return attach_class_weights(tally_classes(score_outputs(outputs, loss)), runs)
+    return attach_class_weights(tally_classes(score_outputs(outputs, loss)), runs, source=outputs)
 
 
 def batch_loss(tallies: DataFrame, by: Sequence[str] = PASS_KEY) -> DataFrame:

@@ -23,8 +23,9 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that its run gives every logged sample."""
-    samples = _outputs(spark, data_dir).select(*metrics.OUTPUT_KEY, "label").distinct()
-    weighted = class_weights.attach_class_weights(samples, _runs(spark, data_dir), ["epoch", "example_id"])
+    outputs, runs = _outputs(spark, data_dir), _runs(spark, data_dir)
+    samples = outputs.select(*metrics.OUTPUT_KEY, "label").distinct()
+    weighted = class_weights.attach_class_weights(samples, runs, ["epoch", "example_id"], source=outputs)
     return weighted.select(*samples.columns, "status", "weight")
 
 

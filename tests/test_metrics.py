@@ -1,6 +1,7 @@
 """Worked examples of losses and accuracies."""
 
 import math
+import re
 from collections import defaultdict
 
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pixloom.operators import metrics
 from pixloom.plans import metrics as queries
 from pixloom.sources.tables import SCHEMAS, read_table
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, final_plan, rows_of
 
 
 @pytest.fixture
@@ -73,3 +74,8 @@ def test_quantiles_lie_near_their_ranks(spark, request, tables):
             high = min(math.ceil((share + 0.005) * n_rows) + 1, n_rows)
             assert ranked[low - 1] - 1e-6 <= value <= ranked[high - 1] + 1e-6
     assert not losses
+
+
+def test_a_large_log_is_deduplicated_in_one_shuffle(spark, small_dir, as_if_large):
+    plan = final_plan(queries.epoch_loss(spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*example_id", plan)) == 1
