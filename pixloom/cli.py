@@ -1,4 +1,4 @@
-"""Train an image classifier from folders, score folders with it, or count the labels in a listing."""
+"""Train an image classifier from folders, score or evaluate folders with it, or count the labels in a listing."""
 
 from __future__ import annotations
 
@@ -7,26 +7,28 @@ import dataclasses
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pixloom import defaults
+from pixloom.jobs.evaluate import evaluate_folders
 from pixloom.jobs.score import score_folders
 from pixloom.jobs.train import train_from_folders
 from pixloom.kernels.backbones import Backbone
+from pixloom.kernels.head import Head
 from pixloom.operators.manifest import count_folder_labels
 from pixloom.quality import DataQualityError
 from pixloom.runtime import build_session
 from pixloom.sources import models
 from pixloom.sources.files import Folders, list_folders
-from pixloom.storage import qualify
-from pixloom.training.run_folder import history_table
+from pixloom.storage import materialize, qualify, write_table
+from pixloom.training.run_folder import RunFolder, history_table
 from pixloom.training.settings import Settings
 
 log = logging.getLogger("pixloom")
 
 _SETTING_OPTIONS = {
     "train_ratio": (float, "share of the images to train on"),
-    "batch_size": (int, "images per step and shard"),
+    "batch_size": (int, "images per step and worker"),
     "num_epochs": (int, "most epochs to run"),
     "lr": (float, "learning rate of the first epoch"),
     "t_max": (int, "epochs over which the rate falls"),
@@ -36,7 +38,8 @@ _SETTING_OPTIONS = {
     "patience": (int, "epochs without improvement that end the run"),
     "min_delta": (float, "least gain that counts as an improvement"),
     "seed": (int, "seed of the split, the shuffles and the transforms"),
-    "shards": (int, "workers that train side by side, if not chosen by the number of images"),
+    "workers": (int, "most workers that train side by side; 1 is plain mini-batch Adam"),
+    "sync_batches": (int, "steps that each worker takes before their states are averaged"),
     "precision": (str, "float32 or float64"),
 }
 
@@ -57,11 +60,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = Settings(**{field.name: getattr(options, field.name) for field in dataclasses.fields(Settings)})
     backbone = _backbone(spark, options)
-    if options.network:
+    if hasattr(backbone, "classifier") and not options.head:
         head = models.head_on_classifier(backbone, seed=settings.seed)
     else:
-        head = models.load_head(spark.read.parquet(options.models), options.head)
-    folders, handling = _folders(spark, options), _file_handling(options)
+        head = _stored_head(spark, options, options.head or "initial")
+    folders, handling = _folders(spark, options), _file_handling(options) | {"pack_dir": options.pack_dir}
     result = train_from_folders(spark, folders, options.checkpoint_dir, backbone, head, settings, **handling)
     history_table(spark, result.history).show(len(result.history))
     print(f"best validation accuracy {result.best_acc:.4f}, in epoch {result.best_epoch}")
@@ -71,21 +74,37 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     result = score_folders(
         spark,
         _folders(spark, options),
-        options.checkpoint_dir,
+        options.checkpoint_dir or _stored_head(spark, options, options.head),
         options.output_dir,
         _backbone(spark, options),
         mapping=defaults.CLASS_NAMES if options.class_names else defaults.OUTPUT_LABELS,
+        lines_per_part=options.lines_per_part,
         **_file_handling(options),
     )
     result.report.orderBy("folder").show(options.show, truncate=False, vertical=True)
 
 
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
+    backbone = _backbone(spark, options)
+    if options.checkpoint_dir:
+        head = RunFolder(spark, options.checkpoint_dir).require(backbone).head
+    else:
+        head = _stored_head(spark, options, options.head)
+    figures = evaluate_folders(spark, _folders(spark, options), backbone, head, **_file_handling(options))
+    _deliver(figures, options, "folder")
+
+
 def _count_labels(spark: SparkSession, options: argparse.Namespace) -> None:
-    counts = count_folder_labels(list_folders(spark, _folders(spark, options), options.root))
-    if options.output:
-        counts.write.parquet(options.output)
-        counts = spark.read.parquet(options.output)
-    counts.orderBy("folder", "label").show(options.show, truncate=False)
+    labelled = None if options.listing and not options.labelled else True
+    counts = count_folder_labels(list_folders(spark, _folders(spark, options), options.root), labelled)
+    _deliver(counts, options, "folder", "label")
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace, *order_by: str) -> None:
+    rows = write_table(rows, options.output) if options.output else materialize(rows)
+    if rows.isEmpty():
+        log.warning("no labelled folder holds an image")
+    rows.orderBy(*order_by).show(options.show, truncate=False)
 
 
 def _folders(spark: SparkSession, options: argparse.Namespace) -> Folders:
@@ -101,7 +120,13 @@ def _file_handling(options: argparse.Namespace) -> dict:
 def _backbone(spark: SparkSession, options: argparse.Namespace) -> Backbone:
     if options.network:
         return models.load_network(spark, options.network)
-    return models.load_backbone(spark.read.parquet(options.models))
+    return models.load_backbone(spark.read.parquet(options.models), options.backbone)
+
+
+def _stored_head(spark: SparkSession, options: argparse.Namespace, name: str) -> Head:
+    if not options.models:
+        raise models.MissingModelError(f"head {name!r} needs --models")
+    return models.load_head(spark.read.parquet(options.models), name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,29 +138,42 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of each report to print")
 
     job = argparse.ArgumentParser(add_help=False, parents=[common])
-    job.add_argument("--checkpoint-dir", required=True, help="folder of the run's checkpoint and history")
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--models", help="Parquet table of model parameters that holds the backbone")
     source.add_argument("--network", help="ONNX file of a pretrained network to use as the backbone")
+    job.add_argument("--backbone", default="backbone", help="its name in --models (default: %(default)s)")
     job.add_argument("--quarantine-dir", help="table to which undecodable files are added")
     job.add_argument("--strict", action="store_true", help="fail on an undecodable file")
 
+    trained = argparse.ArgumentParser(add_help=False, parents=[job])
+    weights = trained.add_mutually_exclusive_group(required=True)
+    weights.add_argument("--checkpoint-dir", help="folder of the run whose checkpoint to use")
+    weights.add_argument("--head", help="head in --models to use")
+
     parser = argparse.ArgumentParser(prog="pixloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     train = commands.add_parser("train", parents=[job], help="train on labelled folders, or resume")
-    train.add_argument("--head", default="initial", help="head in --models to start from (default: %(default)s)")
+    train.add_argument("--checkpoint-dir", required=True, help="folder of the run's checkpoint and history")
+    train.add_argument("--head", help="head in --models to start from (default: the network's own, or initial)")
+    train.add_argument("--pack-dir", help="folder that keeps the checked images for a restart")
     for name, (kind, meaning) in _SETTING_OPTIONS.items():
         flag, default = f"--{name.replace('_', '-')}", getattr(Settings, name)
         train.add_argument(flag, type=kind, default=default, help=f"{meaning} (default: %(default)s)")
     train.set_defaults(run=_train)
 
-    score = commands.add_parser("score", parents=[job], help="write an id,label file for each folder")
+    score = commands.add_parser("score", parents=[trained], help="write an id,label file for each folder")
     score.add_argument("--output-dir", required=True, help="folder for the CSV files")
     score.add_argument("--class-names", action="store_true", help="write the names of the classes, not their numbers")
+    score.add_argument("--lines-per-part", type=int, help="write numbered files of this many lines side by side")
     score.set_defaults(run=_score)
 
-    count = commands.add_parser("count-labels", parents=[common], help="count the classes in each train folder")
+    evaluate = commands.add_parser("evaluate", parents=[trained], help="measure a model on labelled folders")
+    evaluate.add_argument("--output", help="new Parquet table for the figures")
+    evaluate.set_defaults(run=_evaluate)
+
+    count = commands.add_parser("count-labels", parents=[common], help="count the classes in each labelled folder")
+    count.add_argument("--labelled", action="store_true", help="count all folders of --listing, not only */train")
     count.add_argument("--output", help="new Parquet table for the counts")
     count.set_defaults(run=_count_labels)
     return parser

@@ -10,12 +10,15 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 Backbone = Callable[[np.ndarray], np.ndarray]
 
+_VARIANCE_FLOOR = 1e-5
+
 
 class TileBackbone:
     """One convolution over non-overlapping tiles, a ReLU, and the mean over the tiles."""
@@ -39,6 +42,44 @@ class TileBackbone:
         return np.maximum(responses, 0, out=responses).mean(axis=1)
 
 
+class ResidualBackbone:
+    """A residual network of two-layer blocks (He et al., 2016), from its tensors under their customary names."""
+
+    def __init__(self, tensors: Mapping[str, np.ndarray]):
+        self._blocks = sorted(name.removesuffix(".conv2.weight") for name in tensors if name.endswith(".conv2.weight"))
+        self._classifier = tensors["fc.weight"], tensors["fc.bias"]
+        self._convolutions = {}
+        # The network is frozen, so each normalization is folded into the convolution before it.
+        for name in sorted(name.removesuffix(".weight") for name, values in tensors.items() if values.ndim == 4):
+            norm = name.replace("conv", "bn").replace("downsample.0", "downsample.1")
+            scale = tensors[f"{norm}.weight"] / np.sqrt(tensors[f"{norm}.running_var"] + _VARIANCE_FLOOR)
+            kernel = np.ascontiguousarray(tensors[f"{name}.weight"].transpose(2, 3, 1, 0) * scale, np.float32)
+            shift = tensors[f"{norm}.bias"] - tensors[f"{norm}.running_mean"] * scale
+            self._convolutions[name] = kernel, shift.astype(np.float32)
+        folded = (values.tobytes() for pair in self._convolutions.values() for values in pair)
+        self.fingerprint = hashlib.sha256(b"".join(folded)).hexdigest()
+
+    def __call__(self, tensors: np.ndarray) -> np.ndarray:
+        return np.array([self._features(tensor.transpose(1, 2, 0)) for tensor in tensors])
+
+    def classifier(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Weight and bias of the network's own final layer, which are the same at any ``size`` of input."""
+        return self._classifier
+
+    def _features(self, image: np.ndarray) -> np.ndarray:
+        maps = _windows(np.maximum(self._convolve("conv1", image, 2), 0), 3, 2).max(axis=(2, 3))
+        for block in self._blocks:
+            halves = f"{block}.downsample.0" in self._convolutions
+            inner = np.maximum(self._convolve(f"{block}.conv1", maps, 2 if halves else 1), 0)
+            shortcut = self._convolve(f"{block}.downsample.0", maps, 2) if halves else maps
+            maps = np.maximum(self._convolve(f"{block}.conv2", inner, 1) + shortcut, 0)
+        return maps.mean(axis=(0, 1))
+
+    def _convolve(self, name: str, maps: np.ndarray, stride: int) -> np.ndarray:
+        kernel, shift = self._convolutions[name]
+        return np.tensordot(_windows(maps, len(kernel), stride), kernel, 3) + shift
+
+
 class OnnxBackbone:
     """A pretrained network in ONNX format, such as an 18-layer residual network. Needs ``onnxruntime``.
 
@@ -77,3 +118,9 @@ class OnnxBackbone:
         wanted = ("CUDAExecutionProvider", "CPUExecutionProvider")
         providers = [name for name in wanted if name in onnxruntime.get_available_providers()]
         return onnxruntime.InferenceSession(self.model, options, providers=providers)
+
+
+def _windows(maps: np.ndarray, size: int, stride: int) -> np.ndarray:
+    """The zero-padded windows of channel-last maps, shaped rows x columns x size x size x channels."""
+    padded = np.pad(maps, [(size // 2, size // 2)] * 2 + [(0, 0)])
+    return sliding_window_view(padded, (size, size), (0, 1))[::stride, ::stride].transpose(0, 1, 3, 4, 2)

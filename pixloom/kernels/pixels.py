@@ -72,6 +72,13 @@ def to_array(image: Image) -> np.ndarray:
     return image.window(range(image.height), range(image.width)) if isinstance(image, Scaled) else image
 
 
+def settled(image: Image | None, n_windows: int) -> Image | None:
+    """The image resampled whole, if that is less work than ``n_windows`` squares of it. A thin strip stays lazy."""
+    if isinstance(image, Scaled) and max(image.height, image.width) < n_windows * min(image.height, image.width):
+        return to_array(image)
+    return image
+
+
 def _bands(n_sources: int, n_targets: int, targets: range) -> Iterator[tuple[slice, range, np.ndarray, float]]:
     """The target lines in narrow bands, each of which is one small matrix product over its few sources."""
     lines = min(max(_SOURCES_PER_BAND * n_targets // n_sources, _NARROWEST_BAND), _WIDEST_BAND)

@@ -9,10 +9,12 @@ from pixloom.kernels.backbones import Backbone
 from pixloom.operators.manifest import build_manifest
 from pixloom.operators.scoring import extract_features
 from pixloom.sources.decoding import decode_images, set_aside_undecodable
+from pixloom.sources.files import read_files
 from pixloom.sources.keyed_table import KeyedTable
 from pixloom.storage import materialize
 
 _SCHEMA = "path STRING, modified_at TIMESTAMP_NTZ, label INT, load_no INT, features ARRAY<FLOAT>, problem STRING"
+_PATH_CLASSES = 1 << 22
 
 
 class FeatureTable:
@@ -27,15 +29,24 @@ class FeatureTable:
         return self.table.read().filter(F.col("problem").isNull()).drop("problem")
 
     def refresh(
-        self, files: DataFrame, load_no: int, quarantine_dir: str | None = None, strict: bool = False
+        self, files: DataFrame, load_no: int, quarantine_dir: str | None = None, strict: bool = False, root: str = ""
     ) -> None:
-        """Decode and store only those images among ``files`` whose path is new or whose time has changed."""
-        images = build_manifest(files).select("path", "modified_at", "label", "content")
+        """Decode and store only those images among ``files`` whose path is new or whose time has changed.
+
+        If ``files`` is a listing without ``content``, just those files are opened, under ``root``.
+        """
+        images = build_manifest(files)
+        changed = images.select("path", "modified_at", "label")
         if not self.table.is_new():
-            # The comparison runs on paths and times alone, so that the bytes stay out of its shuffle.
             version = F.struct("path", "modified_at").alias("version")
-            unseen = images.select(version).join(self.table.read().select(version), "version", "left_anti")
-            images = images.join(materialize(unseen.select("version.path")), "path", "left_semi")
+            unseen = changed.select(version, "label").join(self.table.read().select(version), "version", "left_anti")
+            changed = materialize(unseen.select("version.*", "label"), "changed")
+            # The hash classes of the changed paths are bounded in number. They drop the others' bytes at the scan.
+            path_class = F.pmod(F.xxhash64("path"), F.lit(_PATH_CLASSES))
+            classes = F.broadcast(changed.select(path_class.alias("_class")).distinct())
+            likely = images.join(classes, path_class == F.col("_class"), "left_semi")
+            images = likely.join(changed.select("path"), "path", "left_semi")
+        images = images.select(*changed.columns, "content") if "content" in files.columns else read_files(changed, root)
         entries = materialize(extract_features(decode_images(images), self.backbone), "features")
         set_aside_undecodable(entries, quarantine_dir, strict)
         self.table.upsert(entries.withColumn("load_no", F.lit(load_no)))

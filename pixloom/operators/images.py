@@ -20,18 +20,20 @@ from pyspark.sql.types import StructType
 from pixloom import defaults
 from pixloom.functions.draws import uniform
 from pixloom.kernels.arrow import to_lists, with_gaps
-from pixloom.kernels.pixels import to_array
+from pixloom.kernels.pixels import Image, settled, to_array
 from pixloom.operators import image_steps
 from pixloom.operators.image_steps import Step
 from pixloom.operators.manifest import build_manifest
 from pixloom.quality import report
 from pixloom.runtime import set_if_unset, ship_library
 from pixloom.sources.decoding import decode_images, set_aside_undecodable
+from pixloom.storage import materialize
 
 ImageFunction = Callable[[np.ndarray], np.ndarray]
 Steps = Sequence[Step | ImageFunction]
 
 _IMAGE_COLUMNS = ("height", "width", "pixels")
+_TENSOR_COLUMNS = ("shape", "tensor")
 _BYTES_PER_CHUNK = 8 << 20
 
 
@@ -82,33 +84,41 @@ def transform_images(
     output: Output | None = None,
     key: Sequence[Column | str] = (),
     seed: int = defaults.SEED,
+    epochs: Sequence[int] | None = None,
 ) -> DataFrame:
     """Replace the image columns by what the steps report and what ``output`` makes of their result.
 
-    The default output is ``TENSORS`` if a step makes tensors, or else ``PIXELS``. Random steps draw from
-    ``seed`` and ``key``; put the epoch in the key to draw anew in each. Every row stays: where the image is
-    invalid, or a step does not take it, the new columns are null.
+    The default output is ``TENSORS`` if a step makes tensors, or else ``PIXELS``. Steps on tensors also take a
+    table of ``TENSORS``. Random steps draw from ``seed`` and ``key``. With ``epochs``, each image gives a row for
+    each ``epoch``, drawn anew, though it reaches its task and passes the steps before the first draw only once.
+    Every row stays: where the image is invalid, or a step does not take it, the new columns are null.
     """
-    steps = _checked_steps(steps, key)
-    output = output or (TENSORS if any(step.makes_tensor for step in steps) else PIXELS)
-    reports = {name: kind for step in steps for name, kind in step.reports.items()}
+    steps, of_tensors = _checked_steps(steps, key), "pixels" not in images.columns
+    output = output or (TENSORS if of_tensors or any(step.makes_tensor for step in steps) else PIXELS)
+    reports = {"epoch": "INT"} if epochs else {}
+    reports |= {name: kind for step in steps for name, kind in step.reports.items()}
     added = StructType.fromDDL(", ".join([*(f"{name} {kind}" for name, kind in reports.items()), output.schema]))
-    kept = images.drop(*_IMAGE_COLUMNS, *added.names).schema
-    added_arrow = to_arrow_schema(added)
-    draws = [uniform(f"{name}/{number}", seed, *key) for number, step in enumerate(steps) for name in step.draws]
+    kept = images.drop(*(_TENSOR_COLUMNS if of_tensors else _IMAGE_COLUMNS), *added.names).schema
+    added_arrow, variants = to_arrow_schema(added), list(epochs or [None])
+    purposes = [f"{name}/{number}" for number, step in enumerate(steps) for name in step.draws]
+    keys = [[*key, F.lit(epoch)] for epoch in epochs] if epochs else [key]
+    draws = [uniform(purpose, seed, *columns) for columns in keys for purpose in purposes]
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = 0
-            for chunk in _in_chunks(_run_steps(batch, steps)):
-                passed = batch.slice(start, len(chunk)).select(kept.names).columns
+            start, arrays = 0, _tensors(batch) if of_tensors else _images(batch)
+            for chunk in _in_chunks(_run_steps(arrays, batch["_draws"].to_pylist(), steps, variants)):
+                sources = np.arange(start, start + len(chunk)) // len(variants)
+                passed = [batch[name].take(sources) for name in kept.names]
                 yield pa.record_batch(passed + _columns(chunk, reports, output, added_arrow), kept.names + added.names)
                 start += len(chunk)
 
     ship_library(images.sparkSession)
     # With small batches the JVM decodes the next images while Python works, and a worker holds few at a time.
     set_if_unset(images.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BYTES_PER_CHUNK)})
-    inputs = {"pixels": F.when(is_valid_image(), F.col("pixels")), "_draws": F.array(*draws).cast("array<double>")}
+    inputs = {"_draws": F.array(*draws).cast("array<double>")}
+    if not of_tensors:
+        inputs["pixels"] = F.when(is_valid_image(), F.col("pixels"))
     return images.withColumns(inputs).mapInArrow(transform, StructType(kept.fields + added.fields))
 
 
@@ -159,7 +169,7 @@ def normalize_channels(
     std: tuple[float, float, float] = defaults.CHANNEL_STD,
     output: Output = TENSORS,
 ) -> DataFrame:
-    """``to_tensor``, with each channel standardized by its mean and deviation."""
+    """Standardize each channel of the tensors of ``to_tensor``. Images are made tensors in the same pass."""
     return transform_images(images, [image_steps.Normalize(mean, std)], output)
 
 
@@ -182,13 +192,17 @@ def image_dataset(
     seed: int = defaults.SEED,
     quarantine_dir: str | None = None,
     strict: bool = False,
+    labelled: bool | Column | None = None,
 ) -> DataFrame:
-    """Samples from the files of labelled and unlabelled folders: ``id``, ``label`` and the transformed image.
+    """Stored samples from the files of ``build_manifest``: ``id``, ``label`` and the transformed image.
 
-    Without steps the image stays as decoded. Undecodable files are quarantined, or fail if strict.
+    Without steps the image stays as decoded. Each file is decoded once; if that fails it is quarantined, or
+    fails the job if strict.
     """
-    images = set_aside_undecodable(decode_images(build_manifest(files)), quarantine_dir, strict)
-    return transform_images(images, steps, output, ["path"], seed) if steps or output else images
+    images = decode_images(build_manifest(files, labelled))
+    if steps or output:
+        images = transform_images(images, steps, output, ["path"], seed)
+    return set_aside_undecodable(materialize(images, "samples"), quarantine_dir, strict)
 
 
 def _checked_steps(steps: Steps, key: Sequence[Column | str]) -> list[Step]:
@@ -201,16 +215,35 @@ def _checked_steps(steps: Steps, key: Sequence[Column | str]) -> list[Step]:
     return steps
 
 
-def _run_steps(batch: pa.RecordBatch, steps: Sequence[Step]) -> Iterator[_Outcome]:
-    sizes_and_draws = (batch[name].to_pylist() for name in ("height", "width", "_draws"))
-    for pixels, height, width, draws in zip(batch["pixels"], *sizes_and_draws, strict=True):
-        image = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(height, width, 3) if pixels.is_valid else None
-        notes, unused_draws = {}, iter(draws)
-        for step in steps:
-            if image is not None:
-                notes.update((name, next(unused_draws)) for name in step.draws)
-                image = step.apply(image, notes)
-        yield _Outcome(None if image is None else to_array(image), notes)
+def _images(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
+    sizes = (batch[name].to_pylist() for name in ("height", "width"))
+    for pixels, height, width in zip(batch["pixels"], *sizes, strict=True):
+        yield np.frombuffer(pixels.as_buffer(), np.uint8).reshape(height, width, 3) if pixels.is_valid else None
+
+
+def _tensors(batch: pa.RecordBatch) -> Iterator[np.ndarray | None]:
+    for tensor, shape in zip(batch["tensor"], batch["shape"].to_pylist(), strict=True):
+        yield tensor.values.to_numpy().reshape(shape) if tensor.is_valid else None
+
+
+def _run_steps(
+    images: Iterator[np.ndarray | None], draws: list[list[float]], steps: Sequence[Step], epochs: Sequence[int | None]
+) -> Iterator[_Outcome]:
+    n_fixed = next((number for number, step in enumerate(steps) if step.draws), len(steps))
+    for source, unused_draws in zip(images, map(iter, draws), strict=True):
+        fixed_notes = {}
+        fixed = settled(_apply(steps[:n_fixed], source, fixed_notes, unused_draws), len(epochs))
+        for epoch in epochs:
+            notes = {**fixed_notes, "epoch": epoch}
+            image = _apply(steps[n_fixed:], fixed, notes, unused_draws)
+            yield _Outcome(None if image is None else to_array(image), notes)
+
+
+def _apply(steps: Sequence[Step], image: Image | None, notes: dict, draws: Iterator[float]) -> Image | None:
+    for step in steps:
+        notes.update((name, next(draws)) for name in step.draws)
+        image = None if image is None else step.apply(image, notes)
+    return image
 
 
 def _in_chunks(outcomes: Iterator[_Outcome]) -> Iterator[list[_Outcome]]:

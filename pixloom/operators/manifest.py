@@ -33,16 +33,22 @@ def label_from_name(
     return entries.withColumn("label", F.when(F.lit(labelled), label).otherwise(defaults.UNLABELLED))
 
 
-def build_manifest(entries: DataFrame) -> DataFrame:
-    """The images of the labelled and unlabelled folders, with ``file_name``, ``id`` and ``label``."""
-    folder = F.col("folder")
-    images = filter_extensions(entries.filter(names.is_dataset_folder(folder)))
-    return label_from_name(id_from_path(images), labelled=names.is_labelled_folder(folder))
+def build_manifest(entries: DataFrame, labelled: bool | Column | None = None) -> DataFrame:
+    """Images with ``file_name``, ``id`` and ``label``.
+
+    ``labelled`` says whose names give their class, and then all folders count. Without it, folders that end in
+    ``/train`` are labelled, those that end in ``/test`` are not, and others are left out.
+    """
+    if labelled is None:
+        folder = F.col("folder")
+        entries, labelled = entries.filter(names.is_dataset_folder(folder)), names.is_labelled_folder(folder)
+    return label_from_name(id_from_path(filter_extensions(entries)), labelled)
 
 
-def labelled_images(entries: DataFrame) -> DataFrame:
-    """The images of the labelled folders, with their ``label``."""
-    return label_from_name(filter_extensions(entries.filter(names.is_labelled_folder(F.col("folder")))))
+def labelled_images(entries: DataFrame, labelled: bool | Column | None = None) -> DataFrame:
+    """The images that are ``labelled``, by default those of folders that end in ``/train``, with their ``label``."""
+    wanted = names.is_labelled_folder(F.col("folder")) if labelled is None else F.lit(labelled)
+    return label_from_name(filter_extensions(entries.filter(wanted)))
 
 
 def unlabelled_images(entries: DataFrame) -> DataFrame:
@@ -50,9 +56,9 @@ def unlabelled_images(entries: DataFrame) -> DataFrame:
     return id_from_path(filter_extensions(entries.filter(names.is_unlabelled_folder(F.col("folder")))))
 
 
-def count_folder_labels(entries: DataFrame) -> DataFrame:
-    """``n_images`` for each labelled folder and class."""
-    return labelled_images(entries).groupBy("folder", "label").agg(F.count("*").alias("n_images"))
+def count_folder_labels(entries: DataFrame, labelled: bool | Column | None = None) -> DataFrame:
+    """``n_images`` for each folder and class of the ``labelled_images``."""
+    return labelled_images(entries, labelled).groupBy("folder", "label").agg(F.count("*").alias("n_images"))
 
 
 def images_per_folder(entries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Models are broadcast and applied where the rows lie, so scoring itself takes no
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -35,17 +36,23 @@ def extract_features(
     steps: Steps = INFERENCE_STEPS,
     key: Sequence[Column | str] = (),
     seed: int = defaults.SEED,
+    epochs: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Replace each image by the ``features`` that the backbone gives its tensor; null for an invalid one."""
+    """Replace each image by the ``features`` that the backbone gives its tensor; null for an invalid one.
+
+    With ``epochs``, an image has a row for each ``epoch``.
+    """
     shared = share(images.sparkSession, backbone)
 
     def encode(tensors: list[np.ndarray]) -> list[pa.Array]:
         return [to_lists(_features(shared.value, tensors))]
 
-    return transform_images(images, steps, Output("features ARRAY<FLOAT>", encode), key, seed)
+    return transform_images(images, steps, Output("features ARRAY<FLOAT>", encode), key, seed, epochs)
 
 
-def predict_with_ids(images: DataFrame, backbone: Backbone, head: Head, steps: Steps = INFERENCE_STEPS) -> DataFrame:
+def predict_with_ids(
+    images: DataFrame, backbone: Backbone, head: Head, steps: Steps = INFERENCE_STEPS, key: Sequence[str] = ()
+) -> DataFrame:
     """Replace each image by its ``logits`` and ``prediction``, on the row that holds its id."""
     shared = share(images.sparkSession, (backbone, head))
 
@@ -53,7 +60,7 @@ def predict_with_ids(images: DataFrame, backbone: Backbone, head: Head, steps: S
         frozen, classifier = shared.value
         return [to_lists(classifier.logits(_features(frozen, tensors)))]
 
-    scored = transform_images(images, steps, Output("logits ARRAY<DOUBLE>", encode))
+    scored = transform_images(images, steps, Output("logits ARRAY<DOUBLE>", encode), key)
     return scored.withColumn("prediction", argmax(F.col("logits")))
 
 
@@ -141,4 +148,5 @@ def estimate_accuracy(
 
 
 def _features(backbone: Backbone, tensors: list[np.ndarray]) -> np.ndarray:
-    return np.asarray(backbone(np.stack(tensors)), np.float32).reshape(len(tensors), -1)
+    stacks = [np.stack(list(alike)) for _, alike in itertools.groupby(tensors, np.shape)]
+    return np.concatenate([np.asarray(backbone(stack), np.float32).reshape(len(stack), -1) for stack in stacks])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixloom import defaults
 from pixloom.functions.logits import sum_of
-from pixloom.kernels.backbones import Backbone
+from pixloom.kernels.backbones import Backbone, ResidualBackbone
 from pixloom.kernels.head import Head
 from pixloom.operators import scoring, tuned_layers
 from pixloom.operators.checkpoints import load_scoring_weights
@@ -34,6 +34,16 @@ def stored_head(spark: SparkSession, data_dir: str, name: str = DEPLOYED_HEAD) -
     return load_head(read_table(spark, data_dir, "model_params"), name)
 
 
+def pretrained_network(spark: SparkSession, data_dir: str) -> ResidualBackbone:
+    """The 18-layer residual network in the table ``network_params``, which is laid out like that of the models."""
+    return load_backbone(spark.read.parquet(f"{data_dir}/network_params.parquet"), "pretrained")
+
+
+def tuned_head(spark: SparkSession, data_dir: str) -> Head:
+    """The head that was trained on the ``pretrained_network``, from the same table."""
+    return load_head(spark.read.parquet(f"{data_dir}/network_params.parquet"), "tuned")
+
+
 def stored_samples(spark: SparkSession, data_dir: str, head: Head) -> DataFrame:
     """The stored feature vectors that the head can learn from or be measured on."""
     return scoring.labelled_samples(_features(spark, data_dir), head)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixloom import defaults
-from pixloom.kernels.backbones import OnnxBackbone, TileBackbone
+from pixloom.kernels.backbones import OnnxBackbone, ResidualBackbone, TileBackbone
 from pixloom.kernels.head import Head
 from pixloom.runtime import MAX_MODEL_BYTES, estimated_bytes
 from pixloom.storage import qualify, read_bytes
@@ -42,14 +43,20 @@ def unpack_tensors(table: pa.Table, column: str) -> dict[str, np.ndarray]:
 
 
 def load_head(params: DataFrame, model: str) -> Head:
-    """The head stored as ``layer1.weight``, ``layer1.bias`` and so on."""
-    return Head.from_tensors(load_tensors(params, model))
+    """The head stored as ``layer1.weight``, ``layer1.bias`` and so on, or as a network's ``fc.0.weight`` and so on."""
+    tensors = load_tensors(params, model)
+    if all(re.fullmatch(r"fc\.\d+\.(weight|bias)", name) for name in tensors):
+        numbers = sorted({int(name.split(".")[1]) for name in tensors})
+        return Head.from_layers([(tensors[f"fc.{n}.weight"], tensors[f"fc.{n}.bias"]) for n in numbers])
+    return Head.from_tensors(tensors)
 
 
-def load_backbone(params: DataFrame, model: str = "backbone") -> TileBackbone:
-    """The backbone stored as ``conv.weight`` and ``conv.bias``."""
+def load_backbone(params: DataFrame, model: str = "backbone") -> TileBackbone | ResidualBackbone:
+    """The backbone stored as ``conv.weight`` and ``conv.bias``, or as the tensors of a residual network."""
     tensors = load_tensors(params, model)
-    return TileBackbone(tensors["conv.weight"], tensors["conv.bias"])
+    if "conv.weight" in tensors:
+        return TileBackbone(tensors["conv.weight"], tensors["conv.bias"])
+    return ResidualBackbone(tensors)
 
 
 def load_network(spark: SparkSession, path: str) -> OnnxBackbone:
@@ -57,7 +64,9 @@ def load_network(spark: SparkSession, path: str) -> OnnxBackbone:
     return OnnxBackbone(read_bytes(qualify(spark, path)))
 
 
-def head_on_classifier(network: OnnxBackbone, sizes: Sequence[int] = (20, 2), seed: int = defaults.SEED) -> Head:
+def head_on_classifier(
+    network: OnnxBackbone | ResidualBackbone, sizes: Sequence[int] = (20, 2), seed: int = defaults.SEED
+) -> Head:
     """A head that starts with the network's own classifier and goes on with untrained layers of these sizes."""
     weight, bias = network.classifier(defaults.CROP_SIZE)
     return Head.from_layers([(weight, bias), *Head.random((bias.size, *sizes), seed).layers()])

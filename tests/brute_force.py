@@ -1,6 +1,7 @@
 """The formulas of the library, written out plainly and with no regard for speed."""
 
 import math
+import os
 
 import numpy as np
 
@@ -44,8 +45,13 @@ def moment(values):
     return float(((1 + rows + 2 * columns) * abs(values)).sum())
 
 
-def model(folder, name):
-    rows = [row for row in stored_rows(folder, "model_params") if row["model"] == name]
+def id_and_label(path):
+    folder, name = os.path.split(path)
+    return os.path.splitext(name)[0], -1 if folder.endswith("/test") else int(not name.lower().startswith("cat"))
+
+
+def model(folder, name, table="model_params"):
+    rows = [row for row in stored_rows(folder, table) if row["model"] == name]
     return {row["tensor"]: np.reshape(row["weights"], row["shape"]) for row in rows}
 
 
@@ -62,6 +68,28 @@ def features(image, backbone):
     return np.maximum(responses, 0).mean(axis=0)
 
 
+def residual_features(tensor, network):
+    def shifted(maps, size, stride):
+        padded, side = np.pad(maps, [(0, 0)] + [(size // 2, size // 2)] * 2), maps.shape[1]
+        return {(y, x): padded[:, y : y + side : stride, x : x + side : stride] for y, x in np.ndindex(size, size)}
+
+    def layer(maps, conv, norm, stride=1):
+        kernel = network[f"{conv}.weight"]
+        taps = shifted(maps, kernel.shape[-1], stride)
+        sums = sum(np.tensordot(kernel[:, :, y, x], taps[y, x], 1) for y, x in taps)
+        kinds = "weight", "bias", "running_mean", "running_var"
+        gain, bias, mean, variance = (network[f"{norm}.{kind}"][:, None, None] for kind in kinds)
+        return (sums - mean) / np.sqrt(variance + 1e-5) * gain + bias
+
+    maps = np.max(list(shifted(layer(tensor, "conv1", "bn1", 2).clip(0), 3, 2).values()), axis=0)
+    for stage, number in np.ndindex(4, 2):
+        block, stride = f"layer{stage + 1}.{number}", 2 if stage and not number else 1
+        inner = layer(maps, f"{block}.conv1", f"{block}.bn1", stride).clip(0)
+        skipped = layer(maps, f"{block}.downsample.0", f"{block}.downsample.1", 2) if stride == 2 else maps
+        maps = (layer(inner, f"{block}.conv2", f"{block}.bn2") + skipped).clip(0)
+    return maps.mean(axis=(1, 2))
+
+
 def forward(head, inputs):
     values = [inputs]
     for place in range(0, len(head), 2):

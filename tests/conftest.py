@@ -69,5 +69,6 @@ def as_if_large(settings_of):
 
 def _with_models(folder, tables, data_dir):
     write_tables(folder, tables)
-    shutil.copyfile(f"{data_dir}/model_params.parquet", folder / "model_params.parquet")
+    for name in ("model_params.parquet", "network_params.parquet"):
+        shutil.copyfile(f"{data_dir}/{name}", folder / name)
     return str(folder)

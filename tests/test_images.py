@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pixloom.kernels import pixels
 from pixloom.operators import image_steps as steps
 from pixloom.operators import images
+from pixloom.operators.sampling import per_epoch
 from pixloom.plans import images as queries
 from pixloom.runtime import small_table
 from pixloom.sources.decoding import decode_images
@@ -144,11 +145,11 @@ def test_files_become_described_images_and_samples(spark, folder):
         described.append((path, True, kind, *image.shape[:2], *image.mean((0, 1)), {"png": digest(image)}.get(kind)))
     assert_same_rows(queries.decode_images(spark, folder), described)
     samples = [
-        (path, 150_528, *brute_force.inference_tensor(image).mean((1, 2)))
+        (path, *brute_force.id_and_label(path), 150_528, *brute_force.inference_tensor(image).mean((1, 2)))
         for path, image in arrays.items()
         if files[path].folder.endswith(("/train", "/test"))
     ]
-    assert_same_rows(queries.image_dataset(spark, folder).drop("id", "label"), samples, 1e-6)
+    assert_same_rows(queries.image_dataset(spark, folder), samples, 1e-6)
 
 
 def test_whole_tensors_are_delivered_by_one_stage_without_a_shuffle(spark):
@@ -186,6 +187,29 @@ def test_separate_steps_equal_fused_ones(spark):
     assert separate.tensor == pytest.approx(fused.tensor, abs=1e-6)
 
 
+def test_a_table_of_tensors_can_be_normalized(spark):
+    image = pictures.noise(4, 5)
+    row = images.normalize_channels(images.to_tensor(image_table(spark, image))).first()
+    np.testing.assert_allclose(np.reshape(row.tensor, row.shape), brute_force.normalize(image), atol=1e-6)
+
+
+def test_all_epochs_are_cut_from_one_pass_over_an_image(spark):
+    passes = spark.sparkContext.accumulator(0)
+    source, chain = image_table(spark, pictures.noise(20, 31)), [steps.Resize(12), steps.RandomCrop(8), steps.RandomFlip()]
+    counted = [lambda image: passes.add(1) or image, *chain]
+    together = images.transform_images(source, counted, key=["image_id"], epochs=range(5))
+    assert len(rows := rows_of(together.select("epoch", "pixels"))) == 5 * passes.value == 5
+    apart = images.transform_images(per_epoch(source, range(5)), counted, key=["image_id", "epoch"])
+    assert rows == rows_of(apart.select("epoch", "pixels"))
+
+
+def test_the_caller_says_which_folders_are_labelled_and_samples_are_decoded_once(spark):
+    files = small_table(spark, [("pets/cat.png", "pets", None, pictures.png(pictures.noise(2, 2)))], SCHEMAS["image_files"])
+    samples = images.image_dataset(files, labelled=True)
+    assert rows_of(samples.select("id", "label", "height")) == [("cat", 0, 2)]
+    assert "pixloom_decode_image" not in final_plan(samples)
+
+
 def test_a_thin_strip_is_never_enlarged_whole(spark):
     row = images.preprocess_images(image_table(spark, np.zeros((1, 1_000_000, 3), np.uint8)), "inference").first()
     assert row.resized_width == 256_000_000

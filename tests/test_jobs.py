@@ -7,10 +7,12 @@ import pytest
 from pyspark import TaskContext
 
 from pixloom import cli
+from pixloom.jobs.evaluate import evaluate_folders
 from pixloom.jobs.score import score_folders
 from pixloom.jobs.train import train_from_folders
 from pixloom.kernels.backbones import OnnxBackbone
 from pixloom.kernels.head import Head, Learner
+from pixloom.operators.image_steps import Normalize, ToTensor
 from pixloom.plans.datasets_sql import FOLDER_LABEL_COUNTS_SQL
 from pixloom.quality import DataQualityError
 from pixloom.sources.models import MissingModelError, head_on_classifier
@@ -57,6 +59,34 @@ def test_scoring_writes_and_audits_a_file_per_folder(spark, root, network):
     assert result.report.orderBy("folder").first().first_lines == [(1, "1,a", 1), (2, "b", 0)]
 
 
+def test_weights_alone_score_and_a_folder_without_a_decodable_image_gets_a_file(spark, root, network):
+    (root / "spoilt").mkdir()
+    (root / "spoilt/1.png").touch()
+    options = {"root": str(root), "lines_per_part": 3}
+    result = score_folders(spark, ["spoilt", "test"], RED_OR_BLUE, f"{root}/out", network, **options)
+    texts = [file.read_text() for file in sorted((root / "out").glob("*/submission_*_part00000[01].csv"))]
+    assert texts == ["id,label\n", "id,label\n2,0\n7,1\n7,0\n", "id,label\n10,1\n"]
+    spoilt = result.report.filter("folder = 'spoilt'").select("n_lines", "label_counts", "null_cells", "first_lines")
+    assert rows_of(spoilt) == [(0, {}, 0, [])]
+
+
+def test_any_folder_can_be_evaluated_with_the_callers_steps(spark, root, network):
+    options = {"root": str(root), "steps": [np.fliplr, ToTensor(), Normalize()]}
+    figures = evaluate_folders(spark, ["train", "new"], network, RED_OR_BLUE, **options)
+    assert rows_of(figures.drop("loss")) == [("new", 2, 0, 1, 0.5), ("train", 30, 1, 30, 1.0)]
+
+
+def test_a_restart_with_a_pack_opens_no_file_again(spark, root, network):
+    def train(epochs):
+        arguments = [f"{root}/train"], f"{root}/run", network, RED_OR_BLUE, Settings(num_epochs=epochs)
+        return train_from_folders(spark, *arguments, pack_dir=f"{root}/pack")
+
+    train(1)
+    for file in (root / "train").iterdir():
+        file.write_bytes(b"")
+    assert [(record.epoch, record.n_train) for record in train(2).history] == [(1, 19)]
+
+
 def test_jobs_fail_early_without_a_checkpoint_and_on_bad_files_if_strict(spark, root, network):
     with pytest.raises(MissingModelError):
         score_folders(spark, [f"{root}/not even listed"], f"{root}/run", f"{root}/out", network)
@@ -94,7 +124,8 @@ def test_failed_tasks_and_lost_caches_do_not_change_the_training(spark, root, ne
         return network(tensors)
 
     def history(name, backbone, on_epoch=None):
-        arguments = [f"{root}/train"], f"{root}/{name}", backbone, RED_OR_BLUE, Settings(num_epochs=2, shards=2)
+        two_workers = Settings(num_epochs=2, batch_size=5, workers=2, sync_batches=2)
+        arguments = [f"{root}/train"], f"{root}/{name}", backbone, RED_OR_BLUE, two_workers
         return train_from_folders(spark, *arguments, on_epoch=on_epoch).history
 
     assert history("troubled", failing_once, lambda _: spark.catalog.clearCache()) == history("calm", network)
@@ -112,7 +143,7 @@ def test_command_line_from_folders_to_predictions(spark, root, network, capsys):
     score = ["score", f"{root}/test", *common, "--output-dir", f"{root}/out", "--class-names"]
     assert cli.main(score) == 1
 
-    assert cli.main(["count-labels", f"{root}/train", "--output", f"{root}/counts"]) == 0
+    assert cli.main(["count-labels", "train", "--root", str(root), "--output", f"{root}/counts"]) == 0
     assert rows_of(spark.read.parquet(f"{root}/counts").drop("folder")) == [(0, 16), (1, 15)]
     settings = ["--num-epochs", "2", "--batch-size", "2", "--lr", "0.01"]
     assert cli.main(["train", "train", "--root", str(root), *common, *settings]) == 0
@@ -125,3 +156,11 @@ def test_command_line_takes_a_listing_in_place_of_folders(spark, small_dir, tmp_
     counts = str(tmp_path / "counts")
     assert cli.main(["count-labels", "--listing", f"{small_dir}/folder_entries.parquet", "--output", counts]) == 0
     assert_matches_sql(spark.read.parquet(counts), FOLDER_LABEL_COUNTS_SQL, small_dir)
+
+
+def test_command_line_scores_and_evaluates_with_a_stored_head(spark, root, small_dir):
+    common = ["--root", str(root), "--models", f"{small_dir}/model_params.parquet", "--head", "best"]
+    assert cli.main(["score", "new", *common, "--output-dir", f"{root}/out"]) == 0
+    assert len(next((root / "out").rglob("*.csv")).read_text().splitlines()) == 3
+    assert cli.main(["evaluate", "train", *common, "--output", f"{root}/figures"]) == 0
+    assert rows_of(spark.read.parquet(f"{root}/figures").select("n_scored", "n_rejected")) == [(30, 1)]

@@ -90,8 +90,8 @@ def test_feature_table_holds_each_image_from_the_load_that_first_saw_it(spark, s
         if row.folder.endswith(("/train", "/test")) and row.path.endswith((".jpg", ".jpeg", ".png")):
             features = brute_force.features(pictures.pixels_of(row), backbone)
             early = row.modified_at is not None and row.modified_at < datetime(2025, 3, 15)
-            expected.append((row.path, 1 if early else 2, features.sum()))
-    assert_same_rows(queries.refresh_feature_table(spark, small_dir).drop("label"), expected, 1e-6)
+            expected.append((row.path, brute_force.id_and_label(row.path)[1], 1 if early else 2, features.sum()))
+    assert_same_rows(queries.refresh_feature_table(spark, small_dir), expected, 1e-6)
 
 
 def test_feature_table_works_only_on_new_and_changed_files(spark, tmp_path):
@@ -120,3 +120,27 @@ def test_feature_table_works_only_on_new_and_changed_files(spark, tmp_path):
 
     table.forget_missing(files(new=(None, light)))
     assert entries() == {"new": (2, True)}
+
+
+def test_feature_table_opens_only_the_changed_files_of_a_listing(spark, tmp_path):
+    def listing(*names):
+        rows = [(f"p/train/{name}.png", "p/train", None, None) for name in names]
+        return small_table(spark, rows, SCHEMAS["folder_entries"])
+
+    table = FeatureTable(spark, str(tmp_path / "features"), lambda tensors: tensors.mean(axis=(2, 3)))
+    (folder := tmp_path / "p/train").mkdir(parents=True)
+    (folder / "cat.png").write_bytes(pictures.png(pictures.noise(2, 2)))
+    table.refresh(listing("cat"), 1, root=str(tmp_path))
+    (folder / "cat.png").rename(folder / "dog.png")
+    table.refresh(listing("cat", "dog"), 2, root=str(tmp_path))
+    assert rows_of(table.read().select("label", "load_no")) == [(0, 1), (1, 2)]
+
+
+def test_the_residual_network_follows_its_formulas_and_its_tuned_head_knows_the_classes(spark, small_dir):
+    network, tensor = queries.pretrained_network(spark, small_dir), brute_force.normalize(pictures.noise(64, 64))
+    expected = brute_force.residual_features(tensor, brute_force.model(small_dir, "pretrained", "network_params"))
+    np.testing.assert_allclose(network(tensor[None].astype(np.float32))[0], expected, rtol=1e-3, atol=1e-4)
+
+    files = decode_images(read_table(spark, small_dir, "image_files").filter("endswith(folder, '/train')"))
+    rows = scoring.predict_with_ids(files, network, queries.tuned_head(spark, small_dir)).dropna(subset="logits").collect()
+    assert np.mean([row.prediction == brute_force.id_and_label(row.path)[1] for row in rows]) >= 0.7
