@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixloom.llm.arrays import Texts, as_lists, offsets_of, owners, ranges, run_starts, sort_order
-from pixloom.llm.tasks import column_function, text_function
+from pixloom.llm.arrays import Texts, as_lists, as_structs, offsets_of, owners, ranges, run_starts, sort_order
+from pixloom.llm.tasks import column_function, text_function, unused_name
 from pixloom.runtime import share
 from pixloom.storage import read_bytes
 
@@ -157,6 +157,21 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids: str = "token_ids"
     return rows.withColumn(output, spelled(ids))
 
 
+def round_trip(
+    docs: DataFrame, tokenizer: BytePairTokenizer, text: str = "text", ids: str = "token_ids", output: str = "text"
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two."""
+    shared, name = share(docs.sparkSession, tokenizer), unused_name(docs)
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        encoded = shared.value.encode(texts)
+        return as_structs(ids=encoded, text=shared.value.decode(encoded))
+
+    trip = text_function(docs.sparkSession, both_ways, "STRUCT<ids ARRAY<INT>, text STRING>", _ENCODING_BYTES)
+    tripped = docs.withColumn(name, trip(F.make_valid_utf8(text)))
+    return tripped.withColumns({ids: F.col(name)["ids"], output: F.col(name)["text"]}).drop(name)
+
+
 def _lowest_in_sections(ranks: np.ndarray, sections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each pair, the lowest rank in its section, and whether no section next to it has a lower one.
 

@@ -40,9 +40,7 @@ def standard_tokenizer(folder: str | None = None) -> bpe.BytePairTokenizer:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = standard_tokenizer()
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.round_trip(_documents(spark, data_dir), standard_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

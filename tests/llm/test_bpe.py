@@ -45,12 +45,17 @@ def test_very_long_words_merge_as_in_the_library(tokenizer, library):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == [ids_by(library, text) for text in texts]
 
 
-def test_odd_rows_round_trip(spark, tokenizer, library):
+def in_two_steps(docs, tokenizer):
+    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, in_two_steps])
+def test_odd_rows_round_trip(spark, tokenizer, library, round_trip):
     rows = [(1, None), (2, ""), (None, "it's"), (3, "twice"), (3, "twice"), (4, "word " * 600_000)]
-    decoded = bpe.decode(bpe.encode(documents(spark, rows), tokenizer), tokenizer)
+    decoded = round_trip(documents(spark, rows), tokenizer)
     expected = [(doc_id, text or "", len(ids_by(library, text)), "mine") for doc_id, text in rows]
     assert_same_rows(decoded.selectExpr("doc_id", "text", "size(token_ids)", "row"), expected)
-    assert bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer).collect() == []
+    assert round_trip(documents(spark, []), tokenizer).collect() == []
 
 
 def test_broken_ids_decode_as_in_the_library(spark, tokenizer, library):
