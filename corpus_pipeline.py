@@ -46,9 +46,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, and give ``text`` as those ids decode. A null text becomes empty."""
-    tokenizer = standard_tokenizer()
-    encoded = bpe.encode(spread(docs), tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return bpe.decode(encoded, tokenizer)
+    return bpe.round_trip(spread(docs), standard_tokenizer()).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
