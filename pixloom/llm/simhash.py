@@ -151,10 +151,11 @@ def _group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """The smallest id in the component, as ``leader``, for each fingerprint whose component has several rows."""
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     classes = materialize(classes, "classes")
-    roots = component_roots(hamming_links(classes, max_distance)).withColumnRenamed("node", "fingerprint")
-    members = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = members.groupBy("root").agg(F.min("id").alias("leader"), F.sum("n").alias("n"))
-    leaders = materialize(groups.filter("n > 1").drop("n"), "leaders")
+    roots = component_roots(hamming_links(classes, max_distance))
+    linked = roots.union(roots.select("root").distinct().select("root", "root")).toDF("fingerprint", "root")
+    members = classes.join(linked, "fingerprint", "left").filter("root IS NOT NULL OR n > 1")
+    members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")), "members")
+    leaders = materialize(members.groupBy("root").agg(F.min("id").alias("leader")), "leaders")
     led = lookup(members, leaders, ["root"], ["fingerprint"], "inner")
     return materialize(led.select("fingerprint", "leader"), "groups")
 
