@@ -16,6 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from pixloom.llm.tasks import BATCH_BYTES, prepare, rows_in
+from pixloom.operators.joins import lookup
+from pixloom.storage import materialize
+
+SECTION_TURNS = 4096
 
 _PIECE = """
     section BIGINT, piece BIGINT, text STRING, n_turns BIGINT, loss_spans ARRAY<STRUCT<start BIGINT, end BIGINT>>,
@@ -136,7 +140,7 @@ def format_conversations(
     template: Template = Template(),
     content: str = "text",
     learned_roles: Sequence[str] = ("assistant",),
-    section_turns: int = 4096,
+    section_turns: int = SECTION_TURNS,
     piece_chars: int = 1 << 22,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``content`` into one row per conversation.
@@ -147,7 +151,8 @@ def format_conversations(
     ``attachments`` in order with the ``attachment_tokens`` that they expand into. Positions count code points.
 
     A very long conversation takes several rows, in the order of ``section`` and ``piece``: tasks share it by
-    sections of ``section_turns`` turn numbers, and a piece ends with the turn that passes ``piece_chars``.
+    sections of ``section_turns`` turn numbers, and a piece ends with the turn that passes ``piece_chars``. The
+    pieces of one section follow one another in one partition.
 
     Every row is a turn, a repeated one too. Equal turn numbers are ordered by role, then content, and null ones
     come last. A null role or content is empty, a null part is skipped, and null ids form one conversation. A part
@@ -188,6 +193,16 @@ def format_conversations(
     return rows.repartition("conv_id", "section").sortWithinPartitions(*order).mapInArrow(flatten, schema)
 
 
+def split_by_length(turns: DataFrame, section_turns: int = SECTION_TURNS) -> tuple[DataFrame, DataFrame]:
+    """The rows of the conversations that end within the first section, and the rows of all others."""
+    # Inside a struct, null ids match one another.
+    rows = turns.select(F.struct("conv_id").alias("key"), F.col("turn").cast("long"), F.struct("*").alias("row"))
+    long = rows.filter(F.col("turn") >= section_turns).select("key", F.lit(True).alias("is_long")).distinct()
+    long = materialize(long, "long")
+    short = lookup(rows, long, ["key"], ["turn"]).filter("is_long IS NULL")
+    return short.select("row.*"), lookup(rows, long, ["key"], ["turn"], "inner").select("row.*")
+
+
 def _with_unnumbered_last(rows: DataFrame) -> DataFrame:
     """Put the rows without a turn number into the last section of their conversation."""
     long = rows.filter("section > 0").groupBy(F.col("conv_id").alias("long_id")).agg(F.max("section").alias("last"))

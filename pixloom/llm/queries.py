@@ -48,10 +48,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conversation_digests(turns: DataFrame, template: chat.Template = chat.Template(), **options) -> DataFrame:
+def conversation_digests(
+    turns: DataFrame, template: chat.Template = chat.Template(), section_turns: int = chat.SECTION_TURNS, **options
+) -> DataFrame:
     """Format conversations, and digest the turns and the text under the loss mask as read back from the result.
 
-    A digest is sequential, so the pieces of one conversation stream through one task.
+    A conversation of one section is read back where it was formatted. A digest is sequential, so the pieces of
+    a longer one are shuffled again, and stream through one task.
     """
     schema = StructType.fromDDL(_CONVERSATION_DIGESTS)
     arrow_schema = to_arrow_schema(schema)
@@ -74,8 +77,11 @@ def conversation_digests(turns: DataFrame, template: chat.Template = chat.Templa
         for rows in itertools.batched(digests(batches), 4096):
             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=arrow_schema)
 
-    pieces = chat.format_conversations(turns, template, **options)
-    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
+    short, long = (
+        chat.format_conversations(some, template, section_turns=section_turns, **options)
+        for some in chat.split_by_length(turns, section_turns)
+    )
+    ordered = short.union(long.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece"))
     return ordered.select("conv_id", "text", "loss_spans").mapInArrow(read_back, schema)
 
 
