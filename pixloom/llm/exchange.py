@@ -4,11 +4,16 @@ As rows, such keys would cost several times the corpus in shuffle. So the corpus
 megabytes, and each block reduces its own keys and sends every shard one compressed packet of them. Spark
 shuffles the packets. However frequent a key is, it leaves a block once, so no shard runs hot.
 
+With very many shards a packet would hold next to nothing. Beyond ``FAN_OUT`` shards, a packet therefore covers a
+span of consecutive shards and goes to a relay, which merges what it gets and deals it out over narrower spans.
+Packets stay large at any size, for one more shuffle with each power of ``FAN_OUT``. Results are the same.
+
 Blocks, shards and packets are all rows with a ``part``, which says where they belong, and packed ``data``.
 """
 
 from __future__ import annotations
 
+import functools
 import io
 import itertools
 import operator
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixloom.llm.arrays import Columns, Grouping, bit_length, mix, run_starts, sort_order
+from pixloom.llm.arrays import Columns, Grouping, bit_length, mix, offsets_of, run_starts, sort_order
 from pixloom.llm.tasks import prepare, rows_in, text_ranges
 from pixloom.runtime import parallelism, set_if_unset
 from pixloom.storage import scratch_path
@@ -44,6 +49,7 @@ _PART = pa.schema(
 )
 PART = from_arrow_schema(_PART)
 SHARD_KEYS = 1 << 19
+FAN_OUT = 1 << 12
 
 # Called with a shard's number, keys and reduced values, it returns the keys to keep, in the same order, with
 # their final values and the shard's tally.
@@ -112,7 +118,7 @@ def to_blocks(rows: DataFrame, encode: Callable[[pa.RecordBatch], dict], block_b
     """Rows with a ``text`` as numbered blocks, whose fields ``encode`` gives. Store them before relying on numbers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = itertools.count(TaskContext.get().partitionId(), _BLOCK_STRIDE)
+        numbers = _block_numbers()
         for batch in batches:
             for some in text_ranges(batch["text"], block_bytes):
                 yield as_parts([{"part": next(numbers), **encode(batch[some])}])
@@ -146,9 +152,13 @@ class Layout(NamedTuple):
     key_width: int
     value_width: int
 
-    def deal(self, keys: Columns) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that some keys fall in, in order, with the positions of those keys."""
-        return split_by(mix(*keys) % self.n_shards)
+    def deal(self, keys: Columns, sender: int, span: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each part that some keys go to, in order, with the positions of those keys.
+
+        With a ``span`` of 1 that is their shard. A wider span has as many relays, of which a sender uses one.
+        """
+        shards = mix(*keys) % self.n_shards
+        return split_by(shards if span == 1 else shards // span * span + mix(np.array([sender])) % span)
 
 
 @dataclass(frozen=True)
@@ -172,23 +182,28 @@ def shards_for(parts: DataFrame, n_keys: int, keys_per_shard: int = SHARD_KEYS)
     return max(parallelism(parts.sparkSession), -(-n_keys // keys_per_shard))
 
 
-@dataclass(frozen=True)
 class Reduction:
     """Reduces keys and values into a table with the given layout, with one of the ``reducers`` for each value."""
 
-    reducers: Sequence[np.ufunc]
-    layout: Layout
+    def __init__(self, reducers: Sequence[np.ufunc], layout: Layout):
+        self.reducers, self.layout, self._spans = reducers, layout, _spans([layout])
 
-    def packets(self, keys: Columns, values: Columns) -> Iterator[pa.RecordBatch]:
-        """Reduce the entries of one block, and address them to their shards."""
+    def packets(self, sender: int, keys: Columns, values: Columns, hop: int = 0) -> Iterator[pa.RecordBatch]:
+        """Reduce the entries of one block, and send them towards their shards."""
         keys, values = self._reduced(keys, values)
-        dealt = self.layout.deal(keys)
-        yield as_parts({"part": shard, "data": _pack_sorted([*keys, *values], at)} for shard, at in dealt)
+        dealt = self.layout.deal(keys, sender, self._spans[hop])
+        yield as_parts({"part": target, "data": _pack_sorted([*keys, *values], at)} for target, at in dealt)
 
     def table(self, packets: DataFrame, finish: Finish | None = None, path: str | None = None) -> ShardedTable:
         """Reduce the packets of all blocks, and store the shards."""
         width = self.layout.key_width
 
+        def pass_on(batches: Iterator[pa.RecordBatch], hop: int) -> Iterator[pa.RecordBatch]:
+            for relay, arrived in itertools.groupby(rows_in(batches), operator.itemgetter("part")):
+                for _, received in _in_loads(arrived):
+                    columns = _stacked(received)
+                    yield from self.packets(relay, columns[:width], columns[width:], hop)
+
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, arrived in itertools.groupby(rows_in(batches), operator.itemgetter("part")):
                 keys, values = _no_rows(width), _no_rows(len(self.reducers))
@@ -198,6 +213,8 @@ class Reduction:
                 keys, values, tally = finish(shard, keys, values) if finish else (keys, values, [])
                 yield as_parts([{"part": shard, "data": _pack_sorted([*keys, *values]), "tally": tally}])
 
+        for hop in range(1, len(self._spans)):
+            packets = by_part(packets).mapInArrow(functools.partial(pass_on, hop=hop), PART)
         return ShardedTable(store(by_part(packets).mapInArrow(receive, PART), path), self.layout)
 
     def _reduced(self, keys: Columns, values: Columns) -> tuple[Columns, Columns]:
@@ -215,7 +232,8 @@ def gather(
 ) -> ShardedTable:
     """The ``Reduction`` of the keys and values that ``entries`` finds in each block."""
     reduction = Reduction(reducers, layout)
-    return reduction.table(each_part(blocks, lambda block: reduction.packets(*entries(block))), finish, path)
+    packets = each_part(blocks, lambda block: reduction.packets(block["part"], *entries(block)))
+    return reduction.table(packets, finish, path)
 
 
 def entries_of(part: dict) -> Columns:
@@ -230,43 +248,36 @@ def consult(
     ask: Callable[[dict], tuple[Any, Sequence[Columns]]],
     finish: Callable[[Any, list[Columns]], Iterator[pa.RecordBatch]],
     schema: StructType = PART,
+    hop: int = 0,
 ) -> DataFrame:
     """Let stored blocks look up keys in some tables.
 
     ``ask(block)`` returns a state and the keys for each table, the same whenever it is called. ``finish(state,
     answers)`` gets the values of those keys, which are 0 where a table lacks the key, and yields the result.
+    ``hop`` counts the relays that the keys have already passed.
     """
     layouts = [table.layout for table in tables]
+    span = _spans(layouts)[hop]
 
     def request(block: dict) -> Iterator[pa.RecordBatch]:
         for table, (layout, asked) in enumerate(zip(layouts, ask(block)[1], strict=True)):
             keys, sender = Grouping(asked).keys, {"table": table, "source": block["part"]}
-            yield as_parts({**sender, "part": shard, "data": _pack_sorted(keys, at)} for shard, at in layout.deal(keys))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (shard, table), parts in itertools.groupby(rows_in(batches), operator.itemgetter("part", "table")):
-            first, layout = next(parts), layouts[table]
-            if first["source"] is None:
-                known = entries_of(first)
-            else:
-                known, parts = _no_rows(layout.key_width + layout.value_width), itertools.chain([first], parts)
-            for senders, requests in _in_loads(parts):
-                replies = zip(senders, _look_up(known, requests), strict=True)
-                yield as_parts({"part": to, "table": table, "source": shard, "data": pack(v)} for to, v in replies)
+            dealt = layout.deal(keys, block["part"], span)
+            yield as_parts({**sender, "part": target, "data": _pack_sorted(keys, at)} for target, at in dealt)
 
     def conclude(block: dict, packets: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         state, questions = ask(block)
         replies = [[] for _ in layouts]
         for packet in packets:
             replies[packet["table"]].append(packet["data"])
-        return finish(state, list(map(_in_asked_order, layouts, questions, replies)))
+        in_order = functools.partial(_in_asked_order, block["part"], span)
+        return finish(state, list(map(in_order, layouts, questions, replies)))
 
     if not tables:
         return each_part(blocks, lambda block: conclude(block, iter(())), schema)
     requests = each_part(blocks, request)
-    for number, table in enumerate(tables):
-        requests = requests.union(table.shards.withColumn("table", F.lit(number)))
-    return deliver(blocks, by_part(requests).mapInArrow(answer, PART), conclude, schema)
+    answers = _answer(requests, tables) if span == 1 else _answer_by_relay(requests, tables, hop + 1)
+    return deliver(blocks, answers, conclude, schema)
 
 
 def deliver(
@@ -299,6 +310,62 @@ def by_part(parts: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("part", "table", "source")
 
 
+def _block_numbers() -> Iterator[int]:
+    return itertools.count(TaskContext.get().partitionId(), _BLOCK_STRIDE)
+
+
+def _spans(layouts: Sequence[Layout]) -> list[int]:
+    """How many shards a packet covers on each hop, so that no sender addresses over ``FAN_OUT`` parts of a table."""
+    spans = [1]
+    while any(layout.n_shards > spans[0] * FAN_OUT for layout in layouts):
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def _answer(requests: DataFrame, tables: Sequence[ShardedTable]) -> DataFrame:
+    """The replies to requests that are addressed to shards."""
+    layouts = [table.layout for table in tables]
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (shard, table), parts in itertools.groupby(rows_in(batches), operator.itemgetter("part", "table")):
+            first, layout = next(parts), layouts[table]
+            if first["source"] is None:
+                known = entries_of(first)
+            else:
+                known, parts = _no_rows(layout.key_width + layout.value_width), itertools.chain([first], parts)
+            for senders, asked in _in_loads(parts):
+                replies = zip(senders, _look_up(known, asked), strict=True)
+                yield as_parts({"part": to, "table": table, "source": shard, "data": pack(v)} for to, v in replies)
+
+    for number, table in enumerate(tables):
+        requests = requests.union(table.shards.withColumn("table", F.lit(number)))
+    return by_part(requests).mapInArrow(answer, PART)
+
+
+def _answer_by_relay(requests: DataFrame, tables: Sequence[ShardedTable], hop: int) -> DataFrame:
+    """The replies to requests that are addressed to relays, which bundle them into blocks that ask in turn."""
+    widths = [table.layout.key_width for table in tables]
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _block_numbers()
+        for address, packets in itertools.groupby(rows_in(batches), operator.itemgetter("part", "table")):
+            for senders, asked in _in_loads(packets):
+                data = pack([address, senders, [len(keys[0]) for keys in asked], *_stacked(asked)])
+                yield as_parts([{"part": next(numbers), "data": data}])
+
+    def ask(block: dict) -> tuple[tuple, list[Columns]]:
+        (relay, table), senders, sizes, *keys = unpack(block["data"])
+        questions = [keys if number == table else _no_rows(width) for number, width in enumerate(widths)]
+        return (relay, table, senders, sizes), questions
+
+    def pass_back(state: tuple, answers: list[Columns]) -> Iterator[pa.RecordBatch]:
+        relay, table, senders, sizes = state
+        shares = zip(senders, *(np.split(values, offsets_of(sizes)[1:-1]) for values in answers[table]), strict=True)
+        yield as_parts({"part": to, "table": table, "source": relay, "data": pack(values)} for to, *values in shares)
+
+    return consult(store(by_part(requests).mapInArrow(bundle, PART)), tables, ask, pass_back, hop=hop)
+
+
 def _pack_sorted(columns: Columns, rows: np.ndarray | slice = slice(None)) -> bytes:
     first, *others = (column[rows] for column in columns)
     return pack([np.diff(first, prepend=0), *others])
@@ -337,10 +404,10 @@ def _look_up(known: Columns, requests: Sequence[Columns]) -> Iterator[Columns]:
         yield [column[found] for column in values]
 
 
-def _in_asked_order(layout: Layout, asked: Columns, replies: Sequence[bytes]) -> Columns:
+def _in_asked_order(sender: int, span: int, layout: Layout, asked: Columns, replies: Sequence[bytes]) -> Columns:
     """Replies hold no keys: they follow the order in which the distinct keys were sent."""
     groups = Grouping(asked)
-    sent = np.concatenate([*_no_rows(1), *(at for _, at in layout.deal(groups.keys))])
+    sent = np.concatenate([*_no_rows(1), *(at for _, at in layout.deal(groups.keys, sender, span))])
     places = np.empty_like(sent)
     places[sent] = np.arange(len(sent))
     places = places[groups.numbers()]

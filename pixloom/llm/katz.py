@@ -241,16 +241,16 @@ def _weigh_contexts(
     """The total and the backoff weight of each context of the ``counts``, which are of the last order so far."""
     *lower_deductions, own_deductions = deductions
 
-    def ask(shard: dict) -> tuple[tuple[Columns, np.ndarray], list[Columns]]:
+    def ask(shard: dict) -> tuple[tuple[int, Columns, np.ndarray], list[Columns]]:
         *grams, seen = exchange.entries_of(shard)
-        return (_context(grams), seen), _questions(grams[1:])
+        return (shard["part"], _context(grams), seen), _questions(grams[1:])
 
-    def terms(state: tuple[Columns, np.ndarray], answers: list[Columns]) -> tuple[Columns, Columns]:
-        contexts, seen = state
+    def terms(state: tuple[int, Columns, np.ndarray], answers: list[Columns]) -> tuple[int, Columns, Columns]:
+        shard, contexts, seen = state
         freed = np.take(own_deductions, seen, mode="clip") * _COUNT_UNIT
         # Below single words lies the unknown word alone, so no seen word takes anything from it.
         taken = _probabilities(lower_deductions, answers) * _PROBABILITY_UNIT if answers else np.zeros(len(seen))
-        return contexts, [seen, freed.astype(np.int64), taken.astype(np.int64)]
+        return shard, contexts, [seen, freed.astype(np.int64), taken.astype(np.int64)]
 
     def normalize(_: int, keys: Columns, values: Columns) -> tuple[Columns, Columns, list[int]]:
         seen, freed, taken = values

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pixloom.llm import katz, queries
+from pixloom.llm import exchange, katz, queries
 from tests.comparing import assert_same_rows, stored_rows
 from tests.llm.corpora import documents, prose
 
@@ -67,6 +67,15 @@ def test_a_stored_trigram_model_is_normalized_and_scores_odd_rows(spark, tmp_pat
     assert_same_rows(columns, [(doc_id, "mine", *plain.figures(text)) for doc_id, text in rows])
 
 
+def test_scores_are_the_same_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "FAN_OUT", 4)
+    texts = [prose(seed, 80) for seed in range(20)]
+    plain, model = PlainKatz(texts[:15], katz.ORDER), katz.fit_katz(documents(spark, enumerate(texts[:15])))
+    scored = katz.score_documents(documents(spark, enumerate(texts)), model)
+    expected = [(doc_id, *plain.figures(text)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(scored.select("doc_id", "n_tokens", "n_known", "unigram_score", "score"), expected)
+
+
 def test_empty_tables(spark):
     model = katz.fit_katz(documents(spark, []))
     assert katz.score_documents(documents(spark, []), model).collect() == []
