@@ -5,12 +5,14 @@ scalars for each vector turn the product of a query with those signs into an unb
 bound. Only the vectors whose bound reaches a query's best so far are multiplied exactly.
 
 Every block meets every query, so the work grows with rows times queries. The index is not shuffled and the
-queries are not broadcast: each task reads them from shared storage, a bounded block at a time.
+queries are not broadcast: each task reads them from shared storage, a bounded block at a time, and takes them
+through several blocks of the index, so that the best of one set the bar for the next.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,7 @@ from pixloom.llm.tasks import QuerySet, prepare
 
 _BLOCK_VALUES = 1 << 19
 _QUERIES_PER_BLOCK = 256
+_BLOCKS_PER_PASS = 8
 _PAIRS_PER_STEP = 1 << 12
 # Allows for the rounding of estimates, which are taken in single precision.
 _SLACK = 1e-5
@@ -39,6 +42,7 @@ _BLOCK = pa.schema(
         "vectors": pa.list_(pa.float64()),
     }
 )
+_NONE_FOUND = pa.record_batch({"query": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "score": np.zeros(0)})
 
 
 def build_index(
@@ -81,13 +85,9 @@ def search(
     asked = QuerySet(_usable(queries, vec_id, vector).distinct(), _QUERIES_PER_BLOCK)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                block = _Block(batch[row : row + 1], confidence)
-                for some in asked:
-                    for ids, matrix in _by_length(some):
-                        if matrix.shape[1] == len(block.centroid):
-                            yield block.nearest(ids, matrix, k)
+        rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+        for some in itertools.batched(rows, _BLOCKS_PER_PASS):
+            yield from _search_blocks([_Block(row, confidence) for row in some], asked, k)
 
     prepare(index.sparkSession)
     found = index.mapInArrow(scan, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
@@ -95,6 +95,16 @@ def search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
+def _search_blocks(blocks: list[_Block], asked: QuerySet, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best of some blocks for every query."""
+    for ids, matrix in itertools.chain.from_iterable(map(_by_length, asked)):
+        best = _NONE_FOUND
+        for block in blocks:
+            if matrix.shape[1] == len(block.centroid):
+                best = block.nearest(ids, matrix, k, best)
+        yield best.set_column(0, "query_id", pa.array(ids).take(best["query"]))
+
+
 class _Block:
     """One block of the index, ready for queries. Estimates are in units of its largest radius."""
 
@@ -111,30 +121,38 @@ class _Block:
         deviations = radii / self.unit * np.sqrt(np.maximum(alignments**-2 - 1, 0) / (n_bits - 1))
         self.errors = (confidence * deviations + _SLACK).astype(np.float32)
 
-    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
+    def nearest(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, so_far: pa.RecordBatch = _NONE_FOUND
+    ) -> pa.RecordBatch:
+        """For the position of each ``query``, the ``k`` best of this block and those found ``so_far``, in order."""
         lengths = np.linalg.norm(queries, axis=1)
         estimates = (queries / lengths[:, None] @ self.rotation).astype(np.float32) @ self.signs.T
         estimates *= self.factors
         others = query_ids[:, None] != self.ids
         estimates[~others] = -np.inf
 
+        def may_reach(scores: np.ndarray) -> np.ndarray:
+            bar = (scores - queries @ self.centroid) / lengths / self.unit
+            return estimates + self.errors >= bar.astype(np.float32)[:, None]
+
         chosen = others
-        if len(self.ids) > 2 * k:
-            # The exact scores of the most promising vectors set the bar that the bounds of all have to reach.
+        if len(so_far) == k * len(queries):
+            chosen = may_reach(so_far["score"].to_numpy()[k - 1 :: k])
+        elif len(self.ids) > 2 * k:
+            # The exact scores of the most promising vectors set the first bar.
             promising = np.argpartition(estimates, -2 * k, axis=1)[:, -2 * k :]
             pairs = np.repeat(np.arange(len(queries)), 2 * k), promising.ravel()
             scores = np.where(others[pairs], self._scores(queries, *pairs), -np.inf).reshape(-1, 2 * k)
-            bar = (np.sort(scores, axis=1)[:, k] - queries @ self.centroid) / lengths / self.unit
-            chosen = estimates + self.errors >= bar.astype(np.float32)[:, None]
+            chosen = may_reach(np.sort(scores, axis=1)[:, k])
             chosen[pairs] = True
-            chosen &= others
 
-        query, row = np.nonzero(chosen)
-        scores = self._scores(queries, query, row)
-        order = np.lexsort((self.ids[row], -scores, query))
+        query, row = np.divmod(np.flatnonzero(chosen & others), len(self.ids))
+        found = query, self.ids[row], self._scores(queries, query, row)
+        query, ids, scores = map(np.append, found, (column.to_numpy() for column in so_far.columns))
+        order = np.lexsort((ids, -scores, query))
         place = np.arange(len(order))
-        best = order[place - np.maximum.accumulate(place * run_starts(query)) < k]
-        return pa.record_batch({"query_id": query_ids[query[best]], "id": self.ids[row[best]], "score": scores[best]})
+        best = order[place - np.maximum.accumulate(place * run_starts(query[order])) < k]
+        return pa.record_batch({"query": query[best], "id": ids[best], "score": scores[best]})
 
     def _scores(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         scores = np.empty(len(query))

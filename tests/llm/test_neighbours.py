@@ -32,6 +32,22 @@ def test_error_bounds_spare_most_exact_products(monkeypatch):
     assert sum(n_pairs) < 0.1 * 50 * 8000
 
 
+def test_the_best_of_one_block_set_the_bar_for_the_next(spark, settings_of):
+    settings_of("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    vectors = np.random.default_rng(1).standard_normal((1210, 16)).astype(np.float32).astype(float)
+    vectors[::2] = vectors[0] * 4
+    table = small_table(spark, list(enumerate(vectors.tolist()))[::-1], VECTORS).coalesce(1)
+    index = neighbours.build_index(table)
+    assert index.count() == 13
+
+    scores = vectors[:40] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    expected = np.argsort(-scores.round(9), kind="stable")[:, :20]
+    found = neighbours.search(index, table.filter("vec_id < 40")).sort("query_id", "rank").toArrow()["vec_id"]
+    assert found[:20].to_pylist() == list(range(2, 42, 2))
+    assert np.mean(found.to_numpy().reshape(40, 20) == expected) > 0.97
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(1, [1.0, 0.0]), (2, [2.0**100, 1.0]), (2, [2.0**100, 1.0]), (3, [1.0]), (4, [-2.0]), (None, [9.0, 9.0])]
