@@ -16,6 +16,7 @@ _UNSEEN |= set("noembed noframes textarea title video".split())
 _LAYOUT = set("article aside center details dialog div dl fieldset footer form header main menu nav ol".split())
 _LAYOUT |= set("section table td th tr ul".split())
 _PROSE = set("address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
+_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # For elements whose end tag may be left out: the open elements that their start closes.
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -23,17 +24,25 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 # What pages themselves call the furniture around an article: elements, roles, and words in classes and ids.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-_FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
-    commentlist comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    """aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disqus
+    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended
+    related replies reply share sharing sidebar signup social subscribe toolbar topbar widget""".split()
+)
+# What pages call an article, and the headings that they put above its readers' comments.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader|readers|user)\W+|leave a |add a |post a )?"
+    r"(?:comments?|reply|replies|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
 )
 _DESCRIBING_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 _MAX_DEPTH = 64
 _MAX_CHILDREN = 48
+_MENU_LINKS = 3
 
 
 class Block(NamedTuple):
@@ -86,6 +95,7 @@ class _Open(NamedTuple):
     node: Node
     unseen: bool
     furniture: bool
+    headline_before: int = -1
 
 
 class _PageParser(HTMLParser):
@@ -94,8 +104,9 @@ class _PageParser(HTMLParser):
         self._blocks: list[Block] = []
         self._open = [_Open(Node("body", "body", 0), False, False)]
         self._n_open = Counter()
-        self._texts, self._linked, self._in_link = [], [], False
-        self._last_headline = self._last_main = -1
+        self._texts, self._linked, self._in_link, self._n_links = [], [], False, 0
+        self._last_headline = self._last_main = self._comments_from = -1
+        self._title = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -103,14 +114,15 @@ class _PageParser(HTMLParser):
             return
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
+            self._n_links += self._in_link
         given = {name: value or "" for name, value in attrs}
         unseen = tag in _UNSEEN or (bool(given) and tag not in ("html", "body") and _is_hidden(given))
+        label, words = _naming(tag, given.get("class", ""), given.get("id", ""))
         if tag in _LAYOUT or tag in _PROSE:
             self._end_block()
             while (above := self._open[-1].node.tag) == "p" or above in _CLOSES.get(tag, ()):
                 self._close_innermost()
-            label, words = _naming(tag, given.get("class", ""), given.get("id", ""))
-            in_article = self._n_open["article"] or self._n_open["main"]
+            in_article = self._n_open["article"] or self._n_open["main"] or words & _ARTICLE_WORDS
             furniture = bool(
                 tag in _FURNITURE_TAGS
                 or given.get("role") in _FURNITURE_ROLES
@@ -118,11 +130,12 @@ class _PageParser(HTMLParser):
                 or (tag == "article" and self._n_open["article"])
                 or ((tag == "header" or "header" in words) and not in_article)
             )
-        elif unseen or self._open[-1].unseen:
-            label, furniture = tag, False
+        elif unseen or self._open[-1].unseen or (words & _ADVERT_WORDS and tag in ("a", "ins", "span")):
+            unseen, furniture = True, False
         else:
             return
-        self._open.append(_Open(Node(tag, label, len(self._blocks)), unseen or self._open[-1].unseen, furniture))
+        node = Node(tag, label, len(self._blocks))
+        self._open.append(_Open(node, unseen or self._open[-1].unseen, furniture, self._last_headline))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -139,6 +152,8 @@ class _PageParser(HTMLParser):
             self._texts.append(data)
             if self._in_link:
                 self._linked.append(data)
+        elif self._open[-1].node.tag == "title":
+            self._title = self._title or " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
@@ -147,40 +162,74 @@ class _PageParser(HTMLParser):
         while len(self._open) > 1:
             self._close_innermost()
         self._end_block()
+        self._cut_comments(self._open[0].node)
         return Page(self._blocks, _sealed(self._open[0].node, len(self._blocks)))
 
     def _end_block(self) -> None:
-        if self._texts and not self._open[-1].unseen:
-            if text := " ".join("".join(self._texts).split()):
-                tag = "h1" if self._n_open["h1"] else self._open[-1].node.tag
-                linked = len(" ".join(" ".join(self._linked).split()))
-                self._last_headline = len(self._blocks) if tag == "h1" else self._last_headline
-                self._blocks.append(Block(text, max(len(text) - linked, 0), tag))
-            self._texts, self._linked = [], []
+        if not self._open[-1].unseen:
+            if self._texts and (text := " ".join("".join(self._texts).split())):
+                self._add_block(text, " ".join(" ".join(self._linked).split()))
+            self._texts, self._linked, self._n_links = [], [], 0
+
+    def _add_block(self, text: str, linked: str) -> None:
+        tag = self._open[-1].node.tag
+        if self._n_open["h1"] or (tag in _SUBHEADINGS and not linked and self._is_title(text)):
+            tag, self._last_headline = "h1", len(self._blocks)
+        elif tag in _SUBHEADINGS and self._comments_from < 0 and _COMMENTS_HEADING.fullmatch(text):
+            self._comments_from = len(self._blocks)
+        elif self._n_links >= _MENU_LINKS and _n_letters(text) == _n_letters(linked):
+            return
+        self._blocks.append(Block(text, max(len(text) - len(linked), 0), tag))
+
+    def _is_title(self, text: str) -> bool:
+        """Whether a text is the page's title, to which the name of the site may be added."""
+        return 2 * len(text) >= len(self._title) and text in self._title
+
+    def _cut_comments(self, node: Node) -> None:
+        """End an element at a heading that announces comments, if that opens it or follows a paragraph."""
+        at = self._comments_from
+        if node.start <= at and len(self._blocks) > node.start + 1:
+            before = [block.tag for block in self._blocks[max(node.start, self._last_headline) : at]]
+            if self._last_headline < at and (not before or "p" in before):
+                del self._blocks[at:]
+                node.children = [child for child in node.children if child.end <= at]
+            self._comments_from = -1
 
     def _close_innermost(self) -> str:
         self._end_block()
-        node, unseen, furniture = self._open.pop()
+        node, unseen, furniture, headline_before = self._open.pop()
         self._n_open[node.tag] -= 1
+        self._cut_comments(node)
         if node.tag == "main" or (node.tag == "article" and self._last_headline >= node.start):
             self._last_main = len(self._blocks) - 1
         if furniture and not self._wraps_article(node):
             del self._blocks[node.start :]
-            self._last_headline = min(self._last_headline, node.start - 1)
+            self._last_headline = min(self._last_headline, headline_before)
+            self._comments_from = -1 if self._comments_from >= node.start else self._comments_from
         elif not unseen:
+            self._unwrap_paragraphs(node)
             # A division with a single run of text is a paragraph by another name.
             paragraph = node.tag in _PROSE or (node.tag == "div" and self._is_bare(node))
             kept = node.children if paragraph or len(self._open) > _MAX_DEPTH else [_sealed(node, len(self._blocks))]
             self._open[-1].node.children.extend(kept)
         return node.tag
 
+    def _unwrap_paragraphs(self, node: Node) -> None:
+        """Nameless divisions of one block each, below a headline, are the paragraphs of one text."""
+        wrapped = [child for child in node.children if child.label == "div"]
+        if len(wrapped) > 1 and node.start <= self._last_headline == wrapped[0].start - 1:
+            if all(child.end == child.start + 1 for child in wrapped):
+                node.children = [child for child in node.children if child.label != "div"]
+
     def _is_bare(self, node: Node) -> bool:
         return len(self._blocks) == node.start + 1 and self._blocks[-1].tag == "div" and not node.children
 
     def _wraps_article(self, node: Node) -> bool:
-        """Whether something named like furniture holds the article, as a page-wide form or an unclosed menu does."""
+        """Whether something named like furniture holds the article, as a page-wide form does, or its title."""
         if self._last_main >= node.start:
             return True
+        if node.tag == "header" and len(self._open) > 1 and self._last_headline >= node.start:
+            return self._is_title(self._blocks[self._last_headline].text)
         headed = node.tag in ("div", "form", "section", "td") and self._last_headline >= node.start
         return headed and sum(block.unlinked for block in self._blocks[self._last_headline + 1 :]) >= 200
 
@@ -194,6 +243,10 @@ def _sealed(node: Node, end: int) -> Node:
     return node
 
 
+def _n_letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     styled = "style" in attributes and _HIDING_STYLE.search(attributes["style"])
     return bool(styled or "hidden" in attributes or attributes.get("aria-hidden") == "true")

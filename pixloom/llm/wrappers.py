@@ -119,7 +119,7 @@ class _AlignedPage:
         return slot.texts[self.blocks[at].text] >= max(_MIN_WITNESSES, _TEMPLATE_SHARE * slot.n_pages)
 
     def article(self) -> list[int]:
-        """The blocks of the article, without the lists of links inside it."""
+        """The blocks of the article, without the lists of links or of comments inside it."""
         *above, body = self._body()
         chosen = set(range(body.start, body.end))
         if above and chosen and body.tag != "article" and not self._headlines(body.start, body.end):
@@ -128,7 +128,7 @@ class _AlignedPage:
                 if self._block_slots[headline].novelty(self.blocks[headline].text) == 1 or len(above) > 1:
                     chosen.update(range(headline, body.start if len(above) > 1 else headline + 1))
         for *_, node in self._paths:
-            if node is not body and node not in above and self._is_menu(node):
+            if node is not body and node not in above and (self._is_menu(node) or self._is_thread(node, body)):
                 chosen.difference_update(range(node.start, node.end))
         if not above:
             chosen = {at for at in chosen if self.blocks[at].tag not in ("div", "body") or not self._is_linked(at)}
@@ -172,13 +172,20 @@ class _AlignedPage:
     def _body(self) -> tuple[Node, ...]:
         """The way down to the node that holds the article."""
         paths = [path for path in self._paths if any(node.tag == "main" for node in path)] or self._paths
-        if articles := [path for path in paths if path[-1].tag == "article"]:
-            return max(articles, key=lambda path: self._weight(range(path[-1].start, path[-1].end)))
         path = max(paths, key=lambda path: self._promise(path[-1]))
         while len(path) > 1 and self._is_fragment(*path[-2:]):
             path = path[:-1]
+        if articles := [path for path in paths if path[-1].tag == "article"]:
+            declared = max(articles, key=self._whole_weight)
+            # Teasers are marked as articles too, but the story beside them has the headline and weighs more.
+            beside = path[-1] not in declared and declared[-1] not in path
+            headed = beside and self._headlines(path[-1].start, path[-1].end)
+            return max(declared, path, key=self._whole_weight) if headed else declared
         return path
 
+    def _whole_weight(self, path: tuple[Node, ...]) -> float:
+        return self._weight(range(path[-1].start, path[-1].end))
+
     def _promise(self, node: Node) -> float:
         """What varies in the node's own text, on this page and across the cohort alike."""
         return math.sqrt(self._weight(self._own[node]) * self._slots[node].varying())
@@ -210,3 +217,12 @@ class _AlignedPage:
     def _is_menu(self, node: Node) -> bool:
         n_linked = sum(map(self._is_linked, range(node.start, node.end)))
         return node.tag not in ("td", "th", "tr") and n_linked >= max(2, node.end - node.start - 1)
+
+    def _is_thread(self, node: Node, body: Node) -> bool:
+        """Whether the node closes the article with a constant heading and then only records, such as name and text."""
+        own, records = self._own[node], node.children
+        if not (body.start + 1 < node.start and node.end == body.end and own == [node.start] and records):
+            return False
+        alike = all(one.label == records[0].label and one.tag == "div" and one.end > one.start + 1 for one in records)
+        signed = all(self.blocks[one.start].tag != "p" for one in records if one.end > one.start)
+        return alike and signed and self.is_template(node.start)

@@ -25,7 +25,17 @@ LAYOUTS = {
     "inside a form": "<form><nav>{menu}</nav><div><h1>{title}</h1>{body}</div><div>{fixed}</div></form>",
     "template inside": "<article><h1>{title}</h1><p>Follow us for more.</p>{body}{menu}</article>",
     "nameless comments": "<div><h1>{title}</h1>{body}</div><div><div><p>{noise}</div><div><p>ok</div></div>",
+    "announced comments": "<main><h1>{title}</h1>{body}<div><h3>2 comments</h3></div><div><p>{noise}</div></main>",
+    "comments under a constant heading": "<article><h1>{title}</h1>{body}<section><h3>Your voices</h3>"
+    "<div><b>Ann</b><p>{noise}</div><div><b>Bo</b><p>{title}</div></section></article>",
+    "title in a header": "<header><h1>Site</h1></header><div><header><h1>{title}</h1></header><div>{body}</div></div>",
+    "title in a named header": "<div><div class=entry-header><h1>{title}</h1></div><div class=text>{body}</div></div>",
+    "small title": "<div class=layout-sidebar><div><h2>{title}</h2>{body}</div><div class=r><p>{noise}</div></div>",
+    "teasers": "<div><h1>{title}</h1>{body}</div><div><article><h3><a href=/b>Next</a></h3><p>{noise}</article></div>",
+    "rows of links": "<p><a href=/>Home</a> | <a href=/a>News</a> | <a href=/b>{title}</a></p><h1>{title}</h1>{body}",
+    "inline adverts": "<article><h1>{title}</h1><span class=ad>{noise}</span>{body}</article>",
 }
+TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
 
 def page(layout, number):
@@ -47,8 +57,26 @@ def test_one_host_may_have_several_layouts():
     assert wrappers.extract_cohort(pages) == list(articles)
 
 
+def test_paragraphs_in_divisions_of_their_own_stay_together():
+    text, article = page("nameless comments", 2)
+    assert wrappers.extract_cohort([re.sub("(<p>[^<]*</p>)", r"<div>\1</div>", text)]) == [article]
+
+
+def test_a_count_of_comments_above_the_story_and_links_within_it_cut_nothing():
+    text = "<article><h1>A</h1><h4>3 comments</h4><p>See <a href=1>b</a>, <a href=2>c</a> or <a href=3>d</a></article>"
+    assert wrappers.extract_cohort([text]) == ["A 3 comments See b, c or d"]
+
+
 def test_only_other_pages_show_that_a_nameless_block_is_template():
-    assert "All rights reserved" in wrappers.extract_cohort([page("nameless", 0)[0]])[0]
+    pages, articles = zip(*(page("nameless", number) for number in range(6)), strict=True)
+    untitled = [re.sub("<title>.*</title>", "", text) for text in pages]
+    assert "All rights reserved" in wrappers.extract_cohort(untitled[:1])[0]
+    assert wrappers.extract_cohort(untitled) == list(articles)
+
+
+def test_the_title_shows_where_the_article_of_a_lone_page_is():
+    text, article = page("nameless", 0)
+    assert wrappers.extract_cohort([text]) == [article]
 
 
 def test_copies_of_one_story_keep_it():
@@ -62,7 +90,7 @@ def test_markup_references_and_white_space():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(LAYOUTS.values())) + ["x ", "<![", "<", "&#"]))))
+@given(st.lists(st.lists(st.sampled_from([*TAGS, "x ", "<![", "<", "&#", "<h3>Comments", "<title>x</title>"]))))
 def test_any_tag_soup_is_accepted(soups):
     assert len(wrappers.extract_cohort(["".join(soup) for soup in soups])) == len(soups)
 
