@@ -19,7 +19,7 @@ from pixloom.runtime import small_table
 from pixloom.sources import models
 from pixloom.sources.decoding import decode_images
 from pixloom.sources.tables import SCHEMAS, read_table
-from pixloom.storage import list_names
+from pixloom.storage import list_names, write_table
 from tests import brute_force, pictures
 from tests.comparing import assert_matches_sql, assert_plausible_count, assert_same_rows, final_plan, rows_of
 
@@ -122,6 +122,30 @@ def test_feature_table_works_only_on_new_and_changed_files(spark, tmp_path):
     assert entries() == {"new": (2, True)}
 
 
+def test_feature_table_shuffles_no_bytes_of_unchanged_files(spark, tmp_path, as_if_large, monkeypatch):
+    def shuffled_bytes(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return shuffled_bytes(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return shuffled_bytes(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_bytes(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    def measure_and_decode(files):
+        moved.append((len(files.collect()), shuffled_bytes(files._jdf.queryExecution().executedPlan())))
+        return decode_images(files)
+
+    content, moved = pictures.png(pictures.noise(100, 100)), []
+    rows = [(f"/p/train/{number}.png", "/p/train", None, content) for number in range(21)]
+    files = write_table(small_table(spark, rows, SCHEMAS["image_files"]), str(tmp_path / "files"))
+    table = FeatureTable(spark, str(tmp_path / "features"), lambda tensors: tensors.mean(axis=(2, 3)))
+    table.refresh(files.filter("path <> '/p/train/0.png'"), 1)
+    monkeypatch.setattr("pixloom.operators.feature_table.decode_images", measure_and_decode)
+    table.refresh(files, 2)
+    ((n_files, n_bytes),) = moved
+    assert n_files == 1 and 0 < n_bytes < 2 * len(content)
+
+
 def test_feature_table_opens_only_the_changed_files_of_a_listing(spark, tmp_path):
     def listing(*names):
         rows = [(f"p/train/{name}.png", "p/train", None, None) for name in names]
