@@ -62,14 +62,21 @@ def mix(*columns: np.ndarray) -> np.ndarray:
 
 
 def sort_order(keys: np.ndarray) -> np.ndarray:
-    """The order of non-negative integers. Keys that leave room for their position take a faster, stable sort."""
-    spare = len(keys).bit_length()
-    if bit_length(keys) + spare > 63:
-        return np.argsort(keys)
-    tagged = keys.astype(np.int64) << spare
-    tagged |= np.arange(len(keys))
-    tagged.sort()
-    return tagged & ((1 << spare) - 1)
+    """The stable order of non-negative integers.
+
+    Sorting values is much faster than sorting positions, so each key carries its position in its low bits. A key
+    without room for that gives up its own low bits, and a merge sort puts right the little that they decide.
+    """
+    bits, spare = bit_length(keys), len(keys).bit_length()
+    if bits <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    lost = max(bits + spare - 63, 0)
+    order = keys.astype(np.int64, copy=False) >> lost
+    order <<= spare
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << spare) - 1
+    return order[np.argsort(keys[order], kind="stable")] if lost else order
 
 
 class Grouping:

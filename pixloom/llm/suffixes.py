@@ -10,12 +10,22 @@ import pyarrow.compute as pc
 from pixloom.llm.arrays import Texts, bit_length, ranges, run_starts, sort_order
 
 _BASE = 0x9E3779B97F4A7C15
+_SMALL_GROUP = 16
 
 
 def rolling_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every ``width`` consecutive symbols. Its high bits are the well-mixed ones."""
-    hashes = (symbols + np.uint64(1)) * np.uint64(_BASE)
-    for step in _doubling_steps(width):
+    """A polynomial hash of every ``width`` consecutive symbols. Its high bits are the well-mixed ones.
+
+    Where the width allows, a term is a whole machine word of symbols, which saves most of the multiplications.
+    """
+    per_term = 8 // symbols.itemsize
+    if per_term > min(width, len(symbols)):
+        hashes, per_term = symbols + np.uint64(1), 1
+    else:
+        hashes = np.ndarray(len(symbols) - per_term + 1, "<u8", symbols, strides=symbols.itemsize) + np.uint64(1)
+        hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(_BASE)
+    for step in _doubling_steps(width, per_term):
         hashes = hashes[:-step] * np.uint64(pow(_BASE, step, 1 << 64)) + hashes[step:]
     return hashes
 
@@ -43,15 +53,16 @@ def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray | None = None) -> np.n
         keys <<= bits
         keys[:-ahead] |= symbols[ahead:] * (remaining[:-ahead] > ahead)
 
-    ranks = np.zeros(n, np.int64)
+    ranks, n_groups = np.zeros(n, np.int64), 1
     while len(tied):
-        order = sort_order(keys)
+        # Keys are out of order only within a group of ties. Where groups are small, a merge sort has little to do.
+        order = np.argsort(keys, kind="stable") if len(tied) < _SMALL_GROUP * n_groups else sort_order(keys)
         tied, first = tied[order], run_starts(keys[order])
         found = np.maximum.accumulate(slots * first)
         ranks[tied] = found
         shared = np.flatnonzero(~(first & np.roll(first, -1)))
         shared = shared.compress(remaining[tied[shared]] >= depth)
-        tied, slots = tied[shared], slots[shared]
+        tied, slots, n_groups = tied[shared], slots[shared], np.count_nonzero(first[shared])
         keys = found[shared] * (n + 1) + (ranks.take(tied + depth, mode="clip") + 1) * (remaining[tied] > depth)
         depth *= 2
     return ranks
@@ -85,9 +96,8 @@ def prefix_free_order(data: np.ndarray, window: int = 8, period: int = 48) -> np
     return sort_order(dictionary_ranks[ranges(entries, strides)] * len(entries) + following)
 
 
-def _doubling_steps(width: int) -> Iterator[int]:
-    """Shifts by which a stretch of one element, joined to itself each time, grows to ``width``."""
-    covered = 1
+def _doubling_steps(width: int, covered: int = 1) -> Iterator[int]:
+    """Shifts by which a stretch of ``covered`` elements, joined to itself each time, grows to ``width``."""
     while covered < width:
         yield min(covered, width - covered)
         covered *= 2
