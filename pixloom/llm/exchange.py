@@ -191,8 +191,7 @@ class Reduction:
     def packets(self, sender: int, keys: Columns, values: Columns, hop: int = 0) -> Iterator[pa.RecordBatch]:
         """Reduce the entries of one block, and send them towards their shards."""
         keys, values = self._reduced(keys, values)
-        dealt = self.layout.deal(keys, sender, self._spans[hop])
-        yield as_parts({"part": target, "data": _pack_sorted([*keys, *values], at)} for target, at in dealt)
+        yield _packets(sender, 0, [*keys, *values], self.layout.deal(keys, sender, self._spans[hop]))
 
     def table(self, packets: DataFrame, finish: Finish | None = None, path: str | None = None) -> ShardedTable:
         """Reduce the packets of all blocks, and store the shards."""
@@ -261,9 +260,8 @@ def consult(
 
     def request(block: dict) -> Iterator[pa.RecordBatch]:
         for table, (layout, asked) in enumerate(zip(layouts, ask(block)[1], strict=True)):
-            keys, sender = Grouping(asked).keys, {"table": table, "source": block["part"]}
-            dealt = layout.deal(keys, block["part"], span)
-            yield as_parts({**sender, "part": target, "data": _pack_sorted(keys, at)} for target, at in dealt)
+            keys = Grouping(asked).keys
+            yield _packets(block["part"], table, keys, layout.deal(keys, block["part"], span))
 
     def conclude(block: dict, packets: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         state, questions = ask(block)
@@ -280,6 +278,47 @@ def consult(
     return deliver(blocks, answers, conclude, schema)
 
 
+def pool(
+    blocks: DataFrame,
+    reduction: Reduction,
+    offer: Callable[[dict], tuple[Any, Columns, Columns]],
+    finish: Callable[[Any, Columns], Iterator[pa.RecordBatch]],
+    schema: StructType = PART,
+    decide: Callable[[Columns], Columns] = list,
+    hop: int = 0,
+) -> DataFrame:
+    """``gather`` and ``consult`` in one round trip, for stored blocks that ask about the keys that they contribute.
+
+    ``offer(block)`` returns a state, keys and values, the same whenever it is called. ``decide`` turns the values
+    reduced over all blocks into answers, and ``finish(state, answers)`` gets those of the block's own keys.
+    """
+    layout, width = reduction.layout, reduction.layout.key_width
+    span = _spans([layout])[hop]
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, packets in itertools.groupby(rows_in(batches), operator.itemgetter("part")):
+            senders, offers = zip(*((packet["source"], entries_of(packet)) for packet in packets), strict=True)
+            columns = _stacked(offers)
+            groups = Grouping(columns[:width])
+            answers, numbers = decide(list(map(groups.reduce, reduction.reducers, columns[width:]))), groups.numbers()
+            origin = _Origin(shard, 0, senders, [len(offered[0]) for offered in offers])
+            yield from origin.replies([column[numbers] for column in answers])
+
+    def offer_on(bundle: dict) -> tuple[_Origin, Columns, Columns]:
+        origin, columns = _unbundle(bundle)
+        return origin, columns[:width], columns[width:]
+
+    def conclude(block: dict, packets: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        state, keys, _ = offer(block)
+        return finish(state, _in_asked_order(block["part"], span, layout, keys, [packet["data"] for packet in packets]))
+
+    offers = each_part(blocks, lambda block: reduction.packets(block["part"], *offer(block)[1:], hop))
+    if span == 1:
+        return deliver(blocks, by_part(offers).mapInArrow(answer, PART), conclude, schema)
+    relayed = pool(_bundles(offers), reduction, offer_on, _Origin.replies, PART, decide, hop + 1)
+    return deliver(blocks, relayed, conclude, schema)
+
+
 def deliver(
     blocks: DataFrame,
     packets: DataFrame,
@@ -346,24 +385,52 @@ def _answer_by_relay(requests: DataFrame, tables: Sequence[ShardedTable], hop: i
     """The replies to requests that are addressed to relays, which bundle them into blocks that ask in turn."""
     widths = [table.layout.key_width for table in tables]
 
+    def ask(bundle: dict) -> tuple[_Origin, list[Columns]]:
+        origin, keys = _unbundle(bundle)
+        return origin, [keys if number == origin.table else _no_rows(width) for number, width in enumerate(widths)]
+
+    def pass_back(origin: _Origin, answers: list[Columns]) -> Iterator[pa.RecordBatch]:
+        return origin.replies(answers[origin.table])
+
+    return consult(_bundles(requests), tables, ask, pass_back, hop=hop)
+
+
+class _Origin(NamedTuple):
+    """Where some packets were laid end to end, who sent them, and how many keys each held."""
+
+    part: int
+    table: int
+    senders: Sequence[int]
+    sizes: Sequence[int]
+
+    def replies(self, answers: Columns) -> Iterator[pa.RecordBatch]:
+        """Send each sender the answers to its own keys."""
+        edges, own = offsets_of(self.sizes)[1:-1], {"table": self.table, "source": self.part}
+        shares = zip(self.senders, *(np.split(values, edges) for values in answers), strict=True)
+        yield as_parts({**own, "part": to, "data": pack(values)} for to, *values in shares)
+
+
+def _bundles(packets: DataFrame) -> DataFrame:
+    """Stored blocks, each with a bounded load of the packets that are addressed to one relay."""
+
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _block_numbers()
-        for address, packets in itertools.groupby(rows_in(batches), operator.itemgetter("part", "table")):
-            for senders, asked in _in_loads(packets):
-                data = pack([address, senders, [len(keys[0]) for keys in asked], *_stacked(asked)])
+        for address, arrived in itertools.groupby(rows_in(batches), operator.itemgetter("part", "table")):
+            for senders, contents in _in_loads(arrived):
+                data = pack([address, senders, [len(columns[0]) for columns in contents], *_stacked(contents)])
                 yield as_parts([{"part": next(numbers), "data": data}])
 
-    def ask(block: dict) -> tuple[tuple, list[Columns]]:
-        (relay, table), senders, sizes, *keys = unpack(block["data"])
-        questions = [keys if number == table else _no_rows(width) for number, width in enumerate(widths)]
-        return (relay, table, senders, sizes), questions
+    return store(by_part(packets).mapInArrow(bundle, PART))
+
+
+def _unbundle(bundle: dict) -> tuple[_Origin, Columns]:
+    address, senders, sizes, *columns = unpack(bundle["data"])
+    return _Origin(*address, senders, sizes), columns
 
-    def pass_back(state: tuple, answers: list[Columns]) -> Iterator[pa.RecordBatch]:
-        relay, table, senders, sizes = state
-        shares = zip(senders, *(np.split(values, offsets_of(sizes)[1:-1]) for values in answers[table]), strict=True)
-        yield as_parts({"part": to, "table": table, "source": relay, "data": pack(values)} for to, *values in shares)
 
-    return consult(store(by_part(requests).mapInArrow(bundle, PART)), tables, ask, pass_back, hop=hop)
+def _packets(sender: int, table: int, columns: Columns, dealt: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    own = {"table": table, "source": sender}
+    return as_parts({**own, "part": target, "data": _pack_sorted(columns, at)} for target, at in dealt)
 
 
 def _pack_sorted(columns: Columns, rows: np.ndarray | slice = slice(None)) -> bytes:

@@ -32,7 +32,7 @@ from pyspark.sql.types import StringType
 
 from pixloom.llm import exchange
 from pixloom.llm.arrays import Columns, Spans, Texts, mix, owners, ranges, run_starts
-from pixloom.llm.exchange import Layout, as_parts, freeze, pack, split_by, thaw, unpack
+from pixloom.llm.exchange import Layout, Reduction, as_parts, freeze, pack, split_by, thaw, unpack
 from pixloom.llm.suffixes import prefix_free_order, rolling_hashes, rolling_minima
 from pixloom.llm.tasks import beside_carried, carried, restore, rows_in
 
@@ -67,8 +67,7 @@ def remove_repeats(
     rows = docs.select(carried(text), order.alias("doc"), F.col(text).cast("binary").alias("text"))
     blocks = exchange.store(exchange.to_blocks(rows, _as_block, _BLOCK_BYTES))
 
-    routes = _shared_anchors(blocks, min_bytes, copies_per_shard)
-    compared = _compare_in_shards(blocks, routes, min_bytes)
+    compared = _compare_in_shards(_excerpts(blocks, min_bytes, copies_per_shard), min_bytes)
     spans = _settle(compared, min_bytes)
     cut = functools.partial(_cut, whole_characters=isinstance(text_type, StringType))
     result = exchange.deliver(blocks, spans, cut, beside_carried(rows, f"kept BINARY, spans {Spans.TYPE}"))
@@ -120,38 +119,27 @@ def _as_block(rows: pa.RecordBatch) -> dict:
     return {"rows": freeze(rows), "tally": [len(Texts.of(rows["text"]).data)]}
 
 
-def _shared_anchors(blocks: DataFrame, min_bytes: int, copies_per_shard: int) -> exchange.ShardedTable:
-    """The route and the number of salts of each anchor that occurs more than once, and a tally of their copies."""
-    reach = _reach(min_bytes)
+def _excerpts(blocks: DataFrame, min_bytes: int, copies_per_shard: int) -> DataFrame:
+    """The stretches of text whose anchors occur more than once, each addressed to the shard of its route."""
+    reach, (n_bytes,) = _reach(min_bytes), exchange.totals(blocks, 1)
+    n_shards = exchange.shards_for(blocks, n_bytes, _SHARD_BYTES)
 
-    def entries(block: dict) -> tuple[Columns, Columns]:
+    def offer(block: dict) -> tuple[_Runs, Columns, Columns]:
         runs = _Runs.of(block, min_bytes)
-        return [runs.anchors], [-((runs.starts - runs.ends) // reach), runs.places()]
+        return runs, [runs.anchors], [-((runs.starts - runs.ends) // reach), runs.places()]
 
-    def keep_shared(_: int, keys: Columns, values: Columns) -> tuple[Columns, Columns, list[int]]:
-        shared = values[0] > 1
-        copies, routes = (column[shared] for column in values)
+    def choose_routes(reduced: Columns) -> Columns:
+        """The route and the number of salts of each anchor. Both are 0 if it occurs only once."""
+        copies, places = reduced
+        salts = (copies > 1).astype(np.int64)
         # Powers of four, so that the anchors of one passage mostly agree.
-        salts = 4 ** np.ceil(np.log2(np.maximum(copies / copies_per_shard, 1)) / 2).astype(np.int64)
-        return [keys[0][shared]], [routes, salts], [copies.sum()]
+        hot = np.flatnonzero(copies > copies_per_shard)
+        salts[hot] = 4 ** np.ceil(np.log2(copies[hot] / copies_per_shard) / 2).astype(np.int64)
+        return [places * (copies > 1), salts]
 
-    (n_bytes,) = exchange.totals(blocks, 1)
-    layout = Layout(exchange.shards_for(blocks, 2 * n_bytes // (reach + 1)), 1, 2)
-    return exchange.gather(blocks, entries, [np.add, np.minimum], layout, keep_shared)
-
-
-def _compare_in_shards(blocks: DataFrame, routes: exchange.ShardedTable, min_bytes: int) -> DataFrame:
-    """For each shard, the spans found to be repeats as ``data``, and the excerpts left to settle as ``rows``."""
-    (n_copies,) = exchange.totals(routes.shards, 1)
-    n_shards = exchange.shards_for(blocks, n_copies * _reach(min_bytes), _SHARD_BYTES)
-
-    def ask(block: dict) -> tuple[_Runs, list[Columns]]:
-        runs = _Runs.of(block, min_bytes)
-        return runs, [[runs.anchors]]
-
-    def send_excerpts(runs: _Runs, answers: list[Columns]) -> Iterator[pa.RecordBatch]:
-        shared = np.flatnonzero(answers[0][1])
-        route, salts, starts, ends = (column[shared] for column in (*answers[0], runs.starts, runs.ends))
+    def send_excerpts(runs: _Runs, answers: Columns) -> Iterator[pa.RecordBatch]:
+        shared = np.flatnonzero(answers[1])
+        route, salts, starts, ends = (column[shared] for column in (*answers, runs.starts, runs.ends))
         shard, salted, docs = mix(route, mix(runs.places()[shared]) % salts) % n_shards, salts > 1, runs.docs[shared]
         first = run_starts(shard, salted) | (starts != np.roll(ends, 1))
         starts, ends = starts[first], ends[np.roll(first, -1)] + min_bytes - 1
@@ -162,11 +150,17 @@ def _compare_in_shards(blocks: DataFrame, routes: exchange.ShardedTable, min_byt
             packets.append({"part": target, "source": runs.block, "data": data})
         yield as_parts(packets)
 
+    layout = Layout(exchange.shards_for(blocks, 2 * n_bytes // (reach + 1)), 1, 2)
+    return exchange.pool(blocks, Reduction([np.add, np.minimum], layout), offer, send_excerpts, decide=choose_routes)
+
+
+def _compare_in_shards(excerpts: DataFrame, min_bytes: int) -> DataFrame:
+    """For each shard, the spans found to be repeats as ``data``, and the excerpts left to settle as ``rows``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in itertools.groupby(rows_in(batches), operator.itemgetter("part")):
             yield as_parts([{"part": shard, **_compare(packets, min_bytes)}])
 
-    excerpts = exchange.consult(blocks, [routes], ask, send_excerpts)
     return exchange.store(exchange.by_part(excerpts).mapInArrow(compare, exchange.PART))
 
 
@@ -215,8 +209,8 @@ def _settle(compared: DataFrame, min_bytes: int) -> DataFrame:
     """Compare the windows that were first in a salted shard, and address all spans to their blocks."""
     n_columns = -(-min_bytes // 4)
 
-    def windows(shard: dict) -> tuple[Columns, Columns]:
-        """The bytes of each unsettled window, four to a column, and its block, start and document."""
+    def offer(shard: dict) -> tuple[tuple[dict, Columns], Columns, Columns]:
+        """The bytes of each unsettled window, four to a column, with its document."""
         left = thaw(shard["rows"])
         texts = Texts.of(left["text"])
         counts = np.diff(texts.offsets) - min_bytes + 1
@@ -224,27 +218,19 @@ def _settle(compared: DataFrame, min_bytes: int) -> DataFrame:
         spelled = sliding_window_view(padded, 4 * n_columns)[ranges(texts.offsets[:-1], counts)]
         spelled[:, min_bytes:] = 0
         blocks, starts, docs = (left[name].to_numpy() for name in ("block", "start", "doc"))
-        return list(spelled.view("<u4").T), [np.repeat(blocks, counts), ranges(starts, counts), np.repeat(docs, counts)]
-
-    def entries(shard: dict) -> tuple[Columns, Columns]:
-        keys, (_, _, docs) = windows(shard)
-        return keys, [docs]
-
-    def ask(shard: dict) -> tuple[tuple[dict, Columns], list[Columns]]:
-        keys, places = windows(shard)
-        return (shard, places), [keys]
+        blocks, starts, docs = np.repeat(blocks, counts), ranges(starts, counts), np.repeat(docs, counts)
+        return (shard, [blocks, starts, docs]), list(spelled.view("<u4").T), [docs]
 
-    def send_spans(state: tuple[dict, Columns], answers: list[Columns]) -> Iterator[pa.RecordBatch]:
+    def send_spans(state: tuple[dict, Columns], first_docs: Columns) -> Iterator[pa.RecordBatch]:
         shard, (blocks, starts, docs) = state
-        late = docs > answers[0][0]
+        late = docs > first_docs[0]
         found = blocks[late], starts[late], starts[late] + min_bytes
         blocks, starts, ends = map(np.append, unpack(shard["data"]), found)
         sender = {"source": shard["part"]}
         yield as_parts({**sender, "part": block, "data": pack([starts[at], ends[at]])} for block, at in split_by(blocks))
 
     layout = Layout(exchange.shards_for(compared, n_columns * exchange.totals(compared, 1)[0]), n_columns, 1)
-    first_docs = exchange.gather(compared, entries, [np.minimum], layout)
-    return exchange.consult(compared, [first_docs], ask, send_spans)
+    return exchange.pool(compared, Reduction([np.minimum], layout), offer, send_spans)
 
 
 def _cut(block: dict, packets: Iterator[dict], whole_characters: bool) -> Iterator[pa.RecordBatch]:

@@ -42,3 +42,21 @@ def test_counts_and_lookups_are_the_same_through_any_number_of_relays(spark, mon
     table = exchange.gather(blocks, entries, [np.add], exchange.Layout(23, 1, 1))
     found = exchange.consult(blocks, [table], ask, finish, StructType.fromDDL("key BIGINT, n BIGINT"))
     assert_same_rows(found, [(key + 1, counts[key + 1]) for key in counts.elements()])
+
+
+@pytest.mark.parametrize("fan_out", [exchange.FAN_OUT, 3])
+def test_pooled_blocks_learn_the_totals_of_their_own_keys(spark, monkeypatch, fan_out):
+    def offer(block):
+        (keys,) = exchange.unpack(block["data"])
+        return keys, [keys], [np.ones(len(keys), np.int64)]
+
+    def finish(keys, answers):
+        yield pa.record_batch({"key": keys, "others": answers[0]})
+
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
+    held = [np.random.default_rng(number).zipf(1.2, 40 * number) % 5000 for number in range(12)]
+    rows = [(number, None, None, exchange.pack([keys]), None, None) for number, keys in enumerate(held)]
+    blocks, counts = small_table(spark, rows, exchange.PART), Counter(np.concatenate(held).tolist())
+    sums, schema = exchange.Reduction([np.add], exchange.Layout(23, 1, 1)), StructType.fromDDL("key LONG, others LONG")
+    found = exchange.pool(blocks, sums, offer, finish, schema, lambda totals: [totals[0] - 1])
+    assert_same_rows(found, [(key, counts[key] - 1) for key in counts.elements()])
