@@ -41,7 +41,6 @@ _DESCRIBING_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 _MAX_DEPTH = 64
-_MAX_CHILDREN = 48
 _MENU_LINKS = 3
 
 
@@ -235,11 +234,7 @@ class _PageParser(HTMLParser):
 
 
 def _sealed(node: Node, end: int) -> Node:
-    """Very many children are the items of a list, not a layout, so their text counts as the node's own."""
     node.end = end
-    if len(node.children) > _MAX_CHILDREN:
-        repeats = Counter(child.tag for child in node.children)
-        node.children = [child for child in node.children if repeats[child.tag] <= _MAX_CHILDREN // 2]
     return node
 
 

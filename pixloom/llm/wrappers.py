@@ -9,7 +9,7 @@ is the slot in which most text varies.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -28,6 +28,8 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 # Text is template if this many distinct pages have it in one slot, and this share of those with the slot.
 _MIN_WITNESSES, _TEMPLATE_SHARE = 4, 0.9
 _HEADLINE_BONUS = 3
+# Up to this many pairs of a child and a slot are all tried. Longer lists are paired by sorting.
+_MAX_TRIALS = 48 * 48
 _PARTS_OF_PROSE = {"dl", "ol", "ul", "details", "header"}
 
 
@@ -83,9 +85,14 @@ def extract_cohort(htmls: Sequence[str]) -> list[str]:
 
 @dataclass(eq=False, slots=True)
 class _Slot:
-    """A node of the wrapper, with the texts that the pages have there."""
+    """A node of the wrapper, with the texts that the pages have there.
+
+    ``headed`` and ``extent`` tell whether the subtree that first filled it has a headline, and its characters.
+    """
 
     label: str
+    headed: bool = False
+    extent: int = 0
     children: list[_Slot] = field(default_factory=list)
     texts: Counter = field(default_factory=Counter)
     n_pages: int = 0
@@ -135,9 +142,15 @@ class _AlignedPage:
         return sorted(chosen)
 
     def _match(self, slot: _Slot, node: Node) -> tuple[float, dict]:
-        """Simple tree matching: the weight of the best order-keeping alignment, and the children that it pairs."""
+        """The weight of the alignment of two trees, and the children that it pairs."""
         typical, size = slot.n_chars / max(slot.n_pages, 1) + 1, self._chars[node] + 1
         familiar = any(self.blocks[at].text in slot.texts for at in self._own[node][:1])
+        few = len(slot.children) * len(node.children) <= _MAX_TRIALS
+        weight, pairs = self._pair_in_order(slot, node) if few else self._pair_by_extent(slot, node)
+        return weight + 1 + familiar + min(typical, size) / max(typical, size), pairs
+
+    def _pair_in_order(self, slot: _Slot, node: Node) -> tuple[float, dict]:
+        """Simple tree matching: the best alignment of the children that keeps their order."""
         best = [(0.0, None)] * (len(node.children) + 1)
         for child_slot in slot.children:
             previous, best = best, best[:1]
@@ -151,7 +164,18 @@ class _AlignedPage:
         (weight, chain), pairs = best[-1], {}
         while chain:
             child, pairs[child], chain = chain
-        return weight + 1 + familiar + min(typical, size) / max(typical, size), pairs
+        return weight, pairs
+
+    def _pair_by_extent(self, slot: _Slot, node: Node) -> tuple[float, dict]:
+        """Pair each child with a slot of its own kind, the longest with the longest."""
+        free, weight, pairs = defaultdict(list), 0.0, {}
+        for child_slot in sorted(slot.children, key=lambda one: one.extent):
+            free[child_slot.label, child_slot.headed].append(child_slot)
+        for child in sorted(node.children, key=self._extent)[::-1]:
+            if alike := free[child.label, self._is_headed(child)]:
+                child_weight, below = self._match(alike[-1], child)
+                weight, pairs[child] = weight + child_weight, (alike.pop(), below)
+        return weight, pairs
 
     def _merge(self, slot: _Slot, node: Node, pairs: dict) -> None:
         """Count the node's texts in its slot, and give each child that matched nothing a new slot in its place."""
@@ -161,18 +185,24 @@ class _AlignedPage:
         slot.texts.update({self.blocks[at].text for at in self._own[node]})
         for at in self._own[node]:
             self._block_slots[at] = slot
-        place = 0
+        added, last_matched = defaultdict(list), None
         for child in node.children:
-            child_slot, below = pairs.get(child) or (_Slot(child.label), {})
-            if child not in pairs:
-                slot.children.insert(place, child_slot)
-            place = slot.children.index(child_slot, place) + 1
+            if child in pairs:
+                child_slot, below = pairs[child]
+                last_matched = child_slot
+            else:
+                child_slot, below = _Slot(child.label, self._is_headed(child), self._extent(child)), {}
+                added[last_matched].append(child_slot)
             self._merge(child_slot, child, below)
+        if added:
+            slot.children = added[None] + [one for old in slot.children for one in (old, *added.get(old, ()))]
 
     def _body(self) -> tuple[Node, ...]:
         """The way down to the node that holds the article."""
         paths = [path for path in self._paths if any(node.tag == "main" for node in path)] or self._paths
         path = max(paths, key=lambda path: self._promise(path[-1]))
+        if self._is_table_entry(path):
+            path = path[:-2]
         while len(path) > 1 and self._is_fragment(*path[-2:]):
             path = path[:-1]
         if articles := [path for path in paths if path[-1].tag == "article"]:
@@ -208,6 +238,20 @@ class _AlignedPage:
         unclosed = nested and self._weight(self._own[parent]) >= self._chars[parent]
         return (one_of_several or unclosed) and not self._headlines(node.start, node.end)
 
+    def _is_table_entry(self, path: tuple[Node, ...]) -> bool:
+        """Whether the way ends in a cell that has no headline and only a lesser part of what varies in its table."""
+        in_table = [node.tag for node in path[-3:-1]] == ["table", "tr"] and len(path[-3].children) > 1
+        return in_table and not self._is_headed(path[-1]) and 2 * self._varying(path[-1]) < self._varying(path[-3])
+
+    def _varying(self, node: Node) -> float:
+        return sum(self._weight([at]) for at in range(node.start, node.end))
+
+    def _extent(self, node: Node) -> int:
+        return sum(len(block.text) for block in self.blocks[node.start : node.end])
+
+    def _is_headed(self, node: Node) -> bool:
+        return bool(self._headlines(node.start, node.end))
+
     def _headlines(self, start: int, end: int) -> list[int]:
         return [at for at in range(start, end) if self.blocks[at].tag == "h1"]
 

@@ -57,6 +57,25 @@ def test_one_host_may_have_several_layouts():
     assert wrappers.extract_cohort(pages) == list(articles)
 
 
+@pytest.mark.parametrize("n_comments", [48, 49, 500])
+@pytest.mark.parametrize("around", ["{story}<div>{comments}", "{comments}{story}", "{comments}<div><main>{story}"])
+def test_the_number_of_comments_does_not_change_the_article(around, n_comments):
+    pages, articles = [], []
+    for number in range(6):
+        title, text = prose(number, 5), prose(number + 100, 75)
+        comments = "".join(f"<div><p>{prose(f'{number} {i}', 120)}</div>" for i in range(n_comments))
+        pages.append(around.format(story=f"<div><h1>{title}</h1><p>{text}</div>", comments=comments))
+        articles.append(f"{title} {text}")
+    assert wrappers.extract_cohort(pages) == articles
+
+
+@pytest.mark.parametrize("n_rows", [48, 49, 500])
+def test_a_table_of_entries_stays_whole(n_rows):
+    rows = [(prose(number, 3), prose(-number - 0.5, 9)) for number in range(n_rows)]
+    text = "<table>" + "".join(f"<tr><td>{name}<td>{value}" for name, value in rows)
+    assert wrappers.extract_cohort([text]) == [" ".join(map(" ".join, rows))]
+
+
 def test_paragraphs_in_divisions_of_their_own_stay_together():
     text, article = page("nameless comments", 2)
     assert wrappers.extract_cohort([re.sub("(<p>[^<]*</p>)", r"<div>\1</div>", text)]) == [article]
