@@ -2,29 +2,35 @@
 
 The pages of a host are dealt into cohorts of bounded size, so a large host is shared by many tasks. The trees of
 a cohort are aligned with one another by simple tree matching (Yang, 1991) and merged into a wrapper (Zhai and
-Liu, 2005). Text that a slot of the wrapper has on nearly all pages is template. The rest varies, and the article
-is the slot in which most text varies.
+Liu, 2005). Text that a slot has on nearly all pages is template. The rest varies, and the article is the slot in
+which most text varies.
+
+Before that, texts are counted over the whole host by slot path, the labels from the root down to their slot. They
+are also counted for each layout, the set of slot paths that a page has. So the template of a rare layout is known
+however few of its pages meet in a cohort.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pixloom.llm.page_trees import Node, Page, parse_page
-from pixloom.llm.tasks import beside_carried, carried, prepare, restore
+from pixloom.llm.tasks import beside_carried, carried, column_function, restore
 from pixloom.operators.joins import lookup
 from pixloom.runtime import parallelism
 from pixloom.storage import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
+_COHORT = ("host", "cohort")
 # Text is template if this many distinct pages have it in one slot, and this share of those with the slot.
 _MIN_WITNESSES, _TEMPLATE_SHARE = 4, 0.9
 _HEADLINE_BONUS = 3
@@ -41,48 +47,105 @@ def extract_main_text(
     A null or empty html, or a page of nothing but furniture, gives an empty text. Pages without a host count as
     one host. A page that is alone on its host has no template, and is judged by its own markup and text. Repeated
     pages each get a row but count once as evidence, and equal candidates are decided by page order. Very long
-    pages make a cohort smaller.
+    pages make a cohort smaller. ``pages`` is read three times, and each page is parsed twice.
     """
     spark = pages.sparkSession
-    host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
+    host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)))
     rows = pages.select(carried(html), host.alias("host"), F.col(html).cast("binary").alias("html"))
     rows = rows.withColumn("draw", F.xxhash64(F.to_json("row")))
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     sized = lookup(rows, materialize(sizes.filter("cohorts > 1"), "hosts"), ["host"], ["draw"])
-    cohort = F.xxhash64("host", F.pmod("draw", F.coalesce("cohorts", F.lit(1))))
+    salted = sized.select("row", "html", "host", F.pmod("draw", F.coalesce("cohorts", F.lit(1))).alias("cohort"))
     schema = beside_carried(rows, "article STRING")
     arrow_schema = to_arrow_schema(schema)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {}
         for batch in batches:
-            texts = extract_cohort([(page or b"").decode(errors="replace") for page in batch["html"].to_pylist()])
-            yield pa.record_batch({"row": batch["row"], "article": pa.array(texts, pa.string())}).cast(arrow_schema)
-
-    prepare(spark)
-    dealt = sized.select("row", "html", cohort.alias("cohort")).repartition(parallelism(spark), "cohort")
-    extracted = dealt.groupBy("cohort").applyInArrow(extract, schema)
+            counts.update((entry["key"], entry["n"]) for entry in batch["counts"].flatten().to_pylist())
+            if len(batch := batch.filter(batch["counts"].is_null())):
+                texts = pa.array(extract_cohort(_decoded(batch["html"]), counts), pa.string())
+                yield pa.record_batch({"row": batch["row"], "article": texts}).cast(arrow_schema)
+
+    # A cohort gets its counts in one row, ahead of its pages.
+    dealt = salted.unionByName(_host_counts(salted), allowMissingColumns=True).repartition(parallelism(spark), *_COHORT)
+    extracted = dealt.sortWithinPartitions(*_COHORT, F.isnull("counts")).groupBy(*_COHORT).applyInArrow(extract, schema)
     result = restore(extracted.select(F.col("row").withField(output, F.col("article")).alias("row")))
     return result if output == html else result.drop(html)
 
 
-def extract_cohort(htmls: Sequence[str]) -> list[str]:
-    """The main text of some pages of one host, under the wrapper that they induce."""
-    wrapper = _Slot("body")
-    pages = {html: _AlignedPage(parse_page(html), wrapper) for html in sorted(set(htmls))}
+def extract_cohort(htmls: Sequence[str], counts: Mapping[int, int] | None = None) -> list[str]:
+    """The main text of some pages of one host, under the wrapper that they induce.
+
+    ``counts`` has the number of distinct pages of the host for each key that several have. Without it, these
+    pages are the whole host.
+    """
+    wrapper, keyed = _Slot("body"), {html: _KeyedPage(parse_page(html)) for html in sorted(set(htmls))}
+    if counts is None:
+        counts = Counter(key ^ scope for page in keyed.values() for key in page.keys() for scope in (0, page.layout))
+    pages = {html: _AlignedPage(page, wrapper, counts) for html, page in keyed.items()}
     articles = {html: page.article() for html, page in pages.items()}
-    sizes = Counter()
-    for html, article in articles.items():
-        for at in article:
-            sizes[pages[html].is_template(at)] += len(pages[html].blocks[at].text)
     # Where most of the articles is constant, they are copies of one story and say nothing about the template.
-    copies = sizes[True] >= sizes[False]
+    surplus = Counter()
+    for html, page in pages.items():
+        varying = sum(len(page.blocks[at].text) * (-1 if page.constant_in(at) else 1) for at in articles[html])
+        surplus.update({slot: varying for at in articles[html] for slot, *_ in page.witnesses(at)})
     texts = {
-        html: " ".join(page.blocks[at].text for at in articles[html] if copies or not page.is_template(at))
+        html: " ".join(
+            page.blocks[at].text for at in articles[html] if all(surplus[slot] <= 0 for slot in page.constant_in(at))
+        )
         for html, page in pages.items()
     }
     return [texts[html] for html in htmls]
 
 
+def _host_counts(pages: DataFrame) -> DataFrame:
+    """For each cohort, the ``counts`` over its whole host of those keys of its pages that several pages have."""
+
+    def describe(htmls: pa.Array) -> pa.Array:
+        keyed = (_KeyedPage(parse_page(html)) for html in _decoded(htmls))
+        kind = pa.struct({"layout": pa.int64(), "keys": pa.list_(pa.int64())})
+        return pa.array([(page.layout, page.keys()) for page in keyed], kind)
+
+    keys_of = column_function(pages.sparkSession, describe, "STRUCT<layout BIGINT, keys ARRAY<BIGINT>>")
+    described = pages.select(*_COHORT, F.xxhash64("html").alias("page"), keys_of("html").alias("found"))
+    keys = materialize(described, "keys").select(*_COHORT, "page", "found.layout", F.explode("found.keys").alias("key"))
+    # Most texts occur once. They need no entry, and so stay out of the wider shuffles.
+    repeated = materialize(keys.groupBy("host", "key").count().filter("count > 1").drop("count"), "repeated")
+    scoped = F.explode(F.array("key", F.col("key").bitwiseXOR(F.col("layout"))))
+    seen = lookup(keys, repeated, ["host", "key"], ["cohort"], "inner").select(*_COHORT, "page", scoped.alias("key"))
+    counts = materialize(seen.groupBy("host", "key").agg(F.count_distinct("page").alias("n")).filter("n > 1"), "counts")
+    needed = lookup(seen.drop("page").distinct(), counts, ["host", "key"], ["cohort"], "inner")
+    return needed.groupBy(*_COHORT).agg(F.collect_list(F.struct("key", "n")).alias("counts"))
+
+
+def _decoded(htmls: pa.Array) -> list[str]:
+    return [(html or b"").decode(errors="replace") for html in htmls.to_pylist()]
+
+
+def _key(text: str, above: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass"), above) >> 1
+
+
+class _KeyedPage:
+    """A page with hashes that mean the same in any cohort: of its layout, its slot paths and its texts in those.
+
+    The exclusive or of a key and the layout stands for that key among the pages of this layout.
+    """
+
+    def __init__(self, page: Page):
+        self.blocks, self.root = page
+        self.slot_keys, self.text_keys = {page.root: 0}, [0] * len(page.blocks)
+        for *_, node in page.root.paths():
+            self.slot_keys.update((child, _key(f" {child.label}", self.slot_keys[node])) for child in node.children)
+            for at in node.own_blocks():
+                self.text_keys[at] = _key(page.blocks[at].text, self.slot_keys[node])
+        self.layout = _key(str(sorted(set(self.slot_keys.values()))), 1)
+
+    def keys(self) -> list[int]:
+        return list(dict.fromkeys([*self.slot_keys.values(), *self.text_keys]))
+
+
 @dataclass(eq=False, slots=True)
 class _Slot:
     """A node of the wrapper, with the texts that the pages have there.
@@ -97,33 +160,38 @@ class _Slot:
     texts: Counter = field(default_factory=Counter)
     n_pages: int = 0
     n_chars: int = 0
-    _varying: float | None = None
-
-    def novelty(self, text: str) -> float:
-        """1 for a text that one page has here, falling to nearly 0 for one that all have."""
-        return self.texts[text] ** -2
+    novel_chars: float = 0.0
 
     def varying(self) -> float:
         """The characters that vary here on a typical page, once all pages are merged."""
-        if self._varying is None:
-            self._varying = sum(len(text) * n * self.novelty(text) for text, n in self.texts.items()) / self.n_pages
-        return self._varying
+        return self.novel_chars / self.n_pages
 
 
 class _AlignedPage:
     """A page whose tree has been merged into a wrapper."""
 
-    def __init__(self, page: Page, wrapper: _Slot):
+    def __init__(self, page: _KeyedPage, wrapper: _Slot, counts: Mapping[int, int]):
         self.blocks, self._paths = page.blocks, list(page.root.paths())
+        self._page, self._counts = page, counts
+        # 1 for a text that one page of the host has in its place, falling to nearly 0 for one that many have.
+        self._novelty = [counts.get(key, 1) ** -2 for key in page.text_keys]
         self._own = {path[-1]: list(path[-1].own_blocks()) for path in self._paths}
         self._chars = {node: sum(len(self.blocks[at].text) for at in own) for node, own in self._own.items()}
         self._slots: dict[Node, _Slot] = {}
-        self._block_slots: list[_Slot | None] = [None] * len(self.blocks)
+        self._holders = {at: node for node, own in self._own.items() for at in own}
         self._merge(wrapper, page.root, self._match(wrapper, page.root)[1])
 
-    def is_template(self, at: int) -> bool:
-        slot = self._block_slots[at]
-        return slot.texts[self.blocks[at].text] >= max(_MIN_WITNESSES, _TEMPLATE_SHARE * slot.n_pages)
+    def witnesses(self, at: int) -> Iterator[tuple[Hashable, int, int]]:
+        """A block's slot in the cohort, the host and the layout, each with its pages of this text and of any."""
+        node = self._holders[at]
+        slot, slot_key, text_key = self._slots[node], self._page.slot_keys[node], self._page.text_keys[at]
+        yield slot, slot.texts[self.blocks[at].text], slot.n_pages
+        for scope in (0, self._page.layout):
+            yield slot_key ^ scope, self._counts.get(text_key ^ scope, 1), self._counts.get(slot_key ^ scope, 1)
+
+    def constant_in(self, at: int) -> list[Hashable]:
+        """Those of a block's slots in which nearly all pages have its text."""
+        return [slot for slot, n, n_pages in self.witnesses(at) if n >= max(_MIN_WITNESSES, _TEMPLATE_SHARE * n_pages)]
 
     def article(self) -> list[int]:
         """The blocks of the article, without the lists of links or of comments inside it."""
@@ -132,7 +200,7 @@ class _AlignedPage:
         if above and chosen and body.tag != "article" and not self._headlines(body.start, body.end):
             # A headline just outside the body belongs to it, as does a lead between the two.
             for headline in self._headlines(above[-1].start, body.start)[-1:]:
-                if self._block_slots[headline].novelty(self.blocks[headline].text) == 1 or len(above) > 1:
+                if self._novelty[headline] == 1 or len(above) > 1:
                     chosen.update(range(headline, body.start if len(above) > 1 else headline + 1))
         for *_, node in self._paths:
             if node is not body and node not in above and (self._is_menu(node) or self._is_thread(node, body)):
@@ -183,8 +251,7 @@ class _AlignedPage:
         slot.n_pages += 1
         slot.n_chars += self._chars[node]
         slot.texts.update({self.blocks[at].text for at in self._own[node]})
-        for at in self._own[node]:
-            self._block_slots[at] = slot
+        slot.novel_chars += sum({self.blocks[at].text: self._novel_chars(at) for at in self._own[node]}.values())
         added, last_matched = defaultdict(list), None
         for child in node.children:
             if child in pairs:
@@ -218,10 +285,17 @@ class _AlignedPage:
 
     def _promise(self, node: Node) -> float:
         """What varies in the node's own text, on this page and across the cohort alike."""
-        return math.sqrt(self._weight(self._own[node]) * self._slots[node].varying())
+        own, typical = self._own[node], self._slots[node].varying()
+        if all(map(self.constant_in, own)) and not self._is_headed(node):
+            # Template takes no credit for the stories that other layouts have in the same slot.
+            typical = min(typical, sum(map(self._novel_chars, own)) / self._slots[node].n_pages)
+        return math.sqrt(self._weight(own) * typical)
+
+    def _novel_chars(self, at: int) -> float:
+        return len(self.blocks[at].text) * self._novelty[at]
 
     def _weight(self, blocks: Sequence[int]) -> float:
-        varying = sum(self.blocks[at].unlinked * self._block_slots[at].novelty(self.blocks[at].text) for at in blocks)
+        varying = sum(self.blocks[at].unlinked * self._novelty[at] for at in blocks)
         headed = len(blocks) > 1 and any(self.blocks[at].tag == "h1" for at in blocks)
         return varying * (_HEADLINE_BONUS**2 if headed else 1)
 
@@ -269,4 +343,4 @@ class _AlignedPage:
             return False
         alike = all(one.label == records[0].label and one.tag == "div" and one.end > one.start + 1 for one in records)
         signed = all(self.blocks[one.start].tag != "p" for one in records if one.end > one.start)
-        return alike and signed and self.is_template(node.start)
+        return alike and signed and bool(self.constant_in(node.start))

@@ -123,6 +123,32 @@ def test_odd_pages_and_a_large_host(spark):
     assert wrappers.extract_main_text(small_table(spark, [], PAGES)).collect() == []
 
 
+def test_rare_layouts_on_large_hosts_lose_their_template(spark):
+    hosts = [("template inside", "table"), ("template inside", "inline adverts"), ("nameless", "nameless comments")]
+    rows = []
+    for host, (rare, common) in enumerate(hosts):
+        for number in range(640):
+            text, article = page(rare if number < 4 else common, number)
+            rows.append((len(rows), f"//{host}.example/{number}", re.sub("<title>.*</title>", "", text), article))
+    result = wrappers.extract_main_text(small_table(spark, [row[:3] for row in rows], PAGES))
+    texts = dict(result.select("page_id", "text").collect())
+    assert [page_id for page_id, *_, article in rows if texts[page_id] != article] == []
+
+
+def test_witnesses_are_the_distinct_pages_of_one_host_in_any_batches(spark, as_if_large, settings_of):
+    settings_of("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    rows = []
+    for host, numbers in {"a": [0, 1, 2] * 3, "b": [3], "c": [0, 1, 2, 3]}.items():
+        for number in numbers:
+            (text, article), title = page("template inside", number), prose(number, 5)
+            expected = article if host == "c" else article.replace(title, f"{title} Follow us for more.", 1)
+            rows.append((len(rows), f"//{host}.example", text, expected))
+    text, article = page("semantic", 9)
+    rows += [(100 + number, "//c.example", f"{text}<!-- {number} -->", article) for number in range(8)]
+    result = wrappers.extract_main_text(small_table(spark, [row[:3] for row in rows], PAGES), 2)
+    assert_same_rows(result.select("page_id", "text"), [(row[0], row[3]) for row in rows])
+
+
 def test_query_finds_the_article_of_every_page(spark, data_dir):
     expected = []
     for row in stored_rows(data_dir, "pages"):
