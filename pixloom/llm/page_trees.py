@@ -61,6 +61,7 @@ class Node:
     start: int
     end: int = 0
     children: list[Node] = field(default_factory=list)
+    after_advert: bool = False
 
     def own_blocks(self) -> Iterator[int]:
         """The blocks that lie in no child."""
@@ -95,6 +96,7 @@ class _Open(NamedTuple):
     unseen: bool
     furniture: bool
     headline_before: int = -1
+    advert: bool = False
 
 
 class _PageParser(HTMLParser):
@@ -104,7 +106,7 @@ class _PageParser(HTMLParser):
         self._open = [_Open(Node("body", "body", 0), False, False)]
         self._n_open = Counter()
         self._texts, self._linked, self._in_link, self._n_links = [], [], False, 0
-        self._last_headline = self._last_main = self._comments_from = -1
+        self._last_headline = self._last_main = self._comments_from = self._last_advert = -1
         self._title = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -133,8 +135,9 @@ class _PageParser(HTMLParser):
             unseen, furniture = True, False
         else:
             return
-        node = Node(tag, label, len(self._blocks))
-        self._open.append(_Open(node, unseen or self._open[-1].unseen, furniture, self._last_headline))
+        node = Node(tag, label, len(self._blocks), after_advert=self._last_advert == len(self._blocks))
+        advert = bool(words & _ADVERT_WORDS) or tag in ("aside", "iframe")
+        self._open.append(_Open(node, unseen or self._open[-1].unseen, furniture, self._last_headline, advert))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -196,7 +199,7 @@ class _PageParser(HTMLParser):
 
     def _close_innermost(self) -> str:
         self._end_block()
-        node, unseen, furniture, headline_before = self._open.pop()
+        node, unseen, furniture, headline_before, advert = self._open.pop()
         self._n_open[node.tag] -= 1
         self._cut_comments(node)
         if node.tag == "main" or (node.tag == "article" and self._last_headline >= node.start):
@@ -211,6 +214,8 @@ class _PageParser(HTMLParser):
             paragraph = node.tag in _PROSE or (node.tag == "div" and self._is_bare(node))
             kept = node.children if paragraph or len(self._open) > _MAX_DEPTH else [_sealed(node, len(self._blocks))]
             self._open[-1].node.children.extend(kept)
+        if advert:
+            self._last_advert = len(self._blocks)
         return node.tag
 
     def _unwrap_paragraphs(self, node: Node) -> None:

@@ -3,7 +3,7 @@
 The pages of a host are dealt into cohorts of bounded size, so a large host is shared by many tasks. The trees of
 a cohort are aligned with one another by simple tree matching (Yang, 1991) and merged into a wrapper (Zhai and
 Liu, 2005). Text that a slot has on nearly all pages is template. The rest varies, and the article is the slot in
-which most text varies.
+which most text varies, with those beside it that continue its prose.
 
 Before that, texts are counted over the whole host by slot path, the labels from the root down to their slot. They
 are also counted for each layout, the set of slot paths that a page has. So the template of a rare layout is known
@@ -33,10 +33,11 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _COHORT = ("host", "cohort")
 # Text is template if this many distinct pages have it in one slot, and this share of those with the slot.
 _MIN_WITNESSES, _TEMPLATE_SHARE = 4, 0.9
-_HEADLINE_BONUS = 3
+_HEADLINE_BONUS, _ARTICLE_BONUS = 3, 4
 # Up to this many pairs of a child and a slot are all tried. Longer lists are paired by sorting.
 _MAX_TRIALS = 48 * 48
 _PARTS_OF_PROSE = {"dl", "ol", "ul", "details", "header"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def extract_main_text(
@@ -196,12 +197,13 @@ class _AlignedPage:
     def article(self) -> list[int]:
         """The blocks of the article, without the lists of links or of comments inside it."""
         *above, body = self._body()
-        chosen = set(range(body.start, body.end))
-        if above and chosen and body.tag != "article" and not self._headlines(body.start, body.end):
+        parts = self._parts(above[-1], body) if above else [body]
+        chosen, first = {at for part in parts for at in range(part.start, part.end)}, parts[0]
+        if above and chosen and body.tag != "article" and not self._is_headed(first):
             # A headline just outside the body belongs to it, as does a lead between the two.
-            for headline in self._headlines(above[-1].start, body.start)[-1:]:
+            for headline in self._headlines(above[-1].start, first.start)[-1:]:
                 if self._novelty[headline] == 1 or len(above) > 1:
-                    chosen.update(range(headline, body.start if len(above) > 1 else headline + 1))
+                    chosen.update(range(headline, first.start if len(above) > 1 else headline + 1))
         for *_, node in self._paths:
             if node is not body and node not in above and (self._is_menu(node) or self._is_thread(node, body)):
                 chosen.difference_update(range(node.start, node.end))
@@ -272,13 +274,53 @@ class _AlignedPage:
             path = path[:-2]
         while len(path) > 1 and self._is_fragment(*path[-2:]):
             path = path[:-1]
-        if articles := [path for path in paths if path[-1].tag == "article"]:
-            declared = max(articles, key=self._whole_weight)
-            # Teasers are marked as articles too, but the story beside them has the headline and weighs more.
-            beside = path[-1] not in declared and declared[-1] not in path
-            headed = beside and self._headlines(path[-1].start, path[-1].end)
-            return max(declared, path, key=self._whole_weight) if headed else declared
-        return path
+        for depth, node in enumerate(path):
+            if node.tag == "article":
+                return path[: depth + 1]
+        # Teasers are marked as articles too, so the mark is worth nothing against a story that has the headline.
+        articles = [other for other in paths if other[-1].tag == "article"]
+        marked = {at for *_, node in articles for at in range(node.start, node.end)}
+        unmarked = [at for at in range(path[-1].start, path[-1].end) if at not in marked]
+        bonus = 1 if any(self.blocks[at].tag == "h1" for at in unmarked) else _ARTICLE_BONUS
+        declared = max(articles, key=self._whole_weight, default=path)
+        return declared if bonus * self._whole_weight(declared) >= self._weight(unmarked) else path
+
+    def _parts(self, parent: Node, body: Node) -> list[Node]:
+        """The body and the siblings in which the same story begins or goes on, in page order."""
+        stories, previous, novelty = [], None, max(self._novelty[body.start : body.end], default=1)
+        for node in parent.children:
+            if node is body or (node.label == body.label and self._is_prose(node, novelty)):
+                if stories and self._continues(stories[-1], node, node.after_advert or previous is not stories[-1][-1]):
+                    stories[-1].append(node)
+                else:
+                    stories.append([node])
+            previous = node
+        return next(story for story in stories if body in story)
+
+    def _is_prose(self, node: Node, novelty: float) -> bool:
+        """Whether a node has paragraphs of about the story's ``novelty``, and no opening link as a teaser has."""
+        blocks = range(node.start, node.end) if node.tag == "article" else self._own[node]
+        paragraphs = [at for at in blocks if self.blocks[at].tag == "p"]
+        if not paragraphs or (self._is_linked(node.start) and not self._is_headed(node)):
+            return False
+        varying = sum(self.blocks[at].unlinked for at in paragraphs if self._novelty[at] > novelty / _MIN_WITNESSES**2)
+        return 2 * varying > sum(len(self.blocks[at].text) for at in paragraphs)
+
+    def _continues(self, story: list[Node], node: Node, interrupted: bool) -> bool:
+        """Whether prose goes on with a story. One paragraph straight after a whole story is taken for a comment."""
+        gap = range(story[-1].end, node.start)
+        if node.tag in ("td", "th") or self._headlines(gap.start, node.end):
+            return False
+        if node.tag == "article" or not self._is_headed(story[0]):
+            return True
+        if any(self.blocks[at].tag in _HEADINGS for at in gap):
+            return False
+        if sum(self.blocks[at].unlinked for at in gap) > self._extent(story[-1]) + self._extent(node):
+            return False
+        paragraphs = [at for at in self._own[node] if self.blocks[at].tag == "p"]
+        # Only other pages can show that the paragraphs are no footer.
+        witnessed = any(n_pages >= _MIN_WITNESSES for *_, n_pages in self.witnesses(paragraphs[0]))
+        return interrupted or bool(gap) or (len(paragraphs) > 1 and witnessed)
 
     def _whole_weight(self, path: tuple[Node, ...]) -> float:
         return self._weight(range(path[-1].start, path[-1].end))

@@ -35,6 +35,16 @@ LAYOUTS = {
     "rows of links": "<p><a href=/>Home</a> | <a href=/a>News</a> | <a href=/b>{title}</a></p><h1>{title}</h1>{body}",
     "inline adverts": "<article><h1>{title}</h1><span class=ad>{noise}</span>{body}</article>",
 }
+STORIES_IN_PARTS = {
+    "sibling articles": "<article><h1>{title}</h1><p>{first}</article><article><p>{second}</article>"
+    "<article><h3><a href=/b>Next</a></h3><p>{noise}</article>",
+    "around an advert": "<div><h1>{title}</h1><p>{first}</div><div class=ad>{noise}</div><div><p>{second}</div>",
+    "around a nameless advert": "<div><h1>{title}</h1><p>{first}</div><div><p><a href=/b>Buy it</a></div>"
+    "<div><p>{second}</div><div>{fixed}</div>",
+    "before comments": "<div><h1>{title}</h1><p>{first}</div><iframe></iframe><div><p>{second}</div>"
+    "<h3>Your voices</h3><div><p>{noise}</div>",
+    "beside a slight article": "<div><p>{title}<p>{first}<p>{second}</div><article><p>{noise:.40}</article>",
+}
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
 
@@ -76,6 +86,24 @@ def test_a_table_of_entries_stays_whole(n_rows):
     assert wrappers.extract_cohort([text]) == [" ".join(map(" ".join, rows))]
 
 
+@pytest.mark.parametrize("n_words", [(80, 20), (10, 200)])
+@pytest.mark.parametrize("layout", STORIES_IN_PARTS)
+def test_all_parts_of_a_story_come_in_page_order(layout, n_words):
+    pages, articles = [], []
+    for number in range(6):
+        title, first, second = (prose(f"{number} {part}", n) for part, n in enumerate((5, *n_words)))
+        others = {"fixed": FIXED, "noise": prose(number, 30)}
+        pages.append(STORIES_IN_PARTS[layout].format(title=title, first=first, second=second, **others))
+        articles.append(f"{title} {first} {second}")
+    assert wrappers.extract_cohort(pages) == articles
+
+
+@pytest.mark.parametrize("n_paragraphs", [48, 49, 500])
+def test_a_long_run_of_wrapped_paragraphs_needs_no_headline(n_paragraphs):
+    paragraphs = [prose(number, 20) for number in range(n_paragraphs)]
+    assert wrappers.extract_cohort(["".join(f"<div><p>{text}</div>" for text in paragraphs)]) == [" ".join(paragraphs)]
+
+
 def test_paragraphs_in_divisions_of_their_own_stay_together():
     text, article = page("nameless comments", 2)
     assert wrappers.extract_cohort([re.sub("(<p>[^<]*</p>)", r"<div>\1</div>", text)]) == [article]
