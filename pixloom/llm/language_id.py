@@ -23,17 +23,21 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
-_MAX_COSTS = 1 << 24
 _TEXT_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Known words and their cost in each language, and then the same for n-grams of 1, 2, ... characters."""
+    """Known words and their costs, and then the same for n-grams of 1, 2, ... characters.
+
+    For each size and language, ``costs`` holds the places in ``features`` of those that the language has, and what
+    each costs there. Any other feature costs it the ``penalty``.
+    """
 
     languages: list[str]
     features: list[pa.Array]
-    costs: list[np.ndarray]
+    costs: list[list[tuple[np.ndarray, np.ndarray]]]
+    penalty: float
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang`` of some valid UTF-8 texts and its ``score``."""
@@ -60,8 +64,11 @@ class LanguageModel:
             found = pc.index_in(features, self.features[size]).fill_null(-1).to_numpy()
             word, found = word[found >= 0], found[found >= 0]
             n_found = np.bincount(word, minlength=len(waiting))
-            for total, cost in zip(costs, self.costs[size], strict=True):
+            cost = np.full(len(self.features[size]), self.penalty, np.float32)
+            for total, (known, known_costs) in zip(costs, self.costs[size], strict=True):
+                cost[known] = known_costs
                 total[waiting] = np.bincount(word, cost[found], len(waiting)) / np.maximum(n_found, 1)
+                cost[known] = self.penalty
             waiting = waiting[n_found == 0]
         return costs
 
@@ -69,7 +76,6 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     texts_per_language: int = 2000,
-    features_per_size: int = 20_000,
     max_characters: int = 5,
     penalty: float = 7.0,
     text: str = "text",
@@ -77,13 +83,11 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from whole labelled texts: up to ``texts_per_language`` distinct ones of each, chosen by their hash.
 
-    Each language keeps its ``features_per_size`` most frequent words and n-grams of each length, or fewer where
-    many languages would make the model larger than 64 MB. Rows with a null text or label are ignored, and
-    repeated texts count once. Over ``MAX_LANGUAGES`` labels are an error.
+    Every word and n-gram of those texts is kept, however many languages there are. Rows with a null text or label
+    are ignored, and repeated texts count once. Over ``MAX_LANGUAGES`` labels are an error.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.make_valid_utf8(text).alias("text")).dropna()
-    sample, n_languages = _sample(labelled, texts_per_language)
-    keep = max(min(features_per_size, _MAX_COSTS // (max(n_languages, 1) ** 2 * (max_characters + 1))), 1)
+    sample = _sample(labelled, texts_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,21 +100,21 @@ def fit_languages(
     counts = sample.mapInArrow(count, "lang STRING, size BIGINT, feature BINARY, n DOUBLE")
     counts = counts.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n"))
     kind = Window.partitionBy("lang", "size")
-    place = F.row_number().over(kind.orderBy(F.desc("n"), "feature"))
     cost = F.least(-F.log10(F.col("n") / F.sum("n").over(kind)), F.lit(penalty))
-    kept = counts.withColumns({"place": place, "cost": cost}).filter(F.col("place") <= keep).toArrow()
+    learned = counts.select("lang", "size", "feature", cost.cast("float").alias("cost")).toArrow()
 
-    languages = pa.array(sorted(kept["lang"].unique().to_pylist()), pa.string())
+    languages = pa.array(sorted(learned["lang"].unique().to_pylist()), pa.string())
     features, costs = [], []
     for size in range(max_characters + 1):
-        entries = kept.filter(pc.field("size") == size)
+        entries = learned.filter(pc.field("size") == size)
         coded = pc.dictionary_encode(entries["feature"].combine_chunks().cast(pa.large_binary()))
-        table = np.full((len(languages), len(coded.dictionary)), penalty, np.float32)
+        places, entry_costs = coded.indices.to_numpy(), entries["cost"].to_numpy()
         language = pc.index_in(entries["lang"], languages).to_numpy()
-        table[language, coded.indices.to_numpy()] = entries["cost"].to_numpy()
+        ends = np.bincount(language, minlength=len(languages)).cumsum()
+        by_language = np.split(np.argsort(language, kind="stable"), ends)[:-1]
         features.append(coded.dictionary)
-        costs.append(table)
-    return LanguageModel(languages.to_pylist(), features, costs)
+        costs.append([(places[own], entry_costs[own]) for own in by_language])
+    return LanguageModel(languages.to_pylist(), features, costs, penalty)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", output: str = "language") -> DataFrame:
@@ -137,8 +141,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return identify_languages(docs, model, text, name).filter((score > 0) & (score >= min_score)).drop(name)
 
 
-def _sample(labelled: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """The ``size`` texts of each language with the least hashes, and the number of languages."""
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """The ``size`` texts of each language with the least hashes."""
     spark = labelled.sparkSession
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
@@ -148,7 +152,7 @@ def _sample(labelled: DataFrame, size: int) -> tuple[DataFrame, int]:
     rates = small_table(spark, [(name, (2 * size + 50) / max(n, 1)) for name, n in sizes], "lang STRING, rate DOUBLE")
     likely = drawn.join(F.broadcast(rates), "lang").filter("draw <= rate").distinct()
     chosen = likely.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-    return chosen.filter(F.col("place") <= size).repartition(parallelism(spark), "draw"), len(sizes)
+    return chosen.filter(F.col("place") <= size).repartition(parallelism(spark), "draw")
 
 
 def _count_features(texts: pa.Array, language: pa.Scalar, max_characters: int) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,8 @@
+import itertools
+import random
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from pixloom.llm import language_id, queries
@@ -51,3 +54,16 @@ def test_query_is_accurate_on_held_out_documents(spark, data_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) and 0 <= row.score <= 1 for row in rows)
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.98 * len(right)
+
+
+@pytest.mark.parametrize(("n_languages", "n_words"), [(2, 21_000), (100, 400)])
+def test_every_word_of_the_sample_stays_known(spark, n_languages, n_words):
+    # Made-up languages of the same letters, which only their words tell apart.
+    words = list(map("".join, itertools.product("ab", repeat=16)))
+    random.Random(0).shuffle(words)
+    vocabularies = {f"l{n}": words[n * n_words : (n + 1) * n_words] for n in range(n_languages)}
+    rows = [(lang, " ".join(own)) for lang, own in vocabularies.items()]
+    model = language_id.fit_languages(small_table(spark, rows, LABELLED))
+    assert len(model.features[0]) == n_languages * n_words
+    found = model.identify(pa.array(words[: n_languages * n_words])).field("lang")
+    assert found.to_pylist() == [lang for lang, own in vocabularies.items() for _ in own]
