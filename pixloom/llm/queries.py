@@ -16,7 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pixloom.llm import bpe, chat, decontamination, katz, language_id, neighbours, repeats, simhash, warc, wrappers
+from pixloom.llm import (
+    bpe,
+    chat,
+    clustering,
+    decontamination,
+    katz,
+    language_id,
+    minhash,
+    neighbours,
+    repeats,
+    simhash,
+    warc,
+    wrappers,
+)
+from pixloom.llm.jaccard import Similarity
 from pixloom.llm.tasks import rows_in
 from pixloom.runtime import spread
 from pixloom.storage import scratch_path
@@ -159,6 +173,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _held_out(3).alias("held_out"), language, "language.score")
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest id in each document's group, where links share 85% of their 3-word shingles."""
+    return minhash.near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=3, threshold=0.85))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of 40, with its distance, the inertias and a digest of its centroid."""
+    found = clustering.k_means(read_table(spark, data_dir, "embeddings"), k=40, n_components=64, n_updates=5, seed=2)
+    digested = found.clusters.withColumn("centroid_sha256", _list_digest(F.col("centroid").cast("array<string>")))
+    described = clustering.Clustering(found.assignments, digested).described()
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 

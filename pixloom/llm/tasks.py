@@ -61,6 +61,19 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``key``, about a batch at a time, but cut only where the key changes."""
+    waiting = []
+    for batch in filter(len, batches):
+        last = np.flatnonzero(run_starts(batch[key].to_numpy()))[-1]
+        if last or (waiting and waiting[-1][key][0] != batch[key][0]):
+            yield pa.Table.from_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
     return "_" * (max(map(len, rows.columns)) + 1)
