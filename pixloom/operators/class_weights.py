@@ -15,6 +15,7 @@ from pixloom.functions.logits import is_finite
 from pixloom.operators.joins import lookup
 from pixloom.operators.sampling import sample_exact, sample_per_group
 from pixloom.quality import report
+from pixloom.runtime import working_name
 from pixloom.storage import materialize
 
 WEIGHT_MODES = ("balanced", "subsample")
@@ -175,17 +176,19 @@ def attach_class_weights(
     The status is ``bad_label`` for a null or negative label, ``unweighted`` (weight 1) if the run sets no
     weights, ``no_weight`` if the entry is missing, negative or not finite, and otherwise ``weighted``. Given the
     ``source`` that the rows are computed from, hot runs are found in that, and the rows are computed only once.
+    All other columns stay as they are.
     """
-    label, entry = F.col("label"), F.get("loss_weights", F.col("label"))
+    label, weights = F.col("label"), working_name("loss_weights", rows)
+    entry = F.get(weights, label)
     status = (
         F.when(label.isNull() | (label < 0), "bad_label")
-        .when(F.col("loss_weights").isNull(), "unweighted")
+        .when(F.isnull(weights), "unweighted")
         .when(is_finite(entry) & (entry >= 0), "weighted")
         .otherwise("no_weight")
     )
     weight = F.when(F.col("status") == "weighted", entry).when(F.col("status") == "unweighted", 1.0)
-    listed = lookup(rows, runs.select("run_id", "loss_weights"), ["run_id"], salt_by, keys=source)
-    weighted = listed.withColumn("status", status).withColumn("weight", weight).drop("loss_weights")
+    listed = lookup(rows, runs.select("run_id", F.col("loss_weights").alias(weights)), ["run_id"], salt_by, keys=source)
+    weighted = listed.withColumn("status", status).withColumn("weight", weight).drop(weights)
     if strict:
         unweighable = weighted.filter(F.col("weight").isNull()).select("run_id", "label", "status")
         report(unweighable, "labels without a weight", strict)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixloom.runtime import estimated_bytes, parallelism
+from pixloom.runtime import estimated_bytes, parallelism, working_name
 
 _SHARES_PER_TASK = 16
 
@@ -30,6 +30,8 @@ def lookup(
 
     Where ``rows`` are costly to compute, ``keys`` is a cheaper table with the same keys in about the same
     proportions, such as the scan that they come from. It is counted in their place.
+
+    Every plan returns the same columns, whatever their names.
     """
     spark, on = rows.sparkSession, list(on)
     small = spark._jconf.autoBroadcastJoinThreshold()
@@ -38,18 +40,19 @@ def lookup(
     if estimated_bytes(rows) <= small:
         return rows.join(table, on, how)
 
-    shares = _SHARES_PER_TASK * parallelism(spark)
-    counts = (rows if keys is None else keys).groupBy(*on).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    salts = F.ceil(F.col("_rows") / total * shares).alias("_salts")
+    keys, shares = (rows if keys is None else keys).select(*on), _SHARES_PER_TASK * parallelism(spark)
+    salt, salts = (working_name(stem, rows, table) for stem in ("_salt", "_salts"))
+    counts = keys.groupBy(*on).agg(F.count("*").alias(salts))
+    total = counts.agg(F.sum(salts)).scalar()
+    needed = counts.withColumn(salts, F.ceil(F.col(salts) / total * shares))
     # Fewer than `shares` keys can each hold more than one share, which bounds this broadcast.
-    hot_keys = F.broadcast(counts.select(*on, salts).filter(F.col("_salts") > 1))
+    hot_keys = F.broadcast(needed.filter(F.col(salts) > 1))
 
-    n_salts = F.coalesce("_salts", F.lit(1))
+    n_salts = F.coalesce(salts, F.lit(1))
     # Rows with a null key match nothing, so any salt will do. The partition number parts exact copies of a
     # row, and unlike a random number it is the same when a lost task is run again.
     unmatchable = functools.reduce(operator.or_, map(F.isnull, on))
-    salt = F.pmod(F.xxhash64(*salt_by, F.spark_partition_id()), F.when(unmatchable, shares).otherwise(n_salts))
-    left = rows.join(hot_keys, on, "left").withColumn("_salt", salt)
-    right = table.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return left.drop("_salts").join(right.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    dealt = F.pmod(F.xxhash64(*salt_by, F.spark_partition_id()), F.when(unmatchable, shares).otherwise(n_salts))
+    left = rows.join(hot_keys, on, "left").withColumn(salt, dealt)
+    right = table.join(hot_keys, on, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return left.drop(salts).join(right.drop(salts), [*on, salt], how).drop(salt)

@@ -6,7 +6,7 @@ import io
 import pickle
 import threading
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +66,27 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def working_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that no column of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def for_each_row(rows: DataFrame, consume: Callable[[dict], None]) -> None:
+    """Like ``foreach``, but the rows reach their tasks through Arrow rather than pickled one by one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                consume(row)
+        yield from ()
+
+    ship_library(rows.sparkSession)
+    rows.mapInArrow(run, "nothing INT").write.format("noop").mode("append").save()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a DataFrame. They travel through Arrow, so reading them takes no Python task."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

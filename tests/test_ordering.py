@@ -85,3 +85,14 @@ def test_lookup_broadcasts_only_a_small_table(spark):
 
     assert "_salt" not in plan(spark.range(10))
     assert "_salt" in plan(spark.range(10**9))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("key", ["key", "_salts", "_rows"])
+def test_lookup_keeps_columns_of_any_name_in_every_plan(spark, settings_of, threshold, key):
+    settings_of("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = spark.range(200).selectExpr(f"id % 2 AS {key}", "id", "-id AS _salt", "'mine' AS _SALTS_", "1 AS `a.b`")
+    matches = spark.range(3).selectExpr(f"id AS {key}", "id + 7 AS _salt_")
+    joined, plain = lookup(rows, matches, [key], ["id", "_salt"]), rows.join(matches, key, "left")
+    assert joined.columns == plain.columns
+    assert_same_rows(joined, plain.collect())
