@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,16 @@ _scratch_roots: dict[tuple[str, str], str] = {}
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Spell out the file system that Spark means by ``path``, so that tasks reach the same place."""
-    file_system, hadoop_path = _hadoop_location(spark, path)
+    file_system, hadoop_path = hadoop_location(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that Spark uses for ``path``, and the path on it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system of ``uri`` and the path on it. A path without a scheme is a mounted one."""
     match = _URI.fullmatch(uri)
@@ -96,13 +103,13 @@ def materialize(rows: DataFrame, name: str = "rows", partition_by: str | list[st
 
 
 @contextmanager
-def temporary_path(spark: SparkSession) -> Iterator[str]:
-    """A new scratch path, which is removed afterwards with whatever was written there."""
-    uri = scratch_path(spark, "temporary")
+def temporary_path(spark: SparkSession, within: str | None = None) -> Iterator[str]:
+    """A new path, in scratch space or hidden ``within`` a folder. What is written there is removed afterwards."""
+    uri = f"{within}/.drafts-{uuid.uuid4().hex}" if within else scratch_path(spark, "temporary")
     try:
         yield uri
     finally:
-        file_system, hadoop_path = _hadoop_location(spark, uri)
+        file_system, hadoop_path = hadoop_location(spark, uri)
         file_system.delete(hadoop_path, True)
 
 
@@ -124,17 +131,12 @@ def _shared_folder(spark: SparkSession) -> str:
 def _make_scratch_root(spark: SparkSession, shared: str) -> str:
     """A new folder of this application's own, which is the only thing that it removes on exit."""
     root = qualify(spark, f"{shared}/pixloom-{uuid.uuid4().hex}")
-    file_system, hadoop_path = _hadoop_location(spark, root)
+    file_system, hadoop_path = hadoop_location(spark, root)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return root
 
 
-def _hadoop_location(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 @functools.cache
 def _connect(scheme: str, authority: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}/")
