@@ -27,7 +27,7 @@ from pixloom.operators.manifest import build_manifest
 from pixloom.quality import report
 from pixloom.runtime import set_if_unset, ship_library
 from pixloom.sources.decoding import decode_images, set_aside_undecodable
-from pixloom.storage import materialize
+from pixloom.storage import materialize, write_table
 
 ImageFunction = Callable[[np.ndarray], np.ndarray]
 Steps = Sequence[Step | ImageFunction]
@@ -193,16 +193,19 @@ def image_dataset(
     quarantine_dir: str | None = None,
     strict: bool = False,
     labelled: bool | Column | None = None,
+    destination: str | None = None,
 ) -> DataFrame:
     """Stored samples from the files of ``build_manifest``: ``id``, ``label`` and the transformed image.
 
     Without steps the image stays as decoded. Each file is decoded once; if that fails it is quarantined, or
-    fails the job if strict.
+    fails the job if strict. The samples are written once, to the new table ``destination`` or to scratch space.
+    There, a file that did not decode has a row with its ``problem``.
     """
     images = decode_images(build_manifest(files, labelled))
     if steps or output:
         images = transform_images(images, steps, output, ["path"], seed)
-    return set_aside_undecodable(materialize(images, "samples"), quarantine_dir, strict)
+    stored = write_table(images, destination) if destination else materialize(images, "samples")
+    return set_aside_undecodable(stored, quarantine_dir, strict)
 
 
 def _checked_steps(steps: Steps, key: Sequence[Column | str]) -> list[Step]:
