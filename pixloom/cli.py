@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pixloom import defaults
+from pixloom.jobs.adapt import adapt_to_folders
 from pixloom.jobs.evaluate import evaluate_folders
 from pixloom.jobs.score import score_folders
 from pixloom.jobs.train import train_from_folders
@@ -94,6 +95,12 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(figures, options, "folder")
 
 
+def _adapt(spark: SparkSession, options: argparse.Namespace) -> None:
+    params, folders = spark.read.parquet(options.models), _folders(spark, options)
+    adapted = adapt_to_folders(spark, folders, params, options.backbone, options.output, **_file_handling(options))
+    adapted.statistics.orderBy("layer", "channel").show(options.show)
+
+
 def _count_labels(spark: SparkSession, options: argparse.Namespace) -> None:
     labelled = None if options.listing and not options.labelled else True
     counts = count_folder_labels(list_folders(spark, _folders(spark, options), options.root), labelled)
@@ -137,13 +144,15 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--root", default="", help="where the folders are mounted; paths are kept relative to it")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of each report to print")
 
-    job = argparse.ArgumentParser(add_help=False, parents=[common])
+    decoding = argparse.ArgumentParser(add_help=False, parents=[common])
+    decoding.add_argument("--quarantine-dir", help="table to which undecodable files are added")
+    decoding.add_argument("--strict", action="store_true", help="fail on an undecodable file")
+
+    job = argparse.ArgumentParser(add_help=False, parents=[decoding])
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--models", help="Parquet table of model parameters that holds the backbone")
     source.add_argument("--network", help="ONNX file of a pretrained network to use as the backbone")
     job.add_argument("--backbone", default="backbone", help="its name in --models (default: %(default)s)")
-    job.add_argument("--quarantine-dir", help="table to which undecodable files are added")
-    job.add_argument("--strict", action="store_true", help="fail on an undecodable file")
 
     trained = argparse.ArgumentParser(add_help=False, parents=[job])
     weights = trained.add_mutually_exclusive_group(required=True)
@@ -172,6 +181,12 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--output", help="new Parquet table for the figures")
     evaluate.set_defaults(run=_evaluate)
 
+    adapt = commands.add_parser("adapt", parents=[decoding], help="adapt a residual network's statistics to folders")
+    adapt.add_argument("--models", required=True, help="Parquet table of model parameters that holds the network")
+    adapt.add_argument("--backbone", default="pretrained", help="its name in --models (default: %(default)s)")
+    adapt.add_argument("--output", required=True, help="new Parquet table, to be used in place of --models")
+    adapt.set_defaults(run=_adapt)
+
     count = commands.add_parser("count-labels", parents=[common], help="count the classes in each labelled folder")
     count.add_argument("--labelled", action="store_true", help="count all folders of --listing, not only */train")
     count.add_argument("--output", help="new Parquet table for the counts")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -46,12 +47,10 @@ class ResidualBackbone:
     """A residual network of two-layer blocks (He et al., 2016), from its tensors under their customary names."""
 
     def __init__(self, tensors: Mapping[str, np.ndarray]):
-        self._blocks = sorted(name.removesuffix(".conv2.weight") for name in tensors if name.endswith(".conv2.weight"))
         self._classifier = tensors["fc.weight"], tensors["fc.bias"]
         self._convolutions = {}
         # The network is frozen, so each normalization is folded into the convolution before it.
-        for name in sorted(name.removesuffix(".weight") for name, values in tensors.items() if values.ndim == 4):
-            norm = name.replace("conv", "bn").replace("downsample.0", "downsample.1")
+        for name, norm in _normalizations(tensors).items():
             scale = tensors[f"{norm}.weight"] / np.sqrt(tensors[f"{norm}.running_var"] + _VARIANCE_FLOOR)
             kernel = np.ascontiguousarray(tensors[f"{name}.weight"].transpose(2, 3, 1, 0) * scale, np.float32)
             shift = tensors[f"{norm}.bias"] - tensors[f"{norm}.running_mean"] * scale
@@ -67,19 +66,52 @@ class ResidualBackbone:
         return self._classifier
 
     def _features(self, image: np.ndarray) -> np.ndarray:
-        maps = _windows(np.maximum(self._convolve("conv1", image, 2), 0), 3, 2).max(axis=(2, 3))
-        for block in self._blocks:
-            halves = f"{block}.downsample.0" in self._convolutions
-            inner = np.maximum(self._convolve(f"{block}.conv1", maps, 2 if halves else 1), 0)
-            shortcut = self._convolve(f"{block}.downsample.0", maps, 2) if halves else maps
-            maps = np.maximum(self._convolve(f"{block}.conv2", inner, 1) + shortcut, 0)
-        return maps.mean(axis=(0, 1))
+        return _residual_pass(image, self._convolve, self._convolutions).mean(axis=(0, 1))
 
     def _convolve(self, name: str, maps: np.ndarray, stride: int) -> np.ndarray:
         kernel, shift = self._convolutions[name]
         return np.tensordot(_windows(maps, len(kernel), stride), kernel, 3) + shift
 
 
+class BatchStatistics(NamedTuple):
+    """The mean and unbiased variance of each channel's ``n_values`` that enter one normalization."""
+
+    layer: str
+    n_values: int
+    mean: np.ndarray
+    variance: np.ndarray
+
+
+class BatchNormalizedNetwork:
+    """A residual network as it runs in training, where each batch is normalized by its own statistics."""
+
+    def __init__(self, tensors: Mapping[str, np.ndarray]):
+        self._layers = {}
+        for name, norm in _normalizations(tensors).items():
+            kernel = np.ascontiguousarray(tensors[f"{name}.weight"].transpose(2, 3, 1, 0), np.float32)
+            self._layers[name] = norm, kernel, tensors[f"{norm}.weight"], tensors[f"{norm}.bias"]
+
+    def statistics(self, tensors: np.ndarray) -> list[BatchStatistics]:
+        """What each normalization sees of one batch."""
+        found = []
+
+        def convolve(name: str, batch: np.ndarray, stride: int) -> np.ndarray:
+            norm, kernel, gain, bias = self._layers[name]
+            maps = np.empty((*batch[:, ::stride, ::stride].shape[:3], len(bias)), np.float32)
+            for image, result in zip(batch, maps, strict=True):
+                result[...] = np.tensordot(_windows(image, len(kernel), stride), kernel, 3)
+            n_values, mean = maps.size // len(bias), maps.mean(axis=(0, 1, 2), dtype=np.float64)
+            maps -= mean.astype(np.float32)
+            squares = sum(np.square(one).sum(axis=(0, 1), dtype=np.float64) for one in maps)
+            found.append(BatchStatistics(norm, n_values, mean, squares / max(n_values - 1, 1)))
+            maps *= (gain / np.sqrt(squares / n_values + _VARIANCE_FLOOR)).astype(np.float32)
+            maps += bias
+            return maps
+
+        _residual_pass(tensors.transpose(0, 2, 3, 1), convolve, self._layers)
+        return found
+
+
 class OnnxBackbone:
     """A pretrained network in ONNX format, such as an 18-layer residual network. Needs ``onnxruntime``.
 
@@ -120,7 +152,30 @@ class OnnxBackbone:
         return onnxruntime.InferenceSession(self.model, options, providers=providers)
 
 
+def _normalizations(tensors: Mapping[str, np.ndarray]) -> dict[str, str]:
+    """The name of the normalization that follows each convolution."""
+    names = sorted(name.removesuffix(".weight") for name, values in tensors.items() if values.ndim == 4)
+    return {name: name.replace("conv", "bn").replace("downsample.0", "downsample.1") for name in names}
+
+
+def _residual_pass(
+    maps: np.ndarray, convolve: Callable[[str, np.ndarray, int], np.ndarray], names: Collection[str]
+) -> np.ndarray:
+    """The last maps of an image or a batch. ``convolve`` applies one of the named convolutions and normalizes."""
+    maps = _windows(_rectify(convolve("conv1", maps, 2)), 3, 2).max(axis=(-3, -2))
+    for block in (name.removesuffix(".conv2") for name in names if name.endswith(".conv2")):
+        halves = f"{block}.downsample.0" in names
+        inner = _rectify(convolve(f"{block}.conv1", maps, 2 if halves else 1))
+        shortcut = convolve(f"{block}.downsample.0", maps, 2) if halves else maps
+        maps = _rectify(convolve(f"{block}.conv2", inner, 1) + shortcut)
+    return maps
+
+
+def _rectify(maps: np.ndarray) -> np.ndarray:
+    return np.maximum(maps, 0, out=maps)
+
+
 def _windows(maps: np.ndarray, size: int, stride: int) -> np.ndarray:
-    """The zero-padded windows of channel-last maps, shaped rows x columns x size x size x channels."""
-    padded = np.pad(maps, [(size // 2, size // 2)] * 2 + [(0, 0)])
-    return sliding_window_view(padded, (size, size), (0, 1))[::stride, ::stride].transpose(0, 1, 3, 4, 2)
+    """The zero-padded windows of channel-last maps, whose last axes are rows x columns x size x size x channels."""
+    padded = np.pad(maps, [(0, 0)] * (maps.ndim - 3) + [(size // 2, size // 2)] * 2 + [(0, 0)])
+    return np.moveaxis(sliding_window_view(padded, (size, size), (-3, -2))[..., ::stride, ::stride, :, :, :], -3, -1)

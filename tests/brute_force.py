@@ -68,6 +68,31 @@ def features(image, backbone):
     return np.maximum(responses, 0).mean(axis=0)
 
 
+def batch_statistics(tensors, network):
+    """The inputs of each normalization as channels x values, when one batch is normalized by its own statistics."""
+    inputs = {}
+
+    def taps(maps, size, stride):
+        padded, side = np.pad(maps, [(0, 0)] * 2 + [(size // 2, size // 2)] * 2), maps.shape[-1]
+        return {(y, x): padded[..., y : y + side : stride, x : x + side : stride] for y, x in np.ndindex(size, size)}
+
+    def layer(maps, conv, norm, stride=1):
+        kernel = network[f"{conv}.weight"]
+        sums = sum(np.tensordot(kernel[:, :, *at], tap, 1) for at, tap in taps(maps, kernel.shape[-1], stride).items())
+        values = inputs[norm] = sums.reshape(len(sums), -1)
+        standard = (values.T - values.mean(axis=1)) / np.sqrt(values.var(axis=1) + 1e-5)
+        return (standard * network[f"{norm}.weight"] + network[f"{norm}.bias"]).T.reshape(sums.shape)
+
+    maps = layer(np.array(tensors, float).swapaxes(0, 1), "conv1", "bn1", 2).clip(0)
+    maps = np.max(list(taps(maps, 3, 2).values()), axis=0)
+    for stage, number in np.ndindex(4, 2):
+        block, stride = f"layer{stage + 1}.{number}", 2 if stage and not number else 1
+        inner = layer(maps, f"{block}.conv1", f"{block}.bn1", stride).clip(0)
+        skipped = layer(maps, f"{block}.downsample.0", f"{block}.downsample.1", 2) if stride == 2 else maps
+        maps = (layer(inner, f"{block}.conv2", f"{block}.bn2") + skipped).clip(0)
+    return inputs
+
+
 def residual_features(tensor, network):
     def shifted(maps, size, stride):
         padded, side = np.pad(maps, [(0, 0)] + [(size // 2, size // 2)] * 2), maps.shape[1]
