@@ -36,9 +36,9 @@ def current_checkpoints(saves: DataFrame, *extra: Column) -> DataFrame:
     return saves.groupBy("run_id").agg(latest, *extra).select("*", "latest.*").drop("latest")
 
 
-def checkpoint_store(spark: SparkSession, path: str) -> KeyedTable:
+def checkpoint_store(spark: SparkSession, path: str, n_buckets: int | None = None) -> KeyedTable:
     """The stored table with each run's current checkpoint."""
-    return KeyedTable(spark, path, SCHEMAS["checkpoints"], ["run_id"])
+    return KeyedTable(spark, path, SCHEMAS["checkpoints"], ["run_id"], n_buckets)
 
 
 def save_checkpoint(store: KeyedTable, saves: DataFrame) -> None:

@@ -20,8 +20,8 @@ _PATH_CLASSES = 1 << 22
 class FeatureTable:
     """Features by path. Undecodable files are remembered too, so that they are tried again only if they change."""
 
-    def __init__(self, spark: SparkSession, path: str, backbone: Backbone):
-        self.table = KeyedTable(spark, path, _SCHEMA, ["path"])
+    def __init__(self, spark: SparkSession, path: str, backbone: Backbone, n_buckets: int | None = None):
+        self.table = KeyedTable(spark, path, _SCHEMA, ["path"], n_buckets)
         self.backbone = backbone
 
     def read(self) -> DataFrame:

@@ -152,10 +152,10 @@ def cosine_schedule(runs: DataFrame, epochs_per_block: int = EPOCHS_PER_BLOCK) -
     return planned.select("run_id", "epoch", cosine_rate(F.col("epoch")).alias("rate"))
 
 
-def curve_table(spark: SparkSession, path: str) -> KeyedTable:
+def curve_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> KeyedTable:
     """The stored table of merged curves, with one row per run and epoch."""
-    figures = ", ".join(f"{curve} DOUBLE" for curve in CURVES)
-    return KeyedTable(spark, path, f"run_id BIGINT, epoch INT, attempt INT, {figures}", ["run_id", "epoch"])
+    schema = ", ".join(["run_id BIGINT, epoch INT, attempt INT", *(f"{curve} DOUBLE" for curve in CURVES)])
+    return KeyedTable(spark, path, schema, ["run_id", "epoch"], n_buckets, bucket_by=["run_id"])
 
 
 def merge_resumed_history(curves: KeyedTable, attempts: DataFrame) -> None:

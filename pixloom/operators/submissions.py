@@ -165,10 +165,10 @@ def export_versioned(
     return write_csv_files(lines, output_dir, _EXPORT_ORDER, SUBMISSION_KEY, lines_per_part)
 
 
-def latest_label_table(spark: SparkSession, path: str) -> KeyedTable:
+def latest_label_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> KeyedTable:
     """The stored table with the newest label of every image."""
     schema = "folder STRING, file_id STRING, label INT, job_id BIGINT, seq BIGINT, scored_at TIMESTAMP_NTZ"
-    return KeyedTable(spark, path, schema, ["folder", "file_id"])
+    return KeyedTable(spark, path, schema, ["folder", "file_id"], n_buckets)
 
 
 def upsert_latest_predictions(table: KeyedTable, predictions: DataFrame, quarantine_dir: str | None = None) -> None:
@@ -211,5 +211,4 @@ def _accepted(predictions: DataFrame, mapping: LabelMap, strict: bool) -> DataFr
 
 
 def _export_lines(predictions: DataFrame, submissions: DataFrame, mapping: LabelMap) -> DataFrame:
-    lines = map_labels(_with_ids(predictions, submissions.select(*SUBMISSION_KEY, "is_numeric", "file")), mapping)
-    return materialize(lines.select(*SUBMISSION_KEY, "file", *_EXPORT_ORDER, "id", "label"), "lines")
+    return map_labels(_with_ids(predictions, submissions.select(*SUBMISSION_KEY, "is_numeric", "file")), mapping)

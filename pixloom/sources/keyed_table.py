@@ -1,42 +1,35 @@
-"""Upserts and deletes on plain Parquet.
+"""Upserts and deletes on a plain partitioned Parquet table, by Spark's dynamic partition overwrite.
 
-Rows lie in buckets by a hash of their leading key column. A load writes only the rows that it changes, as a new
-layer on each bucket that it touches, and commits by writing a small file that lists every bucket's layers. So a
-load costs what it touches rather than what the table holds, a load that dies leaves the table as it was, and a
-reader is not disturbed. A table has one writer at a time.
+A load is merged with the stored rows of the buckets that it touches. The result is stored in scratch space, and only
+then replaces those buckets. So a load costs what it touches, the table never holds more than its current rows, and
+a load that fails leaves it as it was, unless the application dies in the moment in which Spark swaps the folders.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import itertools
-import json
-import posixpath
-import uuid
-from collections import Counter, deque
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Collection, Sequence
 
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixloom.operators.joins import lookup
-from pixloom.runtime import small_table
-from pixloom.storage import atomic_file, list_names, qualify, read_bytes, resolve
+from pixloom.runtime import parallelism, small_table
+from pixloom.storage import list_names, qualify, temporary_table
 
-_MARKER = ".committed"
-
-# For each bucket, the folder and the bytes of each of its layers, oldest first.
-Layers = list[dict[str, int]]
+_PARTITION = re.compile(r"bucket_of_(\d+)=(\d+)")
 
 
 class KeyedTable:
     """A stored table with one row per value of ``key``. The key columns must not be null.
 
-    A new table gets ``n_buckets``, and keeps them. Once a bucket has more than ``max_changes`` layers, its changes
-    are merged into one, and into its base only if they have half that one's size. So a large bucket is seldom
-    rewritten. What this object wrote is removed when ``retained_commits`` commits have gone without it, and a
-    DataFrame from ``read`` is good for that long. What earlier writers left is for the owner to clear.
+    Rows are partitioned by a hash of the key columns ``bucket_by``, by default all of them, so that a large group
+    of keys is spread evenly. A new table gets ``n_buckets``, by default one for each of the session's shuffle
+    partitions. Choose them so that a bucket holds a few hundred megabytes. The partition column is named after
+    their number, as in ``bucket_of_64=17``, and so a table keeps it. Any Parquet reader can read the table, and as
+    with any such table a DataFrame from ``read`` is good until the next load.
     """
 
     def __init__(
@@ -45,35 +38,40 @@ class KeyedTable:
         path: str,
         schema: str | StructType,
         key: Sequence[str],
-        max_changes: int = 16,
-        n_buckets: int = 8,
-        retained_commits: int = 8,
+        n_buckets: int | None = None,
+        bucket_by: Sequence[str] | None = None,
     ):
-        self.spark = spark
-        self.path = qualify(spark, path)
+        self.spark, self.path = spark, qualify(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self.key = list(key)
-        self.max_changes, self.n_buckets, self.retained_commits = max_changes, n_buckets, retained_commits
-        self._own_layers: set[str] = set()
-        self._own_commits: deque[tuple[str, set[str]]] = deque()
+        self.key, self.bucket_by = list(key), list(bucket_by or key)
+        if not set(self.bucket_by) <= set(self.key) or (n_buckets is not None and n_buckets < 1):
+            raise ValueError("bucket_by must be part of the key, and n_buckets positive")
+        self._new_buckets = n_buckets or parallelism(spark)
+
+    @property
+    def n_buckets(self) -> int:
+        return next((int(partition[1]) for partition in self._partitions()), self._new_buckets)
 
     def is_new(self) -> bool:
-        """Whether nothing has been committed yet."""
-        return not self._commits()
+        """Whether nothing has been stored yet."""
+        return not self._partitions()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, which has the first key columns."""
+        """All rows, or those that agree with a row of ``matching``, which has at least the ``bucket_by`` columns."""
         if matching is None:
-            return self._current(self._layers())
-        stored = self._current(self._touched_by(matching))
+            return self._scan()
+        stored = self._scan(self._touched_by(matching))
         return lookup(stored, matching.distinct(), matching.columns, self.key, "inner").select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, delete_when: Column | bool = False) -> None:
-        """Store ``rows``, whose keys are distinct, in one commit. Where ``delete_when``, remove the key instead."""
+        """Store ``rows``, whose keys are distinct. Where ``delete_when``, remove the key instead."""
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        layers = self._commit(rows.select(*typed, F.lit(delete_when).alias("_deleted")), self._layers())
-        if any(len(bucket) > self.max_changes for bucket in layers):
-            self._merge(layers)
+        changes = rows.select(*typed, F.lit(delete_when).eqNullSafe(True).alias("_deleted"))
+        with temporary_table(self.spark, changes) as load:
+            if touched := self._touched_by(load):
+                staying = self._scan(touched).join(load.select(self.key), self.key, "left_anti")
+                merged = staying.unionByName(load.filter("NOT _deleted").drop("_deleted"))
+                self._replace(touched, merged.select(*self.schema.names))
 
     def upsert_newest(self, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Keep for each key the row that is greatest by ``order_by``, among ``rows`` and the stored one.
@@ -82,90 +80,34 @@ class KeyedTable:
         """
         rank = F.struct(*order_by)
         newest = rows.groupBy(self.key).agg(F.max_by(F.struct(*self.schema.names), rank).alias("row"))
-        stored = self._current(self._touched_by(rows)).select(*self.key, rank.alias("_stored"))
+        stored = self._scan(() if self.is_new() else self._touched_by(rows)).select(*self.key, rank.alias("_stored"))
         compared = newest.select("row.*").join(stored, self.key, "left")
         self.upsert(compared.filter(F.col("_stored").isNull() | (rank > F.col("_stored"))))
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that hold no current layer."""
-        current = {posixpath.dirname(layer) for layer in itertools.chain(*self._layers())}
-        return [f"{self.path}/{name}" for name in list_names(self.path) if name not in current and "." not in name]
-
-    def _commits(self) -> list[str]:
-        return [name for name in list_names(self.path) if name.endswith(_MARKER)]
-
-    def _layers(self) -> Layers:
-        commits = self._commits()
-        return json.loads(read_bytes(f"{self.path}/{commits[-1]}")) if commits else [{}] * self.n_buckets
-
-    def _bucket(self, layers: Layers) -> Column:
-        leading = self.schema[self.key[0]]
-        return F.pmod(F.xxhash64(F.col(leading.name).cast(leading.dataType)), F.lit(len(layers)))
-
-    def _touched_by(self, rows: DataFrame) -> Layers:
-        layers = self._layers()
-        return [layers[n] for (n,) in rows.select(self._bucket(layers)).distinct().collect()] if any(layers) else []
-
-    def _current(self, layers: Layers) -> DataFrame:
-        rows = self._scan(layer for bucket in layers for layer in list(bucket)[:1])
-        if later := [layer for bucket in layers for layer in list(bucket)[1:]]:
-            # While the changed keys are few, Spark broadcasts them and the bases are not shuffled.
-            changes = self._scan(later)
-            rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(self._newest(changes))
-        return rows.filter(~F.col("_deleted")).select(*self.schema.names)
-
-    def _scan(self, layers: Iterable[str]) -> DataFrame:
-        schema = f"{self.schema.toDDL()}, _deleted BOOLEAN, _commit BIGINT"
-        folders = [f"{self.path}/{layer}" for layer in layers]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_commit")))
-        return versions.withColumn("_recency", recency).filter(F.col("_recency") == 1).drop("_recency")
-
-    def _merge(self, layers: Layers) -> None:
-        merged, kept = [], []
-        for bucket in layers:
-            names, sizes = list(bucket), list(bucket.values())
-            staying = len(names) if len(names) <= self.max_changes else int(sizes[0] > 2 * sum(sizes[1:]))
-            merged += names[staying:]
-            kept.append({name: bucket[name] for name in names[:staying]})
-        # A deletion must be remembered as long as there is a base below it.
-        on_a_base = self._bucket(layers).isin([number for number, bucket in enumerate(kept) if bucket])
-        self._commit(self._newest(self._scan(merged)).filter(~F.col("_deleted") | on_a_base), kept)
-
-    def _commit(self, rows: DataFrame, below: Layers) -> Layers:
-        """Lay the rows on top of the layers ``below``, and make the result the table unless it is that already."""
-        number = max((int(name.removesuffix(_MARKER)) for name in self._commits()), default=0) + 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        placed = rows.withColumns({"_commit": F.lit(number).cast("long"), "_bucket": self._bucket(below)})
-        placed = placed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.key)
-        placed.write.parquet(f"{self.path}/{name}", partitionBy="_bucket")
-
-        file_system, folder = resolve(f"{self.path}/{name}")
-        written = Counter()
-        for file in file_system.get_file_info(arrow_fs.FileSelector(folder, recursive=True)):
-            if file.extension == "parquet":
-                written[int(posixpath.dirname(file.path).rpartition("=")[2])] += file.size
-        if not written:
-            file_system.delete_dir(folder)
-        layers = list(map(dict, below))
-        for bucket, size in written.items():
-            layers[bucket][f"{name}/_bucket={bucket}"] = size
-            self._own_layers.add(f"{name}/_bucket={bucket}")
-        if layers != self._layers():
-            with atomic_file(f"{self.path}/{number:010d}{_MARKER}") as marker:
-                marker.write(json.dumps(layers).encode())
-            self._own_commits.append((f"{number:010d}{_MARKER}", set(itertools.chain(*layers))))
-            self._retire()
-        return layers
-
-    def _retire(self) -> None:
-        file_system, root = resolve(self.path)
-        while len(self._own_commits) > self.retained_commits + 1:
-            file_system.delete_file(f"{root}/{self._own_commits.popleft()[0]}")
-        for layer in self._own_layers.difference(*(layers for _, layers in self._own_commits)):
-            self._own_layers.remove(layer)
-            folder = posixpath.dirname(layer)
-            in_use = any(other.startswith(folder) for other in self._own_layers)
-            file_system.delete_dir(f"{root}/{layer if in_use else folder}")
+    def _partitions(self) -> list[re.Match]:
+        return list(filter(None, map(_PARTITION.fullmatch, list_names(self.path))))
+
+    def _bucket(self) -> Column:
+        typed = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(self.n_buckets))
+
+    def _touched_by(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _scan(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """Only the folders of these buckets are listed and read."""
+        folders = [f"{self.path}/{one[0]}" for one in self._partitions() if buckets is None or int(one[2]) in buckets]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _replace(self, buckets: set[int], rows: DataFrame) -> None:
+        column = f"bucket_of_{self.n_buckets}"
+        with temporary_table(self.spark, rows) as merged:
+            placed = merged.withColumn(column, self._bucket()).hint("rebalance", column)
+            writer = placed.sortWithinPartitions(column, *self.key).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode="overwrite", partitionBy=column)
+            # Dynamic overwrite passes over a bucket that has lost its last row.
+            emptied = buckets.intersection(int(one[2]) for one in self._partitions()) - self._touched_by(merged)
+            for bucket in emptied:
+                merged.limit(0).write.parquet(f"{self.path}/{column}={bucket}", mode="overwrite")

@@ -46,7 +46,7 @@ def read_scored_images(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_prediction_distribution(predictions: DataFrame, target: Target) -> StreamingQuery:
     """Keep the count and share of each predicted class per clock hour. A repeated row counts once."""
-    table = hourly_class_table(predictions.sparkSession, target.table)
+    table = hourly_class_table(predictions.sparkSession, target.table, target.n_buckets)
     at = F.col("scored_at")
     hour_start = F.format_string("%s %02d:00", at.cast("date").cast("string"), F.hour(at)).alias("hour_start")
     counts = (
@@ -64,7 +64,7 @@ def stream_prediction_distribution(predictions: DataFrame, target: Target) -> St
     return apply_updates(counts, store, target)
 
 
-def hourly_class_table(spark: SparkSession, path: str) -> KeyedTable:
+def hourly_class_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> KeyedTable:
     """The table that ``stream_prediction_distribution`` keeps."""
     schema = "hour_start STRING, prediction INT, n_rows BIGINT, share DOUBLE"
-    return KeyedTable(spark, path, schema, ["hour_start", "prediction"])
+    return KeyedTable(spark, path, schema, ["hour_start", "prediction"], n_buckets, bucket_by=["hour_start"])

@@ -15,7 +15,7 @@ from pixloom.streaming.sinks import Target, apply_updates, whole_groups
 
 def stream_class_weights(batches: DataFrame, target: Target) -> StreamingQuery:
     """Keep each run's label counts and balanced weights. A new batch changes all the weights of its run."""
-    table = class_weight_table(batches.sparkSession, target.table)
+    table = class_weight_table(batches.sparkSession, target.table, target.n_buckets)
     counts = class_weights.label_histogram(class_weights.label_entries(batches), ["run_id"])
 
     def store(changed: DataFrame) -> None:
@@ -25,9 +25,10 @@ def stream_class_weights(batches: DataFrame, target: Target) -> StreamingQuery:
     return apply_updates(counts, store, target)
 
 
-def class_weight_table(spark: SparkSession, path: str) -> KeyedTable:
+def class_weight_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> KeyedTable:
     """The table that ``stream_class_weights`` keeps."""
-    return KeyedTable(spark, path, "run_id BIGINT, label INT, n_label BIGINT, weight DOUBLE", ["run_id", "label"])
+    schema = "run_id BIGINT, label INT, n_label BIGINT, weight DOUBLE"
+    return KeyedTable(spark, path, schema, ["run_id", "label"], n_buckets, bucket_by=["run_id"])
 
 
 def stream_epoch_metrics(outputs: DataFrame, runs: DataFrame, target: Target) -> StreamingQuery:
@@ -37,9 +38,10 @@ def stream_epoch_metrics(outputs: DataFrame, runs: DataFrame, target: Target) ->
     kept, and the passes that a portion touches are worked out again from those.
     """
     spark = outputs.sparkSession
-    table = epoch_metric_table(spark, target.table)
+    table = epoch_metric_table(spark, target.table, target.n_buckets)
     sums = metrics.tally_classes(metrics.score_outputs(outputs).filter(F.col("loss").isNotNull()))
-    tallies = KeyedTable(spark, f"{target.state}/tallies", sums.schema, [*metrics.PASS_KEY, "batch_no", "label"])
+    key = [*metrics.PASS_KEY, "batch_no", "label"]
+    tallies = KeyedTable(spark, f"{target.state}/tallies", sums.schema, key, target.n_buckets, metrics.PASS_KEY)
 
     def store(changed: DataFrame) -> None:
         passes = whole_groups(tallies, changed, metrics.PASS_KEY)
@@ -49,10 +51,10 @@ def stream_epoch_metrics(outputs: DataFrame, runs: DataFrame, target: Target) ->
     return apply_updates(sums, store, target)
 
 
-def epoch_metric_table(spark: SparkSession, path: str) -> KeyedTable:
+def epoch_metric_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> KeyedTable:
     """The table that ``stream_epoch_metrics`` keeps."""
     schema = "run_id BIGINT, epoch INT, phase STRING, n_rows BIGINT, accuracy DOUBLE, loss DOUBLE"
-    return KeyedTable(spark, path, schema, metrics.PASS_KEY)
+    return KeyedTable(spark, path, schema, metrics.PASS_KEY, n_buckets)
 
 
 def stream_early_stopping(epochs: DataFrame, runs: DataFrame, target: Target) -> StreamingQuery:
@@ -62,9 +64,10 @@ def stream_early_stopping(epochs: DataFrame, runs: DataFrame, target: Target) ->
     are replayed in epoch order.
     """
     spark = epochs.sparkSession
-    table = stop_decision_table(spark, target.table)
+    table = stop_decision_table(spark, target.table, target.n_buckets)
     arriving = epochs.select(*history.EPOCH_KEY, "valid_acc", "valid_loss")
-    scores = KeyedTable(spark, f"{target.state}/scores", arriving.schema, history.EPOCH_KEY)
+    path = f"{target.state}/scores"
+    scores = KeyedTable(spark, path, arriving.schema, history.EPOCH_KEY, target.n_buckets, history.ATTEMPT_KEY)
 
     def store(portion: DataFrame) -> None:
         table.upsert(history.early_stopping(whole_groups(scores, portion, history.ATTEMPT_KEY), runs))
@@ -73,19 +76,19 @@ def stream_early_stopping(epochs: DataFrame, runs: DataFrame, target: Target) ->
     return apply_updates(arriving, store, target)
 
 
-def stop_decision_table(spark: SparkSession, path: str) -> KeyedTable:
+def stop_decision_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> KeyedTable:
     """The table that ``stream_early_stopping`` keeps."""
     decision = "status STRING, best_epoch INT, best_score DOUBLE, counter INT, stop_epoch INT"
-    return KeyedTable(spark, path, f"run_id BIGINT, attempt INT, {decision}", history.ATTEMPT_KEY)
+    return KeyedTable(spark, path, f"run_id BIGINT, attempt INT, {decision}", history.ATTEMPT_KEY, n_buckets)
 
 
 def stream_current_checkpoint(saves: DataFrame, target: Target) -> StreamingQuery:
     """Keep each run's whole current checkpoint and its ``n_saves``. A late, older save replaces nothing."""
-    table = current_checkpoint_table(saves.sparkSession, target.table)
+    table = current_checkpoint_table(saves.sparkSession, target.table, target.n_buckets)
     current = current_checkpoints(saves.dropDuplicates(["checkpoint_id"]), F.count("*").alias("n_saves"))
     return apply_updates(current, table.upsert, target)
 
 
-def current_checkpoint_table(spark: SparkSession, path: str) -> KeyedTable:
+def current_checkpoint_table(spark: SparkSession, path: str, n_buckets: int | None = None) -> KeyedTable:
     """The table that ``stream_current_checkpoint`` keeps. ``load_checkpoint`` takes it in place of all saves."""
-    return KeyedTable(spark, path, f"{SCHEMAS['checkpoints']}, n_saves BIGINT", ["run_id"])
+    return KeyedTable(spark, path, f"{SCHEMAS['checkpoints']}, n_saves BIGINT", ["run_id"], n_buckets)

@@ -30,12 +30,14 @@ class Target:
     """Where a job keeps its ``table`` and its ``state``, and how often it looks for new rows.
 
     Without an ``interval``, such as ``"1 minute"``, the job works off what has arrived and then ends. Started
-    again with the same folders, it goes on where it stopped and neither loses nor repeats a row.
+    again with the same folders, it goes on where it stopped and neither loses nor repeats a row. A job that
+    updates rows in place gives its new tables ``n_buckets``.
     """
 
     table: str
     state: str
     interval: str | None = None
+    n_buckets: int | None = None
 
 
 def append_to_table(rows: DataFrame, target: Target, partition_by: Sequence[str] = ()) -> StreamingQuery:
