@@ -1,144 +1,105 @@
-"""Reads a web page into its blocks of text and the tree of layout elements that holds them."""
+"""Reads a web page into its blocks of text and the whole tree of the elements that hold them, of any depth."""
 
 from __future__ import annotations
 
-import functools
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Elements that show no text of the page, that divide it up, and that make up running text.
-_UNSEEN = set("audio button canvas datalist iframe noscript object script select style svg template".split())
-_UNSEEN |= set("noembed noframes textarea title video".split())
+from pixloom.llm.page_names import Naming, naming
+
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that make up running text, that divide a page up, and that show no text of it.
+PROSE = HEADINGS | set("address blockquote caption dd dt figcaption figure legend li p pre summary".split())
 _LAYOUT = set("article aside center details dialog div dl fieldset footer form header main menu nav ol".split())
 _LAYOUT |= set("section table td th tr ul".split())
-_PROSE = set("address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
-_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+_UNSEEN = set("audio button canvas datalist iframe noscript object script select style svg template".split())
+_UNSEEN |= set("noembed noframes textarea title video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # For elements whose end tag may be left out: the open elements that their start closes.
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
-# What pages themselves call the furniture around an article: elements, roles, and words in classes and ids.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | set(
-    """aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disqus
-    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended
-    related replies reply share sharing sidebar signup social subscribe toolbar topbar widget""".split()
-)
-# What pages call an article, and the headings that they put above its readers' comments.
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
-_COMMENTS_HEADING = re.compile(
-    r"[\W\d]*(?:(?:reader|readers|user)\W+|leave a |add a |post a )?"
-    r"(?:comments?|reply|replies|kommentare?|commentaires?|comentarios?)[\W\d]*",
-    re.IGNORECASE,
-)
-_DESCRIBING_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
-_MAX_DEPTH = 64
 _MENU_LINKS = 3
 
 
-class Block(NamedTuple):
-    """A run of text between two block boundaries, and how many of its characters lie outside links."""
-
-    text: str
-    unlinked: int
-    tag: str
-
-
-@dataclass(eq=False, slots=True)
+@dataclass(eq=False, slots=True, repr=False)
 class Node:
-    """A layout element, which holds the blocks from ``start`` up to ``end``."""
+    """An element that holds the blocks from ``start`` up to ``end``, of which there is at least one."""
 
     tag: str
-    label: str
+    name: Naming
+    parent: Node | None
     start: int
+    after_advert: bool = False
     end: int = 0
+    previous: Node | None = None
     children: list[Node] = field(default_factory=list)
-    after_advert: bool = False
 
-    def own_blocks(self) -> Iterator[int]:
-        """The blocks that lie in no child."""
-        at = self.start
-        for child in self.children:
-            yield from range(at, child.start)
-            at = child.end
-        yield from range(at, self.end)
 
-    def paths(self, above: tuple[Node, ...] = ()) -> Iterator[tuple[Node, ...]]:
-        """The way down to this node and to each one below it."""
-        yield (path := (*above, self))
-        for child in self.children:
-            yield from child.paths(path)
+class Block(NamedTuple):
+    """A run of text between two block boundaries, with its characters in links. A ``menu`` is only a row of links."""
+
+    text: str
+    linked: int
+    menu: bool
+    node: Node
 
 
 class Page(NamedTuple):
+    """The ``nodes`` are in page order, so the root comes first and parents come before their children."""
+
+    title: str
     blocks: list[Block]
-    root: Node
+    nodes: list[Node]
 
 
 def parse_page(html: str) -> Page:
-    """The visible text of a page, without what its markup declares to be furniture. Any string is accepted."""
+    """All that is visible of a page. Any string is accepted."""
     parser = _PageParser()
     parser.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
     parser.close()
     return parser.finish()
 
 
-class _Open(NamedTuple):
-    node: Node
-    unseen: bool
-    furniture: bool
-    headline_before: int = -1
-    advert: bool = False
-
-
 class _PageParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self._blocks: list[Block] = []
-        self._open = [_Open(Node("body", "body", 0), False, False)]
+        self._node = Node("body", naming("body"), None, 0)
+        self._nodes, self._blocks, self._title = [self._node], [], ""
+        self._unseen: list[str] = []
         self._n_open = Counter()
         self._texts, self._linked, self._in_link, self._n_links = [], [], False, 0
-        self._last_headline = self._last_main = self._comments_from = self._last_advert = -1
-        self._title = ""
+        self._last_advert = -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
-        if tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
-            self._n_links += self._in_link
         given = {name: value or "" for name, value in attrs}
-        unseen = tag in _UNSEEN or (bool(given) and tag not in ("html", "body") and _is_hidden(given))
-        label, words = _naming(tag, given.get("class", ""), given.get("id", ""))
-        if tag in _LAYOUT or tag in _PROSE:
-            self._end_block()
-            while (above := self._open[-1].node.tag) == "p" or above in _CLOSES.get(tag, ()):
+        name = naming(tag, given.get("class", ""), given.get("id", ""), given.get("role", ""))
+        is_block = tag in _LAYOUT or tag in PROSE
+        if is_block:
+            while (above := self._unseen[-1] if self._unseen else self._node.tag) in _CLOSES.get(tag, ()) or above == "p":
                 self._close_innermost()
-            in_article = self._n_open["article"] or self._n_open["main"] or words & _ARTICLE_WORDS
-            furniture = bool(
-                tag in _FURNITURE_TAGS
-                or given.get("role") in _FURNITURE_ROLES
-                or words & _FURNITURE_WORDS
-                or (tag == "article" and self._n_open["article"])
-                or ((tag == "header" or "header" in words) and not in_article)
-            )
-        elif unseen or self._open[-1].unseen or (words & _ADVERT_WORDS and tag in ("a", "ins", "span")):
-            unseen, furniture = True, False
-        else:
+        if self._unseen or tag in _UNSEEN or (given and tag not in ("html", "body") and _is_hidden(given)):
+            if is_block:
+                self._end_block()
+            self._unseen.append(tag)
+            self._n_open[tag] += 1
+            self._last_advert = len(self._blocks) if name.advert else self._last_advert
             return
-        node = Node(tag, label, len(self._blocks), after_advert=self._last_advert == len(self._blocks))
-        advert = bool(words & _ADVERT_WORDS) or tag in ("aside", "iframe")
-        self._open.append(_Open(node, unseen or self._open[-1].unseen, furniture, self._last_headline, advert))
-        self._n_open[tag] += 1
+        if is_block or (name.advert and tag in ("a", "ins", "span")):
+            self._end_block()
+            self._node = Node(tag, name, self._node, len(self._blocks), self._last_advert == len(self._blocks))
+            self._nodes.append(self._node)
+            self._n_open[tag] += 1
+        if tag == "a":
+            self._in_link = "href" in given
+            self._n_links += self._in_link
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -150,97 +111,50 @@ class _PageParser(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
+        if not self._unseen:
             self._texts.append(data)
             if self._in_link:
                 self._linked.append(data)
-        elif self._open[-1].node.tag == "title":
+        elif self._unseen == ["title"]:
             self._title = self._title or " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are of no use here, and counting them is a good part of the time."""
+        return j
+
     def finish(self) -> Page:
-        while len(self._open) > 1:
+        while self._unseen or self._node.parent:
             self._close_innermost()
         self._end_block()
-        self._cut_comments(self._open[0].node)
-        return Page(self._blocks, _sealed(self._open[0].node, len(self._blocks)))
+        self._node.end = len(self._blocks)
+        return Page(self._title, self._blocks, self._nodes)
 
     def _end_block(self) -> None:
-        if not self._open[-1].unseen:
-            if self._texts and (text := " ".join("".join(self._texts).split())):
-                self._add_block(text, " ".join(" ".join(self._linked).split()))
+        if self._texts and not self._unseen:
+            if text := " ".join("".join(self._texts).split()):
+                linked = " ".join(" ".join(self._linked).split())
+                menu = self._n_links >= _MENU_LINKS and _n_letters(text) == _n_letters(linked)
+                self._blocks.append(Block(text, len(text) if menu else min(len(linked), len(text)), menu, self._node))
             self._texts, self._linked, self._n_links = [], [], 0
 
-    def _add_block(self, text: str, linked: str) -> None:
-        tag = self._open[-1].node.tag
-        if self._n_open["h1"] or (tag in _SUBHEADINGS and not linked and self._is_title(text)):
-            tag, self._last_headline = "h1", len(self._blocks)
-        elif tag in _SUBHEADINGS and self._comments_from < 0 and _COMMENTS_HEADING.fullmatch(text):
-            self._comments_from = len(self._blocks)
-        elif self._n_links >= _MENU_LINKS and _n_letters(text) == _n_letters(linked):
-            return
-        self._blocks.append(Block(text, max(len(text) - len(linked), 0), tag))
-
-    def _is_title(self, text: str) -> bool:
-        """Whether a text is the page's title, to which the name of the site may be added."""
-        return 2 * len(text) >= len(self._title) and text in self._title
-
-    def _cut_comments(self, node: Node) -> None:
-        """End an element at a heading that announces comments, if that opens it or follows a paragraph."""
-        at = self._comments_from
-        if node.start <= at and len(self._blocks) > node.start + 1:
-            before = [block.tag for block in self._blocks[max(node.start, self._last_headline) : at]]
-            if self._last_headline < at and (not before or "p" in before):
-                del self._blocks[at:]
-                node.children = [child for child in node.children if child.end <= at]
-            self._comments_from = -1
-
     def _close_innermost(self) -> str:
-        self._end_block()
-        node, unseen, furniture, headline_before, advert = self._open.pop()
-        self._n_open[node.tag] -= 1
-        self._cut_comments(node)
-        if node.tag == "main" or (node.tag == "article" and self._last_headline >= node.start):
-            self._last_main = len(self._blocks) - 1
-        if furniture and not self._wraps_article(node):
-            del self._blocks[node.start :]
-            self._last_headline = min(self._last_headline, headline_before)
-            self._comments_from = -1 if self._comments_from >= node.start else self._comments_from
-        elif not unseen:
-            self._unwrap_paragraphs(node)
-            # A division with a single run of text is a paragraph by another name.
-            paragraph = node.tag in _PROSE or (node.tag == "div" and self._is_bare(node))
-            kept = node.children if paragraph or len(self._open) > _MAX_DEPTH else [_sealed(node, len(self._blocks))]
-            self._open[-1].node.children.extend(kept)
-        if advert:
-            self._last_advert = len(self._blocks)
-        return node.tag
-
-    def _unwrap_paragraphs(self, node: Node) -> None:
-        """Nameless divisions of one block each, below a headline, are the paragraphs of one text."""
-        wrapped = [child for child in node.children if child.label == "div"]
-        if len(wrapped) > 1 and node.start <= self._last_headline == wrapped[0].start - 1:
-            if all(child.end == child.start + 1 for child in wrapped):
-                node.children = [child for child in node.children if child.label != "div"]
-
-    def _is_bare(self, node: Node) -> bool:
-        return len(self._blocks) == node.start + 1 and self._blocks[-1].tag == "div" and not node.children
-
-    def _wraps_article(self, node: Node) -> bool:
-        """Whether something named like furniture holds the article, as a page-wide form does, or its title."""
-        if self._last_main >= node.start:
-            return True
-        if node.tag == "header" and len(self._open) > 1 and self._last_headline >= node.start:
-            return self._is_title(self._blocks[self._last_headline].text)
-        headed = node.tag in ("div", "form", "section", "td") and self._last_headline >= node.start
-        return headed and sum(block.unlinked for block in self._blocks[self._last_headline + 1 :]) >= 200
-
-
-def _sealed(node: Node, end: int) -> Node:
-    node.end = end
-    return node
+        if self._unseen:
+            tag = self._unseen.pop()
+        else:
+            self._end_block()
+            node, self._node = self._node, self._node.parent
+            tag, node.end, siblings = node.tag, len(self._blocks), self._node.children
+            if node.end == node.start:
+                self._nodes.pop()
+            else:
+                node.previous = siblings[-1] if siblings else None
+                siblings.append(node)
+            self._last_advert = node.end if node.name.advert else self._last_advert
+        self._n_open[tag] -= 1
+        return tag
 
 
 def _n_letters(text: str) -> int:
@@ -250,12 +164,3 @@ def _n_letters(text: str) -> int:
 def _is_hidden(attributes: dict[str, str]) -> bool:
     styled = "style" in attributes and _HIDING_STYLE.search(attributes["style"])
     return bool(styled or "hidden" in attributes or attributes.get("aria-hidden") == "true")
-
-
-@functools.lru_cache(maxsize=4096)
-def _naming(tag: str, classes: str, identifier: str) -> tuple[str, frozenset[str]]:
-    """The label under which an element is aligned, which ignores numbers, and the words in its names."""
-    names = [name for name in f"{identifier} {classes}".split() if not _DESCRIBING_CLASS.match(name)]
-    words = frozenset(word.lower() for name in names for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", name))
-    label = f"{tag}.{re.sub(r'[0-9]+', '', names[0])}" if names else tag
-    return label, words | {word.rstrip("0123456789") for word in words if len(word) > 6}

@@ -1,9 +1,8 @@
 """Extracts the main text of web pages by wrapper induction.
 
-The pages of a host are dealt into cohorts of bounded size, so a large host is shared by many tasks. The trees of
-a cohort are aligned with one another by simple tree matching (Yang, 1991) and merged into a wrapper (Zhai and
-Liu, 2005). Text that a slot has on nearly all pages is template. The rest varies, and the article is the slot in
-which most text varies, with those beside it that continue its prose.
+The pages of a host are dealt into cohorts of bounded size, so a large host is shared by many tasks. The whole visible
+trees of a cohort are aligned and merged into one wrapper (``tree_matching``). Text that a slot has on nearly all
+pages is template (``page_slots``), and the article is chosen among the slots that vary (``page_content``).
 
 Before that, texts are counted over the whole host by slot path, the labels from the root down to their slot. They
 are also counted for each layout, the set of slot paths that a page has. So the template of a rare layout is known
@@ -12,32 +11,26 @@ however few of its pages meet in a cohort.
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+import itertools
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pixloom.llm.page_trees import Node, Page, parse_page
-from pixloom.llm.tasks import beside_carried, carried, column_function, restore
+from pixloom.llm.page_content import content_of
+from pixloom.llm.page_slots import KeyedPage, align_cohort
+from pixloom.llm.page_trees import parse_page
+from pixloom.llm.tasks import BATCH_BYTES, beside_carried, carried, column_function, restore
 from pixloom.operators.joins import lookup
 from pixloom.runtime import parallelism
 from pixloom.storage import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _COHORT = ("host", "cohort")
-# Text is template if this many distinct pages have it in one slot, and this share of those with the slot.
-_MIN_WITNESSES, _TEMPLATE_SHARE = 4, 0.9
-_HEADLINE_BONUS, _ARTICLE_BONUS = 3, 4
-# Up to this many pairs of a child and a slot are all tried. Longer lists are paired by sorting.
-_MAX_TRIALS = 48 * 48
-_PARTS_OF_PROSE = {"dl", "ol", "ul", "details", "header"}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_ROWS_PER_BATCH = 1024
 
 
 def extract_main_text(
@@ -47,13 +40,14 @@ def extract_main_text(
 
     A null or empty html, or a page of nothing but furniture, gives an empty text. Pages without a host count as
     one host. A page that is alone on its host has no template, and is judged by its own markup and text. Repeated
-    pages each get a row but count once as evidence, and equal candidates are decided by page order. Very long
-    pages make a cohort smaller. ``pages`` is read three times, and each page is parsed twice.
+    pages each get a row but count once as evidence, and equal candidates are decided by page order. The length,
+    width and depth of a page have no limit and change no rule; a task holds the visible text of one cohort.
+    ``pages`` is read three times, and each page is parsed twice.
     """
     spark = pages.sparkSession
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)))
     rows = pages.select(carried(html), host.alias("host"), F.col(html).cast("binary").alias("html"))
-    rows = rows.withColumn("draw", F.xxhash64(F.to_json("row")))
+    rows = rows.withColumn("draw", F.xxhash64(F.to_json("row"), "html"))
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     sized = lookup(rows, materialize(sizes.filter("cohorts > 1"), "hosts"), ["host"], ["draw"])
     salted = sized.select("row", "html", "host", F.pmod("draw", F.coalesce("cohorts", F.lit(1))).alias("cohort"))
@@ -61,56 +55,57 @@ def extract_main_text(
     arrow_schema = to_arrow_schema(schema)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {}
-        for batch in batches:
-            counts.update((entry["key"], entry["n"]) for entry in batch["counts"].flatten().to_pylist())
-            if len(batch := batch.filter(batch["counts"].is_null())):
-                texts = pa.array(extract_cohort(_decoded(batch["html"]), counts), pa.string())
-                yield pa.record_batch({"row": batch["row"], "article": texts}).cast(arrow_schema)
+        return (batch.cast(arrow_schema) for batch in _extract_rows(batches))
 
-    # A cohort gets its counts in one row, ahead of its pages.
     dealt = salted.unionByName(_host_counts(salted), allowMissingColumns=True).repartition(parallelism(spark), *_COHORT)
-    extracted = dealt.sortWithinPartitions(*_COHORT, F.isnull("counts")).groupBy(*_COHORT).applyInArrow(extract, schema)
+    extracted = dealt.groupBy(*_COHORT).applyInArrow(extract, schema)
     result = restore(extracted.select(F.col("row").withField(output, F.col("article")).alias("row")))
     return result if output == html else result.drop(html)
 
 
-def extract_cohort(htmls: Sequence[str], counts: Mapping[int, int] | None = None) -> list[str]:
-    """The main text of some pages of one host, under the wrapper that they induce.
+def extract_cohort(htmls: Iterable[str]) -> list[str]:
+    """The main text of each of all the pages of a small host, under the wrapper that they induce."""
+    pages = [KeyedPage(parse_page(html)) for html in htmls]
+    distinct = {page.identity: page for page in pages}
+    counts = Counter(key ^ scope for page in distinct.values() for key in page.keys() for scope in (0, page.layout))
+    texts = _articles(distinct, counts)
+    return [texts[page.identity] for page in pages]
+
+
+def _articles(pages: Mapping[int, KeyedPage], counts: Mapping[int, int]) -> dict[int, str]:
+    aligned = align_cohort([pages[identity] for identity in sorted(pages)], counts)
+    return {one.page.identity: content_of(one) for one in aligned}
 
-    ``counts`` has the number of distinct pages of the host for each key that several have. Without it, these
-    pages are the whole host.
-    """
-    wrapper, keyed = _Slot("body"), {html: _KeyedPage(parse_page(html)) for html in sorted(set(htmls))}
-    if counts is None:
-        counts = Counter(key ^ scope for page in keyed.values() for key in page.keys() for scope in (0, page.layout))
-    pages = {html: _AlignedPage(page, wrapper, counts) for html, page in keyed.items()}
-    articles = {html: page.article() for html, page in pages.items()}
-    # Where most of the articles is constant, they are copies of one story and say nothing about the template.
-    surplus = Counter()
-    for html, page in pages.items():
-        varying = sum(len(page.blocks[at].text) * (-1 if page.constant_in(at) else 1) for at in articles[html])
-        surplus.update({slot: varying for at in articles[html] for slot, *_ in page.witnesses(at)})
-    texts = {
-        html: " ".join(
-            page.blocks[at].text for at in articles[html] if all(surplus[slot] <= 0 for slot in page.constant_in(at))
-        )
-        for html, page in pages.items()
-    }
-    return [texts[html] for html in htmls]
+
+def _extract_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One cohort, however it is cut into batches. Its html is let go once parsed, and equal rows are only counted."""
+    counts, pages, rows, copies = {}, {}, {}, Counter()
+    for batch in batches:
+        counts.update((entry["key"], entry["n"]) for entry in batch["counts"].flatten().to_pylist())
+        batch = batch.filter(batch["counts"].is_null())
+        for at, (values, page) in enumerate(zip(batch["row"].to_pylist(), _parsed(batch["html"]), strict=True)):
+            pages.setdefault(page.identity, page)
+            key = page.identity, repr(values)
+            copies[key] += 1
+            if key not in rows:
+                rows[key] = batch["row"].take([at])
+    texts = _articles(pages, counts)
+    longest = max(map(len, texts.values()), default=0)
+    for keys in itertools.batched(copies.elements(), min(_ROWS_PER_BATCH, 1 + BATCH_BYTES // (1 + longest))):
+        articles = pa.array([texts[identity] for identity, _ in keys], pa.string())
+        yield pa.record_batch({"row": pa.concat_arrays([rows[key] for key in keys]), "article": articles})
 
 
 def _host_counts(pages: DataFrame) -> DataFrame:
     """For each cohort, the ``counts`` over its whole host of those keys of its pages that several pages have."""
 
     def describe(htmls: pa.Array) -> pa.Array:
-        keyed = (_KeyedPage(parse_page(html)) for html in _decoded(htmls))
-        kind = pa.struct({"layout": pa.int64(), "keys": pa.list_(pa.int64())})
-        return pa.array([(page.layout, page.keys()) for page in keyed], kind)
+        kind = pa.struct({"page": pa.int64(), "layout": pa.int64(), "keys": pa.list_(pa.int64())})
+        return pa.array([(page.identity, page.layout, page.keys()) for page in _parsed(htmls)], kind)
 
-    keys_of = column_function(pages.sparkSession, describe, "STRUCT<layout BIGINT, keys ARRAY<BIGINT>>")
-    described = pages.select(*_COHORT, F.xxhash64("html").alias("page"), keys_of("html").alias("found"))
-    keys = materialize(described, "keys").select(*_COHORT, "page", "found.layout", F.explode("found.keys").alias("key"))
+    keys_of = column_function(pages.sparkSession, describe, "STRUCT<page BIGINT, layout BIGINT, keys ARRAY<BIGINT>>")
+    described = materialize(pages.select(*_COHORT, keys_of("html").alias("found")), "keys")
+    keys = described.select(*_COHORT, "found.page", "found.layout", F.explode("found.keys").alias("key"))
     # Most texts occur once. They need no entry, and so stay out of the wider shuffles.
     repeated = materialize(keys.groupBy("host", "key").count().filter("count > 1").drop("count"), "repeated")
     scoped = F.explode(F.array("key", F.col("key").bitwiseXOR(F.col("layout"))))
@@ -120,269 +115,5 @@ def _host_counts(pages: DataFrame) -> DataFrame:
     return needed.groupBy(*_COHORT).agg(F.collect_list(F.struct("key", "n")).alias("counts"))
 
 
-def _decoded(htmls: pa.Array) -> list[str]:
-    return [(html or b"").decode(errors="replace") for html in htmls.to_pylist()]
-
-
-def _key(text: str, above: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass"), above) >> 1
-
-
-class _KeyedPage:
-    """A page with hashes that mean the same in any cohort: of its layout, its slot paths and its texts in those.
-
-    The exclusive or of a key and the layout stands for that key among the pages of this layout.
-    """
-
-    def __init__(self, page: Page):
-        self.blocks, self.root = page
-        self.slot_keys, self.text_keys = {page.root: 0}, [0] * len(page.blocks)
-        for *_, node in page.root.paths():
-            self.slot_keys.update((child, _key(f" {child.label}", self.slot_keys[node])) for child in node.children)
-            for at in node.own_blocks():
-                self.text_keys[at] = _key(page.blocks[at].text, self.slot_keys[node])
-        self.layout = _key(str(sorted(set(self.slot_keys.values()))), 1)
-
-    def keys(self) -> list[int]:
-        return list(dict.fromkeys([*self.slot_keys.values(), *self.text_keys]))
-
-
-@dataclass(eq=False, slots=True)
-class _Slot:
-    """A node of the wrapper, with the texts that the pages have there.
-
-    ``headed`` and ``extent`` tell whether the subtree that first filled it has a headline, and its characters.
-    """
-
-    label: str
-    headed: bool = False
-    extent: int = 0
-    children: list[_Slot] = field(default_factory=list)
-    texts: Counter = field(default_factory=Counter)
-    n_pages: int = 0
-    n_chars: int = 0
-    novel_chars: float = 0.0
-
-    def varying(self) -> float:
-        """The characters that vary here on a typical page, once all pages are merged."""
-        return self.novel_chars / self.n_pages
-
-
-class _AlignedPage:
-    """A page whose tree has been merged into a wrapper."""
-
-    def __init__(self, page: _KeyedPage, wrapper: _Slot, counts: Mapping[int, int]):
-        self.blocks, self._paths = page.blocks, list(page.root.paths())
-        self._page, self._counts = page, counts
-        # 1 for a text that one page of the host has in its place, falling to nearly 0 for one that many have.
-        self._novelty = [counts.get(key, 1) ** -2 for key in page.text_keys]
-        self._own = {path[-1]: list(path[-1].own_blocks()) for path in self._paths}
-        self._chars = {node: sum(len(self.blocks[at].text) for at in own) for node, own in self._own.items()}
-        self._slots: dict[Node, _Slot] = {}
-        self._holders = {at: node for node, own in self._own.items() for at in own}
-        self._merge(wrapper, page.root, self._match(wrapper, page.root)[1])
-
-    def witnesses(self, at: int) -> Iterator[tuple[Hashable, int, int]]:
-        """A block's slot in the cohort, the host and the layout, each with its pages of this text and of any."""
-        node = self._holders[at]
-        slot, slot_key, text_key = self._slots[node], self._page.slot_keys[node], self._page.text_keys[at]
-        yield slot, slot.texts[self.blocks[at].text], slot.n_pages
-        for scope in (0, self._page.layout):
-            yield slot_key ^ scope, self._counts.get(text_key ^ scope, 1), self._counts.get(slot_key ^ scope, 1)
-
-    def constant_in(self, at: int) -> list[Hashable]:
-        """Those of a block's slots in which nearly all pages have its text."""
-        return [slot for slot, n, n_pages in self.witnesses(at) if n >= max(_MIN_WITNESSES, _TEMPLATE_SHARE * n_pages)]
-
-    def article(self) -> list[int]:
-        """The blocks of the article, without the lists of links or of comments inside it."""
-        *above, body = self._body()
-        parts = self._parts(above[-1], body) if above else [body]
-        chosen, first = {at for part in parts for at in range(part.start, part.end)}, parts[0]
-        if above and chosen and body.tag != "article" and not self._is_headed(first):
-            # A headline just outside the body belongs to it, as does a lead between the two.
-            for headline in self._headlines(above[-1].start, first.start)[-1:]:
-                if self._novelty[headline] == 1 or len(above) > 1:
-                    chosen.update(range(headline, first.start if len(above) > 1 else headline + 1))
-        for *_, node in self._paths:
-            if node is not body and node not in above and (self._is_menu(node) or self._is_thread(node, body)):
-                chosen.difference_update(range(node.start, node.end))
-        if not above:
-            chosen = {at for at in chosen if self.blocks[at].tag not in ("div", "body") or not self._is_linked(at)}
-        return sorted(chosen)
-
-    def _match(self, slot: _Slot, node: Node) -> tuple[float, dict]:
-        """The weight of the alignment of two trees, and the children that it pairs."""
-        typical, size = slot.n_chars / max(slot.n_pages, 1) + 1, self._chars[node] + 1
-        familiar = any(self.blocks[at].text in slot.texts for at in self._own[node][:1])
-        few = len(slot.children) * len(node.children) <= _MAX_TRIALS
-        weight, pairs = self._pair_in_order(slot, node) if few else self._pair_by_extent(slot, node)
-        return weight + 1 + familiar + min(typical, size) / max(typical, size), pairs
-
-    def _pair_in_order(self, slot: _Slot, node: Node) -> tuple[float, dict]:
-        """Simple tree matching: the best alignment of the children that keeps their order."""
-        best = [(0.0, None)] * (len(node.children) + 1)
-        for child_slot in slot.children:
-            previous, best = best, best[:1]
-            for place, child in enumerate(node.children):
-                option = previous[place + 1] if previous[place + 1][0] >= best[-1][0] else best[-1]
-                if child.label == child_slot.label:
-                    weight, below = self._match(child_slot, child)
-                    if previous[place][0] + weight > option[0]:
-                        option = previous[place][0] + weight, (child, (child_slot, below), previous[place][1])
-                best.append(option)
-        (weight, chain), pairs = best[-1], {}
-        while chain:
-            child, pairs[child], chain = chain
-        return weight, pairs
-
-    def _pair_by_extent(self, slot: _Slot, node: Node) -> tuple[float, dict]:
-        """Pair each child with a slot of its own kind, the longest with the longest."""
-        free, weight, pairs = defaultdict(list), 0.0, {}
-        for child_slot in sorted(slot.children, key=lambda one: one.extent):
-            free[child_slot.label, child_slot.headed].append(child_slot)
-        for child in sorted(node.children, key=self._extent)[::-1]:
-            if alike := free[child.label, self._is_headed(child)]:
-                child_weight, below = self._match(alike[-1], child)
-                weight, pairs[child] = weight + child_weight, (alike.pop(), below)
-        return weight, pairs
-
-    def _merge(self, slot: _Slot, node: Node, pairs: dict) -> None:
-        """Count the node's texts in its slot, and give each child that matched nothing a new slot in its place."""
-        self._slots[node] = slot
-        slot.n_pages += 1
-        slot.n_chars += self._chars[node]
-        slot.texts.update({self.blocks[at].text for at in self._own[node]})
-        slot.novel_chars += sum({self.blocks[at].text: self._novel_chars(at) for at in self._own[node]}.values())
-        added, last_matched = defaultdict(list), None
-        for child in node.children:
-            if child in pairs:
-                child_slot, below = pairs[child]
-                last_matched = child_slot
-            else:
-                child_slot, below = _Slot(child.label, self._is_headed(child), self._extent(child)), {}
-                added[last_matched].append(child_slot)
-            self._merge(child_slot, child, below)
-        if added:
-            slot.children = added[None] + [one for old in slot.children for one in (old, *added.get(old, ()))]
-
-    def _body(self) -> tuple[Node, ...]:
-        """The way down to the node that holds the article."""
-        paths = [path for path in self._paths if any(node.tag == "main" for node in path)] or self._paths
-        path = max(paths, key=lambda path: self._promise(path[-1]))
-        if self._is_table_entry(path):
-            path = path[:-2]
-        while len(path) > 1 and self._is_fragment(*path[-2:]):
-            path = path[:-1]
-        for depth, node in enumerate(path):
-            if node.tag == "article":
-                return path[: depth + 1]
-        # Teasers are marked as articles too, so the mark is worth nothing against a story that has the headline.
-        articles = [other for other in paths if other[-1].tag == "article"]
-        marked = {at for *_, node in articles for at in range(node.start, node.end)}
-        unmarked = [at for at in range(path[-1].start, path[-1].end) if at not in marked]
-        bonus = 1 if any(self.blocks[at].tag == "h1" for at in unmarked) else _ARTICLE_BONUS
-        declared = max(articles, key=self._whole_weight, default=path)
-        return declared if bonus * self._whole_weight(declared) >= self._weight(unmarked) else path
-
-    def _parts(self, parent: Node, body: Node) -> list[Node]:
-        """The body and the siblings in which the same story begins or goes on, in page order."""
-        stories, previous, novelty = [], None, max(self._novelty[body.start : body.end], default=1)
-        for node in parent.children:
-            if node is body or (node.label == body.label and self._is_prose(node, novelty)):
-                if stories and self._continues(stories[-1], node, node.after_advert or previous is not stories[-1][-1]):
-                    stories[-1].append(node)
-                else:
-                    stories.append([node])
-            previous = node
-        return next(story for story in stories if body in story)
-
-    def _is_prose(self, node: Node, novelty: float) -> bool:
-        """Whether a node has paragraphs of about the story's ``novelty``, and no opening link as a teaser has."""
-        blocks = range(node.start, node.end) if node.tag == "article" else self._own[node]
-        paragraphs = [at for at in blocks if self.blocks[at].tag == "p"]
-        if not paragraphs or (self._is_linked(node.start) and not self._is_headed(node)):
-            return False
-        varying = sum(self.blocks[at].unlinked for at in paragraphs if self._novelty[at] > novelty / _MIN_WITNESSES**2)
-        return 2 * varying > sum(len(self.blocks[at].text) for at in paragraphs)
-
-    def _continues(self, story: list[Node], node: Node, interrupted: bool) -> bool:
-        """Whether prose goes on with a story. One paragraph straight after a whole story is taken for a comment."""
-        gap = range(story[-1].end, node.start)
-        if node.tag in ("td", "th") or self._headlines(gap.start, node.end):
-            return False
-        if node.tag == "article" or not self._is_headed(story[0]):
-            return True
-        if any(self.blocks[at].tag in _HEADINGS for at in gap):
-            return False
-        if sum(self.blocks[at].unlinked for at in gap) > self._extent(story[-1]) + self._extent(node):
-            return False
-        paragraphs = [at for at in self._own[node] if self.blocks[at].tag == "p"]
-        # Only other pages can show that the paragraphs are no footer.
-        witnessed = any(n_pages >= _MIN_WITNESSES for *_, n_pages in self.witnesses(paragraphs[0]))
-        return interrupted or bool(gap) or (len(paragraphs) > 1 and witnessed)
-
-    def _whole_weight(self, path: tuple[Node, ...]) -> float:
-        return self._weight(range(path[-1].start, path[-1].end))
-
-    def _promise(self, node: Node) -> float:
-        """What varies in the node's own text, on this page and across the cohort alike."""
-        own, typical = self._own[node], self._slots[node].varying()
-        if all(map(self.constant_in, own)) and not self._is_headed(node):
-            # Template takes no credit for the stories that other layouts have in the same slot.
-            typical = min(typical, sum(map(self._novel_chars, own)) / self._slots[node].n_pages)
-        return math.sqrt(self._weight(own) * typical)
-
-    def _novel_chars(self, at: int) -> float:
-        return len(self.blocks[at].text) * self._novelty[at]
-
-    def _weight(self, blocks: Sequence[int]) -> float:
-        varying = sum(self.blocks[at].unlinked * self._novelty[at] for at in blocks)
-        headed = len(blocks) > 1 and any(self.blocks[at].tag == "h1" for at in blocks)
-        return varying * (_HEADLINE_BONUS**2 if headed else 1)
-
-    def _is_fragment(self, parent: Node, node: Node) -> bool:
-        """Whether the node is only a part of the running text of its parent, such as a list or a section."""
-        if node.tag in _PARTS_OF_PROSE:
-            return True
-        if parent.tag != "body" and {"h1", "p"} <= {self.blocks[at].tag for at in self._own[parent]}:
-            return True
-        named = node.tag == "section" or node.label != node.tag
-        one_of_several = named and sum(sibling.label == node.label for sibling in parent.children) > 1
-        # Paragraphs that are never closed come out nested in one another.
-        nested = parent.children == [node] and (parent.label, parent.end) == (node.label, node.end)
-        unclosed = nested and self._weight(self._own[parent]) >= self._chars[parent]
-        return (one_of_several or unclosed) and not self._headlines(node.start, node.end)
-
-    def _is_table_entry(self, path: tuple[Node, ...]) -> bool:
-        """Whether the way ends in a cell that has no headline and only a lesser part of what varies in its table."""
-        in_table = [node.tag for node in path[-3:-1]] == ["table", "tr"] and len(path[-3].children) > 1
-        return in_table and not self._is_headed(path[-1]) and 2 * self._varying(path[-1]) < self._varying(path[-3])
-
-    def _varying(self, node: Node) -> float:
-        return sum(self._weight([at]) for at in range(node.start, node.end))
-
-    def _extent(self, node: Node) -> int:
-        return sum(len(block.text) for block in self.blocks[node.start : node.end])
-
-    def _is_headed(self, node: Node) -> bool:
-        return bool(self._headlines(node.start, node.end))
-
-    def _headlines(self, start: int, end: int) -> list[int]:
-        return [at for at in range(start, end) if self.blocks[at].tag == "h1"]
-
-    def _is_linked(self, at: int) -> bool:
-        return self.blocks[at].unlinked < 0.3 * len(self.blocks[at].text)
-
-    def _is_menu(self, node: Node) -> bool:
-        n_linked = sum(map(self._is_linked, range(node.start, node.end)))
-        return node.tag not in ("td", "th", "tr") and n_linked >= max(2, node.end - node.start - 1)
-
-    def _is_thread(self, node: Node, body: Node) -> bool:
-        """Whether the node closes the article with a constant heading and then only records, such as name and text."""
-        own, records = self._own[node], node.children
-        if not (body.start + 1 < node.start and node.end == body.end and own == [node.start] and records):
-            return False
-        alike = all(one.label == records[0].label and one.tag == "div" and one.end > one.start + 1 for one in records)
-        signed = all(self.blocks[one.start].tag != "p" for one in records if one.end > one.start)
-        return alike and signed and bool(self.constant_in(node.start))
+def _parsed(htmls: pa.Array) -> Iterator[KeyedPage]:
+    return (KeyedPage(parse_page((html.as_py() or b"").decode(errors="replace"))) for html in htmls)
