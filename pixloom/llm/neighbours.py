@@ -1,17 +1,15 @@
-"""Inner-product search over randomly rotated one-bit codes (Gao and Long, 2024).
+"""Inner-product search over blocks of near vectors with one-bit codes (``bit_codes``).
 
-A block of the index holds its vectors' directions from their centroid as the signs of a random rotation. Two
-scalars for each vector turn the product of a query with those signs into an unbiased estimate with an error
-bound. Only the vectors whose bound reaches a query's best so far are multiplied exactly.
+A query first searches its home, the block whose centroid scores best, and the k-th score there becomes its bar. Then
+it meets all other blocks. It skips each one whose centroid and radius cannot reach the bar. In the others, only the
+vectors whose estimate and error bound reach the bar are multiplied exactly, and only those that beat it are shuffled.
 
-Every block meets every query, so the work grows with rows times queries. The index is not shuffled and the
-queries are not broadcast: each task reads them from shared storage, a bounded block at a time, and takes them
-through several blocks of the index, so that the best of one set the bar for the next.
+The queries are not broadcast: each task reads them from shared storage, a bounded number at a time. Where vectors
+have no clusters no block can be skipped, and the estimates then grow with rows times queries.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterator
 
@@ -22,47 +20,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pixloom.kernels.arrow import to_matrix
-from pixloom.llm.arrays import run_starts
+from pixloom.llm.arrays import Grouping, run_starts
+from pixloom.llm.bit_codes import BLOCK, CodedBlock, best_of_each, encode
 from pixloom.llm.tasks import QuerySet, prepare
-
-_BLOCK_VALUES = 1 << 19
-_QUERIES_PER_BLOCK = 256
-_BLOCKS_PER_PASS = 8
-_PAIRS_PER_STEP = 1 << 12
-# Allows for the rounding of estimates, which are taken in single precision.
-_SLACK = 1e-5
-_BLOCK = pa.schema(
-    {
-        "seed": pa.int64(),
-        "centroid": pa.list_(pa.float64()),
-        "ids": pa.list_(pa.int64()),
-        "codes": pa.binary(),
-        "radii": pa.list_(pa.float64()),
-        "alignments": pa.list_(pa.float64()),
-        "vectors": pa.list_(pa.float64()),
-    }
-)
+from pixloom.llm.vectors import by_length
+from pixloom.runtime import share
+from pixloom.storage import materialize, scratch_path
+
+_BLOCK_ROWS, _BLOCK_VALUES, _PASS_VALUES = 1 << 13, 1 << 19, 1 << 23
+_QUERIES_PER_READ, _QUERIES_PER_STEP = 4096, 256
+_SAMPLE_ROWS_PER_CELL, _LLOYD_STEPS = 32, 5
+# Spark reads thousands of rows at a time, but never more than a row group. Blocks are megabytes each.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(1 << 23),
+    "parquet.page.size.row.check.min": "1",
+}
 _NONE_FOUND = pa.record_batch({"query": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "score": np.zeros(0)})
 
 
 def build_index(
-    vectors: DataFrame, min_bits: int = 256, seed: int = 42, vec_id: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame,
+    min_bits: int = 256,
+    cell_rows: int = 2048,
+    sample_values: int = 1 << 23,
+    seed: int = 42,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+    path: str | None = None,
 ) -> DataFrame:
-    """Encode every vector into a table of index blocks, which can be stored like any other.
+    """Encode every vector into a new table of index blocks, at ``path`` or in scratch space.
 
-    A code has one bit per component, and at least ``min_bits``: more bits give tighter bounds. Rows with a null
-    id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part.
+    Vectors are first sorted into cells of about ``cell_rows``, and a large cell is cut into many blocks. The cells
+    are fitted to a sample of the commonest length, of at most ``sample_values`` numbers. They only affect how much
+    a search can skip. A code has one bit per component, and at least ``min_bits``: more bits give tighter bounds.
+    Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, matrix in _by_length(batch):
-                n_blocks = min(-(-matrix.size // _BLOCK_VALUES), len(ids))
-                for block in zip(np.array_split(ids, n_blocks), np.array_split(matrix, n_blocks), strict=True):
-                    yield _encode(*block, min_bits, seed)
+    def encode_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, matrix in itertools.chain.from_iterable(map(by_length, batches)):
+            ids, most = rows["id"].to_numpy(), min(_BLOCK_ROWS, max(_BLOCK_VALUES // matrix.shape[1], 1))
+            for start, end in itertools.pairwise([*np.flatnonzero(run_starts(rows["cell"].to_numpy())), len(rows)]):
+                for block in np.array_split(np.arange(start, end), -((start - end) // most)):
+                    yield encode(ids[block], matrix[block], min_bits, seed)
 
-    prepare(vectors.sparkSession)
-    return _usable(vectors, vec_id, vector).mapInArrow(encode, from_arrow_schema(_BLOCK))
+    spark = vectors.sparkSession
+    prepare(spark)
+    in_cells = _sort_into_cells(_usable(vectors, vec_id, vector), cell_rows, sample_values)
+    blocks = in_cells.mapInArrow(encode_cells, from_arrow_schema(BLOCK)).withColumn("block", F.xxhash64("ids", "centroid"))
+    path = path or scratch_path(spark, "index")
+    blocks.write.options(**_LARGE_ROWS).parquet(path)
+    return spark.read.schema(blocks.schema).parquet(path)
 
 
 def search(
@@ -82,102 +91,111 @@ def search(
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    asked = QuerySet(_usable(queries, vec_id, vector).distinct(), _QUERIES_PER_BLOCK)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-        for some in itertools.batched(rows, _BLOCKS_PER_PASS):
-            yield from _search_blocks([_Block(row, confidence) for row in some], asked, k)
-
     prepare(index.sparkSession)
-    found = index.mapInArrow(scan, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    asked = _usable(queries, vec_id, vector).distinct()
+    asked = materialize(asked.join(_homes(index, asked), "id"), "queries")
+
+    def scan(barred: DataFrame, at_home: bool) -> DataFrame:
+        stored = QuerySet(barred, _QUERIES_PER_READ)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for blocks in _passes(batches, confidence):
+                for rows, matrix in itertools.chain.from_iterable(map(by_length, stored)):
+                    yield search_blocks(blocks, rows, matrix, k, at_home)
+
+        return index.mapInArrow(run, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+
+    near_home = materialize(_ranked(scan(asked.withColumn("bar", F.lit(-np.inf)), at_home=True), k), "found")
+    bars = near_home.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+    elsewhere = scan(asked.join(bars, "id", "left").fillna({"bar": -np.inf}), at_home=False)
+    return _ranked(near_home.drop("rank").union(elsewhere), k)
+
+
+def search_blocks(
+    blocks: list[tuple[int, CodedBlock]], asked: pa.RecordBatch, queries: np.ndarray, k: int, at_home: bool
+) -> pa.RecordBatch:
+    """The ``k`` best of some blocks that reach each query's ``bar``, in its ``home`` or in the others."""
+    ids, homes, bars, best = asked["id"].to_numpy(), asked["home"].to_numpy(), asked["bar"].to_numpy().copy(), _NONE_FOUND
+    for name, block in blocks:
+        if queries.shape[1] == len(block.centroid):
+            hopeful, found = np.flatnonzero(((homes == name) == at_home) & (block.ceilings(queries) >= bars)), []
+            for start in range(0, len(hopeful), _QUERIES_PER_STEP):
+                some = hopeful[start : start + _QUERIES_PER_STEP]
+                near = block.nearest(ids[some], queries[some], k, bars[some])
+                found.append(near.set_column(0, "query", pa.array(some).take(near["query"])))
+            if any(map(len, found)):
+                best = best_of_each(pa.concat_batches([best, *found]), k)
+                query, scores = best["query"].to_numpy(), best["score"].to_numpy()
+                last = np.flatnonzero(np.arange(len(query)) - np.searchsorted(query, query) == k - 1)
+                bars[query[last]] = scores[last]
+    return pa.record_batch({"query_id": ids[best["query"].to_numpy()], "vec_id": best["id"], "score": best["score"]})
+
+
+def _passes(batches: Iterator[pa.RecordBatch], confidence: float) -> Iterator[list[tuple[int, CodedBlock]]]:
+    """As many blocks at a time as a task may hold. The best of one raise the bar for the next."""
+    blocks, n_values = [], 0
+    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        blocks.append((row["block"][0].as_py(), CodedBlock(row, confidence)))
+        n_values += row.nbytes // 8
+        if n_values >= _PASS_VALUES:
+            yield blocks
+            blocks, n_values = [], 0
+    if blocks:
+        yield blocks
+
+
+def _homes(index: DataFrame, queries: DataFrame) -> DataFrame:
+    """The ``home`` block of each query ``id`` that has any block of its length."""
+    stored = QuerySet(queries, _QUERIES_PER_STEP)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks, centroids in itertools.chain.from_iterable(map(by_length, batches)):
+            for rows, matrix in itertools.chain.from_iterable(map(by_length, stored)):
+                if matrix.shape[1] == centroids.shape[1]:
+                    scores = matrix @ centroids.T
+                    home = blocks["block"].take(scores.argmax(axis=1))
+                    yield pa.record_batch({"id": rows["id"], "score": scores.max(axis=1), "home": home})
+
+    offers = index.select("block", F.col("centroid").alias("vector")).mapInArrow(run, "id LONG, score DOUBLE, home LONG")
+    return offers.groupBy("id").agg(F.max(F.struct("score", "home"))["home"].alias("home"))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
-def _search_blocks(blocks: list[_Block], asked: QuerySet, k: int) -> Iterator[pa.RecordBatch]:
-    """The ``k`` best of some blocks for every query."""
-    for ids, matrix in itertools.chain.from_iterable(map(_by_length, asked)):
-        best = _NONE_FOUND
-        for block in blocks:
-            if matrix.shape[1] == len(block.centroid):
-                best = block.nearest(ids, matrix, k, best)
-        yield best.set_column(0, "query_id", pa.array(ids).take(best["query"]))
-
-
-class _Block:
-    """One block of the index, ready for queries. Estimates are in units of its largest radius."""
-
-    def __init__(self, row: pa.RecordBatch, confidence: float):
-        names = "centroid", "ids", "radii", "alignments", "vectors"
-        self.centroid, self.ids, radii, alignments, vectors = (row[name].flatten().to_numpy() for name in names)
-        self.vectors = vectors.reshape(len(self.ids), -1)
-        bits = np.unpackbits(np.frombuffer(row["codes"][0].as_py(), np.uint8)).reshape(len(self.ids), -1)
-        n_bits = bits.shape[1]
-        self.signs = 2 * bits.astype(np.float32) - 1
-        self.rotation = _rotation(len(self.centroid), n_bits, row["seed"][0].as_py())
-        self.unit = max(radii.max(), _SLACK * np.linalg.norm(self.centroid))
-        self.factors = (radii / self.unit / alignments / np.sqrt(n_bits)).astype(np.float32)
-        deviations = radii / self.unit * np.sqrt(np.maximum(alignments**-2 - 1, 0) / (n_bits - 1))
-        self.errors = (confidence * deviations + _SLACK).astype(np.float32)
-
-    def nearest(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, so_far: pa.RecordBatch = _NONE_FOUND
-    ) -> pa.RecordBatch:
-        """For the position of each ``query``, the ``k`` best of this block and those found ``so_far``, in order."""
-        lengths = np.linalg.norm(queries, axis=1)
-        estimates = (queries / lengths[:, None] @ self.rotation).astype(np.float32) @ self.signs.T
-        estimates *= self.factors
-        others = query_ids[:, None] != self.ids
-        estimates[~others] = -np.inf
-
-        def may_reach(scores: np.ndarray) -> np.ndarray:
-            bar = (scores - queries @ self.centroid) / lengths / self.unit
-            return estimates + self.errors >= bar.astype(np.float32)[:, None]
-
-        chosen = others
-        if len(so_far) == k * len(queries):
-            chosen = may_reach(so_far["score"].to_numpy()[k - 1 :: k])
-        elif len(self.ids) > 2 * k:
-            # The exact scores of the most promising vectors set the first bar.
-            promising = np.argpartition(estimates, -2 * k, axis=1)[:, -2 * k :]
-            pairs = np.repeat(np.arange(len(queries)), 2 * k), promising.ravel()
-            scores = np.where(others[pairs], self._scores(queries, *pairs), -np.inf).reshape(-1, 2 * k)
-            chosen = may_reach(np.sort(scores, axis=1)[:, k])
-            chosen[pairs] = True
-
-        query, row = np.divmod(np.flatnonzero(chosen & others), len(self.ids))
-        found = query, self.ids[row], self._scores(queries, query, row)
-        query, ids, scores = map(np.append, found, (column.to_numpy() for column in so_far.columns))
-        order = np.lexsort((ids, -scores, query))
-        place = np.arange(len(order))
-        best = order[place - np.maximum.accumulate(place * run_starts(query[order])) < k]
-        return pa.record_batch({"query": query[best], "id": ids[best], "score": scores[best]})
-
-    def _scores(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(query))
-        for start in range(0, len(query), _PAIRS_PER_STEP):
-            some = slice(start, start + _PAIRS_PER_STEP)
-            scores[some] = (queries[query[some]] * self.vectors[row[some]]).sum(axis=1)
-        return scores
-
-
-def _encode(ids: np.ndarray, vectors: np.ndarray, min_bits: int, seed: int) -> pa.RecordBatch:
-    n_bits = -(-max(min_bits, vectors.shape[1]) // 8) * 8
-    centroid = vectors.mean(axis=0)
-    rotated = (vectors - centroid) @ _rotation(vectors.shape[1], n_bits, seed)
-    radii = np.linalg.norm(rotated, axis=1)
-    # The cosine between a direction and its code. A vector at the centroid is represented exactly.
-    alignments = np.divide(np.abs(rotated).sum(axis=1), radii * np.sqrt(n_bits), np.ones(len(ids)), where=radii > 0)
-    fields = seed, centroid, ids, np.packbits(rotated > 0).tobytes(), radii, alignments, vectors.ravel()
-    return pa.record_batch([[field] for field in fields], schema=_BLOCK)
-
-
-@functools.lru_cache(maxsize=8)
-def _rotation(length: int, n_bits: int, seed: int) -> np.ndarray:
-    """Random orthonormal rows, which turn a vector into ``n_bits`` components and keep inner products."""
-    basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((n_bits, length)))
-    return (basis * np.sign(np.diag(triangle))).T
+def _sort_into_cells(rows: DataFrame, cell_rows: int, sample_values: int) -> DataFrame:
+    commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length, n_rows = commonest or (1, 0)
+    n_cells = min(n_rows // cell_rows, sample_values // length // _SAMPLE_ROWS_PER_CELL)
+    if n_cells < 2:
+        return rows.withColumn("cell", F.lit(0))
+    sample = rows.filter(F.size("vector") == length).orderBy(F.xxhash64("id", "vector"))
+    sample = sample.limit(n_cells * _SAMPLE_ROWS_PER_CELL).toArrow()["vector"]
+    shared = share(rows.sparkSession, _fit_cells(to_matrix(sample, length), n_cells))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alike, matrix in itertools.chain.from_iterable(map(by_length, batches)):
+            cells = _nearest_cells(matrix, shared.value) if matrix.shape[1] == length else np.full(len(alike), -1)
+            yield alike.append_column("cell", pa.array(cells))
+
+    # Unlike a repartitioning, a rebalancing splits a cell that holds too much for one task.
+    placed = rows.mapInArrow(place, "id BIGINT, vector ARRAY<DOUBLE>, cell BIGINT")
+    return placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+
+
+def _fit_cells(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    centres = sample[:n_cells].copy()
+    for _ in range(_LLOYD_STEPS):
+        cells = Grouping([_nearest_cells(sample, centres)])
+        centres[cells.keys[0]] = cells.reduce(np.add, sample) / cells.reduce(np.add, np.ones((len(sample), 1)))
+    return centres
+
+
+def _nearest_cells(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    halves, steps = np.square(centres).sum(axis=1) / 2, range(_QUERIES_PER_STEP, len(vectors), _QUERIES_PER_STEP)
+    return np.concatenate([(some @ centres.T - halves).argmax(axis=1) for some in np.split(vectors, steps)])
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -186,11 +204,3 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     whole = F.size(F.array_compact("vector")) == F.size("vector")
     return typed.filter(F.col("id").isNotNull() & whole & (largest > 0) & (largest < float("inf")))
-
-
-def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and the matrix of the vectors of each length."""
-    lengths = rows["vector"].value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        alike = rows.filter(lengths == length)
-        yield alike["id"].to_numpy(), to_matrix(alike["vector"], length)

@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pixloom.llm import neighbours, queries
+from pixloom.llm import bit_codes, neighbours, queries
+from pixloom.llm.vectors import as_vectors
 from pixloom.runtime import small_table
 from tests.comparing import assert_same_rows, stored_rows
 from tests.llm.corpora import with_clashes
@@ -24,10 +26,10 @@ def test_query_has_exact_scores_and_high_recall(spark, data_dir):
 
 def test_error_bounds_spare_most_exact_products(monkeypatch):
     vectors = np.random.default_rng(0).standard_normal((8000, 64)) + 3
-    block = neighbours._Block(neighbours._encode(np.arange(8000), vectors, 256, 42), 2.5)
-    exact, n_pairs = block._scores, []
-    monkeypatch.setattr(block, "_scores", lambda *pairs: n_pairs.append(len(pairs[1])) or exact(*pairs))
-    found = block.nearest(np.full(50, -1), vectors[:50], 20)["id"].to_numpy().reshape(50, 20)
+    block = bit_codes.CodedBlock(bit_codes.encode(np.arange(8000), vectors, 256, 42), 2.5)
+    exact, n_pairs = block.scores, []
+    monkeypatch.setattr(block, "scores", lambda *pairs: n_pairs.append(len(pairs[1])) or exact(*pairs))
+    found = block.nearest(np.full(50, -1), vectors[:50], 20, np.full(50, -np.inf))["id"].to_numpy().reshape(50, 20)
     assert np.mean(found == np.argsort(-vectors[:50] @ vectors.T)[:, :20]) > 0.97
     assert sum(n_pairs) < 0.1 * 50 * 8000
 
@@ -48,6 +50,34 @@ def test_the_best_of_one_block_set_the_bar_for_the_next(spark, settings_of):
     assert np.mean(found.to_numpy().reshape(40, 20) == expected) > 0.97
 
 
+def test_most_blocks_of_clustered_vectors_are_skipped_at_high_recall(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = draw.standard_normal((30, 32))[draw.integers(30, size=100_000)] + draw.normal(0, 0.2, (100_000, 32))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(100_000), "embedding": as_vectors(vectors)}))
+    n_met = spark.sparkContext.accumulator(0)
+
+    class CountingBlock(bit_codes.CodedBlock):
+        def nearest(self, query_ids, *others):
+            n_met.add(len(query_ids))
+            return super().nearest(query_ids, *others)
+
+    def passes(batches, confidence):
+        rows = [batch[at : at + 1] for batch in batches for at in range(len(batch))]
+        yield [(row["block"][0].as_py(), CountingBlock(row, confidence)) for row in rows]
+
+    monkeypatch.setattr(neighbours, "_passes", passes)
+    index = neighbours.build_index(table)
+    found = neighbours.search(index, table.filter("vec_id % 20 = 0")).toArrow().sort_by("query_id")
+    assert 5000 <= n_met.value < 0.3 * 5000 * index.count()
+
+    n_right = 0
+    for query, own in zip(range(0, 100_000, 20), found["vec_id"].to_numpy().reshape(5000, 20), strict=True):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        n_right += (scores[own] >= np.partition(scores, -20)[-20]).sum()
+    assert n_right >= 0.98 * len(found)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(1, [1.0, 0.0]), (2, [2.0**100, 1.0]), (2, [2.0**100, 1.0]), (3, [1.0]), (4, [-2.0]), (None, [9.0, 9.0])]
