@@ -2,10 +2,14 @@
 
 A word that any language knows costs each language its negative log frequency there, or a penalty. Any other
 word costs the mean over its longest character n-grams that any language knows. The cheapest language wins.
+
+A model is a stored table. One whose measured size is small is copied to the executors, and the texts are then not
+shuffled. A model of any other size is joined with the texts' words, to the same effect.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,62 +19,40 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixloom.llm.arrays import Texts, Words, as_structs, owners, ranges
+from pixloom.llm.arrays import Grouping, as_lists, as_structs, owners
+from pixloom.llm.language_costs import UNDETERMINED, CostTables, features_of, have_letters, words_of
 from pixloom.llm.tasks import prepare, text_function, text_ranges, unused_name
-from pixloom.runtime import parallelism, share, small_table
+from pixloom.operators.joins import lookup
+from pixloom.runtime import parallelism, share
+from pixloom.storage import materialize, scratch_path, temporary_table, write_table
 
-UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+MAX_SHARED_BYTES = 64 << 20
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _TEXT_BYTES = 1 << 21
+_ENTRY_BYTES = 20
+# Joined costs are added in fixed point, which makes their sums the same in any order.
+_COST_UNIT = 1 << 30
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Known words and their costs, and then the same for n-grams of 1, 2, ... characters.
+    """A table with the ``cost`` of each ``feature`` in each ``lang`` that has it. To others it costs the ``penalty``.
 
-    For each size and language, ``costs`` holds the places in ``features`` of those that the language has, and what
-    each costs there. Any other feature costs it the ``penalty``.
+    Features of ``size`` 0 are words, and the others are n-grams of up to ``max_characters``.
     """
 
-    languages: list[str]
-    features: list[pa.Array]
-    costs: list[list[tuple[np.ndarray, np.ndarray]]]
-    penalty: float
-
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The ``lang`` of some valid UTF-8 texts and its ``score``."""
-        if not self.languages:
-            return as_structs(lang=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
-        words = _words(texts)
-        text_of = owners(words.offsets)
-        costs = [np.bincount(text_of, cost[words.ids], len(texts)) for cost in self._word_costs(words.vocabulary)]
-        costs = np.array(costs, float)
-        # Words are far from independent, so their evidence counts by the root of their number.
-        gaps = (costs.min(axis=0) - costs) / np.sqrt(np.maximum(np.diff(words.offsets), 1))
-        lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        best = np.where(lettered, costs.argmin(axis=0), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return as_structs(lang=names.take(best), score=lettered / (10**gaps).sum(axis=0))
-
-    def _word_costs(self, words: pa.Array) -> np.ndarray:
-        """A row for each language and a column for each word. A word of unknown characters costs nothing."""
-        costs, waiting = np.zeros((len(self.languages), len(words)), np.float32), np.arange(len(words))
-        for size in (0, *range(len(self.features) - 1, 0, -1)):
-            if not len(waiting):
-                break
-            features, word = _features(words.take(waiting), size)
-            found = pc.index_in(features, self.features[size]).fill_null(-1).to_numpy()
-            word, found = word[found >= 0], found[found >= 0]
-            n_found = np.bincount(word, minlength=len(waiting))
-            cost = np.full(len(self.features[size]), self.penalty, np.float32)
-            for total, (known, known_costs) in zip(costs, self.costs[size], strict=True):
-                cost[known] = known_costs
-                total[waiting] = np.bincount(word, cost[found], len(waiting)) / np.maximum(n_found, 1)
-                cost[known] = self.penalty
-            waiting = waiting[n_found == 0]
-        return costs
+    costs: DataFrame
+    max_characters: int = 5
+    penalty: float = 7.0
+
+    @functools.cached_property
+    def n_bytes(self) -> int:
+        """About what the table takes in memory, and 0 if it is empty."""
+        return self.costs.agg(F.sum(F.length("feature") + F.octet_length("lang") + _ENTRY_BYTES)).first()[0] or 0
+
+    def in_memory(self) -> CostTables:
+        """The whole table, collected. Look at ``n_bytes`` first."""
+        return CostTables(self.costs.toArrow(), self.max_characters, self.penalty)
 
 
 def fit_languages(
@@ -80,11 +62,12 @@ def fit_languages(
     penalty: float = 7.0,
     text: str = "text",
     lang: str = "lang",
+    path: str | None = None,
 ) -> LanguageModel:
     """Learn from whole labelled texts: up to ``texts_per_language`` distinct ones of each, chosen by their hash.
 
-    Every word and n-gram of those texts is kept, however many languages there are. Rows with a null text or label
-    are ignored, and repeated texts count once. Over ``MAX_LANGUAGES`` labels are an error.
+    Every word and n-gram of those texts is kept, however many languages there are. The costs are written as a new table
+    to ``path`` or to scratch space. Rows with a null text or label are ignored, and repeated texts count once.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.make_valid_utf8(text).alias("text")).dropna()
     sample = _sample(labelled, texts_per_language)
@@ -96,34 +79,32 @@ def fit_languages(
                 for some in text_ranges(texts, _TEXT_BYTES):
                     yield from _count_features(texts[some], language, max_characters)
 
-    prepare(docs.sparkSession)
-    counts = sample.mapInArrow(count, "lang STRING, size BIGINT, feature BINARY, n DOUBLE")
-    counts = counts.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n"))
-    kind = Window.partitionBy("lang", "size")
-    cost = F.least(-F.log10(F.col("n") / F.sum("n").over(kind)), F.lit(penalty))
-    learned = counts.select("lang", "size", "feature", cost.cast("float").alias("cost")).toArrow()
+    spark, kind = docs.sparkSession, ["lang", "size"]
+    prepare(spark)
+    counted = sample.mapInArrow(count, "lang STRING, size BIGINT, feature BINARY, n DOUBLE")
+    with temporary_table(spark, counted.groupBy(*kind, "feature").agg(F.sum("n").alias("n"))) as counts:
+        totals = materialize(counts.groupBy(kind).agg(F.sum("n").alias("total")), "totals")
+        cost = F.least(-F.log10(F.col("n") / F.col("total")), F.lit(penalty)).cast("float").alias("cost")
+        costs = lookup(counts, totals, kind, ["feature"], "inner").select(*kind, "feature", cost)
+        return LanguageModel(write_table(costs, path or scratch_path(spark, "languages")), max_characters, penalty)
 
-    languages = pa.array(sorted(learned["lang"].unique().to_pylist()), pa.string())
-    features, costs = [], []
-    for size in range(max_characters + 1):
-        entries = learned.filter(pc.field("size") == size)
-        coded = pc.dictionary_encode(entries["feature"].combine_chunks().cast(pa.large_binary()))
-        places, entry_costs = coded.indices.to_numpy(), entries["cost"].to_numpy()
-        language = pc.index_in(entries["lang"], languages).to_numpy()
-        ends = np.bincount(language, minlength=len(languages)).cumsum()
-        by_language = np.split(np.argsort(language, kind="stable"), ends)[:-1]
-        features.append(coded.dictionary)
-        costs.append([(places[own], entry_costs[own]) for own in by_language])
-    return LanguageModel(languages.to_pylist(), features, costs, penalty)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", output: str = "language") -> DataFrame:
+
+def identify_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    output: str = "language",
+    max_shared_bytes: int = MAX_SHARED_BYTES,
+) -> DataFrame:
     """Add a struct with the ``lang`` of each whole text, and as ``score`` its share of the belief, from 0 to 1.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is any text if the model has learned
-    nothing. Ties go to the language whose name sorts first. Equal texts get equal results.
+    nothing. Every word of a text counts, however long it is. Ties go to the language whose name sorts first. Equal
+    texts get equal results. A model beyond ``max_shared_bytes`` is joined rather than copied.
     """
-    shared = share(docs.sparkSession, model)
+    if model.n_bytes > max_shared_bytes:
+        return _identify_by_joins(docs, model, text, output)
+    shared = share(docs.sparkSession, model.in_memory())
     result = "STRUCT<lang STRING, score DOUBLE>"
     identify = text_function(docs.sparkSession, lambda texts: shared.value.identify(texts), result, _TEXT_BYTES)
     return docs.withColumn(output, identify(F.make_valid_utf8(text)))
@@ -134,55 +115,96 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     A model that has learned nothing has no grounds to reject a text that has a letter.
     """
-    if not model.languages:
+    if not model.n_bytes:
         return docs.filter(F.col(text).rlike(r"\p{L}"))
     name = unused_name(docs)
     score = F.col(name)["score"]
     return identify_languages(docs, model, text, name).filter((score > 0) & (score >= min_score)).drop(name)
 
 
+def _identify_by_joins(docs: DataFrame, model: LanguageModel, text: str, output: str) -> DataFrame:
+    """Add up for each text and language what its words save against the penalty, which is 0 for most pairs."""
+    spark, digest = docs.sparkSession, F.unhex(F.md5(text)).alias("digest")
+    bag_type = "STRUCT<n_words BIGINT, words ARRAY<STRUCT<word BINARY, n BIGINT>>>"
+    bag = text_function(spark, _word_bags, bag_type, _TEXT_BYTES)(F.make_valid_utf8(text)).alias("bag")
+    bags = docs.select(digest, bag).select("digest", "bag.*").filter("n_words > 0").dropDuplicates(["digest"])
+    bags = materialize(bags, "words")
+    words = bags.select("digest", F.inline("words"))
+    savings = materialize(_word_savings(words.select("word").distinct(), model), "savings")
+    saved = lookup(words, savings, ["word"], ["digest"], "inner").select("digest", "n", F.inline("savings"))
+    saved = saved.groupBy("digest", "lang").agg((-F.sum(F.col("n") * F.col("saving"))).alias("cost"))
+    ranked = saved.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("cost", "lang"))).alias("ranked"))
+
+    n_languages, first = model.costs.agg(F.count_distinct("lang"), F.min("lang")).first()
+    costs = F.coalesce("ranked.cost", F.array())
+    best, unit = F.zeroifnull(F.get(costs, 0)), F.sqrt("n_words") * _COST_UNIT
+    unranked = (n_languages - F.size(costs)) * F.pow(F.lit(10), best / unit)
+    belief = F.aggregate(costs, unranked, lambda total, cost: total + F.pow(F.lit(10), (best - cost) / unit))
+    lang = F.coalesce(F.get("ranked.lang", 0), F.lit(first)).alias("lang")
+    verdicts = bags.join(ranked, "digest", "left").select("digest", lang, (1 / belief).alias("score"))
+
+    rows = docs.select(F.struct("*").alias("row"), digest)
+    judged = lookup(rows, materialize(verdicts, "verdicts"), ["digest"], ["digest"])
+    judged = judged.fillna({"lang": UNDETERMINED, "score": 0.0})
+    return judged.select(F.col("row").withField(output, F.struct("lang", "score")).alias("row")).select("row.*")
+
+
+def _word_bags(texts: pa.Array) -> pa.Array:
+    """The distinct words of each text with their counts, and the number of all, which is 0 without a letter."""
+    words = words_of(texts)
+    pairs = Grouping([owners(words.offsets), words.ids])
+    text, word = pairs.keys
+    entries = as_structs(word=words.vocabulary.take(word), n=np.bincount(pairs.numbers()))
+    bags = as_lists(np.searchsorted(text, np.arange(len(texts) + 1)), entries)
+    return as_structs(n_words=np.diff(words.offsets) * have_letters(texts), words=bags)
+
+
+def _word_savings(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each ``word``, the ``savings`` of the languages in which it costs less than the penalty."""
+    sizes, key = range(model.max_characters + 1), ["size", "feature"]
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size in sizes:
+                features, word = features_of(batch["word"], size)
+                found = {"size": np.full(len(word), size), "feature": features.cast(pa.binary())}
+                yield pa.record_batch({"digest": batch["digest"].take(word), **found})
+
+    words = materialize(words.withColumn("digest", F.unhex(F.md5("word"))), "vocabulary")
+    saving = F.lit(model.penalty).cast("float").cast("double") - F.col("cost")
+    entries = model.costs.groupBy(key).agg(F.collect_list(F.struct("lang", saving.alias("saving"))).alias("savings"))
+    entries = materialize(entries, "features")
+    features = words.mapInArrow(spell_out, "digest BINARY, size BIGINT, feature BINARY").groupBy("digest", *key).count()
+    known = lookup(materialize(features, "features"), entries.select(key), key, ["digest"], "inner")
+    of_word, precedence = Window.partitionBy("digest"), F.pmod(F.col("size") - 1, F.lit(len(sizes)))
+    used = known.withColumn("first", F.max(precedence).over(of_word)).filter(precedence == F.col("first"))
+    used = materialize(used.withColumn("share", F.col("count") / F.sum("count").over(of_word)), "features")
+
+    shares = lookup(used, entries, key, ["digest"], "inner").select("digest", "share", F.inline("savings"))
+    term = F.round(F.col("share") * F.col("saving") * _COST_UNIT).cast("long")
+    saved = shares.groupBy("digest", "lang").agg(F.sum(term).alias("saving")).filter("saving > 0")
+    listed = saved.groupBy("digest").agg(F.collect_list(F.struct("lang", "saving")).alias("savings"))
+    return words.join(listed, "digest").drop("digest")
+
+
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """The ``size`` texts of each language with the least hashes."""
     spark = labelled.sparkSession
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     # A generous filter comes first, so that the exact choice sorts a bounded number of texts.
-    rates = small_table(spark, [(name, (2 * size + 50) / max(n, 1)) for name, n in sizes], "lang STRING, rate DOUBLE")
-    likely = drawn.join(F.broadcast(rates), "lang").filter("draw <= rate").distinct()
+    rate = (2 * size + 50) / F.greatest(F.approx_count_distinct("draw"), F.lit(1))
+    rates = materialize(drawn.groupBy("lang").agg(rate.alias("rate")), "rates")
+    likely = lookup(drawn, rates, ["lang"], ["draw"], "inner").filter("draw <= rate").distinct()
     chosen = likely.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
     return chosen.filter(F.col("place") <= size).repartition(parallelism(spark), "draw")
 
 
 def _count_features(texts: pa.Array, language: pa.Scalar, max_characters: int) -> Iterator[pa.RecordBatch]:
-    words = _words(texts)
+    words = words_of(texts)
     occurrences = np.bincount(words.ids, minlength=len(words.vocabulary))
     for size in range(max_characters + 1):
-        features, word = _features(words.vocabulary, size)
+        features, word = features_of(words.vocabulary, size)
         coded = pc.dictionary_encode(features)
         counts = np.bincount(coded.indices.to_numpy(), occurrences[word]).astype(float)
         kind = {"lang": pa.repeat(language, len(counts)), "size": np.full(len(counts), size)}
         yield pa.record_batch({**kind, "feature": coded.dictionary.cast(pa.binary()), "n": counts})
-
-
-def _words(texts: pa.Array) -> Words:
-    """The runs of letters and combining marks, in lower case."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\p{L}\p{M}]", " ")
-    return Words.of(Texts.of(spaced), _SEPARATORS)
-
-
-def _features(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The n-grams of ``size`` characters of some words, or at 0 the words themselves, and the word of each.
-
-    From two characters on, a space stands for each end of the word.
-    """
-    if size == 0:
-        return words, np.arange(len(words))
-    edge, nothing = pa.scalar(b" " * (size > 1), words.type), pa.scalar(b"", words.type)
-    padded = Texts.of(pc.binary_join_element_wise(edge, words, edge, nothing))
-    characters = np.append(np.flatnonzero(padded.data & 0xC0 != 0x80), len(padded.data))
-    firsts = np.searchsorted(characters, padded.offsets)
-    counts = np.maximum(np.diff(firsts) - size + 1, 0)
-    at = ranges(firsts[:-1], counts)
-    return padded.slices(characters[at], characters[at + size]).to_arrow(), np.repeat(np.arange(len(words)), counts)

@@ -1,9 +1,13 @@
+import functools
 import itertools
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+import regex
 
 from pixloom.llm import language_id, queries
 from pixloom.runtime import small_table
@@ -15,6 +19,57 @@ LABELLED = "lang STRING, text STRING"
 SYLLABLES = {"aa": ("ka", "lo", "mi", "tu"), "bb": ("жу", "бе", "ст", "ол")}
 
 
+class PlainScorer:
+    """The model in dictionaries."""
+
+    def __init__(self, labelled):
+        counts, self.costs = defaultdict(Counter), defaultdict(dict)
+        for lang, text in set(labelled):
+            for word, size in itertools.product(self.words(text), range(6)):
+                counts[lang, size].update(self.features(word, size))
+        for (lang, size), own in counts.items():
+            total = own.total()
+            for feature, count in own.items():
+                self.costs[size, feature][lang] = min(-math.log10(count / total), 7)
+        self.languages, self.word_costs = sorted({lang for lang, _ in counts}), functools.cache(self.word_costs)
+
+    def words(self, text):
+        return regex.findall(r"[\p{L}\p{M}]+", text.lower())
+
+    def features(self, word, size):
+        padded = f" {word} " if size > 1 else word
+        return [padded[at : at + size] for at in range(len(padded) - size + 1)] if size else [word]
+
+    def word_costs(self, word):
+        for size in (0, 5, 4, 3, 2, 1):
+            if known := [self.costs[size, one] for one in self.features(word, size) if (size, one) in self.costs]:
+                return [sum(costs.get(lang, 7) for costs in known) / len(known) for lang in self.languages]
+        return [0] * len(self.languages)
+
+    def identify(self, text):
+        if not regex.search(r"\p{L}", text):
+            return "und", 0.0
+        words = self.words(text)
+        costs = list(map(math.fsum, zip(*map(self.word_costs, words))))
+        beliefs = [10 ** ((min(costs) - cost) / math.sqrt(len(words))) for cost in costs]
+        return self.languages[costs.index(min(costs))], 1 / sum(beliefs)
+
+
+def test_a_copied_and_a_joined_model_agree_with_plain_dictionaries(spark, small_dir, tmp_path, monkeypatch):
+    stored = stored_rows(small_dir, "documents")
+    labelled = [(row["lang"], row["text"]) for row in stored[::2]]
+    plain, path = PlainScorer(labelled), str(tmp_path / "costs")
+    language_id.fit_languages(small_table(spark, labelled, LABELLED), path=path)
+    model = language_id.LanguageModel(spark.read.parquet(path))
+    # Whole documents leave no doubt, so their last few characters are scored too.
+    rows = [(row["doc_id"], text) for row in stored for text in (row["text"], row["text"][-9:])]
+    expected = [(doc_id, text, *plain.identify(text)) for doc_id, text in rows]
+    for limit in (model.n_bytes, model.n_bytes - 1):
+        identified = language_id.identify_languages(documents(spark, rows), model, max_shared_bytes=limit)
+        assert_same_rows(identified.select("doc_id", "text", "language.*"), expected, 1e-5)
+        monkeypatch.setattr(language_id.LanguageModel, "in_memory", None)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(lang, prose(seed, 40, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(99)]
@@ -28,11 +83,13 @@ def test_known_words_come_first_and_unseen_ones_back_off_to_their_characters(spa
     assert_same_rows(identified.select("doc_id", "text", "language.lang"), rows)
 
 
-def test_odd_texts(spark, model):
+@pytest.mark.parametrize("limit", [language_id.MAX_SHARED_BYTES, 0], ids=["copied", "joined"])
+def test_odd_texts(spark, model, limit):
     rows = [(1, None, "und", 0.0), (2, "", "und", 0.0), (3, "12 €… ́", "und", 0.0), (None, "漢字", "aa", 0.5)]
     rows += [(4, "ka " * 10 + "жу " * 900_000, "bb", 1.0)] * 2
     docs = documents(spark, [row[:2] for row in rows])
-    identified = language_id.identify_languages(docs, model)
+    identified = language_id.identify_languages(docs, model, max_shared_bytes=limit)
+    assert identified.columns == docs.columns
     assert_same_rows(identified.select("doc_id", "language.*"), [(row[0], *row[2:]) for row in rows])
     kept = language_id.keep_identified(docs, model, min_score=0.6)
     assert kept.columns == docs.columns
@@ -56,14 +113,14 @@ def test_query_is_accurate_on_held_out_documents(spark, data_dir):
     assert sum(right) >= 0.98 * len(right)
 
 
-@pytest.mark.parametrize(("n_languages", "n_words"), [(2, 21_000), (100, 400)])
+@pytest.mark.parametrize(("n_languages", "n_words"), [(2, 21_000), (100, 400), (600, 50)])
 def test_every_word_of_the_sample_stays_known(spark, n_languages, n_words):
     # Made-up languages of the same letters, which only their words tell apart.
     words = list(map("".join, itertools.product("ab", repeat=16)))
     random.Random(0).shuffle(words)
     vocabularies = {f"l{n}": words[n * n_words : (n + 1) * n_words] for n in range(n_languages)}
     rows = [(lang, " ".join(own)) for lang, own in vocabularies.items()]
-    model = language_id.fit_languages(small_table(spark, rows, LABELLED))
+    model = language_id.fit_languages(small_table(spark, rows, LABELLED)).in_memory()
     assert len(model.features[0]) == n_languages * n_words
     found = model.identify(pa.array(words[: n_languages * n_words])).field("lang")
     assert found.to_pylist() == [lang for lang, own in vocabularies.items() for _ in own]
