@@ -1,7 +1,8 @@
 """Finds and removes benchmark passages in training documents, with an FM-index per training shard.
 
-Documents are never shuffled. Each task indexes a few megabytes of them at a time, and searches that index for
-all windows of the benchmark, which it reads block by block from shared storage.
+The benchmark is split into words once and stored as blocks of word numbers. Documents are never shuffled. Each
+task indexes a few megabytes of them at a time and reads those blocks from shared storage. It passes over the windows
+with a word, or two words in a row, that its shard lacks, and searches the index for all others.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 
 from pixloom.llm.arrays import Grouping, Spans, Texts, Words, as_lists, as_structs, offsets_of, owners_at, ranges
 from pixloom.llm.fm_index import FMIndex
-from pixloom.llm.tasks import QuerySet, text_function, unused_name
+from pixloom.llm.tasks import BATCH_BYTES, QuerySet, prepare, text_function, text_ranges, unused_name
+from pixloom.runtime import estimated_bytes
+from pixloom.storage import temporary_table
 
 WINDOW_WORDS = 10
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_ITEMS_PER_BLOCK = 2048
+_PAIR_BITS = 24
+_ITEM_BLOCK = "item_ids ARRAY<STRING>, n_words ARRAY<BIGINT>, vocabulary ARRAY<BINARY>, words ARRAY<INT>"
 _FINDINGS = f"STRUCT<n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, spans {Spans.TYPE}, remainder BINARY>"
 
 
@@ -46,8 +50,7 @@ def find_contamination(
     """
     if window < 1 or shard_words < 1:
         raise ValueError("window and shard_words must be positive")
-    columns = F.col("item_id").cast("string"), F.col("text").cast("binary")
-    items = QuerySet(benchmark.select(*columns).distinct(), _ITEMS_PER_BLOCK)
+    items = _prepare_items(benchmark)
     search = text_function(docs.sparkSession, lambda texts: _search(texts, items, window, shard_words), _FINDINGS)
     return docs.withColumn(output, search(F.col(text).cast("binary")))
 
@@ -66,6 +69,22 @@ def remove_contamination(
     return kept.withColumn(text, F.coalesce(found["remainder"].cast("string"), text)).drop(name)
 
 
+def _prepare_items(benchmark: DataFrame) -> QuerySet:
+    """The distinct items in few large blocks, each with its ``words`` as places in its own ``vocabulary``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in (batch[some] for batch in batches for some in text_ranges(batch["text"], BATCH_BYTES)):
+            words = Words.of(Texts.of(items["text"]), _SEPARATORS)
+            block = {"item_ids": items["item_id"], "n_words": np.diff(words.offsets)}
+            block |= {"vocabulary": words.vocabulary.cast(pa.binary()), "words": words.ids}
+            yield pa.record_batch({name: as_lists([0, len(values)], values) for name, values in block.items()})
+
+    spark, columns = benchmark.sparkSession, (F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    prepare(spark)
+    with temporary_table(spark, benchmark.select(*columns).distinct()) as items:
+        return QuerySet(items.coalesce(1 + estimated_bytes(items) // BATCH_BYTES).mapInArrow(split, _ITEM_BLOCK), 1)
+
+
 def _search(column: pa.Array, items: QuerySet, window: int, shard_words: int) -> pa.StructArray:
     texts = Texts.of(column)
     words = Words.of(texts, _SEPARATORS)
@@ -93,9 +112,11 @@ def _occurrences(
 ) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
     """For each shard and block of items: documents with the items that they hold, and the words that are hit."""
     for base in range(0, len(words.ids), shard_words):
-        index = FMIndex(words.ids[base : base + shard_words + window - 1])
+        shard = words.ids[base : base + shard_words + window - 1]
+        index, pairs = FMIndex(shard), np.zeros(1 << min(len(shard).bit_length() + 3, _PAIR_BITS), bool)
+        pairs[_pair_hashes(shard, len(pairs))] = True
         for block in items:
-            symbols, item, starts, lengths = _windows(block["text"], words.vocabulary, window)
+            symbols, item, starts, lengths = _windows(block, words.vocabulary, pairs, window)
             first_rows, n_rows = index.search(symbols, starts, lengths)
             # Equal windows share their rows, so each distinct phrase is located once.
             occurring = np.flatnonzero(n_rows)
@@ -111,17 +132,31 @@ def _occurrences(
             n_items = np.bincount(phrase_of, minlength=len(n_rows))
             found = item_of[ranges(offsets_of(n_items)[phrase], n_items[phrase])]
             docs, found = Grouping([np.repeat(docs, n_items[phrase]), found]).keys
-            yield docs, block["item_id"].take(found), starts[inside], ends[inside]
+            yield docs, block["item_ids"].flatten().take(found), starts[inside], ends[inside]
 
 
-def _windows(texts: pa.Array, vocabulary: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """The words of some items as ids in a shard's vocabulary, and the item, start and length of every window."""
-    words = Words.of(Texts.of(texts), _SEPARATORS)
-    found = pc.index_in(vocabulary, words.vocabulary).fill_null(-1).to_numpy()
-    ids = np.full(len(words.vocabulary), -1)
+def _windows(block: pa.RecordBatch, vocabulary: pa.Array, pairs: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """A block's words as ids in a shard's vocabulary, and the item, start and length of each window that may occur."""
+    own_vocabulary, n_words = block["vocabulary"].flatten().cast(vocabulary.type), block["n_words"].flatten().to_numpy()
+    found = pc.index_in(vocabulary, own_vocabulary).fill_null(-1).to_numpy()
+    ids = np.full(len(own_vocabulary), -1, np.int32)
     ids[found[found >= 0]] = np.flatnonzero(found >= 0)
-    n_words = np.diff(words.offsets)
-    lengths = np.minimum(n_words, window)
-    n_windows = np.where(n_words > 0, n_words - lengths + 1, 0)
-    item = np.repeat(np.arange(len(texts)), n_windows)
-    return ids[words.ids], item, ranges(words.offsets[:-1], n_windows), lengths[item]
+    symbols, offsets = ids[block["words"].flatten().to_numpy()], offsets_of(n_words)
+
+    # Items are cut wherever two words in a row cannot be so in the shard. A window lies within one of the pieces.
+    known, cut = symbols >= 0, np.ones(len(symbols) + 1, bool)
+    cut[1:-1] = ~(pairs[_pair_hashes(symbols, len(pairs))] & known[1:] & known[:-1])
+    cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    item = np.repeat(np.arange(len(n_words)), np.diff(np.searchsorted(cuts, offsets)))
+    lengths = np.minimum(n_words, window)[item]
+    n_windows = np.diff(cuts) - lengths + 1
+    pieces = np.flatnonzero(n_windows > 0)
+    piece = np.repeat(pieces, n_windows[pieces])
+    return symbols, item[piece], ranges(cuts[pieces], n_windows[pieces]), lengths[piece]
+
+
+def _pair_hashes(symbols: np.ndarray, n_hashes: int) -> np.ndarray:
+    """For each two symbols in a row, a number below ``n_hashes``, which is a power of two."""
+    symbols, odd = symbols.astype(np.uint32), np.uint32(0x9E3779B1)
+    return (symbols[:-1] * odd + symbols[1:]) * odd >> np.uint32(33 - n_hashes.bit_length())
