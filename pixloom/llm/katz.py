@@ -19,11 +19,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pixloom.llm import exchange
 from pixloom.llm.arrays import Columns, Texts, Words, offsets_of
 from pixloom.llm.exchange import Layout, ShardedTable, as_parts, freeze, pack, thaw, unpack
-from pixloom.llm.tasks import beside_carried, carried, restore
+from pixloom.llm.tasks import beside_carried, carried, column_function, prepare, restore, rows_in
 from pixloom.storage import atomic_file, qualify, read_bytes, scratch_path, temporary_path
 
 ORDER = 2
@@ -62,6 +63,33 @@ class KatzModel:
         )
         return cls(vocabulary, tables, **stored)
 
+    def counts(self, order: int) -> DataFrame:
+        """Each n-gram of an order as ordinary columns: the ids of its ``context``, its ``word_id`` and its ``count``.
+
+        The start of a text has the id 1 and its end the id 2.
+        """
+        context = [f"word{place}" for place in range(order - 1)]
+        rows = _as_rows(self.tables[2 * order - 2], **dict.fromkeys([*context, "word_id", "count"], np.int64))
+        return rows.select(F.array(*context).cast("array<bigint>").alias("context"), "word_id", "count")
+
+    def contexts(self, order: int) -> DataFrame:
+        """Each ``context`` of an order, with the ``total`` that divides its counts and its ``backoff_weight``."""
+        keys = [f"word{place}" for place in range(max(order - 1, 1))]
+        types = dict.fromkeys([*keys, "total"], np.int64)
+        rows = _as_rows(self.tables[2 * order - 1], **types, backoff_weight=np.float64)
+        return rows.select(F.array(*keys[: order - 1]).cast("array<bigint>").alias("context"), "total", "backoff_weight")
+
+    def word_ids(self, words: DataFrame) -> DataFrame:
+        """Each distinct ``word`` of a table with its ``word_id``, which is 0 if the model has never seen it."""
+
+        def hashes(column: pa.Array) -> pa.Array:
+            return pa.array([xxhash.xxh3_64_intdigest((word or b"").lower()) >> 1 for word in column.to_pylist()])
+
+        hashed = column_function(words.sparkSession, hashes, "BIGINT")(F.col("word").cast("binary"))
+        known = _as_rows(self.vocabulary, hash=np.int64, word_id=np.int64)
+        joined = words.select("word").distinct().withColumn("hash", hashed).join(known, "hash", "left")
+        return joined.select("word", F.zeroifnull("word_id").alias("word_id"))
+
 
 def fit_katz(
     docs: DataFrame, order: int = ORDER, max_discounted: int = 5, text: str = "text", folder: str | None = None
@@ -101,7 +129,8 @@ def score_documents(docs: DataFrame, model: KatzModel, text: str = "text") -> Da
 
     These are ``n_tokens``, the ``n_known`` of them that occur in training, and ``unigram_score``, the log10
     probability under word counts with one half added. A null or empty text is one end mark, and repeated rows
-    are each scored. A model of no texts knows only the unknown word, and scores everything 0.
+    are each scored. A very long text is a block of its own, which one task scores to its end. A model of no texts
+    knows only the unknown word, and scores everything 0.
     """
     deductions, smoothed_total = model.deductions, model.n_tokens + 0.5 * (model.n_types + 1)
 
@@ -142,6 +171,17 @@ def good_turing_deductions(frequencies: Sequence[int]) -> list[float]:
     return [0.0, 0.5, 0.0]
 
 
+def _as_rows(table: ShardedTable, **types: type) -> DataFrame:
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in rows_in(batches):
+            columns = zip(types, exchange.entries_of(shard), strict=True)
+            yield pa.record_batch({name: column.view(types[name]) for name, column in columns})
+
+    prepare(table.shards.sparkSession)
+    schema = pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in types.items()})
+    return table.shards.mapInArrow(unpacked, from_arrow_schema(schema))
+
+
 def _probabilities(deductions: Sequence[Sequence[float]], answers: Sequence[Columns]) -> np.ndarray | float:
     """The probability of each token after its context, from the answers to ``_questions``."""
     if not deductions:

@@ -54,8 +54,8 @@ def near_duplicates(
     """Each document's id and ``fingerprint``, and as ``component_id`` the smallest id that chains of links reach.
 
     Fingerprints link at up to ``max_distance`` differing bits. Null and empty texts have the fingerprint 0, and
-    link like any other. Every row gives a row, a repeated one too. A null id is never the smallest, unless a
-    component has no other.
+    link like any other. All shingles of a very long text count, a megabyte of it at a time. Every row gives a row,
+    a repeated one too. A null id is never the smallest, unless a component has no other.
     """
     prints = _fingerprints(docs, F.col(doc_id), text, shingle_words)
     labelled = lookup(prints, _group_leaders(prints, max_distance), ["fingerprint"], ["id"])

@@ -6,10 +6,21 @@ from collections import Counter, defaultdict
 import pytest
 
 from pixloom.llm import exchange, katz, queries
+from pixloom.runtime import small_table
 from tests.comparing import assert_same_rows, stored_rows
 from tests.llm.corpora import documents, prose
 
 
+def plain_deductions(n):
+    """Katz's discounts for the largest k up to 5 at which all are proper, in steps of 1 / 65536."""
+    for k in (5, 4, 3, 2):
+        if all(n[r] for r in range(1, k + 2)) and (top := (k + 1) * n[k + 1] / n[1]) < 1:
+            ratios = {r: ((r + 1) * n[r + 1] / (r * n[r]) - top) / (1 - top) for r in range(1, k + 1)}
+            if all(0 < ratio < 1 for ratio in ratios.values()):
+                return [0, *(round(r * (1 - ratio) * 65536) / 65536 for r, ratio in ratios.items()), 0]
+    return [0, 0.5, 0]
+
+
 class PlainKatz:
     """The model in dictionaries."""
 
@@ -18,7 +29,7 @@ class PlainKatz:
         for n in range(order):
             counts = Counter(gram[order - 1 - n :] for text in texts for gram in self.grams(text))
             frequencies = Counter(counts.values())
-            self.deductions[n] = katz.good_turing_deductions([frequencies[count] for count in range(1, 7)])
+            self.deductions[n] = plain_deductions(frequencies)
             for gram, count in counts.items():
                 self.after[gram[:-1]][gram[-1]] = count
         self.discounted = functools.cache(self.discounted)
@@ -67,6 +78,21 @@ def test_a_stored_trigram_model_is_normalized_and_scores_odd_rows(spark, tmp_pat
     assert_same_rows(columns, [(doc_id, "mine", *plain.figures(text)) for doc_id, text in rows])
 
 
+def test_counts_and_backoff_weights_read_as_ordinary_columns(spark):
+    texts = [prose(seed, 80, ("a", "b", "C")) for seed in range(20)]
+    plain, model = PlainKatz(texts, 2), katz.fit_katz(documents(spark, enumerate(texts)), 2)
+    words = small_table(spark, zip([*" ".join(texts).split(), "unseen"]), "word STRING")
+    names = {1: "start", 2: "end"} | {number: word.lower().encode() for word, number in model.word_ids(words).collect()}
+    assert names[0] == b"unseen"
+    counts, weights = defaultdict(dict), {}
+    for order in (1, 2):
+        for context, word_id, count in model.counts(order).collect():
+            counts[tuple(map(names.get, context))][names[word_id]] = count
+        weights |= {tuple(map(names.get, row.context)): row.backoff_weight for row in model.contexts(order).collect()}
+    assert counts == plain.after
+    assert weights == pytest.approx({context: plain.discounted(context)[1] for context in counts})
+
+
 def test_scores_are_the_same_through_relays(spark, monkeypatch):
     monkeypatch.setattr(exchange, "FAN_OUT", 4)
     texts = [prose(seed, 80) for seed in range(20)]
