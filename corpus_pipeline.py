@@ -2,11 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the standard tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given.
+
+Every stage reads whole texts of any length, turns an empty table into an empty one, and carries along any further
+columns. It needs ``text``, the first also ``lang``, and the two that remove copies ``doc_id``. Where there is a column
+``n_chars``, a stage that cuts a text brings it up to date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixloom.llm import bpe, decontamination, language_id, repeats, simhash
@@ -17,31 +21,43 @@ from pixloom.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or are not clearly in a language that the labelled ones teach."""
+    """Drop documents that are null, have no letter, or are not clearly in a language that the labelled ones teach.
+
+    A document with a null label is judged like any other, and repeated rows share one fate.
+    """
     return language_id.keep_identified(spread(docs), language_id.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates or repeated rows: that with the smallest id."""
+    """Keep one document of each group of near duplicates or repeated rows: that with the smallest id.
+
+    Null ids come last. Null and blank texts are one group.
+    """
     return simhash.drop_near_duplicates(spread(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that a document with a smaller id holds, and drop documents that this leaves blank."""
+    """Cut passages that a document with a smaller id holds, and drop documents that this leaves blank.
+
+    Null and empty texts stay as they are, and rows with one id cut nothing from each other.
+    """
     spans = unused_name(docs)
     cut = repeats.remove_repeats(spread(docs), output=spans)
     untouched = F.size(spans) == 0
     kept = cut.filter(untouched | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))).drop(spans)
+    return _recounted(kept, untouched).drop(spans)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of the ``benchmark`` table, and drop documents that hold nothing else."""
+    """Cut passages of the ``benchmark`` table, and drop documents that hold nothing else.
+
+    Null and empty texts stay as they are, and repeated rows are each cut alike.
+    """
     before = unused_name(docs)
     measured = spread(docs).withColumn(before, F.octet_length("text"))
     cut = decontamination.remove_contamination(measured, read_table(spark, sf_dir, "benchmark"))
     untouched = F.octet_length("text").eqNullSafe(F.col(before))
-    return cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))).drop(before)
+    return _recounted(cut, untouched).drop(before)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +65,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return bpe.round_trip(spread(docs), standard_tokenizer()).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def _recounted(docs: DataFrame, untouched: Column) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("simhash_near_dedup", drop_near_duplicates),
