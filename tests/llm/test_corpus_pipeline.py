@@ -1,7 +1,9 @@
+import pytest
+
 import corpus_pipeline
 from pixloom.runtime import small_table
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import prose, with_clashes
+from tests.llm.corpora import documents, prose, with_clashes
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -23,6 +25,34 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert_same_rows(columns, [(doc_id, text, len(text), "mine", True) for doc_id, text in kept])
 
 
+def test_the_language_stage_drops_texts_that_no_language_claims(spark):
+    # The syllables of three made-up languages.
+    languages = {"aa": ("ka", "lo"), "bb": ("жу", "бе"), "cc": ("ξη", "ψω")}
+    clear = [(lang, prose(seed, 30, syllables)) for lang, syllables in languages.items() for seed in (1, 1, 2)]
+    clear += [(None, prose(3, 300_000, languages["bb"]))]
+    unclear = [("aa", None), ("aa", ""), (None, "12"), (None, "漢字")]
+    docs = with_clashes(small_table(spark, clear + unclear, "lang STRING, text STRING"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("lang", "text"), clear)
+
+
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "suffix_array_dedup", "decontamination", "bpe"])
+def test_a_later_stage_takes_odd_rows_with_only_ids_and_texts(spark, tmp_path, name):
+    long, question = prose(1, 200_000), prose(2, 12, "xyz")
+    rows = [(1, long), (1, long), (2, f"!{long}"), (3, None), (4, ""), (None, f"{question}?!a")]
+    expected = {
+        "simhash_near_dedup": [rows[0], rows[3], rows[5]],
+        "suffix_array_dedup": [*rows[:2], (2, "!"), *rows[3:]],
+        "decontamination": [*rows[:5], (None, "?!a")],
+        "bpe": [(doc_id, text or "") for doc_id, text in rows],
+    }
+    docs = documents(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables(spark, tmp_path, [], [question]))
+    assert result.drop("token_ids", "n_tokens").columns == docs.columns
+    assert_same_rows(result.select("doc_id", "text", "row"), [(*row, "mine") for row in expected[name]])
+
+
 def test_no_documents(spark, tmp_path):
     folder = tables(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, folder)
