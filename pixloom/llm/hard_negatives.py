@@ -30,6 +30,7 @@ TREE_ANCHORS = 256
 _BLOCK_ROWS, _BLOCK_VALUES = 1 << 13, 1 << 19
 _PASS_VALUES = 1 << 23
 _ORDERING_SIGNS = 24
+_ANCHORS_PER_TASK = 1 << 16
 _EXTREME = (1 << 63) - 1
 _ANCHOR = ["anchor_id", "anchor"]
 _FOUND = "anchor_id BIGINT, anchor BIGINT, window BIGINT, id BIGINT, score BIGINT"
@@ -203,7 +204,8 @@ def _plant_trees(anchors: DataFrame, scale: int) -> DataFrame:
 
     signs = F.transform(F.slice("vector", 1, _ORDERING_SIGNS), lambda component: component >= 0)
     fields = f"{anchors.schema.toNullable().toDDL()}, parent BIGINT, edge DOUBLE"
-    return anchors.orderBy(F.size("vector"), "label", signs).mapInArrow(plant, f"anchors ARRAY<STRUCT<{fields}>>")
+    ordered = anchors.orderBy(F.size("vector"), "label", signs).coalesce(1 + anchors.count() // _ANCHORS_PER_TASK)
+    return ordered.mapInArrow(plant, f"anchors ARRAY<STRUCT<{fields}>>")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], scale: int, n_rows: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
