@@ -157,13 +157,23 @@ class AlignedPage:
                 if self.varies(node):
                     profile.varying_node_chars += page.chars(node)
                     profile.constant_chars += fixed[node.end] - fixed[node.start]
-                    if before and node.previous is before and not node.after_advert:
+                    if before in self.flows and node in self.flows and self._is_resumed(before, node):
+                        profile.n_flows -= 1
+                    elif before and node.previous is before:
                         profile.n_followers += self.varies(before)
 
     def varies(self, node: Node) -> bool:
         """Whether a node has any text that is neither template nor link."""
         return self._varying[node.end] > self._varying[node.start]
 
+    def _is_resumed(self, before: Node, node: Node) -> bool:
+        """Whether only an advert or a constant line parts two nodes, which makes their running text one."""
+        gap = node.previous
+        if gap is before:
+            return node.after_advert
+        parted = gap and gap.previous is before and gap.end == gap.start + 1
+        return bool(parted) and self.constant[gap.start] and not self.page.blocks[gap.start].linked
+
 
 def align_cohort(pages: Sequence[KeyedPage], counts: Mapping[int, int]) -> list[AlignedPage]:
     """Induce one wrapper from distinct pages. ``counts`` has the host's pages for each key that several have."""
