@@ -29,6 +29,7 @@ _SET = ["size", "low", "high"]
 _BATCH_BYTES = 1 << 20
 # The chance, at most, that the signatures of two linked texts differ too much for the texts to be compared.
 _RISK = 1e-9
+_MAX_FILTER_WORDS = 1 << 21
 
 
 def near_duplicates(
@@ -65,7 +66,7 @@ def near_duplicates(
     pairs = materialize(_promising(forest.neighbours, nodes, crowds, similarity, n_trees), "pairs")
     wanted = pairs.select(F.explode(F.array("node", "other")).alias("node")).union(crowds.select("node"))
     origins = materialize(nodes.join(wanted, "node", "semi").select("origin", "node", "size"), "origins")
-    texts = lookup(rows, origins, ["origin"], ["id"], "inner", sketches).select("node", "size", "text")
+    texts = lookup(_likely(rows, origins), origins, ["origin"], ["id"], "inner", sketches).select("node", "size", "text")
     texts = materialize(texts.dropDuplicates(["node"]).join(crowds, "node", "left"), "texts")
 
     crowd_links = confirm_crowds(texts.filter("crowd IS NOT NULL"), similarity, block_texts)
@@ -91,6 +92,15 @@ def _sketch(rows: DataFrame, shingle_words: int, n_trees: int, seed: int) -> Dat
     return rows.select("id", "origin", sketched.alias("sketch")).select("id", "origin", "sketch.*")
 
 
+def _likely(rows: DataFrame, origins: DataFrame) -> DataFrame:
+    """The rows of some origins, and few others. A bit filter of bounded size keeps most texts out of the shuffle."""
+    n_words, hashed = min(1 + origins.count() // 2, _MAX_FILTER_WORDS), F.xxhash64("origin")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = origins.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(words), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
+
+
 def _crowds(crowded: DataFrame) -> DataFrame:
     """Each node of the crowded leaves with its ``crowd``, in which all leaves lie that share nodes.
 
