@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from pixloom.llm.arrays import as_lists, run_starts
 from pixloom.llm.shingles import ShingleSets
-from pixloom.llm.tasks import text_function, whole_groups
+from pixloom.llm.tasks import prepare, text_function, whole_groups
 from pixloom.operators.joins import lookup
 from pixloom.runtime import estimated_bytes, parallelism
 from pixloom.storage import materialize
 
 _BLOCK_BYTES = 1 << 21
 _TASK_BYTES = 1 << 26
+# Blocks that meet one another hold this many times the texts, since a text travels once for each block that it meets.
+_MEETING_FACTOR = 16
 _LINKS = "node BIGINT, root BIGINT"
 
 
@@ -84,11 +86,9 @@ def confirm_crowds(members: DataFrame, similarity: Similarity, block_texts: int)
     crowd's most typical text. Those that reach this pivot are one component and need not meet. Only the strays,
     unless too much of them is their own for any link, go on to meet the other blocks.
     """
-    load = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_texts))
-    members = members.withColumn("load", load)
-    pivot = F.max_by("node", F.struct("typical", "node")).alias("pivot")
-    crowds = members.groupBy("crowd").agg(pivot, _n_blocks("load").alias("n_blocks"), F.min("size").alias("smallest"))
-    crowds = materialize(crowds, "crowds")
+    pivot, n_blocks = F.max_by("node", F.struct("typical", "node")), _n_blocks(_load(block_texts))
+    figures = pivot.alias("pivot"), n_blocks.alias("n_blocks"), F.min("size").alias("smallest")
+    crowds = materialize(members.groupBy("crowd").agg(*figures), "crowds")
     placed = lookup(members, crowds, ["crowd"], ["node"], "inner")
 
     is_pivot = F.col("node") == F.col("pivot")
@@ -101,7 +101,8 @@ def confirm_crowds(members: DataFrame, similarity: Similarity, block_texts: int)
     if crowds.filter("n_blocks > 1").isEmpty():
         return links
     rooted = placed.filter("n_blocks > 1").join(links.distinct(), "node")
-    return links.union(_link_strays(rooted.withColumn("stray", F.col("root") != F.col("pivot")), similarity))
+    described = {"stray": F.col("root") != F.col("pivot"), "load": _load(_MEETING_FACTOR * block_texts)}
+    return links.union(_link_strays(rooted.withColumns(described), similarity))
 
 
 def _link_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,9 +115,8 @@ def _link_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = members.join(materialize(hopeless.select("node"), "hopeless"), "node", "anti")
 
     stray = F.col("stray")
-    crowds = hopeful.groupBy("crowd").agg(
-        _n_blocks(F.when(stray, F.col("load"))).alias("n_stray"), _n_blocks(F.when(~stray, F.col("load"))).alias("n_core")
-    )
+    sides = {"n_stray": stray, "n_core": ~stray}
+    crowds = hopeful.groupBy("crowd").agg(*(_n_blocks(F.when(sides[n], F.col("load"))).alias(n) for n in sides))
     crowds = materialize(crowds.filter("n_stray > 0"), "crowds")
     n_stray, n_core, block = F.col("n_stray"), F.col("n_core"), F.col("block")
     placed = lookup(hopeful, crowds, ["crowd"], ["node"], "inner")
@@ -177,11 +177,17 @@ def _run_jobs(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return itertools.chain.from_iterable(map(work, whole_groups(batches, "job")))
 
+    prepare(seats.sparkSession)
     n_tasks = max(parallelism(seats.sparkSession), n_bytes // _TASK_BYTES)
     return seats.repartition(n_tasks, "job").sortWithinPartitions("job", *order).mapInArrow(run, _LINKS)
 
 
-def _n_blocks(load: Column | str) -> Column:
+def _load(block_texts: int) -> Column:
+    """The share of a block that a text takes up."""
+    return F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_texts))
+
+
+def _n_blocks(load: Column) -> Column:
     return F.ceil(F.zeroifnull(F.sum(load)))
 
 

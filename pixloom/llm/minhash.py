@@ -37,7 +37,7 @@ def near_duplicates(
     similarity: Similarity = Similarity(),
     n_trees: int = 32,
     region_size: int = 16,
-    block_texts: int = 1024,
+    block_texts: int = 64,
     seed: int = 42,
     doc_id: str = "doc_id",
     text: str = "text",
