@@ -27,6 +27,7 @@ _BLOCK_BYTES = 1 << 21
 _TASK_BYTES = 1 << 26
 # Blocks that meet one another hold this many times the texts, since a text travels once for each block that it meets.
 _MEETING_FACTOR = 16
+_PARTNERS = 32
 _LINKS = "node BIGINT, root BIGINT"
 
 
@@ -50,10 +51,13 @@ class Similarity:
 def confirm_pairs(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect whatever the true ones among the ``pairs`` of ``node`` and smaller ``other`` connect.
 
-    ``texts`` has the ``text`` of each ``node``. A node's pairs are checked at its least partner, where those of
-    its fellows mostly are too. The size of a job is thus bounded by the number of partners that a node has.
+    ``texts`` has the ``text`` of each ``node``. A node's partners are taken a few at a time, and checked at the least
+    of them, where the pairs of its fellows mostly are too. So a job is bounded by the partners that a node may have.
     """
-    asking = pairs.groupBy("node").agg(F.min("other").alias("job"), F.collect_list("other").alias("partners"))
+    partnered = pairs.groupBy("node").agg(F.sort_array(F.collect_list("other")).alias("partners"))
+    partnered = partnered.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("partners"), F.lit(_PARTNERS))))
+    job, some = F.element_at("partners", F.col("first")), F.slice("partners", "first", _PARTNERS)
+    asking = partnered.select("node", job.alias("job"), some.alias("partners"))
     asked = asking.select(F.explode("partners").alias("node"), "job", F.lit(None).alias("partners"))
     seats = asking.union(asked).groupBy("node", "job").agg(F.first("partners", ignorenulls=True).alias("partners"))
 
