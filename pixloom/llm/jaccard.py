@@ -90,7 +90,7 @@ def confirm_crowds(members: DataFrame, similarity: Similarity, block_texts: int)
     crowd's most typical text. Those that reach this pivot are one component and need not meet. Only the strays,
     unless too much of them is their own for any link, go on to meet the other blocks.
     """
-    pivot, n_blocks = F.max_by("node", F.struct("typical", "node")), _n_blocks(_load(block_texts))
+    pivot, n_blocks = F.max_by("node", F.struct("typical", "node")), F.ceil(F.sum(_load(block_texts)))
     figures = pivot.alias("pivot"), n_blocks.alias("n_blocks"), F.min("size").alias("smallest")
     crowds = materialize(members.groupBy("crowd").agg(*figures), "crowds")
     placed = lookup(members, crowds, ["crowd"], ["node"], "inner")
@@ -119,8 +119,10 @@ def _link_strays(members: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = members.join(materialize(hopeless.select("node"), "hopeless"), "node", "anti")
 
     stray = F.col("stray")
-    sides = {"n_stray": stray, "n_core": ~stray}
-    crowds = hopeful.groupBy("crowd").agg(*(_n_blocks(F.when(sides[n], F.col("load"))).alias(n) for n in sides))
+    stray_load, core_load = (F.zeroifnull(F.sum(F.when(side, F.col("load")))) for side in (stray, ~stray))
+    # Few strays are cheap to send anywhere, so the others are then spread over smaller blocks.
+    fill = F.least(F.greatest(stray_load, F.lit(1 / _MEETING_FACTOR)), F.lit(1))
+    crowds = hopeful.groupBy("crowd").agg(F.ceil(stray_load).alias("n_stray"), F.ceil(core_load / fill).alias("n_core"))
     crowds = materialize(crowds.filter("n_stray > 0"), "crowds")
     n_stray, n_core, block = F.col("n_stray"), F.col("n_core"), F.col("block")
     placed = lookup(hopeful, crowds, ["crowd"], ["node"], "inner")
@@ -191,10 +193,6 @@ def _load(block_texts: int) -> Column:
     return F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_texts))
 
 
-def _n_blocks(load: Column) -> Column:
-    return F.ceil(F.zeroifnull(F.sum(load)))
-
-
 def _block_of(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), n_blocks)
 
