@@ -64,8 +64,8 @@ def mine_hard_negatives(
     candidates, anchors = (
         some.select(*columns, F.col(vector).alias("vector")).dropna() for some in (rows, rows.filter(is_anchor))
     )
-    anchors = anchors.distinct().withColumnRenamed("id", "anchor_id").withColumn("anchor", F.xxhash64("label", "vector"))
-    anchors = materialize(anchors, "anchors")
+    anchors = anchors.distinct().withColumnRenamed("id", "anchor_id")
+    anchors = materialize(anchors.withColumn("anchor", F.xxhash64("label", "vector")), "anchors")
     search = functools.partial(_best_in_windows, spread(candidates), scale=scale)
 
     everything = {"lows": F.lit([-_EXTREME]), "highs": F.lit([_EXTREME])}

@@ -77,7 +77,8 @@ class KatzModel:
         keys = [f"word{place}" for place in range(max(order - 1, 1))]
         types = dict.fromkeys([*keys, "total"], np.int64)
         rows = _as_rows(self.tables[2 * order - 1], **types, backoff_weight=np.float64)
-        return rows.select(F.array(*keys[: order - 1]).cast("array<bigint>").alias("context"), "total", "backoff_weight")
+        context = F.array(*keys[: order - 1]).cast("array<bigint>")
+        return rows.select(context.alias("context"), "total", "backoff_weight")
 
     def word_ids(self, words: DataFrame) -> DataFrame:
         """Each distinct ``word`` of a table with its ``word_id``, which is 0 if the model has never seen it."""

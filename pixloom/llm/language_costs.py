@@ -40,12 +40,14 @@ class CostTables:
         text_of, matches = owners(words.offsets), self._matches(words.vocabulary)
         costs = np.empty((len(self.languages), len(texts)))
         for language, own in enumerate(costs):
-            own[:] = np.bincount(text_of, self._word_costs(language, matches, len(words.vocabulary))[words.ids], len(texts))
+            word_costs = self._word_costs(language, matches, len(words.vocabulary))
+            own[:] = np.bincount(text_of, word_costs[words.ids], len(texts))
         # Words are far from independent, so their evidence counts by the root of their number.
         gaps = (costs.min(axis=0) - costs) / np.sqrt(np.maximum(np.diff(words.offsets), 1))
         lettered = have_letters(texts)
         best = np.where(lettered, costs.argmin(axis=0), len(self.languages))
-        return as_structs(lang=pa.array([*self.languages, UNDETERMINED]).take(best), score=lettered / (10**gaps).sum(axis=0))
+        names = pa.array([*self.languages, UNDETERMINED])
+        return as_structs(lang=names.take(best), score=lettered / (10**gaps).sum(axis=0))
 
     def _matches(self, words: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each size: the words that back off to it, once for each known feature, that feature, and its share."""

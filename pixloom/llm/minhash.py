@@ -66,8 +66,8 @@ def near_duplicates(
     pairs = materialize(_promising(forest.neighbours, nodes, crowds, similarity, n_trees), "pairs")
     wanted = pairs.select(F.explode(F.array("node", "other")).alias("node")).union(crowds.select("node"))
     origins = materialize(nodes.join(wanted, "node", "semi").select("origin", "node", "size"), "origins")
-    texts = lookup(_likely(rows, origins), origins, ["origin"], ["id"], "inner", sketches).select("node", "size", "text")
-    texts = materialize(texts.dropDuplicates(["node"]).join(crowds, "node", "left"), "texts")
+    texts = lookup(_likely(rows, origins), origins, ["origin"], ["id"], "inner", sketches)
+    texts = materialize(texts.drop("origin", "id").dropDuplicates(["node"]).join(crowds, "node", "left"), "texts")
 
     crowd_links = confirm_crowds(texts.filter("crowd IS NOT NULL"), similarity, block_texts)
     roots = component_roots(confirm_pairs(pairs, texts, similarity).union(crowd_links))

@@ -68,7 +68,8 @@ def build_index(
     spark = vectors.sparkSession
     prepare(spark)
     in_cells = _sort_into_cells(_usable(vectors, vec_id, vector), cell_rows, sample_values)
-    blocks = in_cells.mapInArrow(encode_cells, from_arrow_schema(BLOCK)).withColumn("block", F.xxhash64("ids", "centroid"))
+    blocks = in_cells.mapInArrow(encode_cells, from_arrow_schema(BLOCK))
+    blocks = blocks.withColumn("block", F.xxhash64("ids", "centroid"))
     path = path or scratch_path(spark, "index")
     blocks.write.options(**_LARGE_ROWS).parquet(path)
     return spark.read.schema(blocks.schema).parquet(path)
@@ -115,7 +116,8 @@ def search_blocks(
     blocks: list[tuple[int, CodedBlock]], asked: pa.RecordBatch, queries: np.ndarray, k: int, at_home: bool
 ) -> pa.RecordBatch:
     """The ``k`` best of some blocks that reach each query's ``bar``, in its ``home`` or in the others."""
-    ids, homes, bars, best = asked["id"].to_numpy(), asked["home"].to_numpy(), asked["bar"].to_numpy().copy(), _NONE_FOUND
+    ids, homes, bars = (asked[name].to_numpy().copy() for name in ("id", "home", "bar"))
+    best = _NONE_FOUND
     for name, block in blocks:
         if queries.shape[1] == len(block.centroid):
             hopeful, found = np.flatnonzero(((homes == name) == at_home) & (block.ceilings(queries) >= bars)), []
@@ -156,7 +158,8 @@ def _homes(index: DataFrame, queries: DataFrame) -> DataFrame:
                     home = blocks["block"].take(scores.argmax(axis=1))
                     yield pa.record_batch({"id": rows["id"], "score": scores.max(axis=1), "home": home})
 
-    offers = index.select("block", F.col("centroid").alias("vector")).mapInArrow(run, "id LONG, score DOUBLE, home LONG")
+    centres = index.select("block", F.col("centroid").alias("vector"))
+    offers = centres.mapInArrow(run, "id BIGINT, score DOUBLE, home BIGINT")
     return offers.groupBy("id").agg(F.max(F.struct("score", "home"))["home"].alias("home"))
 
 

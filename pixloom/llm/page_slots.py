@@ -1,4 +1,4 @@
-"""What the pages of a host hold in each slot of their wrapper: which texts are constant, and what the others are like."""
+"""What the pages of a host hold in each slot of their wrapper: what is constant, and what the rest is like."""
 
 from __future__ import annotations
 
@@ -109,8 +109,8 @@ class AlignedPage:
         for node in page.nodes:
             if node.name.hint <= FURNITURE or node.parent in furniture:
                 furniture.add(node)
-        own = (n for n, block in zip(self._n_witnesses, page.blocks) if not block.linked and block.node not in furniture)
-        self._n_copies = min(own, default=1)
+        own = [not block.linked and block.node not in furniture for block in page.blocks]
+        self._n_copies = min(itertools.compress(self._n_witnesses, own), default=1)
         for profile in runs:
             profile.n_pages += 1
         for profile, key in set(zip((self.profiles[block.node] for block in page.blocks), page.text_keys)):

@@ -83,7 +83,7 @@ class _PageParser(HTMLParser):
         name = naming(tag, given.get("class", ""), given.get("id", ""), given.get("role", ""))
         is_block = tag in _LAYOUT or tag in PROSE
         if is_block:
-            while (above := self._unseen[-1] if self._unseen else self._node.tag) in _CLOSES.get(tag, ()) or above == "p":
+            while (self._unseen[-1] if self._unseen else self._node.tag) in ("p", *_CLOSES.get(tag, ())):
                 self._close_innermost()
         if self._unseen or tag in _UNSEEN or (given and tag not in ("html", "body") and _is_hidden(given)):
             if is_block:

@@ -22,7 +22,8 @@ def plain_triples(rows, every):
         others = [row for row in usable if row[0] != anchor_id]
         ranked = sorted((-sum(a * b for a, b in zip(anchor, vector)), i, label) for i, label, vector in others)
         for best, positive_id in [(-score, i) for score, i, label in ranked if label == own][:5]:
-            hard = [(i, -score) for score, i, label in ranked if label != own and 30 * best <= -100 * score <= 90 * best]
+            negatives = [(i, -score) for score, i, label in ranked if label != own]
+            hard = [(i, score) for i, score in negatives if 30 * best <= 100 * score <= 90 * best]
             triples += [(anchor_id, positive_id, n, i, best, score) for n, (i, score) in enumerate(hard[:10], 1)]
     return triples
 

@@ -66,7 +66,7 @@ def test_regions_are_as_deep_as_their_density_asks(spark):
     sparse = [0x01010101_00000000, 0x01010101_FFFFFFFF, 0x01010102_00000000]
     dense = [0x02020202_01000000, 0x02020202_01FF0000, 0x02020202_02000000, 0x02020202_03030301]
     labels = [*sparse, *dense, *[0x02020202_03030303] * 3]
-    signed = small_table(spark, [(node, [label]) for node, label in enumerate(labels)], "node INT, labels ARRAY<BIGINT>")
+    signed = small_table(spark, enumerate([label] for label in labels), "node INT, labels ARRAY<BIGINT>")
     forest = lsh_forest.grow_forest(signed, region_size=2)
     assert_same_rows(forest.neighbours, [(1, 0), (4, 3)])
     assert_same_rows(forest.crowded.select("node"), [(7,), (8,), (9,)])

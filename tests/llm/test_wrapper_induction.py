@@ -17,8 +17,8 @@ from tests.llm.test_wrappers import FIXED, LAYOUTS, MENU, PAGES, page
 
 # In these layouts, T and P stand for a heading and a paragraph of the article, and t and p for other varying text.
 MISLEADING = {
-    "section named like furniture": "<article><h1>T</h1><p>P<section id=related-work><h2>T</h2><p>P</section></article>",
-    "bare section named like furniture": "<article><h1>T</h1><p>P<section id=related-work><p>P</section></article>",
+    "misnamed section": "<article><h1>T</h1><p>P<section id=related-work><h2>T</h2><p>P</section></article>",
+    "bare misnamed section": "<article><h1>T</h1><p>P<section id=related-work><p>P</section></article>",
     "section about furniture": "<article><h1>T</h1><p>P<section id=cookies><h2>T</h2><p>P</section><p>P</article>",
     "heading named like furniture": "<article><h1>T</h1><p>P<h2 id=social-policy>T</h2><p>P</article>",
     "body with a state": "<h1>T</h1><div class='article-body share-enabled'><p>P<p>P</div>",
@@ -29,10 +29,10 @@ MISLEADING = {
     "parts under one headline": "<div><h1>T</h1><div class=a><p>P<p>P</div><div class=b><p>P</div></div>",
     "unannounced comment": "<div><h1>T</h1><p>P<p>P</div><div><p>p<p>p</div>",
     "comments inside the article": "<article><h1>T</h1><p>P<p>P<div><div><p>p</div><div><p>p<p>p</div></div></article>",
-    "signed comments in a list": "<div><h1>T</h1><p>P<ul><li>P<li>P</ul><ol><li><b>t</b><p>p<li><b>t</b><p>p</ol></div>",
+    "listed comments": "<div><h1>T</h1><p>P<ul><li>P<li>P</ul><ol><li><b>t</b><p>p<li><b>t</b><p>p</ol></div>",
     "lead above the body": "<div><div><h1>T</h1><p>P</div><div><p>P<p>P<p>P<p>P<p>P</div></div><div><p>p</div>",
     "lead above wrapped paragraphs": "<div><h1>T</h1><p>P<div><p>P</div><div><p>P</div><div><p>P</div></div>",
-    "sections": "<main><h1>T</h1><section><h2>T</h2><p>P</section><section><h2>T</h2><p>P<ul><li>P</ul></section></main>",
+    "sections": "<main><h1>T</h1><section><h2>T</h2><p>P</section><section><h2>T</h2><p>P<ul><li>P</ul></section>",
 }
 
 
@@ -51,7 +51,8 @@ def filled(layout, seed):
 def scrambled(text):
     """The page with meaningless names, and divisions in place of its semantic elements."""
     text = re.sub(r"<(/?)(?:article|aside|footer|form|header|main|nav|section)\b", r"<\1div", text)
-    return re.sub(r"""(class|id)=("[^"]*"|'[^']*'|[\w-]+)""", lambda one: f"{one[1]}=q{zlib.crc32(one[2].encode()):x}", text)
+    name = re.compile(r"""(class|id)=("[^"]*"|'[^']*'|[\w-]+)""")
+    return name.sub(lambda one: f"{one[1]}=q{zlib.crc32(one[2].encode()):x}", text)
 
 
 @pytest.mark.parametrize("layout", MISLEADING)
@@ -60,10 +61,10 @@ def test_varying_slots_outweigh_names(layout):
     assert wrappers.extract_cohort(pages) == list(map(" ".join, articles))
 
 
-@pytest.mark.parametrize(("markup", "label"), [("<h2>Reply</h2><p>P", "Reply"), ("<table><tr><th>Mass<td>T</table>", "Mass")])
-def test_the_constant_headings_and_labels_of_content_stay(markup, label):
+@pytest.mark.parametrize("markup", ["<h2>Reply</h2><p>P", "<table><tr><th>Reply<td>T</table>"])
+def test_the_constant_headings_and_labels_of_content_stay(markup):
     pages, articles = zip(*(filled(f"<article><h1>T</h1><p>P{markup}<p>P</article>", seed) for seed in range(8)))
-    assert wrappers.extract_cohort(pages) == [" ".join([*texts[:2], label, *texts[2:]]) for texts in articles]
+    assert wrappers.extract_cohort(pages) == [" ".join([*texts[:2], "Reply", *texts[2:]]) for texts in articles]
 
 
 # Without its name, a varying advert amid the paragraphs is one of them.
