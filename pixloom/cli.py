@@ -1,4 +1,4 @@
-"""Train an image classifier from folders, score or evaluate folders with it, or count the labels in a listing."""
+"""Train an image classifier from folders, score or evaluate folders, adapt a network to them, or count labels."""
 
 from __future__ import annotations
 

@@ -98,7 +98,9 @@ def test_strict_mode_fails_on_refused_runs_and_unweighable_labels(spark, unusual
 
 def test_attaching_weights_to_a_large_table_keeps_columns_of_any_name(spark, as_if_large):
     own = ["_salt", "_salts", "loss_weights"]
-    rows = spark.range(4).selectExpr("1L run_id", "0 epoch", "id batch_no", "int(id % 2) label", *(f"-id {n}" for n in own))
+    rows = spark.range(4).selectExpr("1L run_id", "0 epoch", "id batch_no", "int(id % 2) label")
+    rows = rows.withColumns(dict.fromkeys(own, -F.col("batch_no")))
     weighted = class_weights.attach_class_weights(rows, spark.sql("SELECT 1L run_id, array(0.5D, 2D) loss_weights"))
     assert weighted.columns == [*rows.columns, "status", "weight"]
-    assert sorted(weighted.select("batch_no", *own, "weight").collect()) == [(n, -n, -n, -n, (0.5, 2)[n % 2]) for n in range(4)]
+    expected = [(n, -n, -n, -n, (0.5, 2)[n % 2]) for n in range(4)]
+    assert rows_of(weighted.select("batch_no", *own, "weight")) == expected

@@ -1,7 +1,8 @@
 """Adapting the statistics of the residual network, against a plain pass in double precision."""
 
+import itertools
+
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from pixloom import cli
@@ -16,7 +17,7 @@ from tests.comparing import assert_same_rows
 
 
 def plain_statistics(tensors, network, batch_size):
-    batches = [brute_force.batch_statistics(tensors[at : at + batch_size], network) for at in range(0, len(tensors), batch_size)]
+    batches = [brute_force.batch_statistics(batch, network) for batch in itertools.batched(tensors, batch_size)]
     rows = []
     for layer in batches[0]:
         mean, variance = network[f"{layer}.running_mean"], network[f"{layer}.running_var"]
