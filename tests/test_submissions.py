@@ -10,6 +10,7 @@ from pixloom import defaults
 from pixloom.operators import submissions
 from pixloom.quality import DataQualityError
 from pixloom.runtime import small_table
+from pixloom.sources import csv_files
 from pixloom.sources.csv_files import write_csv_files
 from pixloom.sources.tables import SCHEMAS, read_table
 from tests.comparing import final_plan, rows_of
@@ -71,6 +72,19 @@ def test_only_a_file_with_line_breaks_is_read_unsplit(spark, tmp_path, settings_
     assert rows_of(export.read_numbered().filter("job_id = 2").select("line_no", "id")) == [(1, "a\nb"), (2, "c")]
 
 
+@pytest.mark.parametrize(("n_hashes", "n_read_whole"), [(1, 3), (csv_files._NAME_HASHES, 2)])
+def test_files_whose_names_hash_alike_give_each_line_once(spark, tmp_path, monkeypatch, n_hashes, n_read_whole):
+    monkeypatch.setattr(csv_files, "_NAME_HASHES", n_hashes)
+    rows = [("x/a.csv", "1", 0), ("x/a.csv", "2", 1), ("x/b.csv", "3\n4", 1), ("y/a.csv", "5\n", 0)]
+    export = write_csv_files(small_table(spark, rows, "file STRING, id STRING, label INT"), str(tmp_path), ["id"])
+    assert rows_of(export.read().select("file", "id", "label")) == rows
+
+    whole = export._scan().filter("multiline")
+    whole.collect()
+    scan = whole._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == n_read_whole
+
+
 def test_a_submission_can_be_cut_into_ordered_parts(spark, tmp_path):
     predictions = job(spark, 1, *((str(number), number % 2) for number in reversed(range(300))))
     export = submissions.write_predictions(predictions, str(tmp_path), lines_per_part=128)
