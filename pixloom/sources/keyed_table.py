@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixloom.operators.joins import lookup
-from pixloom.runtime import parallelism, small_table
+from pixloom.runtime import parallelism, small_table, working_name
 from pixloom.storage import list_names, qualify, temporary_table
 
 _PARTITION = re.compile(r"bucket_of_(\d+)=(\d+)")
@@ -66,11 +66,12 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, delete_when: Column | bool = False) -> None:
         """Store ``rows``, whose keys are distinct. Where ``delete_when``, remove the key instead."""
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        changes = rows.select(*typed, F.lit(delete_when).eqNullSafe(True).alias("_deleted"))
+        deleted = working_name("_deleted", rows)
+        changes = rows.select(*typed, F.lit(delete_when).eqNullSafe(True).alias(deleted))
         with temporary_table(self.spark, changes) as load:
             if touched := self._touched_by(load):
                 staying = self._scan(touched).join(load.select(self.key), self.key, "left_anti")
-                merged = staying.unionByName(load.filter("NOT _deleted").drop("_deleted"))
+                merged = staying.unionByName(load.filter(~F.col(deleted)).drop(deleted))
                 self._replace(touched, merged.select(*self.schema.names))
 
     def upsert_newest(self, rows: DataFrame, order_by: Sequence[str]) -> None:
@@ -78,11 +79,11 @@ class KeyedTable:
 
         Loads may come in any order and any number of times.
         """
-        rank = F.struct(*order_by)
+        rank, held = F.struct(*order_by), working_name("_stored", rows)
         newest = rows.groupBy(self.key).agg(F.max_by(F.struct(*self.schema.names), rank).alias("row"))
-        stored = self._scan(() if self.is_new() else self._touched_by(rows)).select(*self.key, rank.alias("_stored"))
+        stored = self._scan(() if self.is_new() else self._touched_by(rows)).select(*self.key, rank.alias(held))
         compared = newest.select("row.*").join(stored, self.key, "left")
-        self.upsert(compared.filter(F.col("_stored").isNull() | (rank > F.col("_stored"))))
+        self.upsert(compared.filter(F.col(held).isNull() | (rank > F.col(held))))
 
     def _partitions(self) -> list[re.Match]:
         return list(filter(None, map(_PARTITION.fullmatch, list_names(self.path))))
