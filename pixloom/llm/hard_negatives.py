@@ -5,8 +5,9 @@ each anchor inherits an interval for every candidate from its parent in a minimu
 only the candidates whose interval overlaps one of its windows of wanted scores. Their intervals become points
 again, and a window narrows once it holds enough candidates. The result is exact.
 
-Candidates are never shuffled. Each task reads the trees from shared storage one at a time, and passes on only the
-best candidates of each window.
+Each task reads the trees from shared storage one at a time, and passes on only the best candidates of each window.
+Candidates come in random waves of growing size, and a wave starts from the windows as all earlier ones narrowed
+them. So what a window sends into the shuffle grows with the logarithm of the table, not with the number of tasks.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from pixloom.llm.arrays import as_lists
 from pixloom.llm.tasks import QuerySet, prepare
 from pixloom.llm.vectors import SCALE, SLACK, on_grid
-from pixloom.runtime import spread
+from pixloom.runtime import small_table, spread
 from pixloom.storage import materialize
 
 TREE_ANCHORS = 256
+FIRST_WAVE_ROWS = 1 << 13
+WAVE_GROWTH = 16
 
 _BLOCK_ROWS, _BLOCK_VALUES = 1 << 13, 1 << 19
 _PASS_VALUES = 1 << 23
@@ -56,7 +59,7 @@ def mine_hard_negatives(
 
     Rows with a null id, label or vector, with a null or non-finite component, or too large for 64-bit scores take
     no part. A shorter vector counts as padded with zeros. A repeated row is a candidate each time but an anchor
-    once, and no row is a candidate for an anchor with its own id. ``rows`` is read three times.
+    once, and no row is a candidate for an anchor with its own id. ``rows`` is read up to five times.
     """
     if min(n_positives, n_negatives) < 1 or not 0 <= percent[0] <= percent[1] <= 100:
         raise ValueError("n_positives and n_negatives must be positive, and percent a range within 0 to 100")
@@ -66,12 +69,12 @@ def mine_hard_negatives(
     )
     anchors = anchors.distinct().withColumnRenamed("id", "anchor_id")
     anchors = materialize(anchors.withColumn("anchor", F.xxhash64("label", "vector")), "anchors")
-    search = functools.partial(_best_in_windows, spread(candidates), scale=scale)
+    search = functools.partial(_best_in_windows, _waves(candidates), scale=scale)
 
     everything = {"lows": F.lit([-_EXTREME]), "highs": F.lit([_EXTREME])}
     positives = search(anchors.withColumns(everything), same_label=True, k=n_positives)
     positives = positives.select(*_ANCHOR, (F.col("rank") - 1).alias("window"), "id", "score")
-    positives = materialize(positives.withColumnsRenamed({"id": "positive_id", "score": "positive_score"}), "positives")
+    positives = positives.withColumnsRenamed({"id": "positive_id", "score": "positive_score"})
 
     score = F.col("positive_score").cast("decimal(19, 0)")
     low, high = F.ceil(score * percent[0] / 100).cast("long"), F.floor(score * percent[1] / 100).cast("long")
@@ -124,13 +127,16 @@ class Candidates:
 
 
 class TreeSearch:
-    """The best ``k`` candidates so far in each window of the anchors of one tree, whose parents come first."""
+    """The best ``k`` candidates so far in each window of the anchors of one tree, whose parents come first.
+
+    A window takes scores from its entry in ``lows`` to that in ``highs``, the lowest only up to that in ``last_ids``.
+    """
 
     def __init__(self, anchors: pa.RecordBatch, vectors: np.ndarray, same_label: bool, k: int):
         self._anchors, self._vectors, self._same_label, self._k = anchors, vectors, same_label, k
         self._nodes = list(zip(*anchors.select(["anchor_id", "label", "parent", "edge"]).to_pydict().values()))
         self._last_child = {parent: place for place, (_, _, parent, _) in enumerate(self._nodes)}
-        self._lows, self._highs = anchors["lows"].to_pylist(), anchors["highs"].to_pylist()
+        self._lows, self._highs, self._last_ids = anchors.select(["lows", "highs", "last_ids"]).to_pydict().values()
         self._best = [[np.zeros((2, 0), np.int64) for _ in lows] for lows in self._lows]
 
     def visit(self, block: Candidates) -> None:
@@ -163,20 +169,58 @@ class TreeSearch:
         return pa.record_batch([*anchors.columns, windows, ids, scores], [*_ANCHOR, "window", "id", "score"])
 
     def _admit(self, place: int, ids: np.ndarray, scores: np.ndarray) -> None:
-        lows, best = self._lows[place], self._best[place]
+        lows, last_ids, best = self._lows[place], self._last_ids[place], self._best[place]
         for window, high in enumerate(self._highs[place]):
             inside = np.flatnonzero((scores >= lows[window]) & (scores <= high))
+            inside = inside[(scores[inside] > lows[window]) | (ids[inside] <= last_ids[window])]
             if len(inside) > self._k:
                 inside = inside[scores[inside] >= np.partition(scores[inside], -self._k)[-self._k]]
             if len(inside):
                 merged = np.hstack([best[window], [ids[inside], scores[inside]]])
                 best[window] = merged[:, np.lexsort((merged[0], -merged[1]))[: self._k]]
                 if best[window].shape[1] == self._k:
-                    lows[window] = best[window][1, -1]
+                    last_ids[window], lows[window] = best[window][:, -1]
+
 
+def _waves(candidates: DataFrame) -> list[DataFrame]:
+    """All candidates in random parts, each of which multiplies the rows so far. The last is read where it lies."""
+    n_rows, thinning, later = candidates.count(), 1, []
+    while n_rows > FIRST_WAVE_ROWS * thinning:
+        thinning *= WAVE_GROWTH
+        earlier = F.pmod(F.xxhash64("id"), F.lit(thinning)) == 0
+        later.append(spread(candidates.filter(~earlier)))
+        candidates = materialize(candidates.filter(earlier).hint("rebalance"), "wave")
+    return [candidates, *reversed(later)]
 
-def _best_in_windows(candidates: DataFrame, anchors: DataFrame, same_label: bool, k: int, scale: int) -> DataFrame:
+
+def _best_in_windows(waves: list[DataFrame], anchors: DataFrame, same_label: bool, k: int, scale: int) -> DataFrame:
     """The first ``k`` candidates between each of an anchor's ``lows`` and ``highs``, with their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy(*_ANCHOR, "window").orderBy(F.desc("score"), "id"))
+    best = small_table(anchors.sparkSession, [], f"{_FOUND}, rank INT")
+    for wave in waves:
+        narrowed = materialize(_narrowed(anchors, best.filter(F.col("rank") == k)), "anchors")
+        found = _scan(wave, narrowed, same_label, k, scale).union(best.drop("rank"))
+        best = materialize(found.withColumn("rank", rank).filter(F.col("rank") <= k), "best")
+    return best
+
+
+def _narrowed(anchors: DataFrame, lasts: DataFrame) -> DataFrame:
+    """The anchors with windows that end at their last candidate, for those that are full."""
+    by_window = F.map_from_entries(F.collect_list(F.struct("window", F.struct("id", "score"))))
+
+    def last(window: Column) -> Column:
+        return F.try_element_at("lasts", window.cast("long"))
+
+    ends = {
+        "lows": F.transform("lows", lambda low, window: F.coalesce(last(window)["score"], low)),
+        "last_ids": F.transform("lows", lambda _, window: F.coalesce(last(window)["id"], F.lit(_EXTREME))),
+    }
+    joined = anchors.join(lasts.groupBy(*_ANCHOR).agg(by_window.alias("lasts")), _ANCHOR, "left")
+    return joined.withColumns(ends).drop("lasts")
+
+
+def _scan(candidates: DataFrame, anchors: DataFrame, same_label: bool, k: int, scale: int) -> DataFrame:
+    """The first ``k`` candidates in each window, for each pass of each task."""
     prepare(candidates.sparkSession)
     trees = QuerySet(_plant_trees(anchors, scale), 1)
 
@@ -189,8 +233,7 @@ def _best_in_windows(candidates: DataFrame, anchors: DataFrame, same_label: bool
                     search.visit(block)
                 yield search.found()
 
-    rank = F.row_number().over(Window.partitionBy(*_ANCHOR, "window").orderBy(F.desc("score"), "id"))
-    return candidates.mapInArrow(scan, _FOUND).withColumn("rank", rank).filter(F.col("rank") <= k)
+    return candidates.mapInArrow(scan, _FOUND)
 
 
 def _plant_trees(anchors: DataFrame, scale: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pixloom.llm import hard_negatives
 from pixloom.runtime import small_table
+from pixloom.storage import materialize
 from tests.comparing import assert_same_rows, stored_rows
 from tests.llm.corpora import with_clashes
 
@@ -51,7 +52,28 @@ def test_tight_clusters_in_many_blocks_match_brute_force(spark, settings_of, as_
     assert_same_rows(mined(spark, rows, 6), plain_triples(rows, 6))
 
 
-def test_odd_rows_ties_and_large_scores(spark):
+@pytest.mark.parametrize("n_distinct", [6000, 8])
+def test_waves_bound_what_a_window_shuffles_also_among_ties(spark, monkeypatch, n_distinct):
+    labels, vectors = clustered(n_distinct, 3, 0.2)
+    rows = [(i, int(labels[i % n_distinct]), vectors[i % n_distinct].tolist()) for i in range(6000)]
+    per_window, scan = [], hard_negatives._scan
+
+    def in_many_tasks(wave, *given):
+        found = materialize(scan(wave.repartition(1 + wave.count() // 100), *given))
+        per_window.append(found.groupBy("anchor_id", "window").count().agg(F.avg("count")).first()[0])
+        return found
+
+    monkeypatch.setattr(hard_negatives, "_scan", in_many_tasks)
+    monkeypatch.setattr(hard_negatives, "FIRST_WAVE_ROWS", 400)
+    monkeypatch.setattr(hard_negatives, "WAVE_GROWTH", 4)
+    assert_same_rows(mined(spark, rows, 301), plain_triples(rows, 301))
+    # Each of the last wave's 45 tasks has ten negatives for a window, but only about thirty in all can still count.
+    assert len(per_window) == 6 and max(per_window) < 80
+
+
+@pytest.mark.parametrize("first_wave_rows", [1000, 4])
+def test_odd_rows_ties_and_large_scores(spark, monkeypatch, first_wave_rows):
+    monkeypatch.setattr(hard_negatives, "FIRST_WAVE_ROWS", first_wave_rows)
     draw = np.random.default_rng(2)
     rows = [(i, i % 3, (draw.integers(-2, 4, draw.integers(2, 5)) / 256).tolist()) for i in range(-20, 100)]
     rows += [*rows[:30], (0, 1, [1.0, 1.0]), (200, 1, []), (202, 1, [0.0, 0.0]), (204, 9, [1.0, 1.0])]
@@ -76,7 +98,7 @@ def test_near_anchors_rescore_few_candidates(monkeypatch):
     candidates = np.floor(256 * clustered(5000, 500, 0.1)[1]).astype(np.int64)
     anchors = np.floor(256 * clustered(100, 2, 0.001)[1]).astype(np.int64)
     order, parents, edges = hard_negatives.spanning_tree(anchors)
-    fixed = {"anchor": 0, "label": 0, "lows": [30_000], "highs": [32_000]}
+    fixed = {"anchor": 0, "label": 0, "lows": [30_000], "highs": [32_000], "last_ids": [5000]}
     tree = {"anchor_id": -1 - order, "parent": parents, "edge": edges} | {name: [fixed[name]] * 100 for name in fixed}
     block = hard_negatives.Candidates(pa.record_batch({"id": np.arange(5000), "label": [1] * 5000}), candidates)
     rescored, scores = [], block.scores
