@@ -3,7 +3,7 @@
 A load is merged with the stored rows of the buckets that it touches. The result is stored in scratch space, and only
 then replaces those buckets. So a load costs what it touches, the table never holds more than its current rows, and
 a load that fails leaves it as it was, unless the application dies in the moment in which Spark swaps the folders.
-A table has one writer at a time.
+A table has one writer at a time. A load fails rather than replace a bucket in which someone else has put a file.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pixloom.runtime import parallelism, small_table, working_name
 from pixloom.storage import list_names, qualify, temporary_table
 
 _PARTITION = re.compile(r"bucket_of_(\d+)=(\d+)")
+_TABLE_FILE = re.compile(r"\.?(part-.*\.parquet|_SUCCESS)(\.crc)?")
 
 
 class KeyedTable:
@@ -95,15 +96,21 @@ class KeyedTable:
     def _touched_by(self, rows: DataFrame) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
 
+    def _folders(self, buckets: Collection[int] | None) -> list[str]:
+        return [f"{self.path}/{one[0]}" for one in self._partitions() if buckets is None or int(one[2]) in buckets]
+
     def _scan(self, buckets: Collection[int] | None = None) -> DataFrame:
         """Only the folders of these buckets are listed and read."""
-        folders = [f"{self.path}/{one[0]}" for one in self._partitions() if buckets is None or int(one[2]) in buckets]
+        folders = self._folders(buckets)
         if not folders:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _replace(self, buckets: set[int], rows: DataFrame) -> None:
         column = f"bucket_of_{self.n_buckets}"
+        for folder in self._folders(buckets):
+            if foreign := [name for name in list_names(folder) if not _TABLE_FILE.fullmatch(name)]:
+                raise FileExistsError(f"{folder} holds {foreign}, which replacing the bucket would remove")
         with temporary_table(self.spark, rows) as merged:
             placed = merged.withColumn(column, self._bucket()).hint("rebalance", column)
             writer = placed.sortWithinPartitions(column, *self.key).write.option("partitionOverwriteMode", "dynamic")
