@@ -34,3 +34,18 @@ def test_the_residual_network_also_runs_on_numpy_alone(network, monkeypatch):
     compiled = backbone(tensors)
     monkeypatch.setattr(onnx_graph, "has_runtime", lambda: False)
     np.testing.assert_allclose(backbone(tensors), compiled, atol=1e-4)
+
+
+@pytest.mark.parametrize("compiled", [True, False])
+def test_batch_statistics_equal_those_of_a_plain_pass(network, monkeypatch, compiled):
+    monkeypatch.setattr(onnx_graph, "has_runtime", lambda: compiled)
+    if compiled:
+        monkeypatch.delattr(backbones, "_windows")
+    tensors = noise(5, 45) + np.arange(5, dtype=np.float32)[:, None, None, None]
+    expected = brute_force.batch_statistics(tensors.astype(float), network)
+    found = backbones.BatchNormalizedNetwork(network).statistics(tensors)
+    assert sorted(one.layer for one in found) == sorted(expected)
+    for layer, n_values, mean, variance in found:
+        assert n_values == expected[layer].shape[1]
+        np.testing.assert_allclose(mean, expected[layer].mean(axis=1), 2e-5, 2e-5)
+        np.testing.assert_allclose(variance, expected[layer].var(axis=1, ddof=1), 2e-5, 2e-5)

@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pixloom import cli
@@ -70,3 +71,18 @@ def test_the_scoring_job_takes_a_network_adapted_to_folders(spark, small_dir, tm
     assert cli.main(["score", str(folder), *model, "--output-dir", str(output)]) == 0
     (file,) = output.rglob("*.csv")
     assert [line.split(",")[0] for line in file.read_text().split()] == ["id", "0", "1", "2"]
+
+
+def test_thumbnails_are_enlarged_only_in_the_task_of_their_batch(spark, small_dir, tmp_path):
+    def paint_with_task(image):
+        return np.full_like(image, TaskContext.get().taskAttemptId() % 256)
+
+    def check_task(tensor):
+        assert round(255 * float(tensor[0, 0, 0])) == TaskContext.get().taskAttemptId() % 256
+        return tensor
+
+    images = small_table(spark, [(number, 2, 2, bytes(12)) for number in range(6)], SCHEMAS["decoded_images"])
+    params, output = spark.read.parquet(f"{small_dir}/network_params.parquet"), str(tmp_path / "new")
+    steps = [Resize(64), paint_with_task, ToTensor(), check_task]
+    adapted = adapt_network_statistics(images, params, "pretrained", output, ["image_id"], steps, batch_size=3)
+    assert adapted.statistics.first().n_images == 6
