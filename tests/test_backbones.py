@@ -49,3 +49,15 @@ def test_batch_statistics_equal_those_of_a_plain_pass(network, monkeypatch, comp
         assert n_values == expected[layer].shape[1]
         np.testing.assert_allclose(mean, expected[layer].mean(axis=1), 2e-5, 2e-5)
         np.testing.assert_allclose(variance, expected[layer].var(axis=1, ddof=1), 2e-5, 2e-5)
+
+
+@pytest.mark.parametrize("compiled", [True, False])
+def test_tile_features_are_the_mean_response_of_whole_tiles(monkeypatch, compiled):
+    monkeypatch.setattr(onnx_graph, "has_runtime", lambda: compiled)
+    weight, bias, tensors = noise(21, 4), np.linspace(-1, 1, 21), noise(3, 12)[..., :8]
+    backbone = backbones.TileBackbone(weight, bias)
+    responses = np.einsum("ncaybx,fcyx->nabf", tensors.reshape(3, 3, 3, 4, 2, 4), weight.astype(float)) + bias
+    np.testing.assert_allclose(backbone(tensors), responses.clip(0).mean(axis=(1, 2)), atol=1e-5)
+    np.testing.assert_array_equal(pickle.loads(pickle.dumps(backbone))(tensors[1:2]), backbone(tensors)[1:2])
+    with pytest.raises(ValueError, match="tiles of 4"):
+        backbone(noise(1, 13))

@@ -1,5 +1,6 @@
 """From folders of files to a checkpoint, and from there to CSV files."""
 
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -164,3 +165,19 @@ def test_command_line_scores_and_evaluates_with_a_stored_head(spark, root, small
     assert len(next((root / "out").rglob("*.csv")).read_text().splitlines()) == 3
     assert cli.main(["evaluate", "train", *common, "--output", f"{root}/figures"]) == 0
     assert rows_of(spark.read.parquet(f"{root}/figures").select("n_scored", "n_rejected")) == [(30, 1)]
+
+
+def test_features_are_made_in_more_tasks_than_there_are_cores(spark, root):
+    (seen := root / "tasks").mkdir()
+
+    def backbone(tensors):
+        task = TaskContext.get()
+        (seen / f"{task.stageId()}-{task.partitionId()}").touch()
+        return tensors.mean(axis=(2, 3))
+
+    cores, picture = spark.sparkContext.defaultParallelism, (root / "train/dog.0.png").read_bytes()
+    for number in range(40 * cores):
+        (root / f"train/dog.copy{number}.png").write_bytes(picture)
+    train_from_folders(spark, ["train"], f"{root}/run", backbone, RED_OR_BLUE, Settings(num_epochs=1), root=str(root))
+    tasks_by_stage = Counter(file.name.split("-")[0] for file in seen.iterdir())
+    assert len(tasks_by_stage) == 2 and min(tasks_by_stage.values()) > 2 * cores
