@@ -16,6 +16,7 @@ from pixloom.kernels.head import Head, Learner
 from pixloom.operators.image_steps import Normalize, ToTensor
 from pixloom.plans.datasets_sql import FOLDER_LABEL_COUNTS_SQL
 from pixloom.quality import DataQualityError
+from pixloom.sources.files import read_files
 from pixloom.sources.models import MissingModelError, head_on_classifier
 from pixloom.training.run_folder import Checkpoint, RunFolder
 from pixloom.training.settings import Settings
@@ -181,3 +182,9 @@ def test_features_are_made_in_more_tasks_than_there_are_cores(spark, root):
     train_from_folders(spark, ["train"], f"{root}/run", backbone, RED_OR_BLUE, Settings(num_epochs=1), root=str(root))
     tasks_by_stage = Counter(file.name.split("-")[0] for file in seen.iterdir())
     assert len(tasks_by_stage) == 2 and min(tasks_by_stage.values()) > 2 * cores
+
+
+def test_files_are_read_in_whole_waves_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    listing = spark.range(4096 * cores + 1).selectExpr("concat(id, '.png') AS path")
+    assert read_files(listing).rdd.getNumPartitions() == 2 * cores
