@@ -61,3 +61,11 @@ def test_tile_features_are_the_mean_response_of_whole_tiles(monkeypatch, compile
     np.testing.assert_array_equal(pickle.loads(pickle.dumps(backbone))(tensors[1:2]), backbone(tensors)[1:2])
     with pytest.raises(ValueError, match="tiles of 4"):
         backbone(noise(1, 13))
+
+
+def test_a_worker_compiles_the_residual_network_once_for_images_of_all_sizes(network, monkeypatch):
+    opened, open_session = [], onnx_graph.open_session
+    monkeypatch.setattr(onnx_graph, "open_session", lambda model: opened.append(len(model)) or open_session(model))
+    backbone = backbones.ResidualBackbone(network)
+    assert [backbone(noise(2, side)).shape for side in (32, 40, 32)] == [(2, 512)] * 3
+    assert len(opened) == 1
