@@ -6,6 +6,10 @@ import numpy as np
 import pytest
 
 from pixloom.kernels import backbones, onnx_graph
+from pixloom.kernels.convolutions import TiledConvolution
+from pixloom.kernels.head import Head
+from pixloom.operators.scoring import extract_features, predict_with_ids
+from pixloom.runtime import small_table
 from tests import brute_force
 
 
@@ -69,3 +73,34 @@ def test_a_worker_compiles_the_residual_network_once_for_images_of_all_sizes(net
     backbone = backbones.ResidualBackbone(network)
     assert [backbone(noise(2, side)).shape for side in (32, 40, 32)] == [(2, 512)] * 3
     assert len(opened) == 1
+
+
+@pytest.mark.parametrize("size, stride", [(3, 1), (3, 2), (1, 2), (5, 1)])
+@pytest.mark.parametrize("height, width", [(1, 1), (7, 10), (40, 37)])
+def test_tiled_convolutions_equal_the_plain_formula(size, stride, height, width):
+    draw = np.random.default_rng(0).standard_normal
+    maps, kernel, shift = (draw(shape, np.float32) for shape in [(3, height, width, 5), (size, size, 5, 7), 7])
+    expected = np.tensordot(backbones._windows(maps.astype(float), size, stride), kernel, 3) + shift
+    np.testing.assert_allclose(TiledConvolution(kernel, shift)(maps, stride), expected, atol=1e-4)
+
+
+@pytest.mark.parametrize("compiled", [True, False])
+@pytest.mark.parametrize("side", [224, 45])
+def test_features_for_scoring_are_plain_and_free_of_other_images(network, monkeypatch, compiled, side):
+    monkeypatch.setattr(onnx_graph, "has_runtime", lambda: compiled)
+    monkeypatch.setattr(onnx_graph, "has_blocked_convolutions", lambda: False)
+    backbone, tensors = backbones.ResidualBackbone(network), noise(3, side)
+    features = backbone.for_scoring(tensors)
+    expected = [brute_force.residual_features(tensor.astype(float), network) for tensor in tensors]
+    np.testing.assert_allclose(features, expected, atol=1e-4)
+    np.testing.assert_array_equal(pickle.loads(pickle.dumps(backbone)).for_scoring(tensors[1:2]), features[1:2])
+
+
+def test_only_classifying_takes_the_pass_for_scoring(spark):
+    def backbone(tensors):
+        return np.tile([1, 0], (len(tensors), 1))
+
+    backbone.for_scoring = lambda tensors: np.tile([0, 1], (len(tensors), 1))
+    images = small_table(spark, [(1, 1, b"abc")], "height INT, width INT, pixels BINARY")
+    assert predict_with_ids(images, backbone, Head.from_layers([(np.eye(2), np.zeros(2))])).first().logits == [0, 1]
+    assert extract_features(images, backbone).first().features == [1, 0]
