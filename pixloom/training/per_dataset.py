@@ -3,6 +3,7 @@
 Datasets are counted first. A small one is fitted from start to end inside a single task, any number of them
 side by side. A large one is never given to one task: it is trained in shards across the cluster. Both
 follow the rule of ``pixloom.training.rounds``, so where a dataset is fitted does not affect its result.
+Either way tasks deliver the parameters, and none pass through the coordinating process.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from pixloom.functions.draws import random_bits
 from pixloom.kernels.head import Head, Tally
 from pixloom.operators.joins import lookup
 from pixloom.operators.sampling import sample_ticket, split_ticket
-from pixloom.runtime import parallelism, share
+from pixloom.runtime import in_task, parallelism, share
 from pixloom.storage import materialize, scratch_path
 from pixloom.training import rounds
-from pixloom.training.fit import fit_classifier
+from pixloom.training.fit import finished_run
 from pixloom.training.progress import Run
 from pixloom.training.run_folder import Checkpoint, write_parquet
 from pixloom.training.samples import balancing_weights, to_rows
@@ -118,9 +119,9 @@ def _fit_in_shards(
     outcomes = scratch_path(spark, "heads")
 
     def fit(dataset_id: int) -> None:
-        result = fit_classifier(stored.filter(F.col("dataset_id") == dataset_id), head, settings)
-        outcome = _outcome(dataset_id, result.n_train, result.n_valid, len(result.history), result.best)
-        write_parquet(outcome, f"{outcomes}/head{dataset_id}.parquet")
+        with finished_run(stored.filter(F.col("dataset_id") == dataset_id), head, settings) as (run, sides, _):
+            facts = dataset_id, sides.n_train, sides.n_valid, len(run.history), run.best
+            in_task(spark, lambda: write_parquet(_outcome(*facts), f"{outcomes}/head{dataset_id}.parquet"))
 
     ids = (row.dataset_id for row in datasets.toLocalIterator())
     with ThreadPoolExecutor(concurrent_fits) as pool:
@@ -130,5 +131,5 @@ def _fit_in_shards(
 
 
 def _outcome(dataset_id: int, n_train: int, n_valid: int, epochs_run: int, best: Checkpoint | None) -> pa.Table:
-    saved = (best.epoch, best.best_acc, best.head.parameters) if best else (None, 0.0, None)
+    saved = (best.epoch, best.best_acc, best.head.parameters.astype(np.float64)) if best else (None, 0.0, None)
     return pa.table([[value] for value in (dataset_id, n_train, n_valid, True, epochs_run, *saved)], schema=_FITTED)
